@@ -45,6 +45,11 @@ LABELS = ("positive", "negative", "neutral")
 
 TEXT_PARTS = ("title", "description", "content")
 
+# The article text as a SQL expression over the title, description and content.
+ARTICLE_TEXT_SQL = (
+    "concat_ws(' ', coalesce(title, ''), coalesce(description, ''), coalesce(content, ''))"
+)
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,62 +65,83 @@ def article_text(title="title", description="description", content="content") ->
     )
 
 
-def lexicon_hits(lowered, words) -> Column:
-    """How many of ``words`` occur as substrings of already lowercased text."""
-    lowered = _col(lowered)
-    total = F.lit(0)
-    for word in words:
-        total = total + F.coalesce(lowered.contains(word).cast("int"), F.lit(0))
-    return total
+def hits_sql(lowered: str, words) -> str:
+    """SQL counting how many ``words`` occur in the lowercased column ``lowered``."""
+    return " + ".join(f"coalesce(CAST(contains({lowered}, '{w}') AS INT), 0)" for w in words)
 
 
-def label(positive_hits, negative_hits) -> Column:
-    """'positive', 'negative' or 'neutral' from the two hit counts."""
-    p, n = _col(positive_hits), _col(negative_hits)
+def label_sql(p: str, n: str) -> str:
     return (
-        F.when(p > n, F.lit("positive"))
-        .when(n > p, F.lit("negative"))
-        .otherwise(F.lit("neutral"))
+        f"CASE WHEN {p} > {n} THEN 'positive' WHEN {n} > {p} THEN 'negative' "
+        "ELSE 'neutral' END"
     )
 
 
-def sentiment_of(text) -> Column:
-    """Label of one text column; NULL text is neutral."""
-    lowered = F.lower(_col(text))
-    return label(lexicon_hits(lowered, POSITIVE_WORDS), lexicon_hits(lowered, NEGATIVE_WORDS))
+def lexicon_hits(lowered, words) -> Column:
+    """How many of ``words`` occur as substrings of the lowercased column ``lowered``."""
+    return F.expr(hits_sql(lowered, words))
+
+
+def label(positive_hits, negative_hits) -> Column:
+    """'positive', 'negative' or 'neutral' from the two hit-count columns."""
+    return F.expr(label_sql(positive_hits, negative_hits))
+
+
+def sentiment_of(text: str) -> Column:
+    """Label of one text column (by name); NULL text is neutral."""
+    lowered = f"lower({text})"
+    return F.expr(label_sql(f"({hits_sql(lowered, POSITIVE_WORDS)})", f"({hits_sql(lowered, NEGATIVE_WORDS)})"))
 
 
-def with_lexicon_hits(df: DataFrame, text=None, prefix: str = "") -> DataFrame:
+def with_lexicon_hits(df: DataFrame, text_sql: str = ARTICLE_TEXT_SQL, prefix: str = "") -> DataFrame:
     """Add ``positive_hits`` and ``negative_hits`` (0..10 each).
 
     The text is lowercased once in its own projection; the twenty ``contains``
-    tests then read that column.
+    tests then read that column.  Expressions are given as SQL text, so the plan
+    is built with a handful of calls rather than one per word.
     """
-    text = article_text() if text is None else _col(text)
     lowered = f"{prefix}_lowered_text"
     return (
-        df.withColumn(lowered, F.lower(text))
-        .withColumn(f"{prefix}positive_hits", lexicon_hits(lowered, POSITIVE_WORDS))
-        .withColumn(f"{prefix}negative_hits", lexicon_hits(lowered, NEGATIVE_WORDS))
+        df.withColumn(lowered, F.expr(f"lower({text_sql})"))
+        .withColumns(
+            {
+                f"{prefix}positive_hits": F.expr(hits_sql(lowered, POSITIVE_WORDS)),
+                f"{prefix}negative_hits": F.expr(hits_sql(lowered, NEGATIVE_WORDS)),
+            }
+        )
         .drop(lowered)
     )
 
 
-def with_sentiment(df: DataFrame, text=None, name: str = "sentiment") -> DataFrame:
+def with_sentiment(df: DataFrame, text_sql: str = ARTICLE_TEXT_SQL, name: str = "sentiment") -> DataFrame:
     """Add the lexicon label of each row's article text as column ``name``."""
-    hits = with_lexicon_hits(df, text, prefix="_s_")
-    return hits.withColumn(name, label("_s_positive_hits", "_s_negative_hits")).drop(
-        "_s_positive_hits", "_s_negative_hits"
+    lowered = "_s_lowered_text"
+    p = f"({hits_sql(lowered, POSITIVE_WORDS)})"
+    n = f"({hits_sql(lowered, NEGATIVE_WORDS)})"
+    return (
+        df.withColumn(lowered, F.expr(f"lower({text_sql})"))
+        .withColumn(name, F.expr(label_sql(p, n)))
+        .drop(lowered)
     )
 
 
-def with_word_flags(df: DataFrame, text=None) -> DataFrame:
-    """Add one boolean column ``has_<word>`` per lexicon word."""
-    text = article_text() if text is None else _col(text)
-    out = df.withColumn("_lowered_text", F.lower(text))
-    for word in POSITIVE_WORDS + NEGATIVE_WORDS:
-        out = out.withColumn(f"has_{word}", F.col("_lowered_text").contains(word))
-    return out.drop("_lowered_text")
+def word_mask_sql(lowered: str) -> str:
+    """SQL of a 20-bit mask: bit i is set when lexicon word i occurs."""
+    words = POSITIVE_WORDS + NEGATIVE_WORDS
+    return " + ".join(
+        f"CAST(coalesce(contains({lowered}, '{w}'), false) AS INT) * {1 << i}"
+        for i, w in enumerate(words)
+    )
+
+
+def with_word_mask(df: DataFrame, text_sql: str = ARTICLE_TEXT_SQL, name: str = "word_mask") -> DataFrame:
+    """Add a bit mask of which of the twenty lexicon words occur in the text."""
+    lowered = "_m_lowered_text"
+    return (
+        df.withColumn(lowered, F.expr(f"lower({text_sql})"))
+        .withColumn(name, F.expr(word_mask_sql(lowered)))
+        .drop(lowered)
+    )
 
 
 def _sql_hits(words) -> str:

@@ -63,9 +63,24 @@ def strip_whitespace(c) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKENS_SQL = ", ".join(sql_literal(t) for t in NA_TOKENS)
+_WS_SQL = sql_literal(WHITESPACE)
+
+
+def clean_text_sql(c: str) -> str:
+    """SQL of ``clean_text`` over the column expression ``c``."""
+    return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE nullif(btrim({c}, {_WS_SQL}), '') END"
+
+
 def clean_text(c) -> Column:
     """NA token to NULL, then strip Unicode whitespace; an empty result is NULL."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(clean_text_sql(f"`{c}`"))
     stripped = strip_whitespace(c)
     return F.when(~is_na_token(c), F.nullif(stripped, F.lit(""))).cast("string")
 
@@ -90,3 +105,9 @@ def is_padded(c) -> Column:
 def whitespace_class() -> str:
     """A Java regex character class matching the cleaning whitespace."""
     return _WS_CLASS
+
+
+def duckdb_clean_sql(c: str) -> str:
+    """Reference SQL (DuckDB) of ``clean_text`` over the column expression ``c``."""
+    tokens = ", ".join("'" + t + "'" for t in NA_TOKENS)
+    return f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE nullif(trim({c}, '{WHITESPACE}'), '') END"

@@ -68,8 +68,31 @@ def round_to_second(ts) -> Column:
     return F.date_trunc("second", _col(ts) + F.expr("INTERVAL 500 MILLISECONDS"))
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_published_at_sql(c: str) -> str:
+    """SQL of ``parse_published_at`` over the column expression ``c``."""
+    iso = (
+        f"CASE WHEN {c} RLIKE {_sql_text(ISO_PATTERN)} THEN try_to_timestamp("
+        f"regexp_replace({c}, {_sql_text(ISO_MINUTES)}, '$1:00$2')) END"
+    )
+    dates = [f"try_to_timestamp({c}, {_sql_text(f)})" for f in DATE_FORMATS]
+    bare = f"regexp_replace({c}, {_sql_text(LEADING_WEEKDAY)}, '')"
+    mails = [f"try_to_timestamp({bare}, {_sql_text(f)})" for f in MAIL_FORMATS]
+    instant = "coalesce(" + ", ".join([iso] + dates + mails) + ")"
+    rounded = f"date_trunc('second', {instant} + INTERVAL 500 MILLISECONDS)"
+    return (
+        f"CAST(CASE WHEN {rounded} >= TIMESTAMP '{EARLIEST}' AND {rounded} < "
+        f"TIMESTAMP '{LATEST_EXCLUSIVE}' THEN {rounded} END AS TIMESTAMP_NTZ)"
+    )
+
+
 def parse_published_at(c) -> Column:
     """Cleaned publication text to a UTC ``timestamp_ntz`` of whole seconds, or NULL."""
+    if isinstance(c, str):
+        return F.expr(parse_published_at_sql(f"`{c}`"))
     rounded = round_to_second(parse_instant(c))
     in_range = (rounded >= F.lit(EARLIEST).cast("timestamp")) & (
         rounded < F.lit(LATEST_EXCLUSIVE).cast("timestamp")
@@ -80,3 +103,34 @@ def parse_published_at(c) -> Column:
 def run_stamp_text(run_stamp) -> str:
     """ISO-8601 text of a run stamp without zone; the fraction only when nonzero."""
     return run_stamp.replace(tzinfo=None).isoformat()
+
+
+def duckdb_published_at_sql(c: str) -> str:
+    """Reference SQL (DuckDB) of ``parse_published_at`` over the column expression ``c``.
+
+    Zoned text is parsed as an instant and converted to UTC wall-clock time;
+    zoneless text is read as UTC wall-clock time directly.
+    """
+    zoned = f"regexp_matches({c}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')"
+    iso = (
+        f"CASE WHEN regexp_matches({c}, '{ISO_PATTERN}') THEN CASE WHEN {zoned} "
+        f"THEN timezone('UTC', try_cast({c} AS TIMESTAMPTZ)) ELSE try_cast({c} AS TIMESTAMP) END END"
+    )
+    bare = f"regexp_replace({c}, '{LEADING_WEEKDAY}', '')"
+    candidates = [
+        iso,
+        f"try_strptime({c}, '%m/%d/%Y')",
+        f"try_strptime({c}, '%d/%m/%Y')",
+        f"try_strptime({c}, '%Y/%m/%d')",
+        f"CASE WHEN regexp_matches({c}, '^[0-9]{{8}}$') THEN try_strptime({c}, '%Y%m%d') END",
+        f"try_strptime({c}, '%B %d, %Y')",
+        f"try_strptime({c}, '%b %d, %Y')",
+        f"try_strptime({bare}, '%d %b %Y %H:%M:%S GMT')",
+        f"timezone('UTC', try_strptime({bare}, '%d %b %Y %H:%M:%S %z'))",
+    ]
+    parsed = "coalesce(" + ", ".join(f"CAST({x} AS TIMESTAMP)" for x in candidates) + ")"
+    rounded = f"date_trunc('second', {parsed} + INTERVAL 500 MILLISECOND)"
+    return (
+        f"CASE WHEN {rounded} >= TIMESTAMP '{EARLIEST}' AND {rounded} < TIMESTAMP '{LATEST_EXCLUSIVE}' "
+        f"THEN {rounded} END"
+    )

@@ -1,0 +1,21 @@
+"""Broadcasting a join side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast explicitly.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    Counting costs one job over ``df``; callers pass a side that is already
+    small or materialised (a per-run or per-file table).  Beyond the limit the
+    join stays a shuffle join, which adaptive execution can still convert or
+    split for skew at run time.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

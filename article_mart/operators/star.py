@@ -151,3 +151,39 @@ def fact_with_dimensions(articles: DataFrame) -> DataFrame:
     return base.join(names, "source_id", "left").select(
         "article_id", "date_key", "published_day", "source_id", "source_name", "sentiment"
     )
+
+
+# Reference SQL (DuckDB) of the dimensions and the star join, over db_articles.
+BUILD_DIM_DATE_SQL = (
+    "SELECT DISTINCT CAST(published_at AS DATE) AS date_key, "
+    "CAST(year(published_at) AS INTEGER) AS published_year, "
+    "CAST(month(published_at) AS INTEGER) AS published_month, "
+    "CAST(day(published_at) AS INTEGER) AS published_day "
+    "FROM db_articles WHERE published_at IS NOT NULL"
+)
+BUILD_DIM_SOURCE_SQL = (
+    "SELECT DISTINCT coalesce(source_id, 'unknown') AS source_id, "
+    "coalesce(source_name, 'Unknown') AS source_name FROM db_articles"
+)
+SOURCE_DIMENSION_ONE_PER_ID_SQL = (
+    "SELECT source_id, CASE WHEN source_id = 'unknown' THEN 'Unknown' ELSE "
+    "coalesce(min(source_name COLLATE \"binary\") FILTER (WHERE source_name <> 'Unknown'), "
+    "'Unknown') END AS source_name, count(*) AS name_count FROM (" + BUILD_DIM_SOURCE_SQL + ") "
+    "GROUP BY source_id"
+)
+
+
+def _fact_with_dimensions_sql() -> str:
+    from article_mart.functions.sentiment import LABELLED_ARTICLES_SQL
+
+    return (
+        "WITH labelled AS (" + LABELLED_ARTICLES_SQL + "), names AS ("
+        + SOURCE_DIMENSION_ONE_PER_ID_SQL
+        + ") SELECT l.id AS article_id, CAST(l.published_at AS DATE) AS date_key, "
+        "CAST(day(l.published_at) AS INTEGER) AS published_day, "
+        "coalesce(l.source_id, 'unknown') AS source_id, n.source_name, l.sentiment "
+        "FROM labelled l LEFT JOIN names n ON coalesce(l.source_id, 'unknown') = n.source_id"
+    )
+
+
+FACT_WITH_DIMENSIONS_SQL = _fact_with_dimensions_sql()

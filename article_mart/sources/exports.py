@@ -87,3 +87,38 @@ def prepared_rows(*frames: DataFrame, keep=KEY_COLUMNS) -> DataFrame:
     """Conform, clean and parse export lines: the article values ready to load."""
     cleaned = clean_conformed(conform_all(*frames, keep=keep))
     return cleaned.select(*[k for k in keep if k in cleaned.columns], *ARTICLE_ORDER)
+
+
+def _conformed_and_prepared_sql():
+    from article_mart.functions.text import duckdb_clean_sql
+    from article_mart.functions.timestamps import duckdb_published_at_sql
+
+    conformed = (
+        "SELECT export_file, line_no, source_id, source_name, author, title, description, url, "
+        "urlToImage AS url_to_image, publishedAt AS raw_published_at, content FROM feed_rows "
+        "UNION ALL SELECT export_file, line_no, NULL, source, author, title, description, url, "
+        "NULL, publishedAt, content FROM legacy_feed_rows"
+    )
+    cleaned = (
+        "SELECT export_file, line_no, "
+        + ", ".join(f"{duckdb_clean_sql(c)} AS {c}" for c in CONFORMED_COLUMNS)
+        + " FROM conformed"
+    )
+    prepared = (
+        "SELECT export_file, line_no, source_id, source_name, author, title, description, url, "
+        f"url_to_image, {duckdb_published_at_sql('raw_published_at')} AS published_at, content, "
+        "raw_published_at FROM cleaned"
+    )
+    return conformed, cleaned, prepared
+
+
+# Reference SQL (DuckDB) over feed_rows and legacy_feed_rows: the conformed
+# lines, and a WITH prefix defining conformed, cleaned and prepared lines.
+CONFORMED_SQL, _CLEANED, _PREPARED = _conformed_and_prepared_sql()
+CONFORM_EXPORT_COLUMNS_SQL = CONFORMED_SQL
+PREPARED_LINES_WITH = (
+    f"WITH conformed AS ({CONFORMED_SQL}), cleaned AS ({_CLEANED}), prepared AS ({_PREPARED})\n"
+)
+PARSE_PUBLISHED_AT_SQL = (
+    PREPARED_LINES_WITH + "SELECT export_file, line_no, raw_published_at, published_at FROM prepared"
+)
