@@ -148,10 +148,13 @@ def _sql_hits(words) -> str:
     return " + ".join(f"CAST(contains(_t, '{w}') AS INTEGER)" for w in words)
 
 
-# Reference SQL (DuckDB dialect) of the labelling rule, as a CTE body over
-# db_articles.  DuckDB lowercases U+0130 to a plain 'i' while full Unicode
-# lowercasing gives 'i' plus U+0307, so the SQL spells that mapping out first.
-LABELLED_ARTICLES_SQL = f"""
+def labelled_sql(source: str) -> str:
+    """Reference SQL (DuckDB) of the labelling rule, as a CTE body over ``source``.
+
+    DuckDB lowercases U+0130 to a plain 'i' while full Unicode lowercasing gives
+    'i' plus U+0307, so the SQL spells that mapping out first.
+    """
+    return f"""
 SELECT * EXCLUDE (_t, _p, _n),
        CASE WHEN _p > _n THEN 'positive' WHEN _n > _p THEN 'negative' ELSE 'neutral' END
          AS sentiment,
@@ -162,7 +165,11 @@ FROM (
     SELECT *, lower(replace(concat_ws(' ', coalesce(title, ''), coalesce(description, ''),
                                       coalesce(content, '')),
                             'İ', 'i̇')) AS _t
-    FROM db_articles
+    FROM {source}
   )
 )
 """
+
+
+# Reference SQL (DuckDB) of the labelling rule over the table db_articles.
+LABELLED_ARTICLES_SQL = labelled_sql("db_articles")

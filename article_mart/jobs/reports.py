@@ -88,3 +88,17 @@ def approx_daily_distinct_urls(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_sample_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """About one article in a hundred from each label, reproducibly."""
     return sampling.stratified_sample(_articles(spark, folder), 0.01, SAMPLE_SEED)
+
+
+def story_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles grouped into stories by shared url or headline."""
+    from article_mart.operators.stories import story_clusters as clusters
+
+    return clusters(_articles(spark, folder))
+
+
+def source_similarity_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlets grouped through the stories they share."""
+    from article_mart.operators.stories import source_similarity_graph as graph
+
+    return graph(_articles(spark, folder))
