@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from article_mart.operators import duplicates, sampling, sketches
 from article_mart.plans import articles as article_plans
@@ -102,3 +103,29 @@ def source_similarity_graph(spark: SparkSession, folder: str) -> DataFrame:
     from article_mart.operators.stories import source_similarity_graph as graph
 
     return graph(_articles(spark, folder))
+
+
+def near_duplicate_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of articles whose bodies are near copies."""
+    from article_mart.operators.near_duplicates import near_duplicate_pairs
+
+    return near_duplicate_pairs(_articles(spark, folder))
+
+
+def topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics from article wording, with the label mix of each."""
+    from article_mart.operators import models
+
+    articles = _articles(spark, folder)
+    return models.topic_report(models.fit_topics(articles), articles)
+
+
+def learned_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the lexicon labels of the article table, score the landed lines."""
+    from article_mart.operators import models
+    from article_mart.sources.exports import prepared_rows
+
+    rows = models.training_rows(_articles(spark, folder)).checkpoint(eager=True)
+    model = models.fit_classifier(rows.where(~F.col("held_out")))
+    feed, legacy = read_feeds(spark, folder)
+    return models.score_lines(model, prepared_rows(feed, legacy))
