@@ -56,17 +56,29 @@ def rebuild_star(
         table_location(root, "dim_source"),
     )
     write_parquet(fact_rows, table_location(root, "fact_articles"), FACT_PARTITION_COLUMNS)
-    n = extracted.get["rows"]
+    n = _observed(extracted, lambda: fact_rows.count())
     return RebuildReport(
         rows_extracted=n,
         rows_written={
-            "dim_date": dates.get["rows"],
-            "dim_source": sources.get["rows"],
+            "dim_date": _observed(dates, lambda: dim_date(enriched).count()),
+            "dim_source": _observed(sources, lambda: dim_source(enriched).count()),
             "fact_articles": n,
         },
     )
 
 
+def _observed(observation: Observation, recount) -> int:
+    """The row count an observation collected during a write.
+
+    A write of an input with no partitions runs no task and reports no
+    metrics; the count is then taken directly (it is zero or tiny).
+    """
+    try:
+        return int(observation.get["rows"])
+    except Exception:
+        return int(recount())
+
+
 def read_fact(spark, root: str) -> DataFrame:
     """The published fact in its declared column order."""
     return read_star_table(spark, root, "fact_articles").select(*FACT_COLUMNS)

@@ -48,7 +48,7 @@ def catalog_columns(spark: SparkSession, database: str, tables=STAR_TABLES) -> D
     """One row per registered column: name, SQL type, 1-based ordinal, partition flag."""
     rows = []
     for table in tables:
-        for i, col in enumerate(spark.catalog.listColumns(table, database), start=1):
+        for i, col in enumerate(spark.catalog.listColumns(f"`{database}`.`{table}`"), start=1):
             rows.append((table, col.name, col.dataType, i, bool(col.isPartition)))
     schema = "table_name string, column_name string, data_type string, ordinal int, is_partition boolean"
     return spark.createDataFrame(rows, schema)

@@ -105,9 +105,13 @@ def read_export_csv(spark: SparkSession, paths, header) -> DataFrame:
         .csv(list(paths) if not isinstance(paths, str) else paths)
         .withColumn("export_file", F.col("_metadata.file_path"))
     )
-    checked = df.withColumn(
-        _SPARE,
-        F.when(F.col(_SPARE).isNotNull(), F.raise_error(F.lit("export row has more fields than its header"))),
+    # A filter, unlike a projection, is never pruned away, so the check runs
+    # whatever columns a later query keeps.
+    checked = df.where(
+        F.when(
+            F.col(_SPARE).isNotNull(),
+            F.raise_error(F.lit("export row has more fields than its header")),
+        ).otherwise(F.lit(True))
     )
     return checked.drop(_SPARE)
 
