@@ -88,8 +88,6 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     [
         (summaries.sentiment_by_month, summary_sql.SENTIMENT_BY_MONTH_SQL),
         (star.rebuild_star_schema, star.REBUILD_STAR_SCHEMA_SQL),
-        (exports.ingest_export_files, exports.INGEST_EXPORT_FILES_SQL),
-        (exports.replay_load_log, ingest.REPLAY_LOAD_LOG_SQL),
         (reports.story_clusters, stories.STORY_CLUSTERS_SQL),
         (reports.dedupe_articles_by_url, duplicates.DEDUPE_ARTICLES_BY_URL_SQL),
         (exports.export_file_profile, profiles.EXPORT_FILE_PROFILE_SQL),
@@ -101,3 +99,27 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     if not os.path.isdir(folder):
         pytest.skip("no odd tables next to the scale folders")
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(exports.ingest_export_files, exports.INGEST_EXPORT_FILES_SQL), (exports.replay_load_log, ingest.REPLAY_LOAD_LOG_SQL)],
+    ids=["ingest", "replay"],
+)
+def test_ids_on_odd_rows(spark, data_root, job, sql):
+    """Distinct odd rows may share a file and line number; ids among them are open.
+
+    Checked instead: the rows without ids equal the reference, and ids are
+    1..n without gaps.
+    """
+    from .oracle import duckdb_rows, spark_rows
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    cols, got = spark_rows(job(spark, folder))
+    exp_cols, exp = duckdb_rows(folder, sql)
+    assert cols == exp_cols
+    assert sorted(r[0] for r in got) == list(range(1, len(exp) + 1))
+    strip = lambda rows: sorted((r[1:] for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
+    assert strip(got) == strip(exp)
