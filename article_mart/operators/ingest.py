@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from article_mart.operators.joins import broadcast_if_small
 from article_mart.operators.ordering import with_group_positions, with_positions, with_running_total
+from article_mart.functions.widths import WIDTH_LIMITS, reject_over_limit
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
 from article_mart.sources.article_table import publish_load, table_exists
 from article_mart.sources.exports import ARTICLE_ORDER, prepared_rows
@@ -69,27 +70,77 @@ def article_rows(with_ids: DataFrame, created_at) -> DataFrame:
 
 
 def ingest(
-    frames, location: str, load_time: datetime, staging_root: str
+    frames,
+    location: str,
+    load_time: datetime,
+    staging_root: str,
+    row_limit: int | None = None,
+    check_widths: bool = False,
 ) -> LoadReport:
-    """Append every export line of ``frames`` to the table at ``location``.
-
-    Ids continue after the table's largest id; the load is published all or
-    nothing (``sources.article_table.publish_load``).
+    """Append the export lines of ``frames`` to the table at ``location``.
+
+    Ids continue after the table's largest id, in (export_file, line_no)
+    order.  ``row_limit`` keeps the head of the load in that order: NULL keeps
+    every line, ``n >= 0`` the first ``n``, ``n < 0`` all but the last ``-n``.
+    With ``check_widths`` a value over its column width fails the load instead
+    of being stored.  The load is published all or nothing
+    (``sources.article_table.publish_load``).
     """
     frames = list(frames)
     spark = frames[0].sparkSession
     prepared = prepared_rows(*frames)
     start = largest_id(spark, location)
-    rows = article_rows(assign_ids(prepared, start), load_time)
-    inserted = publish_load(rows, location, staging_root)
+    positioned = with_positions(prepared, ["export_file", "line_no"], "_position")
+    rows_read = positioned.count()
+    if row_limit is not None:
+        keep = spark.range(1).select(kept_lines(F.lit(rows_read), F.lit(row_limit).cast("long"))).first()[0]
+        positioned = positioned.where(F.col("_position") <= keep)
+    with_ids = positioned.withColumn("id", (F.col("_position") + F.lit(start)).cast("long"))
+    if check_widths:
+        with_ids = with_ids.select(
+            *[reject_over_limit(c).alias(c) if c in WIDTH_LIMITS else F.col(c) for c in with_ids.columns]
+        )
+    inserted = publish_load(article_rows(with_ids, load_time), location, staging_root)
     return LoadReport(
-        rows_read=inserted,
+        rows_read=rows_read,
         rows_inserted=inserted,
         first_id=start + 1 if inserted else None,
         last_id=start + inserted if inserted else None,
     )
 
 
+def ingest_csv_files(
+    spark,
+    paths,
+    location: str,
+    load_time: datetime,
+    staging_root: str,
+    row_limit: int | None = None,
+    check_widths: bool = False,
+) -> LoadReport:
+    """Load CSV export files of any header shapes (each read with its own header)."""
+    from article_mart.sources.csv_files import read_exports
+
+    frames = [_number_lines(f) for f in read_exports(spark, paths)]
+    return ingest(frames, location, load_time, staging_root, row_limit, check_widths)
+
+
+def _number_lines(df: DataFrame) -> DataFrame:
+    """Number the records of each CSV file in file order (1-based).
+
+    A multi-line CSV file is read unsplit by one task, so its records arrive
+    in file order; the position within the file is the record's offset from
+    the file's first record tag.
+    """
+    tagged = df.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    first = tagged.groupBy("export_file").agg(F.min("_tag").alias("_first"))
+    return (
+        tagged.join(broadcast_if_small(first), "export_file")
+        .withColumn("line_no", (F.col("_tag") - F.col("_first") + 1).cast("long"))
+        .drop("_tag", "_first")
+    )
+
+
 def run_lines(prepared: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's landed lines with their 1-based position and the run's keep count.
 

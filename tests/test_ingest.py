@@ -124,3 +124,36 @@ def test_resume_loads_pending_files_once(spark, scratch):
     second = resume_pending(spark, lines, log_location, f"{scratch}/t", f"{scratch}/s")
     assert second.count() == 0
     assert spark.read.parquet(f"{scratch}/t").count() == 4
+
+
+@pytest.mark.parametrize("limit,expected", [(None, 5), (0, 0), (2, 2), (9, 5), (-1, 4)])
+def test_load_row_limit_keeps_the_head(spark, scratch, limit, expected):
+    table = f"{scratch}/articles"
+    report = ingest.ingest([feed(spark, {"a": 5})], table, LOAD_TIME, f"{scratch}/staging", row_limit=limit)
+    assert (report.rows_read, report.rows_inserted) == (5, expected)
+    titles = [r.title for r in spark.read.schema(ARTICLES).parquet(table).orderBy("id").collect()] if expected else []
+    assert titles == [f"a:{i}" for i in range(1, expected + 1)]
+
+
+def test_width_check_rejects_the_whole_load(spark, scratch):
+    frame = feed(spark, {"a": 2}).withColumn("source_name", F.lit("n" * 256))
+    with pytest.raises(Exception):
+        ingest.ingest([frame], f"{scratch}/t", LOAD_TIME, f"{scratch}/s", check_widths=True)
+    assert ingest.largest_id(spark, f"{scratch}/t") == 0
+
+
+def test_csv_files_of_both_shapes_load_in_file_order(spark, scratch):
+    with open(f"{scratch}/new.csv", "w", encoding="utf-8") as f:
+        f.write('source,source_id,source_name,title,publishedAt\n"{x}",s1,Alpha,"one, two",2024-03-01T10:00:00Z\nB,,,"multi\nline",junk\n')
+    with open(f"{scratch}/old.csv", "w", encoding="utf-8") as f:
+        f.write("source,title,publishedAt\n Gamma ,third,03/04/2024\n")
+    table = f"{scratch}/t"
+    report = ingest.ingest_csv_files(spark, [f"{scratch}/new.csv", f"{scratch}/old.csv"], table, LOAD_TIME, f"{scratch}/s")
+    assert report.rows_inserted == 3
+    rows = spark.read.schema(ARTICLES).parquet(table).orderBy("id").collect()
+    assert [(r.source_id, r.source_name, r.title) for r in rows] == [
+        ("s1", "Alpha", "one, two"),
+        (None, None, "multi\nline"),
+        (None, "Gamma", "third"),
+    ]
+    assert rows[2].published_at == dt.datetime(2024, 3, 4)
