@@ -30,7 +30,7 @@ from article_mart.functions.sentiment import LABELS, article_text, with_sentimen
 from article_mart.functions.text import whitespace_class
 from article_mart.operators.sampling import keep_with_probability
 
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 HOLDOUT = 0.2
 SEED = 11
 
@@ -55,7 +55,7 @@ def fit_classifier(train: DataFrame) -> PipelineModel:
         _tokenizer(),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(maxIter=50, regParam=0.001, family="multinomial"),
+        LogisticRegression(maxIter=30, regParam=0.001, family="multinomial"),
     ]
     return Pipeline(stages=stages).fit(train)
 

@@ -8,7 +8,7 @@ member is linked to the bucket's smallest id only, so a heavily syndicated
 body gives a star of links, never all pairs.  Every candidate link is then
 verified with the exact Jaccard similarity of the two shingle sets.
 
-Everything is built-in SQL (higher-order array functions and hashes) on the
+Everything is built-in SQL (array functions, hashes and aggregations) on the
 executors; no Python runs per row.
 """
 
@@ -40,16 +40,25 @@ def with_shingles(articles: DataFrame, text: str = "content") -> DataFrame:
 
 
 def with_bands(shingled: DataFrame) -> DataFrame:
-    """Explode each body into its ``BANDS`` band buckets (band, bucket)."""
-    signature = ", ".join(
-        f"array_min(transform(shingles, h -> xxhash64(h, {i})))" for i in range(BANDS * ROWS)
+    """Explode each body into its ``BANDS`` band buckets (band, bucket).
+
+    The ``BANDS * ROWS`` MinHash values are minima of seeded hashes over the
+    body's shingles, computed as one aggregation over the exploded shingles:
+    the rows of a body sit in one partition, so the partial aggregation leaves
+    one row per body before any shuffle, and a very long body is just more
+    rows rather than one large array held per hash function.
+    """
+    exploded = shingled.select("id", F.explode("shingles").alias("_h"))
+    signature = exploded.groupBy("id").agg(
+        *[F.min(F.xxhash64("_h", F.lit(i))).alias(f"_m{i}") for i in range(BANDS * ROWS)]
     )
-    with_sig = shingled.withColumn("_sig", F.expr(f"array({signature})"))
     buckets = ", ".join(
-        f"named_struct('band', {b}, 'bucket', xxhash64({b}, slice(_sig, {b * ROWS + 1}, {ROWS})))"
+        f"named_struct('band', {b}, 'bucket', xxhash64({b}, "
+        + ", ".join(f"_m{b * ROWS + r}" for r in range(ROWS))
+        + "))"
         for b in range(BANDS)
     )
-    return with_sig.select("id", F.expr(f"inline(array({buckets}))"))
+    return signature.select("id", F.expr(f"inline(array({buckets}))"))
 
 
 def jaccard(a, b):
