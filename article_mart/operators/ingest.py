@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from article_mart.operators.joins import broadcast_if_small
@@ -91,16 +91,25 @@ def ingest(
     prepared = prepared_rows(*frames)
     start = largest_id(spark, location)
     positioned = with_positions(prepared, ["export_file", "line_no"], "_position")
-    rows_read = positioned.count()
+    read = Observation("read")
+    rows_read = None
     if row_limit is not None:
+        rows_read = positioned.count()
         keep = spark.range(1).select(kept_lines(F.lit(rows_read), F.lit(row_limit).cast("long"))).first()[0]
         positioned = positioned.where(F.col("_position") <= keep)
+    else:
+        positioned = positioned.observe(read, F.count(F.lit(1)).alias("rows"))
     with_ids = positioned.withColumn("id", (F.col("_position") + F.lit(start)).cast("long"))
     if check_widths:
         with_ids = with_ids.select(
             *[reject_over_limit(c).alias(c) if c in WIDTH_LIMITS else F.col(c) for c in with_ids.columns]
         )
     inserted = publish_load(article_rows(with_ids, load_time), location, staging_root)
+    if rows_read is None:
+        try:
+            rows_read = int(read.get["rows"])
+        except Exception:
+            rows_read = inserted
     return LoadReport(
         rows_read=rows_read,
         rows_inserted=inserted,

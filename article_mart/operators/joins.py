@@ -12,10 +12,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    Counting costs one job over ``df``; callers pass a side that is already
-    small or materialised (a per-run or per-file table).  Beyond the limit the
-    join stays a shuffle join, which adaptive execution can still convert or
-    split for skew at run time.
+    ``df`` is first materialised with a reliable checkpoint, so the count and
+    the join read the same computed rows instead of recomputing the side's
+    lineage (often an aggregation over the whole data) twice.  Beyond the limit
+    the join stays a shuffle join, which adaptive execution can still convert
+    or split for skew at run time.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    materialised = df.checkpoint(eager=True)
+    rows = materialised.limit(max_rows + 1).count()
+    return F.broadcast(materialised) if rows <= max_rows else materialised

@@ -164,6 +164,8 @@ def monthly_change(articles: DataFrame) -> DataFrame:
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
     filled = months.join(counts, "month", "left").na.fill(0, list(LABELS) + ["articles"])
+    # One row per calendar month of the range: the window's single partition is
+    # bounded by the calendar, not by the number of articles.
     prev = Window.orderBy("month")
     out = filled.select(
         F.year("month").alias("published_year"),
@@ -185,6 +187,7 @@ def rolling_7day(articles: DataFrame) -> DataFrame:
     span = daily.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("date_key"))
     filled = days.join(daily, "date_key", "left").na.fill(0, list(LABELS) + ["articles"])
+    # One row per calendar day of the range (bounded by the calendar).
     trailing = Window.orderBy("date_key").rowsBetween(-6, 0)
     out = filled.select(
         "date_key",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
@@ -43,8 +44,12 @@ def publish_load(rows: DataFrame, location: str, staging_root: str) -> int:
     """
     spark = rows.sparkSession
     staging = f"{staging_root.rstrip('/')}/load-{uuid.uuid4().hex}"
-    rows.select(*ARTICLE_COLUMNS).write.mode("errorifexists").parquet(staging)
+    written = Observation("staged")
+    observed = rows.select(*ARTICLE_COLUMNS).observe(written, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(ARTICLES).parquet(staging)
-    count = staged.count()
     staged.write.mode("append").parquet(location)
-    return count
+    try:
+        return int(written.get["rows"])
+    except Exception:
+        return staged.count()
