@@ -114,14 +114,15 @@ def with_lexicon_hits(df: DataFrame, text_sql: str = ARTICLE_TEXT_SQL, prefix: s
 
 
 def with_sentiment(df: DataFrame, text_sql: str = ARTICLE_TEXT_SQL, name: str = "sentiment") -> DataFrame:
-    """Add the lexicon label of each row's article text as column ``name``."""
-    lowered = "_s_lowered_text"
-    p = f"({hits_sql(lowered, POSITIVE_WORDS)})"
-    n = f"({hits_sql(lowered, NEGATIVE_WORDS)})"
-    return (
-        df.withColumn(lowered, F.expr(f"lower({text_sql})"))
-        .withColumn(name, F.expr(label_sql(p, n)))
-        .drop(lowered)
+    """Add the lexicon label of each row's article text as column ``name``.
+
+    Lowered text, then the two hit counts, then the label, each in its own
+    projection: every ``contains`` runs once per row, and Spark keeps the
+    projections apart rather than repeating the counts inside the label.
+    """
+    hits = with_lexicon_hits(df, text_sql, prefix="_s_")
+    return hits.withColumn(name, label("_s_positive_hits", "_s_negative_hits")).drop(
+        "_s_positive_hits", "_s_negative_hits"
     )
 
 

@@ -79,3 +79,17 @@ def test_register_and_refresh(spark, scratch):
     assert sorted(report.vanished_partitions, key=str) == sorted([(2024, 2), (None, None)], key=str)
     listed = catalog.listed_partitions(spark, "mart_test.fact_articles")
     assert (2024, 2) in listed and (2024, 5) in listed
+
+
+def test_refresh_adds_new_columns(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tests.test_star import EXAMPLE, STAMP, articles
+
+    publish.rebuild_star(articles(spark, EXAMPLE), scratch, STAMP)
+    catalog.register_star(spark, scratch, "mart_columns")
+    extra = publish.read_fact(spark, scratch).limit(1).withColumn("region", F.lit("north"))
+    extra.write.mode("append").partitionBy("published_year", "published_month").parquet(f"{scratch}/fact_articles")
+    report = catalog.refresh_table(spark, "mart_columns", "fact_articles", f"{scratch}/fact_articles")
+    assert report.added_columns == ["region"]
+    assert "region" in spark.table("mart_columns.fact_articles").columns
