@@ -30,6 +30,24 @@ def _order_columns(order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _tagged(df: DataFrame, order, partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``, sort each partition, tag, checkpoint.
+
+    Without an explicit partition count, adaptive execution may coalesce
+    neighbouring range partitions; they stay contiguous key ranges, so the
+    partition index still follows the global order.
+    """
+    shared_dir(df.sparkSession)
+    keys = _order_columns(order)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return (
+        ranged.sortWithinPartitions(*keys)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_TAG, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+
 def with_positions(
     df: DataFrame,
     order,
@@ -37,23 +55,14 @@ def with_positions(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the global order."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    keys = _order_columns(order)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_TAG, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    tagged = _tagged(df, order, partitions)
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PID, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    # ``offsets`` holds one row per partition of ``tagged``: bounded by ``n``.
+    # ``offsets`` holds one row per partition of ``tagged``: bounded by the
+    # partition count, not by the data.
     joined = tagged.join(F.broadcast(offsets), _PID)
     in_partition = F.col(_TAG) - F.shiftleft(F.col(_PID).cast("long"), 33)
     return joined.withColumn(name, F.col("_offset") + in_partition + 1).drop(
@@ -110,17 +119,7 @@ def with_running_total(
     partition sums its own rows in order (one task per partition), and a table
     of one total per partition supplies the offsets.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    keys = _order_columns(order)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_TAG, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    tagged = _tagged(df, order, partitions)
     totals = tagged.groupBy(_PID).agg(F.sum(weight).alias("_total"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -128,7 +127,7 @@ def with_running_total(
     )
     within = Window.partitionBy(_PID).orderBy(_TAG).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_local", F.coalesce(F.sum(weight).over(within), F.lit(0)))
-    # One row per range partition: bounded by ``n``.
+    # One row per range partition: bounded by the partition count.
     joined = local.join(F.broadcast(offsets), _PID)
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         _PID, _TAG, "_offset", "_local"
