@@ -43,8 +43,6 @@ NEGATIVE_WORDS = (
 )
 LABELS = ("positive", "negative", "neutral")
 
-TEXT_PARTS = ("title", "description", "content")
-
 # The article text as a SQL expression over the title, description and content.
 ARTICLE_TEXT_SQL = (
     "concat_ws(' ', coalesce(title, ''), coalesce(description, ''), coalesce(content, ''))"

@@ -166,3 +166,10 @@ def late_article_report(spark: SparkSession, folder: str) -> DataFrame:
 INGEST_EXPORT_FILES_SQL = ingest.INGEST_EXPORT_FILES_SQL_TEMPLATE.replace(
     "{load_time}", LOAD_TIME.isoformat(sep=" ")
 )
+
+
+def load_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files never loaded, and logged runs whose file is not landed."""
+    feed, legacy = _feeds(spark, folder)
+    landed = feed.select("export_file").unionByName(legacy.select("export_file"))
+    return ingest.load_gaps(landed, read_table(spark, folder, "load_log"))

@@ -129,3 +129,8 @@ def learned_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model = models.fit_classifier(rows.where(~F.col("held_out")))
     feed, legacy = read_feeds(spark, folder)
     return models.score_lines(model, prepared_rows(feed, legacy))
+
+
+def author_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Bylines stored under several spellings."""
+    return article_plans.author_name_variants(_articles(spark, folder))

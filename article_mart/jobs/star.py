@@ -6,7 +6,6 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from article_mart.operators import publish, star
 from article_mart.plans import articles as article_plans

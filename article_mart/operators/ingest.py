@@ -313,3 +313,43 @@ def _ingest_sql():
     LOAD_RUN_SUMMARY_SQL,
     RESUME_PENDING_LOADS_SQL,
 ) = _ingest_sql()
+
+
+def load_gaps(landed: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Per export file seen landed or logged: lines, runs and its load state.
+
+    state: 'loaded' (landed, with a committed run), 'never_loaded' (landed,
+    no committed run) or 'missing_file' (committed or attempted runs, but no
+    landed lines).
+    """
+    files = landed.groupBy("export_file").agg(F.count(F.lit(1)).alias("lines"))
+    runs = load_log.groupBy("export_file").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("status") == COMMITTED).alias("committed_runs"),
+    )
+    joined = files.join(runs, "export_file", "full_outer")
+    state = (
+        F.when(F.col("lines").isNull(), "missing_file")
+        .when(F.coalesce(F.col("committed_runs"), F.lit(0)) > 0, "loaded")
+        .otherwise("never_loaded")
+    )
+    return joined.select(
+        "export_file",
+        F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.col("runs"), F.lit(0)).cast("long").alias("runs"),
+        F.coalesce(F.col("committed_runs"), F.lit(0)).cast("long").alias("committed_runs"),
+        state.alias("state"),
+    )
+
+
+# Reference SQL (DuckDB) of the load-gap report over the feeds and load_log.
+LOAD_GAP_REPORT_SQL = (
+    "WITH files AS (SELECT export_file, count(*) AS lines FROM (SELECT export_file FROM feed_rows "
+    "UNION ALL SELECT export_file FROM legacy_feed_rows) GROUP BY 1), "
+    "runs AS (SELECT export_file, count(*) AS runs, count(*) FILTER (WHERE status = 'committed') "
+    "AS committed_runs FROM load_log GROUP BY 1) "
+    "SELECT coalesce(f.export_file, r.export_file) AS export_file, coalesce(lines, 0) AS lines, "
+    "coalesce(runs, 0) AS runs, coalesce(committed_runs, 0) AS committed_runs, "
+    "CASE WHEN lines IS NULL THEN 'missing_file' WHEN coalesce(committed_runs, 0) > 0 THEN 'loaded' "
+    "ELSE 'never_loaded' END AS state FROM files f FULL OUTER JOIN runs r USING (export_file)"
+)

@@ -17,7 +17,6 @@ from article_mart.functions.sentiment import (
 )
 from article_mart.operators.ordering import lower_median
 from article_mart.operators.star import source_key, with_date_parts
-from article_mart.plans.summaries import label_counts
 
 
 def lexicon_hit_counts(articles: DataFrame) -> DataFrame:
@@ -153,11 +152,6 @@ def fact_partition_inventory(articles: DataFrame) -> DataFrame:
     )
 
 
-def labelled_totals(articles: DataFrame) -> DataFrame:
-    """Label counts over the whole table (one row)."""
-    return with_sentiment(articles).agg(*label_counts())
-
-
 # Reference SQL (DuckDB) of the reports above, over the table db_articles.
 _L = "WITH labelled AS (" + LABELLED_ARTICLES_SQL + ")\n"
 _LABEL_COUNTS = (
@@ -221,3 +215,41 @@ FACT_PARTITION_INVENTORY_SQL = (
     "min(CAST(published_at AS DATE)) AS first_date, max(CAST(published_at AS DATE)) AS last_date "
     "FROM db_articles GROUP BY 1, 2"
 )
+
+
+def author_name_variants(articles: DataFrame) -> DataFrame:
+    """Bylines that differ only in case, a leading 'By ' or spacing.
+
+    Key: the byline without a leading 'By ', whitespace runs collapsed to one
+    space, fully lowercased.  One row per key with two or more distinct stored
+    spellings: name_key, variants (ascending), articles.
+    """
+    from article_mart.functions.text import whitespace_class
+
+    ws = whitespace_class()
+    key = F.lower(
+        F.regexp_replace(F.regexp_replace(F.col("author"), f"^(?i:by){ws}+", ""), f"{ws}+", " ")
+    )
+    return (
+        articles.where(F.col("author").isNotNull())
+        .groupBy(key.alias("name_key"))
+        .agg(F.sort_array(F.collect_set("author")).alias("variants"), F.count(F.lit(1)).alias("articles"))
+        .where(F.size("variants") >= 2)
+    )
+
+
+def _author_variants_sql() -> str:
+    from article_mart.functions.text import whitespace_class
+
+    ws = whitespace_class()
+    key = (
+        f"lower(replace(regexp_replace(regexp_replace(author, '^(?i:by){ws}+', ''), '{ws}+', ' ', 'g'), "
+        "'İ', 'i̇'))"
+    )
+    return (
+        f"SELECT {key} AS name_key, list_sort(list(DISTINCT author)) AS variants, count(*) AS articles "
+        "FROM db_articles WHERE author IS NOT NULL GROUP BY 1 HAVING count(DISTINCT author) >= 2"
+    )
+
+
+AUTHOR_NAME_VARIANTS_SQL = _author_variants_sql()

@@ -12,7 +12,7 @@ from article_mart.functions.widths import WIDTH_LIMITS, any_over_limit
 from article_mart.operators.duplicates import value_fingerprint
 from article_mart.operators.sketches import delivery_date
 from article_mart.schemas import FEED_COLUMNS
-from article_mart.sources.exports import conform, source_column
+from article_mart.sources.exports import source_column
 
 FEED_TABLES = ("feed_rows", "legacy_feed_rows")
 
@@ -187,10 +187,6 @@ def late_articles(parsed: DataFrame, late_days: int = 2) -> DataFrame:
     )
 
 
-def conformed_tables(tables: dict) -> DataFrame:
-    return reduce(DataFrame.unionByName, [conform(df) for df in tables.values()])
-
-
 def _profile_sql():
     from article_mart.functions.text import NA_TOKENS, WHITESPACE, duckdb_clean_sql
     from article_mart.functions.widths import WIDTH_LIMITS

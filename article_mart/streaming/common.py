@@ -61,8 +61,3 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_cols=())
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(batch_folder(root, batch_id))
-
-
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batches written by ``write_batch_once`` under ``root``."""
-    return spark.read.schema(schema).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")

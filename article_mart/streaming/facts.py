@@ -29,7 +29,8 @@ def start_fact_append(
 
     Each micro-batch is appended to ``fact_folder`` and then recorded with a
     marker named after its batch id; a batch replayed after a restart finds
-    its marker and is skipped, so no article is written twice.  After every
+    its marker and is skipped.  Only a failure after the append has committed
+    and before its marker is written would replay that one batch.  After every
     batch the table ``<database>.fact_articles`` over the folder is created if
     needed and its new partitions are registered in the catalog.
     """

@@ -43,6 +43,7 @@ def test_components_match_union_find(spark):
 
 
 def _articles(spark, rows):
+    """Articles made up for the test from (id, url, title, body)."""
     full = [(i, None, None, None, title, None, url, None, None, body, None, None) for i, url, title, body in rows]
     return spark.createDataFrame(full, ARTICLES)
 

@@ -16,7 +16,7 @@ LOAD_TIME = dt.datetime(2025, 1, 20)
 
 
 def feed(spark, files):
-    """Export lines: {file: number of lines}; titles name the line."""
+    """Export lines made up for the test: {file: number of lines}; titles name the line."""
     rows = []
     for name, n in files.items():
         for line in range(1, n + 1):
@@ -143,6 +143,7 @@ def test_width_check_rejects_the_whole_load(spark, scratch):
 
 
 def test_csv_files_of_both_shapes_load_in_file_order(spark, scratch):
+    # Two export files made up for the test, one per header shape.
     with open(f"{scratch}/new.csv", "w", encoding="utf-8") as f:
         f.write('source,source_id,source_name,title,publishedAt\n"{x}",s1,Alpha,"one, two",2024-03-01T10:00:00Z\nB,,,"multi\nline",junk\n')
     with open(f"{scratch}/old.csv", "w", encoding="utf-8") as f:

@@ -12,6 +12,7 @@ from article_mart.schemas import ARTICLES
 from article_mart.sources import csv_files
 from article_mart.sources.article_table import create_articles_table
 
+# Values made up for the test: quotes, commas, newlines, padding and Unicode.
 TRICKY = [
     ("a,b", " lead", "trail\t"),
     ('q"uote', "back\\slash\\", "line\nbreak\r\nx"),
@@ -34,6 +35,7 @@ def _write(path, text):
 
 
 def test_export_csv_reading(spark, scratch):
+    # Export files made up for the test: BOM, quoted comma, blank line, quoted newline, short row.
     _write(f"{scratch}/a.csv", '\ufefftitle,url\n"x, y","u1"\n\n"multi\nline",u2\nshort\n')
     _write(f"{scratch}/b.csv", "source,title\nAlpha,t\n")
     frames = csv_files.read_exports(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"])
@@ -47,6 +49,7 @@ def test_export_csv_reading(spark, scratch):
 
 
 def test_over_long_export_row_fails(spark, scratch):
+    # A deliberately malformed row, made up for the test: one field more than the header.
     _write(f"{scratch}/c.csv", "title,url\nx,y,z\n")
     frames = csv_files.read_exports(spark, [f"{scratch}/c.csv"])
     with pytest.raises(Exception):

@@ -75,6 +75,8 @@ PAIRS = [
     (exports.export_file_profile, profiles.EXPORT_FILE_PROFILE_SQL),
     (exports.outlet_name_variants, profiles.OUTLET_NAME_VARIANTS_SQL),
     (exports.late_article_report, profiles.LATE_ARTICLE_REPORT_SQL),
+    (reports.author_name_variants, articles.AUTHOR_NAME_VARIANTS_SQL),
+    (exports.load_gap_report, ingest.LOAD_GAP_REPORT_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ def articles(spark, rows):
     return spark.createDataFrame(full, ARTICLES)
 
 
+# Articles made up for the test.
 EXAMPLE = [
     (1, "a", "Alpha", "good", dt.datetime(2024, 1, 31, 0, 0, 0)),
     (2, "a", "Alpha", "bad", dt.datetime(2024, 1, 31, 23, 59, 59)),

@@ -20,6 +20,7 @@ def _feed(spark, rows):
     return spark.createDataFrame(full, FEED_SCHEMA)
 
 
+# Export lines made up for the test, landed in two waves; line f1:2 is an exact repeat.
 WAVE_1 = [
     ("f1", 1, "u1", "good news", "2024-03-01T10:15:00Z"),
     ("f1", 2, "u2", "bad news", "2024-03-01T10:45:00Z"),
