@@ -58,8 +58,8 @@ def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """The article table rebuilt by replaying the committed runs of the log."""
-    prepared = exports.prepared_rows(*_feeds(spark, folder))
-    return ingest.replay(prepared, read_table(spark, folder, "load_log"))
+    lines = exports.conform_all(*_feeds(spark, folder))
+    return ingest.replay(lines, read_table(spark, folder, "load_log"))
 
 
 def lines_taken_per_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,21 +84,22 @@ def resume_pending(
     is appended to the log.  A second run finds nothing pending.
     """
     log = spark.read.parquet(log_location)
-    pending = ingest.pending_rows(prepared, log).checkpoint(eager=True)
+    pending = ingest.pending_lines(prepared, log).checkpoint(eager=True)
+    loaded = ingest.finished(pending).select("export_file", "line_no", *exports.ARTICLE_ORDER)
     if pending.isEmpty():
-        return pending
+        return loaded
     start = ingest.largest_id(spark, table_location)
     rows = ingest.article_rows(ingest.assign_ids(pending, start), LOAD_TIME)
     publish_load(rows, table_location, staging_root)
     files = pending.select("export_file").distinct()
     entries = ingest.committed_entries(files, log, LOAD_TIME, LOADER_HOST)
     entries.select(*log.columns).write.mode("append").parquet(log_location)
-    return pending
+    return loaded
 
 
 def resume_pending_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Resume after a stop: load only files without a committed run."""
-    prepared = exports.prepared_rows(*_feeds(spark, folder))
+    prepared = exports.conform_all(*_feeds(spark, folder))
     log_location = run_dir(spark, "load_log")
     read_table(spark, folder, "load_log").write.parquet(log_location)
     return resume_pending(
@@ -115,7 +116,7 @@ def validate_export_files(spark: SparkSession, folder: str) -> DataFrame:
     feeds = _feeds(spark, folder)
     verdicts = export_plans.validate_files(_cleaned_widths(spark, folder)).checkpoint(eager=True)
     passing = verdicts.where(F.col("verdict") == "pass").select("export_file")
-    prepared = exports.prepared_rows(*feeds).join(passing, "export_file", "left_semi")
+    prepared = exports.conform_all(*feeds).join(passing, "export_file", "left_semi")
     location = run_dir(spark, "articles")
     rows = ingest.article_rows(ingest.assign_ids(prepared, ingest.largest_id(spark, location)), LOAD_TIME)
     publish_load(rows, location, run_dir(spark, "staging"))

@@ -25,7 +25,7 @@ from article_mart.operators.ordering import with_group_positions, with_positions
 from article_mart.functions.widths import WIDTH_LIMITS, reject_over_limit
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
 from article_mart.sources.article_table import publish_load, table_exists
-from article_mart.sources.exports import ARTICLE_ORDER, prepared_rows
+from article_mart.sources.exports import ARTICLE_ORDER, clean_conformed, conform_all, prepared_rows
 
 COMMITTED = "committed"
 
@@ -47,12 +47,22 @@ def kept_lines(lines: Column, row_limit: Column) -> Column:
     ).cast("long")
 
 
-def assign_ids(prepared: DataFrame, start_after: int = 0) -> DataFrame:
+def finished(lines: DataFrame) -> DataFrame:
+    """Clean and parse conformed lines; lines already prepared pass unchanged.
+
+    Positions and ids are assigned on the conformed lines, before this step,
+    so the range partitioner's sampling pass never runs the text cleaning and
+    time parsing: they run once, after the lines are placed.
+    """
+    return lines if "published_at" in lines.columns else clean_conformed(lines)
+
+
+def assign_ids(lines: DataFrame, start_after: int = 0) -> DataFrame:
     """Ids ``start_after + 1 ...`` in (export_file, line_no) order, without gaps."""
-    positioned = with_positions(prepared, ["export_file", "line_no"], "_position")
-    return positioned.withColumn("id", (F.col("_position") + F.lit(start_after)).cast("long")).drop(
-        "_position"
-    )
+    positioned = with_positions(lines, ["export_file", "line_no"], "_position")
+    return finished(positioned).withColumn(
+        "id", (F.col("_position") + F.lit(start_after)).cast("long")
+    ).drop("_position")
 
 
 def largest_id(spark, location: str) -> int:
@@ -88,9 +98,9 @@ def ingest(
     """
     frames = list(frames)
     spark = frames[0].sparkSession
-    prepared = prepared_rows(*frames)
+    lines = conform_all(*frames)
     start = largest_id(spark, location)
-    positioned = with_positions(prepared, ["export_file", "line_no"], "_position")
+    positioned = with_positions(lines, ["export_file", "line_no"], "_position")
     read = Observation("read")
     rows_read = None
     if row_limit is not None:
@@ -99,7 +109,7 @@ def ingest(
         positioned = positioned.where(F.col("_position") <= keep)
     else:
         positioned = positioned.observe(read, F.count(F.lit(1)).alias("rows"))
-    with_ids = positioned.withColumn("id", (F.col("_position") + F.lit(start)).cast("long"))
+    with_ids = finished(positioned).withColumn("id", (F.col("_position") + F.lit(start)).cast("long"))
     if check_widths:
         with_ids = with_ids.select(
             *[reject_over_limit(c).alias(c) if c in WIDTH_LIMITS else F.col(c) for c in with_ids.columns]
@@ -177,7 +187,7 @@ def replay(prepared: DataFrame, load_log: DataFrame) -> DataFrame:
     runs = load_log.where(F.col("status") == COMMITTED).select(
         "run_id", "export_file", "row_limit", "started_at"
     )
-    taken = run_lines(prepared, runs)
+    taken = finished(run_lines(prepared, runs))
     per_run = taken.groupBy("run_id", "started_at").agg(F.count(F.lit(1)).alias("added"))
     offsets = with_running_total(per_run, ["started_at", "run_id"], "added", "offset").select(
         "run_id", "offset"
@@ -229,11 +239,14 @@ def pending_files(prepared: DataFrame, load_log: DataFrame) -> DataFrame:
     return files.join(done, "export_file", "left_anti")
 
 
-def pending_rows(prepared: DataFrame, load_log: DataFrame) -> DataFrame:
-    """Landed lines of the pending files, whole files, ready to load."""
-    return prepared.join(pending_files(prepared, load_log), "export_file", "left_semi").select(
-        "export_file", "line_no", *ARTICLE_ORDER
-    )
+def pending_lines(lines: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Landed lines of the pending files, whole files, as given."""
+    return lines.join(pending_files(lines, load_log), "export_file", "left_semi")
+
+
+def pending_rows(lines: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Landed lines of the pending files, cleaned and parsed, ready to load."""
+    return finished(pending_lines(lines, load_log)).select("export_file", "line_no", *ARTICLE_ORDER)
 
 
 def committed_entries(files: DataFrame, load_log: DataFrame, started_at: datetime, host: str) -> DataFrame:
