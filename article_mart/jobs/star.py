@@ -199,8 +199,7 @@ def adhoc_sql_over_star(spark: SparkSession, folder: str, sql: str = ANALYST_SQL
     publish.rebuild_star(_articles(spark, folder), root, RUN_STAMP)
     database = _database()
     catalog.register_star(spark, root, database)
-    spark.catalog.setCurrentDatabase(database)
-    return spark.sql(sql)
+    return catalog.run_sql(spark, database, sql)
 
 
 # Reference SQL (DuckDB) of the jobs above, over db_articles and fact_snapshot,

@@ -100,3 +100,17 @@ def refresh_table(spark: SparkSession, database: str, table: str, location: str)
         report.vanished_partitions = sorted(before - present, key=str)
     spark.catalog.refreshTable(qualified)
     return report
+
+
+def run_sql(spark: SparkSession, database: str, sql: str) -> DataFrame:
+    """Run analyst SQL with ``database`` as the current database.
+
+    Table names are resolved when the query is analysed, inside this call, so
+    the session's previous current database is restored before returning.
+    """
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)

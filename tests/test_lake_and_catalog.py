@@ -96,3 +96,30 @@ def test_refresh_adds_new_columns(spark, scratch):
     report = catalog.refresh_table(spark, "mart_columns", "fact_articles", f"{scratch}/fact_articles")
     assert report.added_columns == ["region"]
     assert "region" in spark.table("mart_columns.fact_articles").columns
+
+
+def test_exports_to_sql_end_to_end(spark, scratch):
+    """CSV exports -> article table -> star -> catalog -> analyst SQL."""
+    from article_mart.operators import ingest
+
+    # Two export files made up for the test.
+    with open(f"{scratch}/e1.csv", "w", encoding="utf-8") as f:
+        f.write("source_id,source_name,title,publishedAt\na,Alpha,great win,2024-03-01T10:00:00Z\nb,Beta,bad loss,03/02/2024\n")
+    with open(f"{scratch}/e2.csv", "w", encoding="utf-8") as f:
+        f.write("source,title,publishedAt\nGamma,plain,junk\n")
+    table = f"{scratch}/articles"
+    ingest.ingest_csv_files(spark, [f"{scratch}/e1.csv", f"{scratch}/e2.csv"], table, dt.datetime(2025, 1, 20), f"{scratch}/s")
+    root = f"{scratch}/lake"
+    publish.rebuild_star(spark.read.schema(ARTICLES).parquet(table), root, dt.datetime(2025, 1, 21))
+    catalog.register_star(spark, root, "mart_e2e")
+    before = spark.catalog.currentDatabase()
+    rows = catalog.run_sql(
+        spark,
+        "mart_e2e",
+        "SELECT f.sentiment, d.published_month, count(*) AS n FROM fact_articles f "
+        "LEFT JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2",
+    ).collect()
+    assert spark.catalog.currentDatabase() == before
+    assert sorted((r.sentiment, r.published_month, r.n) for r in rows) == sorted(
+        [("positive", 3, 1), ("negative", 3, 1), ("neutral", None, 1)]
+    )

@@ -125,3 +125,13 @@ def test_ids_on_odd_rows(spark, data_root, job, sql):
     assert sorted(r[0] for r in got) == list(range(1, len(exp) + 1))
     strip = lambda rows: sorted((r[1:] for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
     assert strip(got) == strip(exp)
+
+
+def test_analyst_sql_over_the_star_totals_the_articles(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from article_mart.sources.tables import read_articles
+
+    result = star.adhoc_sql_over_star(spark, sf001)
+    assert result.agg(F.sum("articles")).first()[0] == read_articles(spark, sf001).count()
+    assert spark.catalog.currentDatabase() == "default"
