@@ -297,3 +297,40 @@ ROLLING_7DAY_SENTIMENT_SQL = (
     "CASE WHEN sum(a) OVER w > 0 THEN sum(p) OVER w / sum(a) OVER w END AS positive_share_7d "
     "FROM filled WINDOW w AS (ORDER BY date_key ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
 )
+
+
+GRAINS = {
+    "day": ("date_key",),
+    "month": ("published_year", "published_month"),
+    "year": ("published_year",),
+}
+
+
+def star_sentiment_over_time(fact: DataFrame, dim_date: DataFrame, grain: str = "month") -> DataFrame:
+    """Label counts from the published star by day, month or year.
+
+    The fact is reduced to its date key and label before the join, so the
+    year and month present on both sides do not clash; the date dimension has
+    one row per date, so the left join keeps every fact row (undated ones form
+    the NULL group).  Adaptive execution broadcasts the dimension when its
+    runtime size is small.
+    """
+    keys = GRAINS[grain]
+    dates = dim_date.select("date_key", "published_year", "published_month")
+    joined = fact.select("date_key", "sentiment").join(dates, "date_key", "left")
+    return joined.groupBy(*keys).agg(*label_counts())
+
+
+def star_sentiment_by_source(fact: DataFrame, dim_source: DataFrame) -> DataFrame:
+    """Label counts per slug from the published star, one display name each.
+
+    The source dimension may carry several names per slug; it is first reduced
+    to one row per slug, so the join cannot multiply fact rows.
+    """
+    names = dim_source.groupBy("source_id").agg(
+        display_name(smallest_real_name(F.col("source_name")), F.col("source_id")).alias("source_name")
+    )
+    counts = fact.groupBy("source_id").agg(*label_counts())
+    return counts.join(names, "source_id", "left").select(
+        "source_id", "source_name", *LABELS, "articles"
+    )

@@ -111,7 +111,7 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
 def test_ids_on_odd_rows(spark, data_root, job, sql):
     """Distinct odd rows may share a file and line number; ids among them are open.
 
-    Checked instead: the rows without ids equal the reference, and ids are
+    Checked instead: the rows without ids equal the reference SQL's, and ids are
     1..n without gaps.
     """
     from .oracle import duckdb_rows, spark_rows

@@ -110,3 +110,19 @@ def test_changed_months_only_are_rewritten(spark, scratch):
     assert facts[4].etl_loaded_at == "2024-10-01T00:00:00"
     assert facts[2].published_month == 2 and facts[2].etl_loaded_at == "2025-01-15T06:00:00.123456"
     assert len(facts) == 4
+
+
+def test_star_summaries_equal_the_article_summaries(spark, sf0001, scratch):
+    from article_mart.plans import summaries
+    from article_mart.sources.tables import read_articles
+
+    source = read_articles(spark, sf0001)
+    publish.rebuild_star(source, scratch, STAMP)
+    fact = publish.read_fact(spark, scratch)
+    dates = read_star_table(spark, scratch, "dim_date")
+    names = read_star_table(spark, scratch, "dim_source")
+    key = lambda rows: sorted((tuple(r) for r in rows), key=str)
+    by_month = summaries.star_sentiment_over_time(fact, dates, "month").collect()
+    assert key(by_month) == key(summaries.by_month(source).collect())
+    by_source = summaries.star_sentiment_by_source(fact, names).collect()
+    assert key(by_source) == key(summaries.by_source(source).collect())
