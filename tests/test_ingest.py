@@ -158,3 +158,20 @@ def test_csv_files_of_both_shapes_load_in_file_order(spark, scratch):
         (None, "Gamma", "third"),
     ]
     assert rows[2].published_at == dt.datetime(2024, 3, 4)
+
+
+def test_width_limits_at_their_boundaries(spark, scratch):
+    ok = feed(spark, {"a": 1}).withColumn("source_name", F.lit("n" * 255)).withColumn("content", F.lit("é" * 32767 + "x"))
+    report = ingest.ingest([ok], f"{scratch}/t", LOAD_TIME, f"{scratch}/s", check_widths=True)
+    assert report.rows_inserted == 1
+    for column, value in (("source_name", "n" * 256), ("content", "é" * 32768)):
+        bad = feed(spark, {"b": 1}).withColumn(column, F.lit(value))
+        with pytest.raises(Exception):
+            ingest.ingest([bad], f"{scratch}/t", LOAD_TIME, f"{scratch}/s", check_widths=True)
+    assert spark.read.schema(ARTICLES).parquet(f"{scratch}/t").count() == 1
+
+
+def test_missing_export_file_fails_before_any_write(spark, scratch):
+    with pytest.raises(Exception):
+        ingest.ingest_csv_files(spark, [f"{scratch}/absent.csv"], f"{scratch}/t", LOAD_TIME, f"{scratch}/s")
+    assert ingest.largest_id(spark, f"{scratch}/t") == 0

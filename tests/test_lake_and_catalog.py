@@ -37,15 +37,16 @@ def _write(path, text):
 def test_export_csv_reading(spark, scratch):
     # Export files made up for the test: BOM, quoted comma, blank line, quoted newline, short row.
     _write(f"{scratch}/a.csv", '\ufefftitle,url\n"x, y","u1"\n\n"multi\nline",u2\nshort\n')
-    _write(f"{scratch}/b.csv", "source,title\nAlpha,t\n")
+    _write(f"{scratch}/b.csv", "source,title\nAlpha,t\\\nBeta,\"ends \\\"\n")
     frames = csv_files.read_exports(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"])
     rows = sorted((tuple(r.asDict().items()) for f in frames for r in f.drop("export_file").collect()), key=str)
     values = [dict(r) for r in rows]
     assert {"title": "x, y", "url": "u1"} in values
     assert {"title": "multi\nline", "url": "u2"} in values
     assert {"title": "short", "url": None} in values
-    assert {"source": "Alpha", "title": "t"} in values
-    assert len(values) == 4
+    assert {"source": "Alpha", "title": "t\\"} in values
+    assert {"source": "Beta", "title": "ends \\"} in values
+    assert len(values) == 5
 
 
 def test_over_long_export_row_fails(spark, scratch):
