@@ -107,7 +107,9 @@ def lower_median(df: DataFrame, group, value: str, name: str) -> DataFrame:
         *group_cols, (F.col("_first") + F.ceil(F.col("_n") / 2) - 1).alias("_global")
     )
     picked = ranked.select("_global", F.col(value).alias(name))
-    return targets.join(picked, "_global").drop("_global")
+    # One target per group: broadcast after a size check, so the ranked rows
+    # are probed in place instead of being shuffled.
+    return picked.join(broadcast_if_small(targets), "_global").select(*group_cols, name)
 
 
 def with_running_total(

@@ -103,18 +103,19 @@ def append_articles_jdbc(
             *[reject_over_limit(c).alias(c) if c in WIDTH_LIMITS else F.col(c) for c in ARTICLE_VALUE_COLUMNS]
         )
     staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
-    (
-        values.write.format("jdbc")
-        .options(url=url, dbtable=staging, batchsize=str(WRITE_BATCH_SIZE), **properties)
-        .mode("errorifexists")
-        .save()
-    )
     cols = ", ".join(ARTICLE_VALUE_COLUMNS)
     create = (
         f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT AUTO_INCREMENT PRIMARY KEY, "
         f"{ARTICLE_COLUMN_TYPES}, created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP)"
     )
     try:
+        (
+            values.write.format("jdbc")
+            .options(url=url, dbtable=staging, batchsize=str(WRITE_BATCH_SIZE), **properties)
+            .mode("errorifexists")
+            .save()
+        )
         _execute(spark, url, properties, [create, f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"])
     finally:
-        _execute(spark, url, properties, [f"DROP TABLE {staging}"])
+        # The staging table has a fresh name, so it can only be the one this call made.
+        _execute(spark, url, properties, [f"DROP TABLE IF EXISTS {staging}"])
