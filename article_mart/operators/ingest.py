@@ -1,10 +1,11 @@
 """Loading export lines into the article table.
 
-Export lines are conformed, cleaned and parsed (``sources.exports``), then
+Export lines are conformed to the loader columns (``sources.exports``) and
 given ordered surrogate ids: rows ordered by export file (binary order) and
 line number get ``M+1, M+2, ...`` after the table's current largest id ``M``,
 without gaps.  Ids come from ``operators.ordering.with_positions``, so no task
-ever sorts the whole load.
+ever sorts the whole load; the text is cleaned and the times parsed after the
+lines are placed.
 
 A loader run takes a prefix of its file under a row limit: NULL keeps every
 line, ``n >= 0`` the first ``n`` lines, ``n < 0`` all but the last ``-n``.
@@ -20,9 +21,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from article_mart.functions.widths import WIDTH_LIMITS, reject_over_limit
 from article_mart.operators.joins import broadcast_if_small
 from article_mart.operators.ordering import with_group_positions, with_positions, with_running_total
-from article_mart.functions.widths import WIDTH_LIMITS, reject_over_limit
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
 from article_mart.sources.article_table import publish_load, table_exists
 from article_mart.sources.exports import ARTICLE_ORDER, clean_conformed, conform_all, prepared_rows
