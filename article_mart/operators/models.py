@@ -35,13 +35,24 @@ HOLDOUT = 0.2
 SEED = 11
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` over the cluster's cores when it has fewer partitions.
+
+    Model fitting makes many passes and scoring is CPU-heavy per row; an input
+    read from a few small files would otherwise run on a few cores.  A large
+    input already has at least that many partitions and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _tokenizer() -> RegexTokenizer:
     return RegexTokenizer(inputCol="text", outputCol="tokens", pattern=whitespace_class() + "+", gaps=True)
 
 
 def training_rows(articles: DataFrame) -> DataFrame:
     """Article text with its lexicon label and a reproducible train/held-out split."""
-    labelled = with_sentiment(articles).select(
+    labelled = with_sentiment(spread(articles)).select(
         "id", article_text().alias("text"), F.col("sentiment").alias("label_text")
     )
     return labelled.withColumn("held_out", keep_with_probability("id", HOLDOUT, SEED))
@@ -81,7 +92,7 @@ def held_out_accuracy(model: PipelineModel, held_out: DataFrame) -> DataFrame:
 
 def score_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:
     """Lexicon and learned labels of landed lines, with the model's confidence."""
-    rows = with_sentiment(lines).select(
+    rows = with_sentiment(spread(lines)).select(
         "export_file", "line_no", article_text().alias("text"), F.col("sentiment").alias("label_text")
     )
     scored = predicted_labels(model, rows)
@@ -110,7 +121,7 @@ def fit_topics(articles: DataFrame, k: int = TOPICS) -> PipelineModel:
         Normalizer(inputCol="weights", outputCol="features", p=2.0),
         KMeans(k=k, seed=SEED, maxIter=30),
     ]
-    rows = articles.select("id", F.lower(article_text()).alias("text"))
+    rows = spread(articles).select("id", F.lower(article_text()).alias("text"))
     return Pipeline(stages=stages).fit(rows)
 
 
