@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from article_mart.functions.sentiment import LABELS, article_text, with_sentiment
 from article_mart.functions.text import whitespace_class
+from article_mart.operators.partitioning import spread
 from article_mart.operators.sampling import keep_with_probability
 
 FEATURES = 1 << 16
@@ -35,17 +36,6 @@ HOLDOUT = 0.2
 SEED = 11
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` over the cluster's cores when it has fewer partitions.
-
-    Model fitting makes many passes and scoring is CPU-heavy per row; an input
-    read from a few small files would otherwise run on a few cores.  A large
-    input already has at least that many partitions and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _tokenizer() -> RegexTokenizer:
     return RegexTokenizer(inputCol="text", outputCol="tokens", pattern=whitespace_class() + "+", gaps=True)
 

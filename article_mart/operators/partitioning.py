@@ -1,0 +1,17 @@
+"""Spreading CPU-heavy work over the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` over the cluster's cores when it has fewer partitions.
+
+    Model fitting makes many passes and shingling or scoring is CPU-heavy per
+    row; an input read from a few small files would otherwise run on a few
+    cores.  A large input already has at least that many partitions and is
+    left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
