@@ -69,6 +69,7 @@ def hits_sql(lowered: str, words) -> str:
 
 
 def label_sql(p: str, n: str) -> str:
+    """SQL choosing the label from two hit-count expressions."""
     return (
         f"CASE WHEN {p} > {n} THEN 'positive' WHEN {n} > {p} THEN 'negative' "
         "ELSE 'neutral' END"

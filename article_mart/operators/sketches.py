@@ -23,6 +23,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.99)
 
 
 def distinct_authors_by_source(articles: DataFrame) -> DataFrame:
+    """Articles and estimated distinct authors per slug (NULL slug as 'unknown')."""
     return articles.groupBy(source_key().alias("source_id")).agg(
         F.count(F.lit(1)).alias("articles"),
         F.approx_count_distinct("author", DISTINCT_RSD).alias("approx_authors"),

@@ -92,6 +92,7 @@ def row_counts(feeds, articles) -> DataFrame:
 
 
 def partition_counts(fact_df: DataFrame, name: str) -> DataFrame:
+    """Fact rows per (year, month) partition, as column ``name``."""
     return fact_df.groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name))
 
 

@@ -40,6 +40,7 @@ def distribution(articles: DataFrame) -> DataFrame:
 
 
 def by_day(articles: DataFrame) -> DataFrame:
+    """Label counts per publication date; undated articles form the NULL group."""
     return (
         _prepared(articles)
         .groupBy(F.col("published_date").alias("date_key"))
@@ -48,14 +49,17 @@ def by_day(articles: DataFrame) -> DataFrame:
 
 
 def by_month(articles: DataFrame) -> DataFrame:
+    """Label counts per publication year and month; undated articles form the NULL group."""
     return _prepared(articles).groupBy("published_year", "published_month").agg(*label_counts())
 
 
 def by_year(articles: DataFrame) -> DataFrame:
+    """Label counts per publication year; undated articles form the NULL group."""
     return _prepared(articles).groupBy("published_year").agg(*label_counts())
 
 
 def by_hour(articles: DataFrame) -> DataFrame:
+    """Label counts per UTC hour of publication, dated articles only."""
     dated = with_sentiment(articles.where(F.col("published_at").isNotNull()))
     return dated.groupBy(F.hour("published_at").alias("hour")).agg(*label_counts())
 
@@ -84,10 +88,12 @@ def by_source(articles: DataFrame) -> DataFrame:
 
 
 def by_source_name(articles: DataFrame) -> DataFrame:
+    """Label counts per stored outlet name (NULL as 'Unknown'), compared exactly."""
     return with_sentiment(articles).groupBy(source_label().alias("source_name")).agg(*label_counts())
 
 
 def by_source_month(articles: DataFrame) -> DataFrame:
+    """Label counts per slug and publication month."""
     return (
         _prepared(articles)
         .groupBy(source_key().alias("source_id"), "published_year", "published_month")

@@ -15,6 +15,7 @@ from article_mart.schemas import FACT_PARTITION_COLUMNS, STAR_PARTITIONS, STAR_S
 
 
 def table_location(root: str, table: str) -> str:
+    """Folder of one star table under the lake root."""
     return f"{root.rstrip('/')}/{table}"
 
 

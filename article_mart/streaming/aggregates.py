@@ -42,10 +42,12 @@ def hourly_sentiment(lines: DataFrame) -> DataFrame:
 
 
 def start_hourly_sentiment(lines: DataFrame, result: str, checkpoint: str) -> StreamingQuery:
+    """Start the hourly label counts, replacing ``result`` on every trigger."""
     return _start_complete(hourly_sentiment(lines), result, checkpoint)
 
 
 def read_hourly(spark, result: str) -> DataFrame:
+    """The hourly counts as window_start, window_end and label columns."""
     return spark.read.parquet(result).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
@@ -62,6 +64,7 @@ def running_source_totals(lines: DataFrame) -> DataFrame:
 
 
 def start_running_source_totals(lines: DataFrame, result: str, checkpoint: str) -> StreamingQuery:
+    """Start the per-outlet totals, replacing ``result`` on every trigger."""
     return _start_complete(running_source_totals(lines), result, checkpoint)
 
 
@@ -76,10 +79,12 @@ def load_state(runs: DataFrame) -> DataFrame:
 
 
 def start_load_state(runs: DataFrame, result: str, checkpoint: str) -> StreamingQuery:
+    """Start the per-file load state, replacing ``result`` on every trigger."""
     return _start_complete(load_state(runs), result, checkpoint)
 
 
 def read_load_state(spark, result: str) -> DataFrame:
+    """The load state with the latest run's id, status and start flattened."""
     return spark.read.parquet(result).select(
         "export_file",
         F.col("_latest.run_id").alias("last_run_id"),

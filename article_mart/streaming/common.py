@@ -47,6 +47,7 @@ def run_until_drained(query: StreamingQuery) -> None:
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch under ``root``."""
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
