@@ -33,6 +33,11 @@ def lexicon_word_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return article_plans.lexicon_word_frequency(_articles(spark, folder))
 
 
+def source_lexicon_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slug, month and lexicon word: articles containing it, share and change."""
+    return article_plans.source_lexicon_drift(_articles(spark, folder))
+
+
 def publish_to_load_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per slug: publication-to-insert lag in hours."""
     return article_plans.publish_to_load_lag(_articles(spark, folder))

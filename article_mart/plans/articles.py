@@ -66,6 +66,16 @@ def top_authors_per_source(articles: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("source_id", "rank", "author", "articles")
 
 
+def _lexicon_entries_sql() -> str:
+    """SQL list of (word, polarity, bit) structs, bit i standing for lexicon word i."""
+    words = POSITIVE_WORDS + NEGATIVE_WORDS
+    return ", ".join(
+        f"named_struct('word', '{w}', 'polarity', "
+        f"'{'positive' if w in POSITIVE_WORDS else 'negative'}', 'bit', {1 << i})"
+        for i, w in enumerate(words)
+    )
+
+
 def lexicon_word_frequency(articles: DataFrame) -> DataFrame:
     """Per lexicon word: articles containing it and their label split.
 
@@ -78,12 +88,7 @@ def lexicon_word_frequency(articles: DataFrame) -> DataFrame:
     text = articles.select("title", "description", "content")
     masked = with_sentiment(with_word_mask(text))
     per_mask = masked.groupBy("word_mask", "sentiment").agg(F.count(F.lit(1)).alias("n"))
-    words = POSITIVE_WORDS + NEGATIVE_WORDS
-    entries = ", ".join(
-        f"named_struct('word', '{w}', 'polarity', "
-        f"'{'positive' if w in POSITIVE_WORDS else 'negative'}', 'bit', {1 << i})"
-        for i, w in enumerate(words)
-    )
+    entries = _lexicon_entries_sql()
     lexicon = articles.sparkSession.range(1).select(F.expr(f"inline(array({entries}))"))
     hits = per_mask.select("word_mask", "sentiment", "n", F.expr(f"inline(array({entries}))"))
     hits = hits.where(F.col("word_mask").bitwiseAND(F.col("bit")) != 0)
@@ -102,6 +107,67 @@ def lexicon_word_frequency(articles: DataFrame) -> DataFrame:
     )
 
 
+def source_lexicon_drift(articles: DataFrame) -> DataFrame:
+    """Per slug, publication month and lexicon word: how many of the month's
+    articles contain the word, their share, and the change in that share since
+    the slug's previous month with articles.
+
+    A shift in one outlet's wording moves its labels without any change in what
+    it reports; this table shows which words drive such a shift.  One
+    aggregation per (slug, year, month) counts the articles holding each of the
+    twenty words, with map-side partial counts, so a hot outlet is
+    pre-aggregated in every task; the counts are then unpivoted to one row per
+    word.  The window orders only one slug's months for one word.  Undated
+    articles form their own group, with no change.
+    """
+    words = POSITIVE_WORDS + NEGATIVE_WORDS
+    keyed = with_date_parts(
+        articles.select(
+            source_key().alias("source_id"), "published_at", "title", "description", "content"
+        )
+    )
+    counts = (
+        with_word_mask(keyed)
+        .groupBy("source_id", "published_year", "published_month")
+        .agg(
+            F.count(F.lit(1)).alias("articles"),
+            *[
+                F.count_if(F.col("word_mask").bitwiseAND(F.lit(1 << i)) != 0).alias(f"_w{i}")
+                for i in range(len(words))
+            ],
+        )
+    )
+    entries = ", ".join(
+        f"named_struct('word', '{w}', 'polarity', "
+        f"'{'positive' if w in POSITIVE_WORDS else 'negative'}', 'articles_with_word', _w{i})"
+        for i, w in enumerate(words)
+    )
+    per_word = counts.select(
+        "source_id",
+        "published_year",
+        "published_month",
+        "articles",
+        F.expr(f"inline(array({entries}))"),
+    ).withColumn("share", F.col("articles_with_word") / F.col("articles"))
+    previous = Window.partitionBy("source_id", "word").orderBy(
+        F.col("published_year").asc_nulls_last(), F.col("published_month").asc_nulls_last()
+    )
+    return per_word.select(
+        "source_id",
+        "published_year",
+        "published_month",
+        "word",
+        "polarity",
+        "articles_with_word",
+        "articles",
+        "share",
+        F.when(
+            F.col("published_year").isNotNull(),
+            F.col("share") - F.lag("share").over(previous),
+        ).alias("share_change"),
+    )
+
+
 def publish_to_load_lag(articles: DataFrame) -> DataFrame:
     """Per slug: hours from publication to insert, with the exact lower median."""
     dated = articles.where(F.col("published_at").isNotNull()).select(
@@ -191,6 +257,25 @@ LEXICON_WORD_FREQUENCY_SQL = (
     "coalesce(l.title, ''), coalesce(l.description, ''), coalesce(l.content, '')), 'İ', 'i̇')), w.word) "
     "GROUP BY w.word, w.polarity"
 )
+SOURCE_LEXICON_DRIFT_SQL = (
+    "WITH words(word, polarity) AS (VALUES "
+    + ", ".join(f"('{w}', 'positive')" for w in POSITIVE_WORDS)
+    + ", "
+    + ", ".join(f"('{w}', 'negative')" for w in NEGATIVE_WORDS)
+    + "), texts AS (SELECT coalesce(source_id, 'unknown') AS source_id, "
+    "year(published_at) AS published_year, month(published_at) AS published_month, "
+    "lower(replace(concat_ws(' ', coalesce(title, ''), coalesce(description, ''), "
+    "coalesce(content, '')), 'İ', 'i̇')) AS t FROM db_articles), "
+    "counts AS (SELECT x.source_id, x.published_year, x.published_month, w.word, w.polarity, "
+    "count(*) FILTER (WHERE contains(x.t, w.word)) AS articles_with_word, count(*) AS articles "
+    "FROM texts x JOIN words w ON true "
+    "GROUP BY x.source_id, x.published_year, x.published_month, w.word, w.polarity) "
+    "SELECT *, articles_with_word / articles AS share, "
+    "CASE WHEN published_year IS NOT NULL THEN articles_with_word / articles - "
+    "lag(articles_with_word / articles) OVER (PARTITION BY source_id, word "
+    "ORDER BY published_year NULLS LAST, published_month NULLS LAST) END AS share_change "
+    "FROM counts"
+)
 PUBLISH_TO_LOAD_LAG_SQL = (
     "WITH lags AS (SELECT coalesce(source_id, 'unknown') AS source_id, "
     "(epoch_us(created_at) - epoch_us(published_at)) / 3600000000.0 AS lag_hours "

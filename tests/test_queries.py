@@ -51,6 +51,7 @@ PAIRS = [
     (reports.author_activity, articles.AUTHOR_ACTIVITY_SQL),
     (reports.top_authors_per_source, articles.TOP_AUTHORS_PER_SOURCE_SQL),
     (reports.lexicon_word_frequency, articles.LEXICON_WORD_FREQUENCY_SQL),
+    (reports.source_lexicon_drift, articles.SOURCE_LEXICON_DRIFT_SQL),
     (reports.publish_to_load_lag, articles.PUBLISH_TO_LOAD_LAG_SQL),
     (reports.title_length_by_sentiment, articles.TITLE_LENGTH_BY_SENTIMENT_SQL),
     (reports.duplicate_urls, duplicates.DUPLICATE_URLS_SQL),
