@@ -6,8 +6,15 @@ holding a third of all rows, items and groups form a bipartite graph and labels
 propagate along it: each group takes the smallest label of its members, each
 item the smallest label of its groups, until nothing changes.  Every round is
 two aggregations with map-side combining and two joins; lineage is cut with a
-checkpoint after each round.  The number of rounds grows with the diameter of
-the graph, not with its size.
+checkpoint after each round.
+
+Plain propagation needs as many rounds as the longest shortest path between an
+item and its component's smallest item, which a long chain of rewritten
+stories makes large.  Each round therefore first lets every item take its
+label's own label (pointer jumping), which roughly doubles how far a label
+travels per round; a chain of n items settles in about log n rounds.  A label
+is always an item of the same component and never grows, so the fixpoint is
+still the smallest item of each component.
 """
 
 from __future__ import annotations
@@ -31,8 +38,14 @@ def connected_components(
     edges = edges.checkpoint(eager=True)
     labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint(eager=True)
     for _ in range(max_rounds):
+        parents = labels.select(F.col("item").alias("label"), F.col("label").alias("parent"))
+        jumped = labels.join(parents, "label", "left").select(
+            "item",
+            F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"),
+            F.coalesce(F.col("parent") < F.col("label"), F.lit(False)).alias("_jumped"),
+        )
         group_label = (
-            edges.join(labels, "item").groupBy("group").agg(F.min("label").alias("group_label"))
+            edges.join(jumped, "item").groupBy("group").agg(F.min("label").alias("group_label"))
         )
         proposed = (
             edges.join(group_label, "group")
@@ -40,11 +53,13 @@ def connected_components(
             .agg(F.min("group_label").alias("proposed"))
         )
         updated = (
-            labels.join(proposed, "item", "left")
+            jumped.join(proposed, "item", "left")
             .select(
                 "item",
                 F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.col("proposed") < F.col("label")).alias("_changed"),
+                (F.col("_jumped") | F.coalesce(F.col("proposed") < F.col("label"), F.lit(False))).alias(
+                    "_changed"
+                ),
             )
             .checkpoint(eager=True)
         )
