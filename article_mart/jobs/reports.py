@@ -38,6 +38,16 @@ def source_lexicon_drift(spark: SparkSession, folder: str) -> DataFrame:
     return article_plans.source_lexicon_drift(_articles(spark, folder))
 
 
+def neutral_label_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slug: neutral articles with no lexicon word and with tied hits."""
+    return article_plans.neutral_label_breakdown(_articles(spark, folder))
+
+
+def headline_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slug: how often the headline's label matches the whole text's."""
+    return article_plans.headline_label_agreement(_articles(spark, folder))
+
+
 def publish_to_load_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per slug: publication-to-insert lag in hours."""
     return article_plans.publish_to_load_lag(_articles(spark, folder))

@@ -11,6 +11,7 @@ from article_mart.functions.sentiment import (
     NEGATIVE_WORDS,
     POSITIVE_WORDS,
     label,
+    labelled_sql,
     with_lexicon_hits,
     with_sentiment,
     with_word_mask,
@@ -168,6 +169,54 @@ def source_lexicon_drift(articles: DataFrame) -> DataFrame:
     )
 
 
+def neutral_label_breakdown(articles: DataFrame) -> DataFrame:
+    """Per slug: why its articles are neutral.
+
+    A neutral label means either that no lexicon word occurs in the text at all
+    or that positive and negative words occur equally often.  The first kind
+    says the twenty-word list does not reach how the outlet writes; the second
+    that the outlet's text is mixed.  One aggregation with map-side partial
+    counts.
+    """
+    hits = with_lexicon_hits(
+        articles.select(source_key().alias("source_id"), "title", "description", "content")
+    )
+    p, n = F.col("positive_hits"), F.col("negative_hits")
+    counts = hits.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count_if(p == n).alias("neutral"),
+        F.count_if((p == 0) & (n == 0)).alias("no_lexicon_word"),
+        F.count_if((p == n) & (p > 0)).alias("tied"),
+    )
+    return counts.withColumn("no_lexicon_share", F.col("no_lexicon_word") / F.col("articles"))
+
+
+def headline_label_agreement(articles: DataFrame) -> DataFrame:
+    """Per slug: how often the headline alone gets the label of the whole text.
+
+    Readers often see only the headline; an outlet whose headlines read
+    positive over negative bodies (or the reverse) shows up with many
+    opposite labels.  Both labels come from the same lexicon rule, the
+    headline's over the title alone (a missing title is neutral).
+    """
+    labelled = with_sentiment(
+        with_sentiment(
+            articles.select(source_key().alias("source_id"), "title", "description", "content"),
+            "coalesce(title, '')",
+            "headline_sentiment",
+        )
+    )
+    h, s = F.col("headline_sentiment"), F.col("sentiment")
+    opposite = ((h == "positive") & (s == "negative")) | ((h == "negative") & (s == "positive"))
+    counts = labelled.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count_if(h == s).alias("same_label"),
+        F.count_if(opposite).alias("opposite_label"),
+        F.count_if((h == "neutral") & (s != "neutral")).alias("headline_neutral_only"),
+    )
+    return counts.withColumn("agreement", F.col("same_label") / F.col("articles"))
+
+
 def publish_to_load_lag(articles: DataFrame) -> DataFrame:
     """Per slug: hours from publication to insert, with the exact lower median."""
     dated = articles.where(F.col("published_at").isNotNull()).select(
@@ -276,6 +325,28 @@ SOURCE_LEXICON_DRIFT_SQL = (
     "ORDER BY published_year NULLS LAST, published_month NULLS LAST) END AS share_change "
     "FROM counts"
 )
+NEUTRAL_LABEL_BREAKDOWN_SQL = (
+    _L + "SELECT coalesce(source_id, 'unknown') AS source_id, count(*) AS articles, "
+    "count(*) FILTER (WHERE positive_hits = negative_hits) AS neutral, "
+    "count(*) FILTER (WHERE positive_hits = 0 AND negative_hits = 0) AS no_lexicon_word, "
+    "count(*) FILTER (WHERE positive_hits = negative_hits AND positive_hits > 0) AS tied, "
+    "count(*) FILTER (WHERE positive_hits = 0 AND negative_hits = 0) / count(*) AS no_lexicon_share "
+    "FROM labelled GROUP BY 1"
+)
+# The same rule over the title alone: the description and content are blanked
+# and the title's NULL taken as empty, so the joined text is the title and two spaces.
+HEADLINE_LABEL_AGREEMENT_SQL = (
+    _L + ", headlines AS (" + labelled_sql(
+        "(SELECT id, title, NULL AS description, NULL AS content FROM db_articles)"
+    ) + ") SELECT coalesce(l.source_id, 'unknown') AS source_id, count(*) AS articles, "
+    "count(*) FILTER (WHERE h.sentiment = l.sentiment) AS same_label, "
+    "count(*) FILTER (WHERE (h.sentiment = 'positive' AND l.sentiment = 'negative') "
+    "OR (h.sentiment = 'negative' AND l.sentiment = 'positive')) AS opposite_label, "
+    "count(*) FILTER (WHERE h.sentiment = 'neutral' AND l.sentiment <> 'neutral') "
+    "AS headline_neutral_only, "
+    "count(*) FILTER (WHERE h.sentiment = l.sentiment) / count(*) AS agreement "
+    "FROM labelled l JOIN headlines h ON h.id = l.id GROUP BY 1"
+)
 PUBLISH_TO_LOAD_LAG_SQL = (
     "WITH lags AS (SELECT coalesce(source_id, 'unknown') AS source_id, "
     "(epoch_us(created_at) - epoch_us(published_at)) / 3600000000.0 AS lag_hours "

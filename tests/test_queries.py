@@ -52,6 +52,8 @@ PAIRS = [
     (reports.top_authors_per_source, articles.TOP_AUTHORS_PER_SOURCE_SQL),
     (reports.lexicon_word_frequency, articles.LEXICON_WORD_FREQUENCY_SQL),
     (reports.source_lexicon_drift, articles.SOURCE_LEXICON_DRIFT_SQL),
+    (reports.neutral_label_breakdown, articles.NEUTRAL_LABEL_BREAKDOWN_SQL),
+    (reports.headline_label_agreement, articles.HEADLINE_LABEL_AGREEMENT_SQL),
     (reports.publish_to_load_lag, articles.PUBLISH_TO_LOAD_LAG_SQL),
     (reports.title_length_by_sentiment, articles.TITLE_LENGTH_BY_SENTIMENT_SQL),
     (reports.duplicate_urls, duplicates.DUPLICATE_URLS_SQL),
