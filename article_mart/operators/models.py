@@ -1,7 +1,7 @@
 """Text models with Spark ML: a learned sentiment classifier and topic clusters.
 
 Both fit distributed Spark ML estimators on features built from the article
-text (tokens split on Unicode whitespace, hashed term frequencies, IDF).
+text (tokens split on Unicode whitespace, hashed into a fixed feature space).
 The classifier learns the lexicon labels, so it can label articles whose
 wording the twenty-word list does not cover; topic clusters group articles
 by their wording with k-means and report the label mix of each topic.
@@ -10,7 +10,7 @@ by their wording with k-means and report the label mix of each topic.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
@@ -49,14 +49,20 @@ def training_rows(articles: DataFrame) -> DataFrame:
 
 
 def fit_classifier(train: DataFrame) -> PipelineModel:
-    """Tokens -> hashed term frequencies -> IDF -> multinomial logistic regression."""
+    """Tokens -> hashed word presence -> multinomial naive Bayes.
+
+    Fitting is one distributed aggregation (feature sums per label), so its
+    cost is a single pass over the training rows whatever their number; an
+    iterative optimiser would pass over them once per iteration.  Word
+    presence rather than counts mirrors the lexicon rule, which counts each
+    word once per article.
+    """
     indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc")
     stages = [
         indexer,
         _tokenizer(),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(maxIter=30, regParam=0.001, family="multinomial"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
+        NaiveBayes(modelType="multinomial", smoothing=1.0),
     ]
     return Pipeline(stages=stages).fit(train)
 
