@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from article_mart.functions.sentiment import with_sentiment
 from article_mart.operators.star import source_label
@@ -115,7 +116,8 @@ def start_late_row_audit(
         marks = f"{audit.rstrip('/')}/_watermark"
         try:
             previous = spark.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("max_seen")).first()[0]
-        except Exception:
+        except AnalysisException:
+            # No batch has recorded a watermark yet; any other failure fails the batch.
             previous = None
         batch = batch.persist()
         if previous is not None:
