@@ -134,6 +134,17 @@ def word_mask_sql(lowered: str) -> str:
     )
 
 
+def mask_label(mask: str = "word_mask") -> Column:
+    """The lexicon label from a word mask of ``word_mask_sql``.
+
+    Bits 0-9 stand for the positive words and bits 10-19 for the negative
+    ones, so the two hit counts are the numbers of set bits in each half.
+    """
+    n_pos = len(POSITIVE_WORDS)
+    low = (1 << n_pos) - 1
+    return F.expr(label_sql(f"bit_count({mask} & {low})", f"bit_count({mask} >> {n_pos})"))
+
+
 def with_word_mask(df: DataFrame, text_sql: str = ARTICLE_TEXT_SQL, name: str = "word_mask") -> DataFrame:
     """Add a bit mask of which of the twenty lexicon words occur in the text."""
     lowered = "_m_lowered_text"

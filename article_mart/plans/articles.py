@@ -12,6 +12,7 @@ from article_mart.functions.sentiment import (
     POSITIVE_WORDS,
     label,
     labelled_sql,
+    mask_label,
     with_lexicon_hits,
     with_sentiment,
     with_word_mask,
@@ -81,14 +82,19 @@ def lexicon_word_frequency(articles: DataFrame) -> DataFrame:
     """Per lexicon word: articles containing it and their label split.
 
     Each article gets a 20-bit mask of the words it contains; one aggregation
-    counts articles per (mask, label), a table of at most a few thousand rows
-    whatever the data size.  That small table is then expanded to one row per
-    word, and joined to the fixed list of twenty words so that every word
-    appears even with zero articles.
+    counts articles per mask, a table of at most a few thousand rows whatever
+    the data size.  The label follows from the mask alone, so the text is
+    read once.  That small table is then expanded to one row per word, and
+    joined to the fixed list of twenty words so that every word appears even
+    with zero articles.
     """
     text = articles.select("title", "description", "content")
-    masked = with_sentiment(with_word_mask(text))
-    per_mask = masked.groupBy("word_mask", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    per_mask = (
+        with_word_mask(text)
+        .groupBy("word_mask")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("sentiment", mask_label("word_mask"))
+    )
     entries = _lexicon_entries_sql()
     lexicon = articles.sparkSession.range(1).select(F.expr(f"inline(array({entries}))"))
     hits = per_mask.select("word_mask", "sentiment", "n", F.expr(f"inline(array({entries}))"))

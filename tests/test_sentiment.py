@@ -77,3 +77,21 @@ def test_counts_cap_at_ten_each(spark):
 
     row = with_lexicon_hits(df).first()
     assert (row.positive_hits, row.negative_hits) == (10, 10)
+
+
+def test_label_from_word_mask_equals_label_from_text(spark):
+    from article_mart.functions.sentiment import mask_label, with_word_mask
+
+    texts = [t for t, _ in CASES] + [
+        " ".join(POSITIVE_WORDS),
+        " ".join(NEGATIVE_WORDS),
+        " ".join(POSITIVE_WORDS[:3] + NEGATIVE_WORDS[:4]),
+        "strongly weakening benefits",
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, title string").select(
+        "id", "title", F.lit(None).cast("string").alias("description"), F.lit(None).cast("string").alias("content")
+    )
+    both = with_sentiment(with_word_mask(df)).select("sentiment", mask_label("word_mask").alias("from_mask"))
+    rows = both.collect()
+    assert len(rows) == len(texts)
+    assert all(r.sentiment == r.from_mask for r in rows)
