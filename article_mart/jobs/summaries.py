@@ -82,3 +82,8 @@ def monthly_sentiment_change(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_7day_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing seven-day counts and positive share."""
     return summaries.rolling_7day(_articles(spark, folder))
+
+
+def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Publication days whose article count is three deviations off the trailing 28 days."""
+    return summaries.volume_anomalies(_articles(spark, folder))

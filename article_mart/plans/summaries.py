@@ -207,6 +207,67 @@ def rolling_7day(articles: DataFrame) -> DataFrame:
     )
 
 
+TRAILING_DAYS = 28
+ANOMALY_SIGMAS = 3
+
+
+def volume_anomalies(
+    articles: DataFrame, keys=(), days: int = TRAILING_DAYS, sigmas: int = ANOMALY_SIGMAS
+) -> DataFrame:
+    """Days whose article count departs from the trailing ``days``-day pattern.
+
+    A gap in the loads shows up as an unusually empty day, a doubled load or a
+    burst of news as a spike.  Per group of ``keys`` (none: all articles),
+    every calendar day from the first to the last dated article gets its count
+    (0 when none).  The ``days`` days before it give a trailing mean and
+    population standard deviation; a day is reported when that window is
+    complete and not constant and the count lies at least ``sigmas``
+    deviations from the mean.  The test is done in exact integer arithmetic
+    (``(days*c - S)^2 >= sigmas^2 * (days*Q - S^2)`` with S and Q the sum and
+    sum of squares of the window), so no rounding decides a borderline day.
+
+    The filled grid has one row per group and calendar day, bounded by the
+    calendar whatever the number of articles; the trailing window orders one
+    group's days.
+    """
+    keys = list(keys)
+    key_cols = [source_key().alias(k) if k == "source_id" else F.col(k) for k in keys]
+    daily = (
+        articles.where(F.col("published_at").isNotNull())
+        .groupBy(*key_cols, F.to_date("published_at").alias("date_key"))
+        .agg(F.count(F.lit(1)).alias("articles"))
+    )
+    span = daily.groupBy(*keys).agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
+    grid = span.select(*keys, F.explode(F.sequence("lo", "hi")).alias("date_key"))
+    filled = grid.join(daily, keys + ["date_key"], "left").na.fill(0, ["articles"])
+    # Without keys the window's single partition holds one row per calendar day.
+    trailing = Window.partitionBy(*keys).orderBy("date_key").rowsBetween(-days, -1)
+    c = F.col("articles")
+    stats = filled.select(
+        *keys,
+        "date_key",
+        "articles",
+        F.count(F.lit(1)).over(trailing).alias("_k"),
+        F.sum(c).over(trailing).cast("long").alias("_s"),
+        F.sum(c * c).over(trailing).cast("long").alias("_q"),
+    )
+    spread_num = F.lit(days) * F.col("_q") - F.col("_s") * F.col("_s")
+    deviation = F.lit(days) * c - F.col("_s")
+    flagged = stats.where(
+        (F.col("_k") == days)
+        & (spread_num > 0)
+        & (deviation * deviation >= F.lit(sigmas * sigmas) * spread_num)
+    )
+    return flagged.select(
+        *keys,
+        "date_key",
+        "articles",
+        (F.col("_s") / F.lit(days)).alias("trailing_mean"),
+        (F.sqrt(spread_num) / F.lit(days)).alias("trailing_stddev"),
+        (deviation / F.sqrt(spread_num)).alias("z_score"),
+    )
+
+
 # Reference SQL (DuckDB) of the summaries above, over the table db_articles.
 _L = "WITH labelled AS (" + LABELLED_ARTICLES_SQL + ")\n"
 _COUNTS = (
@@ -304,6 +365,22 @@ ROLLING_7DAY_SENTIMENT_SQL = (
     "FROM filled WINDOW w AS (ORDER BY date_key ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
 )
 
+DAILY_VOLUME_ANOMALIES_SQL = (
+    "WITH daily AS (SELECT CAST(published_at AS DATE) AS date_key, count(*) AS articles "
+    "FROM db_articles WHERE published_at IS NOT NULL GROUP BY 1), "
+    "days AS (SELECT unnest(generate_series(min(date_key), max(date_key), INTERVAL 1 DAY))::DATE "
+    "AS date_key FROM daily), "
+    "filled AS (SELECT d.date_key, coalesce(articles, 0) AS articles FROM days d "
+    "LEFT JOIN daily USING (date_key)), "
+    "stats AS (SELECT *, count(*) OVER w AS k, sum(articles) OVER w AS s, "
+    "sum(articles * articles) OVER w AS q FROM filled "
+    "WINDOW w AS (ORDER BY date_key ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)) "
+    "SELECT date_key, articles, s / 28.0 AS trailing_mean, sqrt(28 * q - s * s) / 28.0 "
+    "AS trailing_stddev, (28 * articles - s) / sqrt(28 * q - s * s) AS z_score FROM stats "
+    "WHERE k = 28 AND 28 * q - s * s > 0 "
+    "AND (28 * articles - s) * (28 * articles - s) >= 9 * (28 * q - s * s)"
+)
+
 
 GRAINS = {
     "day": ("date_key",),

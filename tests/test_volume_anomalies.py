@@ -1,0 +1,61 @@
+"""Volume anomalies against a brute-force count over every group and day."""
+
+from __future__ import annotations
+
+import datetime
+import math
+import random
+
+from article_mart.plans.summaries import volume_anomalies
+from article_mart.schemas import ARTICLES
+
+
+def _brute_force(rows, days, sigmas):
+    daily = {}
+    for source, ts in rows:
+        if ts is None:
+            continue
+        key = (source if source is not None else "unknown", ts.date())
+        daily[key] = daily.get(key, 0) + 1
+    out = {}
+    for source in {k[0] for k in daily}:
+        dates = [d for s, d in daily if s == source]
+        lo, hi = min(dates), max(dates)
+        series = [
+            daily.get((source, lo + datetime.timedelta(days=i)), 0) for i in range((hi - lo).days + 1)
+        ]
+        for i in range(days, len(series)):
+            window = series[i - days : i]
+            mean = sum(window) / days
+            sd = math.sqrt(sum((x - mean) ** 2 for x in window) / days)
+            if sd > 1e-12 and abs(series[i] - mean) >= sigmas * sd - 1e-9:
+                out[(source, lo + datetime.timedelta(days=i))] = series[i]
+    return out
+
+
+def test_per_outlet_anomalies_match_brute_force(spark):
+    rnd = random.Random(3)
+    start = datetime.datetime(2024, 1, 1, 8, 0, 0)
+    rows = []
+    for day in range(90):
+        # Made-up publishing pattern: a steady outlet with one burst and one empty day,
+        # a sparse outlet, rows without an outlet and undated rows.
+        steady = 0 if day == 60 else (12 if day == 45 else rnd.randint(2, 4))
+        rows += [("steady", start + datetime.timedelta(days=day, minutes=m)) for m in range(steady)]
+        if rnd.random() < 0.3:
+            rows.append(("sparse", start + datetime.timedelta(days=day)))
+        if rnd.random() < 0.5:
+            rows.append((None, start + datetime.timedelta(days=day, hours=3)))
+    rows += [("steady", None), (None, None)]
+    full = [
+        (i + 1, source, None, None, None, None, None, None, ts, None, None, None)
+        for i, (source, ts) in enumerate(rows)
+    ]
+    df = spark.createDataFrame(full, ARTICLES)
+    got = {
+        (r.source_id, r.date_key): r.articles
+        for r in volume_anomalies(df, ["source_id"], days=14, sigmas=3).collect()
+    }
+    expected = _brute_force(rows, 14, 3)
+    assert got == expected
+    assert ("steady", datetime.date(2024, 2, 15)) in got
