@@ -30,6 +30,7 @@ PAIRS = [
     (summaries.sentiment_rollup, summary_sql.SENTIMENT_ROLLUP_SQL),
     (summaries.monthly_sentiment_change, summary_sql.MONTHLY_SENTIMENT_CHANGE_SQL),
     (summaries.rolling_7day_sentiment, summary_sql.ROLLING_7DAY_SENTIMENT_SQL),
+    (summaries.daily_volume_anomalies, summary_sql.DAILY_VOLUME_ANOMALIES_SQL),
     (star.classify_sentiment, articles.CLASSIFY_SENTIMENT_SQL),
     (star.lexicon_hit_counts, articles.LEXICON_HIT_COUNTS_SQL),
     (star.enrich_articles, star.ENRICH_ARTICLES_SQL),
