@@ -23,6 +23,11 @@ def author_activity(spark: SparkSession, folder: str) -> DataFrame:
     return article_plans.author_activity(_articles(spark, folder))
 
 
+def author_tone_vs_outlet(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author and slug: label shares next to the slug's, for authors with five or more articles."""
+    return article_plans.author_tone_vs_outlet(_articles(spark, folder), 5)
+
+
 def top_authors_per_source(spark: SparkSession, folder: str) -> DataFrame:
     """Each slug's three most prolific authors."""
     return article_plans.top_authors_per_source(_articles(spark, folder), 3)

@@ -52,6 +52,49 @@ def author_activity(articles: DataFrame) -> DataFrame:
     )
 
 
+MIN_AUTHOR_ARTICLES = 5
+
+
+def author_tone_vs_outlet(articles: DataFrame, min_articles: int = MIN_AUTHOR_ARTICLES) -> DataFrame:
+    """Per author and slug: the author's label shares next to the slug's own.
+
+    A byline whose positive share departs far from its outlet's is either a
+    columnist with a tone of their own or a sign that the lexicon reads one
+    writer's style as sentiment.  Only authors with at least ``min_articles``
+    articles at the slug are listed; the slug's totals count every article,
+    those without an author too.  One aggregation per (slug, author) with
+    map-side partial counts; the slug totals are window sums over that small
+    table, so there is no second pass over the text and no join.
+    """
+    labelled = with_sentiment(
+        articles.select(source_key().alias("source_id"), "author", "title", "description", "content")
+    )
+    per_author = labelled.groupBy("source_id", "author").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count_if(F.col("sentiment") == "positive").alias("positive"),
+        F.count_if(F.col("sentiment") == "negative").alias("negative"),
+    )
+    # Rows per slug: its distinct authors, not its articles.
+    outlet = Window.partitionBy("source_id")
+    with_outlet = per_author.select(
+        "*",
+        F.sum("articles").over(outlet).cast("long").alias("source_articles"),
+        F.sum("positive").over(outlet).cast("long").alias("_source_positive"),
+    ).where(F.col("author").isNotNull() & (F.col("articles") >= min_articles))
+    share = F.col("positive") / F.col("articles")
+    source_share = F.col("_source_positive") / F.col("source_articles")
+    return with_outlet.select(
+        "source_id",
+        "author",
+        "articles",
+        share.alias("positive_share"),
+        (F.col("negative") / F.col("articles")).alias("negative_share"),
+        "source_articles",
+        source_share.alias("source_positive_share"),
+        (share - source_share).alias("positive_share_gap"),
+    )
+
+
 def top_authors_per_source(articles: DataFrame, k: int = 3) -> DataFrame:
     """The k most prolific authors of each slug (ties by author).
 
@@ -353,6 +396,18 @@ HEADLINE_LABEL_AGREEMENT_SQL = (
     "count(*) FILTER (WHERE h.sentiment = l.sentiment) / count(*) AS agreement "
     "FROM labelled l JOIN headlines h ON h.id = l.id GROUP BY 1"
 )
+AUTHOR_TONE_VS_OUTLET_SQL = (
+    _L + ", per_author AS (SELECT coalesce(source_id, 'unknown') AS source_id, author, "
+    "count(*) AS articles, count(*) FILTER (WHERE sentiment = 'positive') AS positive, "
+    "count(*) FILTER (WHERE sentiment = 'negative') AS negative FROM labelled GROUP BY 1, 2), "
+    "totals AS (SELECT *, sum(articles) OVER (PARTITION BY source_id) AS source_articles, "
+    "sum(positive) OVER (PARTITION BY source_id) AS source_positive FROM per_author) "
+    "SELECT source_id, author, articles, positive::DOUBLE / articles AS positive_share, "
+    "negative::DOUBLE / articles AS negative_share, CAST(source_articles AS BIGINT) AS source_articles, "
+    "source_positive::DOUBLE / source_articles AS source_positive_share, "
+    "positive::DOUBLE / articles - source_positive::DOUBLE / source_articles AS positive_share_gap "
+    "FROM totals WHERE author IS NOT NULL AND articles >= 5"
+)
 PUBLISH_TO_LOAD_LAG_SQL = (
     "WITH lags AS (SELECT coalesce(source_id, 'unknown') AS source_id, "
     "(epoch_us(created_at) - epoch_us(published_at)) / 3600000000.0 AS lag_hours "

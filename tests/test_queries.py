@@ -51,6 +51,7 @@ PAIRS = [
     (star.export_results_csv, star.EXPORT_RESULTS_CSV_SQL),
     (reports.author_activity, articles.AUTHOR_ACTIVITY_SQL),
     (reports.top_authors_per_source, articles.TOP_AUTHORS_PER_SOURCE_SQL),
+    (reports.author_tone_vs_outlet, articles.AUTHOR_TONE_VS_OUTLET_SQL),
     (reports.lexicon_word_frequency, articles.LEXICON_WORD_FREQUENCY_SQL),
     (reports.source_lexicon_drift, articles.SOURCE_LEXICON_DRIFT_SQL),
     (reports.neutral_label_breakdown, articles.NEUTRAL_LABEL_BREAKDOWN_SQL),

@@ -1,4 +1,4 @@
-"""Volume anomalies against a brute-force count over every group and day."""
+"""Volume anomalies and author tone against brute-force counts."""
 
 from __future__ import annotations
 
@@ -59,3 +59,41 @@ def test_per_outlet_anomalies_match_brute_force(spark):
     expected = _brute_force(rows, 14, 3)
     assert got == expected
     assert ("steady", datetime.date(2024, 2, 15)) in got
+
+
+def test_author_tone_against_brute_force(spark):
+    from article_mart.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
+    from article_mart.plans.articles import author_tone_vs_outlet
+
+    rnd = random.Random(8)
+    # Made-up bylines and headlines: two outlets, one without a slug, authors
+    # above and below the threshold, and articles without an author.
+    texts = {"positive": POSITIVE_WORDS[0], "negative": NEGATIVE_WORDS[0], "neutral": "plain"}
+    rows = []
+    for i in range(300):
+        source = rnd.choice(["a", "b", None])
+        author = "rare" if i % 50 == 1 else rnd.choice(["ann", "bob", "cy", None] if i % 7 else ["dee"])
+        label = rnd.choice(list(texts))
+        rows.append((source, author, label))
+    full = [
+        (i + 1, s, None, a, texts[lab], None, None, None, None, None, None, None)
+        for i, (s, a, lab) in enumerate(rows)
+    ]
+    got = {
+        (r.source_id, r.author): (r.articles, r.positive_share, r.source_positive_share)
+        for r in author_tone_vs_outlet(spark.createDataFrame(full, ARTICLES), 5).collect()
+    }
+    expected = {}
+    for source in {s if s is not None else "unknown" for s, _, _ in rows}:
+        mine = [(a, lab) for s, a, lab in rows if (s if s is not None else "unknown") == source]
+        source_share = sum(lab == "positive" for _, lab in mine) / len(mine)
+        for author in {a for a, _ in mine if a is not None}:
+            labs = [lab for a, lab in mine if a == author]
+            if len(labs) >= 5:
+                share = sum(lab == "positive" for lab in labs) / len(labs)
+                expected[(source, author)] = (len(labs), share, source_share)
+    assert len(expected) >= 9 and not any(author == "rare" for _, author in expected)
+    assert got.keys() == expected.keys()
+    for key, (n, share, source_share) in expected.items():
+        assert got[key][0] == n
+        assert abs(got[key][1] - share) < 1e-12 and abs(got[key][2] - source_share) < 1e-12
