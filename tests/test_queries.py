@@ -90,20 +90,14 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize(
-    "job,sql",
-    [
-        (summaries.sentiment_by_month, summary_sql.SENTIMENT_BY_MONTH_SQL),
-        (star.rebuild_star_schema, star.REBUILD_STAR_SCHEMA_SQL),
-        (reports.story_clusters, stories.STORY_CLUSTERS_SQL),
-        (reports.dedupe_articles_by_url, duplicates.DEDUPE_ARTICLES_BY_URL_SQL),
-        (exports.export_file_profile, profiles.EXPORT_FILE_PROFILE_SQL),
-        (reports.source_lexicon_drift, articles.SOURCE_LEXICON_DRIFT_SQL),
-        (reports.neutral_label_breakdown, articles.NEUTRAL_LABEL_BREAKDOWN_SQL),
-        (reports.headline_label_agreement, articles.HEADLINE_LABEL_AGREEMENT_SQL),
-    ],
-    ids=lambda v: getattr(v, "__name__", "sql"),
-)
+# Ingest and replay number rows in (file, line) order; odd rows may repeat a
+# file and line, so their ids are checked by law in test_ids_on_odd_rows.
+ODD_PAIRS = [
+    (job, sql) for job, sql in PAIRS if job not in (exports.ingest_export_files, exports.replay_load_log)
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_PAIRS, ids=[job.__name__ for job, _ in ODD_PAIRS])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
