@@ -14,6 +14,56 @@ from article_mart.sources.article_table import table_exists
 from article_mart.streaming.common import landing_stream
 
 MARKERS = "_committed_batches"
+STARTED = "_started_batches"
+
+
+def _marked(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    return table_exists(spark, f"{folder}/batch={batch_id}")
+
+
+def _mark(spark: SparkSession, folder: str, batch_id: int) -> None:
+    spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
+        f"{folder}/batch={batch_id}"
+    )
+
+
+def _not_yet_stored(batch: DataFrame, fact_folder: str) -> DataFrame:
+    """Rows of ``batch`` whose article the fact does not hold yet.
+
+    Only the months the batch touches are read, and only their article ids.
+    """
+    spark = batch.sparkSession
+    if not table_exists(spark, fact_folder):
+        return batch
+    stored = spark.read.schema(FACT_STORED).parquet(fact_folder)
+    months = batch.select(*FACT_PARTITION_COLUMNS).distinct()
+    held = stored.join(
+        months, [stored[c].eqNullSafe(months[c]) for c in FACT_PARTITION_COLUMNS], "left_semi"
+    ).select("article_id")
+    return batch.join(held, "article_id", "left_anti")
+
+
+def append_batch(batch: DataFrame, batch_id: int, fact_folder: str) -> None:
+    """Append one micro-batch of fact rows exactly once.
+
+    A batch first records that it started, then appends, then records that it
+    committed.  A committed batch replayed after a restart is skipped.  A batch
+    that started but never committed may have appended some or all of its rows
+    before it failed; as the fact holds each article once, its replay appends
+    only the articles not stored yet.  That check reads the touched months and
+    runs only on such a replay.
+    """
+    spark = batch.sparkSession
+    root = fact_folder.rstrip("/")
+    committed, started = f"{root}/{MARKERS}", f"{root}/{STARTED}"
+    if _marked(spark, committed, batch_id):
+        return
+    if _marked(spark, started, batch_id):
+        batch = _not_yet_stored(batch, root)
+    else:
+        _mark(spark, started, batch_id)
+    batch.write.mode("append").partitionBy(*FACT_PARTITION_COLUMNS).parquet(root)
+    _mark(spark, committed, batch_id)
 
 
 def start_fact_append(
@@ -27,23 +77,16 @@ def start_fact_append(
 ) -> StreamingQuery:
     """Append fact rows of newly landed articles, partitioned by year and month.
 
-    Each micro-batch is appended to ``fact_folder`` and then recorded with a
-    marker named after its batch id; a batch replayed after a restart finds
-    its marker and is skipped.  Only a failure after the append has committed
-    and before its marker is written would replay that one batch.  After every
-    batch the table ``<database>.fact_articles`` over the folder is created if
-    needed and its new partitions are registered in the catalog.
+    Every micro-batch is appended exactly once (``append_batch``), also when it
+    is replayed after a failure.  After every batch the table
+    ``<database>.fact_articles`` over the folder is created if needed and its
+    new partitions are registered in the catalog.
     """
     articles = landing_stream(spark, landing, ARTICLES, files_per_trigger)
     rows = fact(enrich(articles, run_stamp)).select(*FACT_STORED.fieldNames())
-    markers = f"{fact_folder.rstrip('/')}/{MARKERS}"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{markers}/batch={batch_id}"
-        if table_exists(spark, marker):
-            return
-        batch.write.mode("append").partitionBy(*FACT_PARTITION_COLUMNS).parquet(fact_folder)
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(marker)
+        append_batch(batch, batch_id, fact_folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         catalog.register_table(spark, database, "fact_articles", fact_folder)
 

@@ -95,3 +95,31 @@ def test_fact_stream_appends_each_article_once(spark, scratch):
     assert sorted(r.article_id for r in table.collect()) == list(range(1, 13))
     assert table.select("published_month").distinct().count() == 3
     assert table.where(F.col("sentiment") != "positive").count() == 0
+
+
+def test_fact_batch_replayed_after_a_partial_append_stores_each_article_once(spark, scratch):
+    from article_mart.operators.star import enrich, fact
+    from article_mart.schemas import ARTICLES, FACT_PARTITION_COLUMNS, FACT_STORED
+
+    folder = f"{scratch}/fact"
+    when = [dt.datetime(2024, 1 + i % 3, 2) if i % 4 else None for i in range(1, 13)]
+    rows = [
+        (i, "s", "S", None, "good", None, None, None, when[i - 1], None, None, dt.datetime(2025, 1, 1))
+        for i in range(1, 13)
+    ]
+    batch = fact(enrich(spark.createDataFrame(rows, ARTICLES), dt.datetime(2025, 1, 15))).select(
+        *FACT_STORED.fieldNames()
+    )
+    # An attempt that recorded its start and appended half its rows, then failed.
+    facts._mark(spark, f"{folder}/{facts.STARTED}", 0)
+    batch.where(F.col("article_id") <= 6).write.mode("append").partitionBy(*FACT_PARTITION_COLUMNS).parquet(folder)
+
+    facts.append_batch(batch, 0, folder)
+    facts.append_batch(batch, 0, folder)
+    stored = spark.read.schema(FACT_STORED).parquet(folder)
+    assert sorted(r.article_id for r in stored.collect()) == list(range(1, 13))
+    assert stored.where(F.col("published_year").isNull()).count() == 3
+
+    later = batch.withColumn("article_id", F.col("article_id") + 100)
+    facts.append_batch(later, 1, folder)
+    assert spark.read.schema(FACT_STORED).parquet(folder).count() == 24
