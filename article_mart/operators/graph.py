@@ -37,13 +37,17 @@ def connected_components(
     edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("group")).distinct()
     edges = edges.checkpoint(eager=True)
     labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        parents = labels.select(F.col("item").alias("label"), F.col("label").alias("parent"))
-        jumped = labels.join(parents, "label", "left").select(
-            "item",
-            F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("parent") < F.col("label"), F.lit(False)).alias("_jumped"),
-        )
+    for round_no in range(max_rounds):
+        if round_no == 0:
+            # Every label is still its own item: there is nothing to jump to.
+            jumped = labels.withColumn("_jumped", F.lit(False))
+        else:
+            parents = labels.select(F.col("item").alias("label"), F.col("label").alias("parent"))
+            jumped = labels.join(parents, "label", "left").select(
+                "item",
+                F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"),
+                F.coalesce(F.col("parent") < F.col("label"), F.lit(False)).alias("_jumped"),
+            )
         group_label = (
             edges.join(jumped, "item").groupBy("group").agg(F.min("label").alias("group_label"))
         )
