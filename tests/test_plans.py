@@ -44,3 +44,30 @@ def test_filters_reach_the_scan(spark, sf0001):
     df = read_articles(spark, sf0001).where("source_id = 'x'").select("id")
     plan = plan_of(df)
     assert "PushedFilters: [IsNotNull(source_id), EqualTo(source_id,x)]" in plan
+
+
+def test_lexicon_reports_read_the_text_once_and_never_join(spark, sf0001):
+    from article_mart.plans import articles as reports
+
+    data = read_articles(spark, sf0001)
+    for build in (reports.lexicon_word_frequency, reports.source_lexicon_drift):
+        plan = plan_of(build(data))
+        assert plan.count("lower(concat_ws") == 1
+        assert "partial_" in plan
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_author_tone_aggregates_once_and_reads_only_what_it_needs(spark, sf0001):
+    from article_mart.plans.articles import author_tone_vs_outlet
+
+    plan = plan_of(author_tone_vs_outlet(read_articles(spark, sf0001)))
+    assert "Join" not in plan and "partial_count" in plan
+    schemas = read_schemas(plan)
+    assert len(schemas) == 1
+    assert {f.split(":")[0] for f in schemas[0].split(",")} == {
+        "source_id",
+        "author",
+        "title",
+        "description",
+        "content",
+    }
