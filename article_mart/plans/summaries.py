@@ -217,7 +217,8 @@ def volume_anomalies(
     """Days whose article count departs from the trailing ``days``-day pattern.
 
     A gap in the loads shows up as an unusually empty day, a doubled load or a
-    burst of news as a spike.  Per group of ``keys`` (none: all articles),
+    burst of news as a spike.  Per group of ``keys`` (none: all articles; a
+    NULL ``source_id`` key counts as 'unknown', as in the other reports),
     every calendar day from the first to the last dated article gets its count
     (0 when none).  The ``days`` days before it give a trailing mean and
     population standard deviation; a day is reported when that window is
