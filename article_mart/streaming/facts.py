@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,19 +44,29 @@ def _not_yet_stored(batch: DataFrame, fact_folder: str) -> DataFrame:
     return batch.join(held, "article_id", "left_anti")
 
 
-def append_batch(batch: DataFrame, batch_id: int, fact_folder: str) -> None:
+def stream_key(checkpoint: str) -> str:
+    """A short, stable name for the stream writing from ``checkpoint``.
+
+    Batch ids restart at 0 with a new checkpoint, so markers are kept per
+    stream: a new stream into an existing fact never mistakes an earlier
+    stream's batches for its own.
+    """
+    return hashlib.sha256(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def append_batch(batch: DataFrame, batch_id: int, fact_folder: str, stream: str = "default") -> None:
     """Append one micro-batch of fact rows exactly once.
 
     A batch first records that it started, then appends, then records that it
-    committed.  A committed batch replayed after a restart is skipped.  A batch
-    that started but never committed may have appended some or all of its rows
-    before it failed; as the fact holds each article once, its replay appends
-    only the articles not stored yet.  That check reads the touched months and
-    runs only on such a replay.
+    committed, under markers of its ``stream``.  A committed batch replayed
+    after a restart is skipped.  A batch that started but never committed may
+    have appended some or all of its rows before it failed; as the fact holds
+    each article once, its replay appends only the articles not stored yet.
+    That check reads the touched months and runs only on such a replay.
     """
     spark = batch.sparkSession
     root = fact_folder.rstrip("/")
-    committed, started = f"{root}/{MARKERS}", f"{root}/{STARTED}"
+    committed, started = f"{root}/{MARKERS}/{stream}", f"{root}/{STARTED}/{stream}"
     if _marked(spark, committed, batch_id):
         return
     if _marked(spark, started, batch_id):
@@ -85,8 +96,10 @@ def start_fact_append(
     articles = landing_stream(spark, landing, ARTICLES, files_per_trigger)
     rows = fact(enrich(articles, run_stamp)).select(*FACT_STORED.fieldNames())
 
+    stream = stream_key(checkpoint)
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, fact_folder)
+        append_batch(batch, batch_id, fact_folder, stream)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         catalog.register_table(spark, database, "fact_articles", fact_folder)
 

@@ -111,7 +111,7 @@ def test_fact_batch_replayed_after_a_partial_append_stores_each_article_once(spa
         *FACT_STORED.fieldNames()
     )
     # An attempt that recorded its start and appended half its rows, then failed.
-    facts._mark(spark, f"{folder}/{facts.STARTED}", 0)
+    facts._mark(spark, f"{folder}/{facts.STARTED}/default", 0)
     batch.where(F.col("article_id") <= 6).write.mode("append").partitionBy(*FACT_PARTITION_COLUMNS).parquet(folder)
 
     facts.append_batch(batch, 0, folder)
@@ -123,3 +123,22 @@ def test_fact_batch_replayed_after_a_partial_append_stores_each_article_once(spa
     later = batch.withColumn("article_id", F.col("article_id") + 100)
     facts.append_batch(later, 1, folder)
     assert spark.read.schema(FACT_STORED).parquet(folder).count() == 24
+
+
+def test_a_new_stream_into_an_existing_fact_keeps_its_own_batches(spark, scratch):
+    from article_mart.operators.star import enrich, fact
+    from article_mart.schemas import ARTICLES, FACT_STORED
+
+    folder = f"{scratch}/fact"
+    rows = [
+        (i, "s", "S", None, "good", None, None, None, dt.datetime(2024, 1, 2), None, None, dt.datetime(2025, 1, 1))
+        for i in range(1, 5)
+    ]
+    batch = fact(enrich(spark.createDataFrame(rows, ARTICLES), dt.datetime(2025, 1, 15))).select(
+        *FACT_STORED.fieldNames()
+    )
+    first, second = facts.stream_key(f"{scratch}/c1"), facts.stream_key(f"{scratch}/c2")
+    assert first != second
+    facts.append_batch(batch, 0, folder, first)
+    facts.append_batch(batch.withColumn("article_id", F.col("article_id") + 10), 0, folder, second)
+    assert spark.read.schema(FACT_STORED).parquet(folder).count() == 8
