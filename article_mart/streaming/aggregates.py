@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from article_mart.functions.sentiment import with_sentiment
 from article_mart.operators.star import source_label
 from article_mart.plans.summaries import label_counts
+from article_mart.streaming.common import claim_output
 
 
 def _replace_result(result: str):
@@ -107,6 +108,7 @@ def start_late_row_audit(
     audit folder) and records, per batch and outlet, how many rows fell behind
     it and by how much.
     """
+    claim_output(lines.sparkSession, audit, checkpoint)
     dated = lines.where(F.col("published_at").isNotNull()).select(
         source_label().alias("source_name"), "published_at"
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from article_mart.schemas import FEED_COLUMNS, LEGACY_FEED_COLUMNS
+from article_mart.sources.article_table import table_exists
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("export_file", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -38,6 +41,39 @@ def landing_stream(
     return reader.parquet(folder)
 
 
+OWNER = "_stream_owner"
+
+
+def checkpoint_key(checkpoint: str) -> str:
+    """A short, stable name for the stream writing from ``checkpoint``.
+
+    Batch ids restart at 0 with a new checkpoint, so anything a stream keeps
+    per batch id belongs to one checkpoint.
+    """
+    return hashlib.sha256(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def claim_output(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Tie the output folder ``root`` to the stream writing from ``checkpoint``.
+
+    Outputs written per batch id (and Spark's file sink, whose log is keyed by
+    batch id too) would silently overwrite or skip an earlier stream's batches
+    if a new checkpoint wrote into the same folder.  The first stream records
+    its key in the folder; a stream with another checkpoint is refused.
+    """
+    owner = f"{root.rstrip('/')}/{OWNER}"
+    key = checkpoint_key(checkpoint)
+    if table_exists(spark, owner):
+        found = spark.read.parquet(owner).first()[0]
+        if found != key:
+            raise ValueError(
+                f"{root} holds the output of a stream with another checkpoint; "
+                "restart that stream's checkpoint or write to a new folder"
+            )
+        return
+    spark.createDataFrame([(key,)], "stream string").write.mode("overwrite").parquet(owner)
+
+
 def run_until_drained(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything and stop."""
     query.awaitTermination()

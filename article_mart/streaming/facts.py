@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from article_mart.operators.star import enrich, fact
 from article_mart.plans import catalog
 from article_mart.schemas import ARTICLES, FACT_PARTITION_COLUMNS, FACT_STORED
 from article_mart.sources.article_table import table_exists
-from article_mart.streaming.common import landing_stream
+from article_mart.streaming.common import checkpoint_key, landing_stream
 
 MARKERS = "_committed_batches"
 STARTED = "_started_batches"
@@ -44,16 +43,6 @@ def _not_yet_stored(batch: DataFrame, fact_folder: str) -> DataFrame:
     return batch.join(held, "article_id", "left_anti")
 
 
-def stream_key(checkpoint: str) -> str:
-    """A short, stable name for the stream writing from ``checkpoint``.
-
-    Batch ids restart at 0 with a new checkpoint, so markers are kept per
-    stream: a new stream into an existing fact never mistakes an earlier
-    stream's batches for its own.
-    """
-    return hashlib.sha256(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
-
-
 def append_batch(batch: DataFrame, batch_id: int, fact_folder: str, stream: str = "default") -> None:
     """Append one micro-batch of fact rows exactly once.
 
@@ -66,6 +55,7 @@ def append_batch(batch: DataFrame, batch_id: int, fact_folder: str, stream: str
     """
     spark = batch.sparkSession
     root = fact_folder.rstrip("/")
+    # Markers are kept per stream: batch ids restart at 0 with a new checkpoint.
     committed, started = f"{root}/{MARKERS}/{stream}", f"{root}/{STARTED}/{stream}"
     if _marked(spark, committed, batch_id):
         return
@@ -96,7 +86,7 @@ def start_fact_append(
     articles = landing_stream(spark, landing, ARTICLES, files_per_trigger)
     rows = fact(enrich(articles, run_stamp)).select(*FACT_STORED.fieldNames())
 
-    stream = stream_key(checkpoint)
+    stream = checkpoint_key(checkpoint)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, batch_id, fact_folder, stream)

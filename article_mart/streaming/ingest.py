@@ -11,6 +11,7 @@ from article_mart.sources.exports import prepared_rows
 from article_mart.streaming.common import (
     FEED_SCHEMA,
     LEGACY_FEED_SCHEMA,
+    claim_output,
     landing_stream,
     write_batch_once,
 )
@@ -29,8 +30,11 @@ def start_ingest(lines: DataFrame, table: str, checkpoint: str) -> StreamingQuer
     """Append every prepared line to the article folder with the file sink.
 
     The file sink's commit log and the checkpoint make each batch land exactly
-    once across stops and restarts.
+    once across stops and restarts.  The folder is claimed for this checkpoint
+    (``claim_output``), as the sink's log would skip the batch ids of an
+    earlier stream's output.
     """
+    claim_output(lines.sparkSession, table, checkpoint)
     return (
         lines.writeStream.format("parquet")
         .option("path", table)
@@ -57,6 +61,8 @@ def with_routing(lines: DataFrame) -> DataFrame:
 
 def start_quarantine(lines: DataFrame, articles: str, quarantine: str, checkpoint: str) -> StreamingQuery:
     """Route good lines to the article folder and bad lines, with reasons, to quarantine."""
+    for root in (articles, quarantine):
+        claim_output(lines.sparkSession, root, checkpoint)
     routed = with_routing(lines)
 
     def route(batch: DataFrame, batch_id: int) -> None:

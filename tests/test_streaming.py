@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from article_mart.sources.exports import prepared_rows
 from article_mart.streaming import aggregates, facts, ingest
-from article_mart.streaming.common import FEED_SCHEMA, LEGACY_FEED_SCHEMA, run_until_drained
+from article_mart.streaming.common import (
+    FEED_SCHEMA,
+    LEGACY_FEED_SCHEMA,
+    checkpoint_key,
+    claim_output,
+    run_until_drained,
+)
 
 
 def _feed(spark, rows):
@@ -137,8 +143,17 @@ def test_a_new_stream_into_an_existing_fact_keeps_its_own_batches(spark, scratch
     batch = fact(enrich(spark.createDataFrame(rows, ARTICLES), dt.datetime(2025, 1, 15))).select(
         *FACT_STORED.fieldNames()
     )
-    first, second = facts.stream_key(f"{scratch}/c1"), facts.stream_key(f"{scratch}/c2")
+    first, second = checkpoint_key(f"{scratch}/c1"), checkpoint_key(f"{scratch}/c2")
     assert first != second
     facts.append_batch(batch, 0, folder, first)
     facts.append_batch(batch.withColumn("article_id", F.col("article_id") + 10), 0, folder, second)
     assert spark.read.schema(FACT_STORED).parquet(folder).count() == 8
+
+
+def test_an_output_folder_refuses_a_stream_with_another_checkpoint(spark, scratch):
+    import pytest
+
+    claim_output(spark, f"{scratch}/out", f"{scratch}/c1")
+    claim_output(spark, f"{scratch}/out", f"{scratch}/c1")
+    with pytest.raises(ValueError):
+        claim_output(spark, f"{scratch}/out", f"{scratch}/c2")
