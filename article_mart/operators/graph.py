@@ -1,20 +1,14 @@
-"""Connected components over group memberships, with DataFrames only.
-
-A link between two items is implied by a shared group (a url, a title key).
-Instead of emitting every pair inside a group, which is quadratic for a group
-holding a third of all rows, items and groups form a bipartite graph and labels
-propagate along it: each group takes the smallest label of its members, each
-item the smallest label of its groups, until nothing changes.  Every round is
-two aggregations with map-side combining and two joins; lineage is cut with a
-checkpoint after each round.
-
-Plain propagation needs as many rounds as the longest shortest path between an
-item and its component's smallest item, which a long chain of rewritten
-stories makes large.  Each round therefore first lets every item take its
-label's own label (pointer jumping), which roughly doubles how far a label
-travels per round; a chain of n items settles in about log n rounds.  A label
-is always an item of the same component and never grows, so the fixpoint is
-still the smallest item of each component.
+"""Connected components by contraction, with DataFrames only.
+
+Every item points at its smallest neighbour, the pointers are followed to their
+ends, and each group of items found that way shrinks to its smallest item.  The
+links between the shrunken items form a smaller graph of the same shape, so the
+steps repeat until no link is left.  Two passes at least halve the items that
+still have links; nothing bounds the number of passes but the data.
+
+Tables between passes are written to the shared folder and read back.  That
+cuts the lineage, survives lost executors, and lets Spark choose each join from
+the real size of its sides.
 """
 
 from __future__ import annotations
@@ -22,61 +16,93 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from article_mart.session import stored
 
 
-def connected_components(
-    memberships: DataFrame, item: str = "item", group: str = "group", max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
-    """Component of every item that has a membership: (item, component).
+def component_labels(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Component of every item that has a link to another item: (item, component).
 
-    ``component`` is the smallest item in the component.  ``memberships`` has
-    one row per (item, group); items of different groups are linked when they
-    share a group.
+    ``links`` has one row per link, in any direction and with any repeats; links
+    of an item to itself or to NULL count for nothing.  ``component`` is the
+    smallest item that links lead to.
     """
-    edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("group")).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        if round_no == 0:
-            # Every label is still its own item: there is nothing to jump to.
-            jumped = labels.withColumn("_jumped", F.lit(False))
+    pairs = _distinct_pairs(links.select(F.col(a).alias("small"), F.col(b).alias("large")))
+    labels = None
+    while not pairs.isEmpty():
+        pointers = _followed(pairs.groupBy("large").agg(F.min("small").alias("target")))
+        if labels is None:
+            labels = pointers.select(F.col("large").alias("item"), F.col("target").alias("component"))
         else:
-            parents = labels.select(F.col("item").alias("label"), F.col("label").alias("parent"))
-            jumped = labels.join(parents, "label", "left").select(
-                "item",
-                F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"),
-                F.coalesce(F.col("parent") < F.col("label"), F.lit(False)).alias("_jumped"),
-            )
-        group_label = (
-            edges.join(jumped, "item").groupBy("group").agg(F.min("label").alias("group_label"))
-        )
-        proposed = (
-            edges.join(group_label, "group")
-            .groupBy("item")
-            .agg(F.min("group_label").alias("proposed"))
-        )
-        updated = (
-            jumped.join(proposed, "item", "left")
-            .select(
-                "item",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.col("_jumped") | F.coalesce(F.col("proposed") < F.col("label"), F.lit(False))).alias(
-                    "_changed"
+            onward = pointers.select(F.col("large").alias("component"), "target")
+            labels = stored(
+                labels.join(onward, "component", "left")
+                .select("item", F.coalesce("target", "component").alias("component"))
+                .unionByName(
+                    pointers.select(F.col("large").alias("item"), F.col("target").alias("component"))
                 ),
+                "component-labels",
             )
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
+        pairs = _distinct_pairs(_moved(_moved(pairs, pointers, "small"), pointers, "large"))
+    if labels is None:
+        return pairs.select(F.col("small").alias("item"), F.col("large").alias("component"))
+    roots = labels.select(F.col("component").alias("item"), "component").distinct()
+    return labels.unionByName(roots)
+
+
+def connected_components(memberships: DataFrame, item: str = "item", group: str = "group") -> DataFrame:
+    """Component of every item that has a membership: (item, component).
+
+    ``memberships`` has one row per (item, group); items that share a group are
+    linked.  Each group is replaced by links to its smallest item, so a group
+    that holds a third of all rows gives a star and not all of its pairs.
+    """
+    rows = memberships.select(F.col(item).alias("item"), F.col(group).alias("group")).where(
+        F.col("item").isNotNull() & F.col("group").isNotNull()
+    )
+    centres = rows.groupBy("group").agg(F.min("item").alias("centre"), F.max("item").alias("_last"))
+    shared = centres.where(F.col("centre") != F.col("_last")).drop("_last")
+    linked = component_labels(rows.join(shared, "group").select("item", "centre"), "item", "centre")
+    return (
+        rows.select("item")
+        .distinct()
+        .join(linked, "item", "left")
+        .select(F.col("item").alias(item), F.coalesce("component", "item").alias("component"))
+    )
 
 
 def with_component_sizes(components: DataFrame, component: str = "component", name: str = "size") -> DataFrame:
     """Add the number of items in each component (a partial aggregation and a join)."""
     sizes = components.groupBy(component).agg(F.count(F.lit(1)).alias(name))
     return components.join(sizes, component)
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each link once, smaller item first, without links of an item to itself."""
+    return stored(
+        pairs.select(F.least("small", "large").alias("small"), F.greatest("small", "large").alias("large"))
+        .where(F.col("small") < F.col("large"))
+        .distinct(),
+        "component-links",
+    )
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """Let every pointer (large, target) lead to the end of its chain, in doubling steps."""
+    pointers = stored(pointers, "component-pointers")
+    while True:
+        onward = pointers.select(F.col("large").alias("target"), F.col("target").alias("next"))
+        if pointers.join(onward, "target", "left_semi").isEmpty():
+            return pointers
+        pointers = stored(
+            pointers.join(onward, "target", "left").select(
+                "large", F.coalesce("next", "target").alias("target")
+            ),
+            "component-pointers",
+        )
+
+
+def _moved(pairs: DataFrame, pointers: DataFrame, end: str) -> DataFrame:
+    """Replace one end of every link by the item it points at."""
+    other = "large" if end == "small" else "small"
+    onward = pointers.select(F.col("large").alias(end), F.col("target").alias("_target"))
+    return pairs.join(onward, end, "left").select(F.coalesce("_target", end).alias(end), other)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -48,3 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/article_mart/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared one and read it back.
+
+    The rows are computed once, later steps no longer depend on how they were
+    made, and Spark knows their size in bytes: it broadcasts them where that size
+    is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise.
+    The folder stays, as the returned DataFrame reads it; give the shared folder
+    an expiry.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
