@@ -117,14 +117,16 @@ def _links_between(docs: DataFrame, classes: DataFrame, similar: int) -> DataFra
     banded = classes.select("doc", "registers").mapInArrow(_bands, "doc long, band long")
     shared = banded.groupBy("band").agg(F.min("doc").alias("centre"), F.count(F.lit(1)).alias("members")).where("members > 1")
     groups = stored(banded.join(shared, "band"), "band-groups")
+    # Both sides of this join and of those with the sets grow with the corpus, so neither is ever broadcast.
     sets = stored(
-        docs.join(groups.select("doc").distinct(), "doc", "left_semi").mapInArrow(_shingled, "doc long, shingles binary"),
+        docs.join(groups.select("doc").distinct().hint("merge"), "doc", "left_semi").mapInArrow(
+            _shingled, "doc long, shingles binary"
+        ),
         "shingle-sets",
     )
     registers = classes.select("doc", "registers")
     stars = groups.where("doc != centre").select(F.col("doc").alias("b"), F.col("centre").alias("a")).distinct()
-    links = _confirmed(_likely(stars, registers, similar), sets, similar)
-    links = stored(links, "near-links")
+    links = stored(_confirmed(_likely(stars, registers, similar), sets, similar), "near-links")
 
     # Groups that the links with their smallest member have not made one component.
     components = component_labels(links)
@@ -141,6 +143,7 @@ def _links_between(docs: DataFrame, classes: DataFrame, similar: int) -> DataFra
     rest = (
         labelled.join(open_bands, "band")
         .join(registers, "doc")
+        .join(sets.hint("merge"), "doc")
         .withColumn("block", F.pmod(F.xxhash64("doc"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
@@ -151,10 +154,10 @@ def _links_between(docs: DataFrame, classes: DataFrame, similar: int) -> DataFra
             "doc",
             "component",
             "registers",
+            "shingles",
         )
     )
-    pairs = rest.groupBy("band", "i", "j").applyInArrow(_unlinked_pairs(similar), "a long, b long").distinct()
-    return links.unionByName(_confirmed(pairs, sets, similar))
+    return links.unionByName(rest.groupBy("band", "i", "j").applyInArrow(_joining_links(similar), "a long, b long"))
 
 
 def _likely(pairs: DataFrame, registers: DataFrame, similar: int) -> DataFrame:
@@ -172,7 +175,7 @@ def _likely(pairs: DataFrame, registers: DataFrame, similar: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
-    both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    both = pairs.join(sets.toDF("b", "set_b").hint("merge"), "b").join(sets.toDF("a", "set_a").hint("merge"), "a")
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,24 +189,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     return both.mapInArrow(confirmed, "a long, b long")
 
 
-def _unlinked_pairs(similar: int):
-    """Likely pairs of one block of a group, or of two blocks, whose members are in different components."""
+def _joining_links(similar: int):
+    """Links that join components within one block of a group, or between two blocks.
+
+    Every pair of members in different components is looked at; of the links found,
+    those that join nothing new are left out, so there are fewer than members.
+    """
     least = _least_estimate(similar)
 
-    def pairs(key: tuple, rows: pa.Table) -> pa.Table:
+    def links(key: tuple, rows: pa.Table) -> pa.Table:
         _, i, j = (k.as_py() for k in key)
-        block, doc, component = (rows.column(c).to_numpy() for c in ("block", "doc", "component"))
+        block, doc, component = (rows.column(c).to_numpy().copy() for c in ("block", "doc", "component"))
         registers = _registers(rows.column("registers").combine_chunks())
+        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        found = [np.zeros((0, 2), np.int64)]
+        a, b = [], []
         for x in left:
-            y = right[(component[right] != component[x]) & ((i != j) | (doc[right] > doc[x]))]
-            y = y[_estimates(registers[x], registers[y]) >= least]
-            found.append(np.stack([np.minimum(doc[x], doc[y]), np.maximum(doc[x], doc[y])], axis=1))
-        a, b = np.concatenate(found).T
-        return pa.table({"a": a, "b": b})
-
-    return pairs
+            others = right[component[right] != component[x]]
+            others = others[_estimates(registers[x], registers[others]) >= least]
+            if not len(others):
+                continue
+            sizes = np.array([len(sets[y]) for y in others])
+            shingles = np.concatenate([sets[y] for y in others])
+            at = np.minimum(np.searchsorted(sets[x], shingles), len(sets[x]) - 1)
+            common = np.add.reduceat((sets[x][at] == shingles).astype(np.int64), np.cumsum(sizes) - sizes)
+            linked = others[100 * common >= similar * (len(sets[x]) + sizes - common)]
+            joined, first = np.unique(component[linked], return_index=True)
+            a += [doc[x]] * len(first)
+            b += list(doc[linked[first]])
+            component[np.isin(component, joined)] = component[x]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return links
 
 
 def _least_estimate(similar: int) -> float:
