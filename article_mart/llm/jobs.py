@@ -10,6 +10,7 @@ from article_mart.llm.packing import pack_documents
 from article_mart.llm.quality import fit_quality, with_quality
 from article_mart.llm.repeated_passages import without_repeated_passages
 from article_mart.llm.secrets import find_secrets
+from article_mart.llm.vector_duplicates import duplicate_vectors
 from article_mart.sources.tables import read_table
 
 # A document counts as good from this probability on: losing good text costs more than keeping some bad text.
@@ -69,3 +70,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings whose cosine is at least 0.95, and say which one of each group to keep."""
+    return duplicate_vectors(read_table(spark, folder, "embeddings"))

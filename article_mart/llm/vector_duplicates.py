@@ -30,8 +30,9 @@ from article_mart.operators.graph import component_labels
 from article_mart.session import stored
 
 SAMPLE_VECTORS = 20_000
-LISTS = 128
-SUBSPACES = 16
+LIST_VECTORS = 2000
+MOST_LISTS = 1024
+SUBSPACES = 8
 CODES = 64
 
 # Vectors of a list that meet in one task with as many others.
@@ -66,7 +67,7 @@ def duplicate_vectors(
     """
     rows = vectors.select(
         F.col(id).cast("long").alias("vec"),
-        F.when(usable(vector), F.transform(vector, lambda x: x.cast("double") + 0.0)).alias("v"),
+        F.when(usable(vector), F.col(vector)).alias("v"),
     ).withColumn("same", F.sha2(F.to_json("v"), 256))
     rows = stored(rows, "vectors")
     found = rows.where("v IS NOT NULL")
@@ -112,9 +113,12 @@ def duplicate_vectors(
     )
 
 
-def fit_quantiser(vectors: np.ndarray) -> Quantiser:
+def fit_quantiser(vectors: np.ndarray, lists: int) -> Quantiser:
     """Learn lists and codes from a sample of vectors of length 1."""
-    centroids = _means(vectors, LISTS)
+    centroids = _means(vectors, lists)
+    # At length 1, as the vectors are, centroids lie further apart and fewer lists are within reach.
+    length = np.sqrt((centroids * centroids).sum(axis=1, keepdims=True))
+    centroids = np.where(length > 1e-6, centroids / np.maximum(length, 1e-6), centroids)
     rest = vectors - centroids[_nearest(vectors, centroids)]
     return Quantiser(centroids, [_means(part, CODES) for part in np.array_split(rest, min(SUBSPACES, rest.shape[1]), axis=1)])
 
@@ -122,8 +126,16 @@ def fit_quantiser(vectors: np.ndarray) -> Quantiser:
 def _linked(distinct: DataFrame, least: float) -> DataFrame:
     """Per vector and task, how many it is linked with (copies counted), and links that join all of them."""
     sample = distinct.select("v").orderBy(F.xxhash64("v")).limit(SAMPLE_VECTORS).toPandas()
-    quantiser = fit_quantiser(_unit(np.stack(sample["v"].to_numpy())))
-    placed = stored(distinct.select("key", "copies", "v").mapInArrow(_placed(quantiser, least), _PLACED), "vector-lists")
+    lists = min(distinct.count() // LIST_VECTORS + 1, MOST_LISTS)
+    quantiser = fit_quantiser(_unit(np.stack(sample["v"].to_numpy()).astype(float)), lists)
+    kind = distinct.schema["v"].dataType.simpleString()
+    placed = stored(
+        distinct.select("key", "copies", "v").mapInArrow(
+            _placed(quantiser, least),
+            f"key long, copies long, list int, home boolean, v {kind}, code binary, error double",
+        ),
+        "vector-lists",
+    )
     sizes = placed.groupBy("list").agg(
         F.count_if("home").alias("members"), F.count_if(~F.col("home")).alias("visitors")
     )
@@ -151,9 +163,6 @@ def _linked(distinct: DataFrame, least: float) -> DataFrame:
     )
 
 
-_PLACED = "key long, copies long, list int, home boolean, v array<double>, code binary, error double"
-
-
 def _placed(quantiser: Quantiser, least: float):
     """Each vector in its own list, with its code, and as a visitor in every other list within reach."""
     reach = np.sqrt(2 - 2 * least) + 1e-9
@@ -269,7 +278,7 @@ def _table_distances(quantiser: Quantiser, rest: np.ndarray, codes: np.ndarray)
 def _matrix(column: pa.Array) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = pa.concat_arrays(column.chunks)
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
