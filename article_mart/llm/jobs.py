@@ -5,17 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from article_mart.llm.chats import render_chats
 from article_mart.llm.near_duplicates import near_duplicate_groups
 from article_mart.llm.packing import pack_documents
 from article_mart.llm.quality import fit_quality, with_quality
 from article_mart.llm.repeated_passages import without_repeated_passages
 from article_mart.llm.secrets import find_secrets
+from article_mart.llm.urls import Rule, judge_urls
 from article_mart.llm.vector_duplicates import duplicate_vectors
+from article_mart.llm.vector_search import nearest_vectors
 from article_mart.sources.tables import read_table
 
 # A document counts as good from this probability on: losing good text costs more than keeping some bad text.
 GOOD_FROM = 0.3
 
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents of which at least 85 % of the shingles agree, and say which one of each to keep."""
@@ -75,3 +86,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings whose cosine is at least 0.95, and say which one of each group to keep."""
     return duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its url: by rule where one fits, else as urls under the rules are judged."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, as one text for training."""
+    return render_chats(read_table(spark, folder, "conversations"))

@@ -215,10 +215,11 @@ def _compared(quantiser: Quantiser, least: float):
         x_copies, y_copies = (t.column("copies").to_numpy() for t in (asking, members))
         codes = np.frombuffer(b"".join(members.column("code").to_pylist()), np.uint8).reshape(len(y), -1)
         near = _table_distances(quantiser, _unit(x) - quantiser.centroids[place], codes)
-        near = near <= (reach + members.column("error").to_numpy()) ** 2 + 1e-9
+        most = (reach + members.column("error").to_numpy()) ** 2 + 1e-5
+        near = near <= most[:, None].astype(np.float32)
         if i == j:
-            near &= x_key[:, None] < y_key[None, :]
-        a, b = np.nonzero(near)
+            near &= x_key[None, :] < y_key[:, None]
+        b, a = np.nonzero(near)
         linked = np.zeros(len(a), bool)
         for at in range(0, len(a), 100_000):
             p, q = x[a[at : at + 100_000]], y[b[at : at + 100_000]]
@@ -268,10 +269,10 @@ def _coded(quantiser: Quantiser, unit: np.ndarray, home: np.ndarray) -> tuple[np
 
 
 def _table_distances(quantiser: Quantiser, rest: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Squared distance of every vector to every coded place, summed from one table per subspace."""
-    total = np.zeros((len(rest), len(codes)), np.float32)
+    """Squared distance of every coded place (rows) to every vector, summed from one table per subspace."""
+    total = np.zeros((len(codes), len(rest)), np.float32)
     for part, known, code in zip(np.array_split(rest, len(quantiser.codes), axis=1), quantiser.codes, codes.T):
-        total += _squares(part, known).astype(np.float32)[:, code]
+        total += _squares(known, part).astype(np.float32)[code]
     return total
 
 
