@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from article_mart.llm.chats import render_chats
 from article_mart.llm.near_duplicates import near_duplicate_groups
 from article_mart.llm.packing import pack_documents
+from article_mart.llm.pieces import decode_documents, encode_documents
 from article_mart.llm.quality import fit_quality, with_quality
 from article_mart.llm.repeated_passages import without_repeated_passages
 from article_mart.llm.secrets import find_secrets
@@ -102,3 +103,16 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged conversation that no longer one continues, as one text for training."""
     return render_chats(read_table(spark, folder, "conversations"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document in subword pieces: the four likeliest ways to cut it, and a digest of the text read back."""
+    encoded = encode_documents(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "piece_ids",
+        (F.octet_length("piece_ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("piece_ids").alias("ids_crc32"),
+        "score",
+        F.col("others.score").alias("other_scores"),
+    )
+    return decode_documents(encoded).withColumn("text", F.sha2("text", 256)).withColumnRenamed("text", "text_sha256")

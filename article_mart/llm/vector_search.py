@@ -63,6 +63,7 @@ def nearest_vectors(
     placed = nodes.select(
         F.pmod(F.xxhash64("same"), F.lit(shards)).cast("int").alias("shard"), F.size("v").alias("width"), "ids", "v"
     )
+    placed = placed.repartition(shards, "shard", "width")  # a shard is small to read but long to work on
     graphs = stored(placed.groupBy("shard", "width").applyInArrow(_graph(longest), _graph_kind(placed)), "graph")
     # Every part of the queries meets every shard; neither side of a task grows with the tables.
     everywhere = asked.select(
