@@ -36,6 +36,11 @@ DATE_FORMATS = (
     "MMMM d, yyyy",
     "MMM d, yyyy",
 )
+# Mail-style text: optionally a weekday, then a date and time with GMT or +hhmm / -hhmm.
+MAIL_PATTERN = (
+    r"^(?:(?:Mon|Tues?|Wed(?:nes)?|Thu(?:rs)?|Fri|Sat(?:ur)?|Sun)(?:day)?,\s*)?"
+    r"\d{1,2} [A-Za-z]{3} \d{4} \d{1,2}:\d{2}:\d{2} (?:GMT|[+-]\d{4})$"
+)
 # Mail-style formats, tried after a leading weekday ('Tue, ') is removed.
 MAIL_FORMATS = (
     "d MMM yyyy HH:mm:ss z",
@@ -59,7 +64,9 @@ def parse_instant(c) -> Column:
     candidates = [F.when(c.rlike(ISO_PATTERN), F.try_to_timestamp(iso_text))]
     candidates += [F.try_to_timestamp(c, F.lit(fmt)) for fmt in DATE_FORMATS]
     without_weekday = F.regexp_replace(c, LEADING_WEEKDAY, "")
-    candidates += [F.try_to_timestamp(without_weekday, F.lit(fmt)) for fmt in MAIL_FORMATS]
+    candidates += [
+        F.when(c.rlike(MAIL_PATTERN), F.try_to_timestamp(without_weekday, F.lit(fmt))) for fmt in MAIL_FORMATS
+    ]
     return F.coalesce(*candidates)
 
 
@@ -80,7 +87,8 @@ def parse_published_at_sql(c: str) -> str:
     )
     dates = [f"try_to_timestamp({c}, {_sql_text(f)})" for f in DATE_FORMATS]
     bare = f"regexp_replace({c}, {_sql_text(LEADING_WEEKDAY)}, '')"
-    mails = [f"try_to_timestamp({bare}, {_sql_text(f)})" for f in MAIL_FORMATS]
+    mail = f"{c} RLIKE {_sql_text(MAIL_PATTERN)}"
+    mails = [f"CASE WHEN {mail} THEN try_to_timestamp({bare}, {_sql_text(f)}) END" for f in MAIL_FORMATS]
     instant = "coalesce(" + ", ".join([iso] + dates + mails) + ")"
     rounded = f"date_trunc('second', {instant} + INTERVAL 500 MILLISECONDS)"
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from article_mart.operators.star import source_key, source_label
 from article_mart.schemas import ARTICLE_VALUE_COLUMNS
+from article_mart.session import stored
 
 
 def duplicate_urls(articles: DataFrame) -> DataFrame:
@@ -28,18 +29,18 @@ def duplicate_urls(articles: DataFrame) -> DataFrame:
 def dedupe_by_url(articles: DataFrame) -> DataFrame:
     """One row per url (the smallest id) plus every row without a url.
 
-    The smallest id per url comes from a partial aggregation; the kept rows are
-    then selected with a semi-join on the unique id, so a heavily syndicated url
-    never gathers its rows in one task.
+    The smallest id per url comes from a partial aggregation.  The few later ids
+    are stored and taken out with an anti-join, so the articles themselves stay
+    where they are as long as those ids are small enough to broadcast.
     """
-    keep = (
+    shared = (
         articles.where(F.col("url").isNotNull())
         .groupBy("url")
-        .agg(F.min("id").alias("id"))
-        .select("id")
+        .agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
+        .where(F.col("_first") != F.col("_last"))
     )
-    with_url = articles.join(keep, "id", "left_semi")
-    return with_url.unionByName(articles.where(F.col("url").isNull()))
+    later = articles.select("id", "url").join(shared, "url").where(F.col("id") != F.col("_first"))
+    return articles.join(stored(later.select("id"), "repeated-urls"), "id", "left_anti")
 
 
 def value_fingerprint(columns=ARTICLE_VALUE_COLUMNS):

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from article_mart.functions.widths import WIDTH_LIMITS, reject_over_limit
-from article_mart.operators.joins import broadcast_if_small
 from article_mart.operators.ordering import with_group_positions, with_positions, with_running_total
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
 from article_mart.sources.article_table import publish_load, table_exists
 from article_mart.sources.exports import ARTICLE_ORDER, clean_conformed, conform_all, prepared_rows
+from article_mart.session import stored
 
 COMMITTED = "committed"
 
@@ -155,7 +155,7 @@ def _number_lines(df: DataFrame) -> DataFrame:
     tagged = df.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
     first = tagged.groupBy("export_file").agg(F.min("_tag").alias("_first"))
     return (
-        tagged.join(broadcast_if_small(first), "export_file")
+        tagged.join(stored(first, "join-side"), "export_file")
         .withColumn("line_no", (F.col("_tag") - F.col("_first") + 1).cast("long"))
         .drop("_tag", "_first")
     )
@@ -172,9 +172,10 @@ def run_lines(prepared: DataFrame, runs: DataFrame) -> DataFrame:
     sized = runs.join(per_file, "export_file").withColumn(
         "kept", kept_lines(F.col("lines"), F.col("row_limit"))
     )
-    # One row per run: broadcast after a size check, so a file holding a third
+    # One row per run: read back from storage, so that Spark broadcasts
+    # them if their size in bytes allows and a file holding a third
     # of all lines is never shuffled to one task by this join.
-    candidates = prepared.join(broadcast_if_small(sized), "export_file")
+    candidates = prepared.join(stored(sized, "join-side"), "export_file")
     positioned = with_group_positions(candidates, "run_id", ["line_no"], "position")
     return positioned.where(F.col("position") <= F.col("kept"))
 
@@ -193,7 +194,7 @@ def replay(prepared: DataFrame, load_log: DataFrame) -> DataFrame:
     offsets = with_running_total(per_run, ["started_at", "run_id"], "added", "offset").select(
         "run_id", "offset"
     )
-    with_ids = taken.join(broadcast_if_small(offsets), "run_id").withColumn(
+    with_ids = taken.join(stored(offsets, "join-side"), "run_id").withColumn(
         "id", (F.col("offset") + F.col("position")).cast("long")
     )
     return article_rows(with_ids, F.col("started_at"))

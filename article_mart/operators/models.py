@@ -14,7 +14,6 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     IndexToString,
     Normalizer,
@@ -23,13 +22,13 @@ from pyspark.ml.feature import (
     StringIndexer,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from article_mart.functions.sentiment import LABELS, article_text, with_sentiment
 from article_mart.functions.text import whitespace_class
-from article_mart.operators.partitioning import spread
 from article_mart.operators.sampling import keep_with_probability
+from article_mart.session import stored
 
 FEATURES = 1 << 16
 HOLDOUT = 0.2
@@ -42,7 +41,7 @@ def _tokenizer() -> RegexTokenizer:
 
 def training_rows(articles: DataFrame) -> DataFrame:
     """Article text with its lexicon label and a reproducible train/held-out split."""
-    labelled = with_sentiment(spread(articles)).select(
+    labelled = with_sentiment(articles).select(
         "id", article_text().alias("text"), F.col("sentiment").alias("label_text")
     )
     return labelled.withColumn("held_out", keep_with_probability("id", HOLDOUT, SEED))
@@ -88,7 +87,7 @@ def held_out_accuracy(model: PipelineModel, held_out: DataFrame) -> DataFrame:
 
 def score_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:
     """Lexicon and learned labels of landed lines, with the model's confidence."""
-    rows = with_sentiment(spread(lines)).select(
+    rows = with_sentiment(lines).select(
         "export_file", "line_no", article_text().alias("text"), F.col("sentiment").alias("label_text")
     )
     scored = predicted_labels(model, rows)
@@ -102,47 +101,62 @@ def score_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 
 TOPICS = 8
-VOCABULARY = 1 << 14
+WORD_FEATURES = 64
+FIT_PARTITIONS = 64
 TOP_TERMS = 8
 
 
 def fit_topics(articles: DataFrame, k: int = TOPICS) -> PipelineModel:
-    """Tokens without stop words -> counts over a bounded vocabulary -> IDF -> unit
-    length -> k-means, so that articles cluster by the direction of their wording."""
+    """Tokens without stop words -> hashed counts -> IDF -> unit length -> k-means.
+
+    Every word counts, however rare: words share a few features, which keeps common
+    ones from pulling all articles into one topic.  Rows are dealt and ordered by id
+    first, as k-means starts from what it finds in each partition.
+    """
     stages = [
         _tokenizer(),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=VOCABULARY, minDF=2.0),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=WORD_FEATURES),
         IDF(inputCol="tf", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features", p=2.0),
         KMeans(k=k, seed=SEED, maxIter=30),
     ]
-    rows = spread(articles).select("id", F.lower(article_text()).alias("text"))
+    rows = articles.select("id", F.lower(article_text()).alias("text"))
+    rows = rows.repartition(FIT_PARTITIONS, "id").sortWithinPartitions("id")
     return Pipeline(stages=stages).fit(rows)
 
 
 def topic_report(model: PipelineModel, articles: DataFrame) -> DataFrame:
-    """Per topic: articles, label counts and the terms weighing most in its centre.
+    """Per topic: articles, label counts and the terms most typical of it.
 
-    The vocabulary and the k centres are model parameters bounded by
-    ``VOCABULARY`` and k, independent of the number of articles.
+    A term is typical if it is in a larger share of the topic's articles than of all.
     """
-    rows = with_sentiment(articles).select(
-        "id", F.lower(article_text()).alias("text"), "sentiment"
-    )
-    assigned = model.transform(rows).withColumnRenamed("prediction", "topic")
+    rows = with_sentiment(articles).select("id", F.lower(article_text()).alias("text"), "sentiment")
+    assigned = model.transform(rows).select(F.col("prediction").alias("topic"), "sentiment", "words")
     counts = assigned.groupBy("topic").agg(
         F.count(F.lit(1)).alias("articles"),
         *[F.count_if(F.col("sentiment") == lab).alias(lab) for lab in LABELS],
     )
-    vocabulary = model.stages[2].vocabulary
-    centres = model.stages[-1].clusterCenters()
-    terms = [
-        (int(i), [vocabulary[j] for j in centre.argsort()[::-1][:TOP_TERMS] if centre[j] > 0])
-        for i, centre in enumerate(centres)
-    ]
-    spark = articles.sparkSession
-    top = spark.createDataFrame(terms, "topic int, top_terms array<string>")
-    return counts.join(F.broadcast(top), "topic", "left").select(
-        "topic", "articles", *LABELS, "top_terms"
+    counts = stored(counts, "topics")
+    total = counts.agg(F.sum("articles").alias("all_articles"))
+    uses = (
+        assigned.select("topic", F.explode(F.array_distinct("words")).alias("term"))
+        .where(F.col("term") != "")
+        .groupBy("topic", "term")
+        .agg(F.count(F.lit(1)).alias("uses"))
+    )
+    everywhere = uses.groupBy("term").agg(F.sum("uses").alias("all_uses"))
+    excess = F.col("uses") / F.col("articles") - F.col("all_uses") / F.col("all_articles")
+    typical = (
+        uses.join(everywhere, "term")
+        .join(F.broadcast(counts.join(total).select("topic", "articles", "all_articles")), "topic")
+        .select("topic", "term", excess.alias("excess"))
+        .where(F.col("excess") > 0)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("excess"), "term")))
+        .where(F.col("_rank") <= TOP_TERMS)
+        .groupBy("topic")
+        .agg(F.array_sort(F.collect_list(F.struct("_rank", "term"))).alias("_terms"))
+    )
+    return counts.join(typical, "topic", "left").select(
+        "topic", "articles", *LABELS, F.col("_terms.term").alias("top_terms")
     )

@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from article_mart.operators.joins import broadcast_if_small
-from article_mart.session import shared_dir
+from article_mart.session import shared_dir, stored
 
 _PID = "_pos_partition"
 _TAG = "_pos_tag"
@@ -85,7 +84,7 @@ def with_group_positions(
     ranked = with_positions(df, group_cols + list(order), "_global", partitions)
     starts = ranked.groupBy(*group_cols).agg(F.min("_global").alias("_start"))
     return (
-        ranked.join(broadcast_if_small(starts), group_cols)
+        ranked.join(stored(starts, "join-side"), group_cols)
         .withColumn(name, F.col("_global") - F.col("_start") + 1)
         .drop("_global", "_start")
     )
@@ -107,9 +106,10 @@ def lower_median(df: DataFrame, group, value: str, name: str) -> DataFrame:
         *group_cols, (F.col("_first") + F.ceil(F.col("_n") / 2) - 1).alias("_global")
     )
     picked = ranked.select("_global", F.col(value).alias(name))
-    # One target per group: broadcast after a size check, so the ranked rows
+    # One target per group: read back from storage, so that Spark broadcasts
+    # them if their size in bytes allows and the ranked rows
     # are probed in place instead of being shuffled.
-    return picked.join(broadcast_if_small(targets), "_global").select(*group_cols, name)
+    return picked.join(stored(targets, "join-side"), "_global").select(*group_cols, name)
 
 
 def with_running_total(

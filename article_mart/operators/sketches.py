@@ -57,6 +57,10 @@ def daily_distinct_urls(lines: DataFrame) -> DataFrame:
     )
 
 
+# Words rarer than this share of all headline words are not listed.
+LEAST_SHARE = 0.005
+
+
 def title_words(articles: DataFrame) -> DataFrame:
     """Lowercased headline tokens split on Unicode whitespace, one row each."""
     tokens = F.split(F.lower("title"), whitespace_class() + "+")
@@ -68,11 +72,13 @@ def title_words(articles: DataFrame) -> DataFrame:
 
 
 def top_title_words(articles: DataFrame, k: int = 50) -> DataFrame:
-    """The k most frequent headline words.
+    """The k most frequent headline words, of those that make up at least ``LEAST_SHARE`` of all.
 
     Counting is exact with map-side combining, which is already within any
     approximate-counting tolerance; only the per-word totals are shuffled.
     """
     counts = title_words(articles).groupBy("word").agg(F.count(F.lit(1)).alias("approx_count"))
-    top = counts.orderBy(F.col("approx_count").desc(), F.col("word")).limit(k)
+    total = counts.agg(F.sum("approx_count").alias("_total"))
+    frequent = counts.join(F.broadcast(total)).where(F.col("approx_count") >= LEAST_SHARE * F.col("_total"))
+    top = frequent.orderBy(F.col("approx_count").desc(), F.col("word")).limit(k)
     return top.select("word", "approx_count")

@@ -28,12 +28,8 @@ def melt(df: DataFrame, columns, keep=()) -> DataFrame:
 
 
 def value_digest(c: str):
-    """96-bit fingerprint of a text value (two independent hashes).
-
-    Distinct counts over long texts shuffle this 12-byte digest instead of the
-    text; two different values collide with probability about n^2 / 2^97.
-    """
-    return F.when(F.col(c).isNotNull(), F.struct(F.xxhash64(c).alias("h1"), F.hash(c).alias("h2")))
+    """SHA-256 of a text value, which distinct counts shuffle instead of long texts."""
+    return F.unhex(F.sha2(c, 256))
 
 
 def column_null_profile(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:

@@ -12,12 +12,18 @@ from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
-    """True when the location already holds a readable Parquet table."""
+    """True when the location already holds a Parquet table.
+
+    Only a missing path or a folder without data files means that there is none;
+    a table that cannot be read is an error, not an absent table.
+    """
     try:
         spark.read.parquet(location).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def create_articles_table(spark: SparkSession, location: str) -> bool:

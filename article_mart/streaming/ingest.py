@@ -88,6 +88,7 @@ def start_url_dedupe(
     a restarted job never admits a url again.  Lines without a url bypass the
     state through a second branch of the same query.
     """
+    claim_output(spark, table, checkpoint)
     lines = export_lines(spark, feed_landing, legacy_landing).select("url", "export_file", "line_no")
     keyed = lines.where(F.col("url").isNotNull()).dropDuplicates(["url"])
     again = export_lines(spark, feed_landing, legacy_landing).select("url", "export_file", "line_no")

@@ -109,3 +109,18 @@ def test_header_without_known_columns_gives_all_null_rows(spark):
     df = spark.createDataFrame([("x",), ("y",)], "other string")
     rows = conform(df).collect()
     assert len(rows) == 2 and all(v is None for r in rows for v in r)
+
+
+def test_mail_times_need_a_real_weekday_and_gmt_or_an_offset(spark):
+    from article_mart.functions.timestamps import parse_instant, parse_published_at
+
+    cases = {
+        "Tue, 05 Mar 2024 10:00:00 GMT": "2024-03-05 10:00:00",
+        "5 Mar 2024 10:00:00 +0200": "2024-03-05 08:00:00",
+        "Tue, 05 Mar 2024 10:00:00 EST": None,
+        "Tue, 05 Mar 2024 10:00:00 America/New_York": None,
+        "Junkday, 05 Mar 2024 10:00:00 GMT": None,
+    }
+    rows = spark.createDataFrame([(c,) for c in cases], "t string")
+    got = rows.select("t", parse_published_at("t").cast("string").alias("a"), parse_instant("t").cast("string").alias("b")).collect()
+    assert {r.t: r.a for r in got} == cases and {r.t: r.b for r in got} == cases

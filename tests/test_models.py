@@ -23,3 +23,14 @@ def test_topics_cover_every_article(spark, sf001):
     report = models.topic_report(models.fit_topics(articles, 4), articles).collect()
     assert sum(r.articles for r in report) == articles.count()
     assert all(r.positive + r.negative + r.neutral == r.articles for r in report)
+    assert max(r.articles for r in report) <= articles.count() / 2
+    assert len({tuple(r.top_terms) for r in report}) == len(report)
+
+
+def test_topics_do_not_depend_on_how_rows_are_dealt(spark, sf001):
+    articles = read_articles(spark, sf001)
+    sizes = [
+        sorted(r.articles for r in models.topic_report(models.fit_topics(articles.repartition(n)), articles).collect())
+        for n in (5, 9)
+    ]
+    assert sizes[0] == sizes[1]
