@@ -17,7 +17,8 @@ document of three words has a full sketch as well.
 5.  Groups whose members are still in several components are compared member by
     member, again by sketch first and then on the full sets.
 
-A pair at a similarity of 0.85 shares no band once in 80,000 times.
+A pair at a similarity of 0.85 shares no band once in 80,000 times, one at 0.8 once in
+1,500 times.
 """
 
 from __future__ import annotations
