@@ -6,7 +6,9 @@ A-star search that walks back from the end, so complete cuts come out in the ord
 their scores and no cut is looked at that is not needed.
 
 Pieces hold spaces only at their front.  A text is thus a row of stretches that are
-cut independently, and each distinct stretch is searched once and remembered.
+cut independently.  For each distinct stretch, forward and backward scores give the best
+cut and how much the second-best loses.  Only the few stretches of a text that lose
+least can change in its next-best cuts, so only they are searched.
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL = "piece_bpe_32k.model"
 REMEMBERED = 400_000
+# Stretches of up to so many characters are cut side by side, longer ones singly.
+SIDE_BY_SIDE = 32
+# Added to a character that has no piece, to tell it from the number of a piece.
+SPELLED = 2**31
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 _OTHERS = "array<struct<score:double,changes:array<struct<at:bigint,removed:bigint,ids:array<int>>>>>"
 
@@ -57,10 +64,15 @@ class Pieces:
                     self.piece[piece] = (i, -log(i + 1))
         self.spelled = -log(len(self.text))
         self.longest = max(map(len, self.piece))
-        self.seen: dict[str, tuple] = {}
+        self.seen: dict[str, tuple[bytes, float, float]] = {}
+        self.changes: dict[str, list[tuple[float, list[int]]]] = {}
+        keyed = sorted((_key(piece), i, score) for piece, (i, score) in self.piece.items())
+        self.keys, self.ids, self.scores = (np.array(c, t) for c, t in zip(zip(*keyed), ("u8", "<u4", "f8")))
+        if len(np.unique(self.keys)) < len(keyed):
+            raise ValueError("Two pieces share a key")
 
-    def cuts(self, stretch: str) -> list[tuple[float, list[int]]]:
-        """The best ways to cut a stretch, best first: (score, piece ids)."""
+    def cuts(self, stretch: str, best: int) -> list[tuple[float, list[int]]]:
+        """The ``best`` likeliest ways to cut a stretch, best first: (score, piece ids)."""
         n, known, longest = len(stretch), self.piece, self.longest
         forward = [0.0] + [-inf] * n
         arriving: list[list] = [[] for _ in range(n + 1)]
@@ -79,7 +91,7 @@ class Pieces:
         found, order = [], 0
         # Of equal forecasts the one nearest to the start goes first, or ties would all be followed side by side.
         waiting = [(0, n, 0, 0.0, None)]
-        while waiting and len(found) < self.best:
+        while waiting and len(found) < best:
             _, at, _, score, path = heapq.heappop(waiting)
             if not at:
                 ids = []
@@ -94,42 +106,127 @@ class Pieces:
                 heapq.heappush(waiting, (loss, start, order, score + more, (piece, path)))
         return found
 
-    def known_cuts(self, stretch: str) -> tuple:
-        """Ids in bytes, score and loss of the second cut of a stretch, and the other cuts."""
-        known = self.seen.get(stretch)
-        if known is None:
-            if len(self.seen) >= REMEMBERED:
-                self.seen.clear()
-            (score, ids), *others = self.cuts(stretch)
-            losses = [(score - s, other) for s, other in others]
-            known = np.array(ids, "<u4").tobytes(), score, losses[0][0] if losses else inf, losses
-            self.seen[stretch] = known
-        return known
+    def learn(self, texts: list[str]) -> None:
+        """Find the best cut of every stretch of the texts that is not remembered."""
+        wanted = {stretch for text in texts for stretch in _stretches(text)}
+        new = wanted - self.seen.keys()
+        if len(self.seen) + len(new) > REMEMBERED:
+            self.seen.clear()
+            self.changes.clear()
+            new = wanted
+        lengths: dict[int, list[str]] = {}
+        for stretch in new:
+            lengths.setdefault(len(stretch), []).append(stretch)
+        for length, stretches in lengths.items():
+            if length > SIDE_BY_SIDE:
+                self.seen.update((s, self._searched(s)) for s in stretches)
+                continue
+            for first in range(0, len(stretches), 16_384):
+                self._learn_side_by_side(stretches[first : first + 16_384], length)
+
+    def _searched(self, stretch: str) -> tuple[bytes, float, float]:
+        (score, ids), *others = self.cuts(stretch, 2)
+        return np.array(ids, "<u4").tobytes(), score, score - others[0][0] if others else inf
+
+    def _learn_side_by_side(self, stretches: list[str], length: int) -> None:
+        """Best cuts of stretches of one length, and how much the second-best cut of each loses.
+
+        The second-best cut uses a piece that the best one does not.  The best cut with
+        a given piece scores what the best beginning before it, the piece and the best
+        rest after it do together.
+        """
+        letters = np.frombuffer("".join(stretches).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, length).T.astype("u8")
+        n = len(stretches)
+        forward = np.full((length + 1, n), -inf)
+        forward[0] = 0
+        came_from = np.zeros((length + 1, n), "i4")
+        came_by = np.zeros((length + 1, n), "<u4")
+        pieces = []
+        spelled = np.zeros(n, bool)
+        for start in range(length):
+            key = np.zeros(n, "u8")
+            for end in range(start + 1, min(length, start + self.longest) + 1):
+                key = (key + letters[end - 1] + np.uint64(1)) * MIX
+                place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                found = self.keys[place] == key
+                more = np.where(found, self.scores[place], -inf)
+                piece = self.ids[place]
+                if end == start + 1 and not found.all():
+                    letter = letters[start]
+                    n_bytes = 1 + (letter >= 0x80) + (letter >= 0x800) + (letter >= 0x10000)
+                    more = np.where(found, more, self.spelled * n_bytes)
+                    piece = np.where(found, piece, letter + SPELLED).astype("<u4")
+                    spelled |= ~found
+                elif not found.any():
+                    continue
+                pieces.append((start, end, more))
+                score = forward[start] + more
+                better = score > forward[end]
+                forward[end][better] = score[better]
+                came_from[end][better] = start
+                came_by[end][better] = piece[better]
+        used = np.zeros((length + 1, n), bool)
+        used[length] = True
+        for end in range(length, 0, -1):
+            on = np.flatnonzero(used[end])
+            used[came_from[end][on], on] = True
+        backward = np.full((length + 1, n), -inf)
+        backward[length] = 0
+        second = np.full(n, -inf)
+        for start, end, more in reversed(pieces):
+            rest = more + backward[end]
+            np.maximum(backward[start], rest, out=backward[start])
+            other = ~(used[end] & (came_from[end] == start))
+            np.maximum(second, forward[start] + rest, out=second, where=other)
+        ids = came_by[1:].T[used[1:].T].tobytes()
+        ends = (4 * used[1:].sum(0).cumsum()).tolist()
+        losses = np.maximum(forward[length] - second, 0).tolist()
+        for stretch, begin, end, score, loss, odd in zip(
+            stretches, [0, *ends], ends, forward[length].tolist(), losses, spelled.tolist()
+        ):
+            cut = ids[begin:end]
+            self.seen[stretch] = self._in_bytes(cut) if odd else cut, score, loss
+
+    def _in_bytes(self, cut: bytes) -> bytes:
+        """Spell out the characters without a piece."""
+        ids = []
+        for i in np.frombuffer(cut, "<u4").tolist():
+            ids.extend([i] if i < SPELLED else [self.byte[b] for b in chr(i - SPELLED).encode()])
+        return np.array(ids, "<u4").tobytes()
+
+    def other_cuts(self, stretch: str) -> list[tuple[float, list[int]]]:
+        """What the next-best cuts of a stretch lose, and their ids."""
+        if stretch not in self.changes:
+            best, score, _ = self.seen[stretch]
+            best = np.frombuffer(best, "<u4").tolist()
+            others = [(max(score - s, 0.0), ids) for s, ids in self.cuts(stretch, self.best) if ids != best]
+            self.changes[stretch] = others[: self.best - 1]
+        return self.changes[stretch]
 
     def encode(self, text: str) -> tuple[bytes, float, list[dict]]:
-        """Ids of the best cut in bytes, its score, and the next-best cuts as changes to it."""
+        """Ids of the best cut of a learned text in bytes, its score, and the next-best cuts as changes to it."""
         if not text:
             return b"", 0.0, []
-        if text[0] == " " or text[-1] == " " or "  " in text:
-            stretches = re.findall(" +[^ ]*|[^ ]+", " " + text)
-        else:
-            stretches = [" " + word for word in text.split(" ")]
-        ids, scores, losses, others = zip(*map(self.known_cuts, stretches))
+        stretches = _stretches(text)
+        ids, scores, losses = zip(*map(self.seen.__getitem__, stretches))
         # A cut among the best changes only stretches that lose least: any other has as many better ones.
-        changed = heapq.nsmallest(self.best - 1, range(len(losses)), key=losses.__getitem__)
+        changed = np.argsort(losses, kind="stable")[: self.best - 1].tolist()
         cuts = [(0.0, ())]
         for i in sorted(changed):
             options = [(loss, made) for loss, made in cuts]
-            options += [(loss + more, (*made, (i, other))) for loss, made in cuts for more, other in others[i]]
+            others = self.other_cuts(stretches[i])
+            options += [(loss + more, (*made, (i, other))) for loss, made in cuts for more, other in others]
             cuts = heapq.nsmallest(self.best, options, key=lambda o: o[0])
         score = sum(scores)
+        # Where nothing is lost, the unchanged cut need not come first.
+        cuts = [cut for cut in cuts if cut[1]][: self.best - 1]
         places = {i: sum(map(len, ids[:i])) // 4 for _, made in cuts for i, _ in made}
         return b"".join(ids), score, [
             {
                 "score": score - loss,
                 "changes": [{"at": places[i], "removed": len(ids[i]) // 4, "ids": other} for i, other in made],
             }
-            for loss, made in cuts[1:]
+            for loss, made in cuts
         ]
 
     def decode(self, ids: bytes) -> str:
@@ -161,7 +258,9 @@ def encode_documents(
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 some = batch.slice(first, 500)
-                found = [pieces.encode(t or "") for t in some.column("text").to_pylist()]
+                texts = [t or "" for t in some.column("text").to_pylist()]
+                pieces.learn(texts)
+                found = [pieces.encode(t) for t in texts]
                 columns = [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.binary(), pa.float64(), others))]
                 yield pa.record_batch([some.column("doc"), *columns], ["doc", "piece_ids", "score", "others"])
 
@@ -186,6 +285,23 @@ def decode_documents(encoded: DataFrame, ids: str = "piece_ids", text: str = "te
     )
 
 
+def _stretches(text: str) -> list[str]:
+    """The parts of a text, with a space put in front, that no piece crosses."""
+    if not text:
+        return []
+    if text[0] == " " or text[-1] == " " or "  " in text:
+        return re.findall(" +[^ ]*|[^ ]+", " " + text)
+    return [" " + word for word in text.split(" ")]
+
+
+def _key(piece: str) -> int:
+    """A number for a piece, made character by character."""
+    key = 0
+    for letter in piece:
+        key = (key + ord(letter) + 1) * int(MIX) % 2**64
+    return key
+
+
 def _model(tokenizers: str | None) -> bytes:
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
         return file.read()

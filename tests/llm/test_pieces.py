@@ -28,6 +28,7 @@ def test_cuts_come_in_the_order_of_all_cuts():
         expected = [0.0]
         for word in text.split(" "):
             expected = [a + b for a in expected for b in all_cuts(pieces, " " + word)]
+        pieces.learn([text])
         ids, score, others = pieces.encode(text)
         assert np.allclose([score, *(o["score"] for o in others)], sorted(expected, reverse=True)[:6])
         cuts = {ids}
@@ -40,6 +41,17 @@ def test_cuts_come_in_the_order_of_all_cuts():
         assert len(cuts) == len(others) + 1
 
 
+def test_side_by_side_equals_the_search():
+    pieces = Pieces(_model(None), 4)
+    words = "the cat's naïve straßen 2024-03-05 ,, aninghation überall x 日本 thinstble (see)".split()
+    pieces.learn([" ".join(words)])
+    for word in words:
+        ids, score, loss = pieces.seen[" " + word]
+        best, *others = pieces.cuts(" " + word, 2)
+        assert np.isclose(score, best[0]) and np.isclose(loss, best[0] - others[0][0] if others else np.inf)
+        assert pieces.decode(ids) == word
+
+
 def test_every_text_comes_back(spark):
     docs = spark.createDataFrame([*((i, t, 1.0) for i, t in enumerate(TEXTS)), (99, None, 0.0)], "doc_id long, text string, score double")
     got = {r.doc_id: r.text for r in decode_documents(encode_documents(docs)).collect()}
