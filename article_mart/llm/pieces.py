@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MODEL = "piece_bpe_32k.model"
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 # Stretches of up to so many characters are cut side by side, longer ones singly.
 SIDE_BY_SIDE = 32
 # Added to a character that has no piece, to tell it from the number of a piece.
@@ -121,8 +121,8 @@ class Pieces:
             if length > SIDE_BY_SIDE:
                 self.seen.update((s, self._searched(s)) for s in stretches)
                 continue
-            for first in range(0, len(stretches), 16_384):
-                self._learn_side_by_side(stretches[first : first + 16_384], length)
+            for first in range(0, len(stretches), 4_096):
+                self._learn_side_by_side(stretches[first : first + 4_096], length)
 
     def _searched(self, stretch: str) -> tuple[bytes, float, float]:
         (score, ids), *others = self.cuts(stretch, 2)
