@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from article_mart.operators import duplicates, sampling, sketches
+from article_mart.operators import duplicates, sampling, sketches, stories
 from article_mart.plans import articles as article_plans
 from article_mart.session import use_utc
 from article_mart.sources.tables import read_articles, read_feeds
@@ -38,6 +38,16 @@ def lexicon_word_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return article_plans.lexicon_word_frequency(_articles(spark, folder))
 
 
+def lexicon_word_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word outside the lexicon: articles using it, their labels and tone."""
+    return article_plans.lexicon_word_candidates(_articles(spark, folder))
+
+
+def syndication_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of outlets: shared stories that one published first, the other's lag and changes of tone."""
+    return stories.syndication_flow(_articles(spark, folder))
+
+
 def source_lexicon_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per slug, month and lexicon word: articles containing it, share and change."""
     return article_plans.source_lexicon_drift(_articles(spark, folder))

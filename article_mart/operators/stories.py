@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from article_mart.functions.sentiment import labelled_sql, with_sentiment
 from article_mart.functions.text import whitespace_class
 from article_mart.operators.graph import connected_components, with_component_sizes
 from article_mart.operators.star import source_key
@@ -68,6 +69,40 @@ def source_similarity_graph(articles: DataFrame) -> DataFrame:
     )
 
 
+def syndication_flow(articles: DataFrame) -> DataFrame:
+    """Which outlets publish shared stories first, who follows, how much later and with another tone.
+
+    Each outlet counts once a story (url), with its earliest article.  Articles without
+    a url, slug or publication time take no part.
+    """
+    dated = articles.where("url IS NOT NULL AND source_id IS NOT NULL AND published_at IS NOT NULL")
+    versions = (
+        with_sentiment(dated)
+        .groupBy("url", "source_id")
+        .agg(F.min(F.struct("published_at", "id", "sentiment")).alias("version"))
+        .select("url", F.struct("version.published_at", "source_id", "version.sentiment").alias("version"))
+        .withColumn("first", F.min("version").over(Window.partitionBy("url")))
+        .where("version.source_id <> first.source_id")
+    )
+    return versions.groupBy(F.col("first.source_id").alias("first_source"), F.col("version.source_id").alias("follower")).agg(
+        F.count("*").alias("stories"),
+        (F.avg(F.expr("timestampdiff(MICROSECOND, first.published_at, version.published_at)")) / 3.6e9).alias("mean_lag_hours"),
+        F.count_if(F.expr("version.sentiment <> first.sentiment")).alias("label_changes"),
+    )
+
+
+SYNDICATION_FLOW_SQL = (
+    "WITH labelled AS (" + labelled_sql("db_articles") + "), versions AS (SELECT * FROM labelled "
+    "WHERE url IS NOT NULL AND source_id IS NOT NULL AND published_at IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY url, source_id ORDER BY published_at, id) = 1), "
+    "firsts AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY url ORDER BY published_at, source_id) = 1) "
+    "SELECT f.source_id AS first_source, v.source_id AS follower, count(*) AS stories, "
+    "avg(epoch_us(v.published_at) - epoch_us(f.published_at)) / 3.6e9 AS mean_lag_hours, "
+    "count(*) FILTER (WHERE v.sentiment <> f.sentiment) AS label_changes "
+    "FROM versions v JOIN firsts f ON f.url = v.url AND f.source_id <> v.source_id GROUP BY 1, 2"
+)
+
+
 def _components_sql():
     ws = whitespace_class()
     key = f"regexp_replace(lower(replace(title, 'İ', 'i̇')), '{ws}+', ' ', 'g')"

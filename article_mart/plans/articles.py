@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from article_mart.functions.sentiment import (
+    ARTICLE_TEXT_SQL,
     LABELLED_ARTICLES_SQL,
     LABELS,
     NEGATIVE_WORDS,
@@ -157,6 +158,24 @@ def lexicon_word_frequency(articles: DataFrame) -> DataFrame:
     )
 
 
+def lexicon_word_candidates(articles: DataFrame) -> DataFrame:
+    """Labels of the articles that use each word the lexicon does not cover.
+
+    A word is a run of letters and their combining marks.  A word that contains a
+    lexicon word is left out, as it counts already.
+    """
+    covered = "|".join(POSITIVE_WORDS + NEGATIVE_WORDS)
+    words = (
+        with_sentiment(articles)
+        .select("sentiment", F.expr(f"lower({ARTICLE_TEXT_SQL})").alias("text"))
+        .select("sentiment", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))).alias("word"))
+        .where(~F.col("word").rlike(covered))
+    )
+    labels = {name: F.count_if(F.col("sentiment") == name) for name in ("positive", "negative", "neutral")}
+    counts = words.groupBy("word").agg(F.count("*").alias("articles"), *[n.alias(name) for name, n in labels.items()])
+    return counts.withColumn("tone", (F.col("positive") - F.col("negative")) / F.col("articles"))
+
+
 def source_lexicon_drift(articles: DataFrame) -> DataFrame:
     """Per slug, publication month and lexicon word: how many of the month's
     articles contain the word, their share, and the change in that share since

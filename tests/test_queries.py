@@ -63,6 +63,7 @@ PAIRS = [
     (reports.repeated_article_report, duplicates.REPEATED_ARTICLE_REPORT_SQL),
     (reports.source_name_conflicts, duplicates.SOURCE_NAME_CONFLICTS_SQL),
     (reports.story_clusters, stories.STORY_CLUSTERS_SQL),
+    (reports.syndication_flow, stories.SYNDICATION_FLOW_SQL),
     (reports.source_similarity_graph, stories.SOURCE_SIMILARITY_GRAPH_SQL),
     (exports.conform_export_columns, export_sql.CONFORM_EXPORT_COLUMNS_SQL),
     (exports.clean_text_fields, profiles.CLEAN_TEXT_FIELDS_SQL),
