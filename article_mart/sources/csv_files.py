@@ -8,7 +8,8 @@ Files are grouped by header, each group conformed on its own, then stacked.
 ``write_results_csv`` stores a result so that reading it back gives the same
 values: whitespace is never trimmed, quotes are doubled, newlines stay inside
 quoted fields, and NULL is written as the marker ``\\N`` so that it stays
-distinct from an empty string.
+distinct from an empty string.  A text that reads like the marker gets one more
+backslash in front, which reading takes off again.
 """
 
 from __future__ import annotations
@@ -36,17 +37,24 @@ RESULT_OPTIONS = {
 
 def write_results_csv(df: DataFrame, folder: str) -> None:
     """Replace the folder's contents with ``df`` as CSV files with a header."""
-    df.write.mode("overwrite").options(**RESULT_OPTIONS).csv(folder)
+    marked = [
+        F.when(F.col(f"`{f.name}`").rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), f"`{f.name}`")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f"`{f.name}`")
+        for f in df.schema
+    ]
+    df.select(marked).write.mode("overwrite").options(**RESULT_OPTIONS).csv(folder)
 
 
 def read_results_csv(spark: SparkSession, folder: str, columns) -> DataFrame:
     """Read a results folder back with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (
+    stored = (
         spark.read.options(**RESULT_OPTIONS, multiLine=True, emptyValue="")
         .schema(schema)
         .csv(folder)
     )
+    return stored.select([F.regexp_replace(f"`{c}`", r"\A\\(\\+N)\z", "$1").alias(c) for c in columns])
 
 
 def headers_by_file(spark: SparkSession, paths) -> dict[tuple[str, ...], list[str]]:

@@ -18,6 +18,7 @@ TRICKY = [
     ('q"uote', "back\\slash\\", "line\nbreak\r\nx"),
     (None, "", "  "),
     ("#hash", '\\"', "İ ünï 中文 🎉"),
+    ("\\N", "\\\\N", "\\N\n"),
 ]
 
 
