@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from article_mart.operators import ingest
 from article_mart.plans import exports as export_plans
-from article_mart.schemas import ARTICLES, FEED_COLUMNS
-from article_mart.session import run_dir, use_utc
+from article_mart.schemas import FEED_COLUMNS
+from article_mart.session import run_dir, stored, use_utc
 from article_mart.sources import exports
-from article_mart.sources.article_table import publish_load
+from article_mart.sources.article_table import create_load_table, publish_load, publish_loads, read_loads
 from article_mart.sources.tables import read_feeds, read_table
 
+log = logging.getLogger(__name__)
+
 # Clock of the registered load jobs: a fixed load time makes reruns reproducible.
 LOAD_TIME = datetime(2025, 1, 20, 0, 0, 0)
 LOADER_HOST = "article-mart"
@@ -49,17 +52,28 @@ def parse_published_at(spark: SparkSession, folder: str) -> DataFrame:
     return prepared.select("export_file", "line_no", "raw_published_at", "published_at")
 
 
+def _article_table(spark: SparkSession) -> str:
+    """A new, empty article table; returns its name in the catalog."""
+    location = run_dir(spark, "articles")
+    table = f"articles_{location.rsplit('-', 1)[-1]}"
+    create_load_table(spark, table, location)
+    return table
+
+
 def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed line into a new article table; returns the table."""
-    location = run_dir(spark, "articles")
-    ingest.ingest(_feeds(spark, folder), location, LOAD_TIME, run_dir(spark, "staging"))
-    return spark.read.schema(ARTICLES).parquet(location)
+    feeds = _feeds(spark, folder)
+    table = _article_table(spark)
+    ingest.ingest(feeds, table, LOAD_TIME)
+    return read_loads(spark, table)
 
 
 def replay_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """The article table rebuilt by replaying the committed runs of the log."""
     lines = exports.conform_all(*_feeds(spark, folder))
-    return ingest.replay(lines, read_table(spark, folder, "load_log"))
+    table = _article_table(spark)
+    publish_loads(ingest.replay(lines, read_table(spark, folder, "load_log")), table)
+    return read_loads(spark, table)
 
 
 def lines_taken_per_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,37 +88,36 @@ def load_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.run_summary(conformed, read_table(spark, folder, "load_log"))
 
 
-def resume_pending(
-    spark: SparkSession, prepared: DataFrame, log_location: str, table_location: str, staging_root: str
-) -> DataFrame:
+def resume_pending(spark: SparkSession, lines: DataFrame, log_location: str, table: str) -> DataFrame:
     """Load the files with no committed run and record a committed run for each.
 
-    The pending lines are materialised before the log is updated, then loaded
-    with ids after the table's largest id, and a committed entry per loaded file
-    is appended to the log.  A second run finds nothing pending.
+    The runs are logged as running, then all rows appear in the table at once, then
+    the runs are logged as committed.  After a stop between the last two steps the
+    next call only completes the log, so no file is lost or loaded twice.  One loader
+    works on a table at a time.
     """
-    log = spark.read.parquet(log_location)
-    pending = ingest.pending_lines(prepared, log).checkpoint(eager=True)
+    ingest.settle_runs(spark, log_location, table)
+    entries = spark.read.parquet(log_location)
+    files = stored(ingest.pending_files(lines, entries), "pending-files")
+    pending = lines.join(files, "export_file", "left_semi")
     loaded = ingest.finished(pending).select("export_file", "line_no", *exports.ARTICLE_ORDER)
-    if pending.isEmpty():
+    if files.isEmpty():
         return loaded
-    start = ingest.largest_id(spark, table_location)
-    rows = ingest.article_rows(ingest.assign_ids(pending, start), LOAD_TIME)
-    publish_load(rows, table_location, staging_root)
-    files = pending.select("export_file").distinct()
-    entries = ingest.committed_entries(files, log, LOAD_TIME, LOADER_HOST)
-    entries.select(*log.columns).write.mode("append").parquet(log_location)
+    runs = stored(ingest.new_runs(files, entries, LOAD_TIME, LOADER_HOST), "runs")
+    ingest.log_runs(runs, ingest.RUNNING, log_location)
+    rows = ingest.article_rows(ingest.assign_ids(pending, ingest.largest_id(spark, table)), LOAD_TIME)
+    inserted = publish_load(rows, table, runs.agg(F.min("run_id")).first()[0])
+    log.info("Rows read: %d, inserted: %d", pending.count(), inserted)
+    ingest.log_runs(runs, ingest.COMMITTED, log_location)
     return loaded
 
 
 def resume_pending_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Resume after a stop: load only files without a committed run."""
-    prepared = exports.conform_all(*_feeds(spark, folder))
+    lines = exports.conform_all(*_feeds(spark, folder))
     log_location = run_dir(spark, "load_log")
     read_table(spark, folder, "load_log").write.parquet(log_location)
-    return resume_pending(
-        spark, prepared, log_location, run_dir(spark, "articles"), run_dir(spark, "staging")
-    )
+    return resume_pending(spark, lines, log_location, _article_table(spark))
 
 
 def _cleaned_widths(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,12 +127,11 @@ def _cleaned_widths(spark: SparkSession, folder: str) -> DataFrame:
 def validate_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: whether its load would pass the width limits; loads passing files."""
     feeds = _feeds(spark, folder)
-    verdicts = export_plans.validate_files(_cleaned_widths(spark, folder)).checkpoint(eager=True)
+    verdicts = stored(export_plans.validate_files(_cleaned_widths(spark, folder)), "verdicts")
     passing = verdicts.where(F.col("verdict") == "pass").select("export_file")
     prepared = exports.conform_all(*feeds).join(passing, "export_file", "left_semi")
-    location = run_dir(spark, "articles")
-    rows = ingest.article_rows(ingest.assign_ids(prepared, ingest.largest_id(spark, location)), LOAD_TIME)
-    publish_load(rows, location, run_dir(spark, "staging"))
+    table = _article_table(spark)
+    publish_load(ingest.article_rows(ingest.assign_ids(prepared), LOAD_TIME), table)
     return verdicts
 
 

@@ -81,20 +81,29 @@ def _published_snapshot(spark: SparkSession, folder: str) -> str:
     return root
 
 
+def _catalogued_snapshot(spark: SparkSession, folder: str) -> str:
+    """Publish the earlier rebuild's fact and register it; returns its name in the catalog."""
+    root = _published_snapshot(spark, folder)
+    database = _database()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    catalog.register_table(spark, database, "fact_articles", table_location(root, "fact_articles"))
+    return f"`{database}`.fact_articles"
+
+
 def overwrite_changed_months(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite only changed months of the published fact; returns the fact after."""
     articles = _articles(spark, folder)
-    root = _published_snapshot(spark, folder)
-    publish.overwrite_changed_months(spark, root, articles, RUN_STAMP)
-    return publish.read_fact(spark, root)
+    table = _catalogued_snapshot(spark, folder)
+    publish.overwrite_changed_months(spark, table, articles, RUN_STAMP)
+    return publish.published_fact(spark, table)
 
 
 def upsert_fact_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the current articles into the published fact; returns the fact after."""
     articles = _articles(spark, folder)
-    root = _published_snapshot(spark, folder)
-    publish.upsert_fact(spark, root, articles, RUN_STAMP)
-    return publish.read_fact(spark, root)
+    table = _catalogued_snapshot(spark, folder)
+    publish.upsert_fact(spark, table, articles, RUN_STAMP)
+    return publish.published_fact(spark, table)
 
 
 def sentiment_relabel_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,9 +137,9 @@ def refresh_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     old_counts = integrity.partition_counts(read_table(spark, folder, "fact_snapshot"), "old_rows")
     old_counts = old_counts.checkpoint(eager=True)
     publish.rebuild_star(articles, root, RUN_STAMP)
-    report = catalog.refresh_table(spark, database, "fact_articles", location)
+    catalog.refresh_table(spark, database, "fact_articles", location)
     new_counts = integrity.partition_counts(publish.read_fact(spark, root), "new_rows")
-    return integrity.partition_changes(old_counts, new_counts, report)
+    return integrity.partition_changes(old_counts, new_counts)
 
 
 def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:

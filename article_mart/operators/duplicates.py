@@ -82,6 +82,19 @@ def repeated_articles(articles: DataFrame) -> DataFrame:
     )
 
 
+def repeats_to_remove(articles: DataFrame) -> DataFrame:
+    """Every article that repeats an earlier one in all value columns: id, kept_id, created_at.
+
+    Rows are compared by a SHA-256 digest of their values, so only digests and ids are
+    shuffled.  Of each group the smallest id stays.
+    """
+    values = F.struct(*[F.col(c).cast("string").alias(c) for c in ARTICLE_VALUE_COLUMNS])
+    digests = stored(articles.select("id", "created_at", F.sha2(F.to_json(values), 256).alias("_digest")), "digests")
+    kept = digests.groupBy("_digest").agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("_copies"))
+    repeated = stored(kept.where(F.col("_copies") > 1).drop("_copies"), "repeated")
+    return digests.join(repeated, "_digest").where(F.col("id") != F.col("kept_id")).select("id", "kept_id", "created_at")
+
+
 def source_name_conflicts(articles: DataFrame) -> DataFrame:
     """Slugs carried with two or more names, and the fan-out of a plain join."""
     pairs = articles.select(source_key().alias("source_id"), source_label().alias("name"))

@@ -15,6 +15,7 @@ continuing across runs.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,11 +25,14 @@ from pyspark.sql import functions as F
 from article_mart.functions.widths import WIDTH_LIMITS, reject_over_limit
 from article_mart.operators.ordering import with_group_positions, with_positions, with_running_total
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
-from article_mart.sources.article_table import publish_load, table_exists
-from article_mart.sources.exports import ARTICLE_ORDER, clean_conformed, conform_all, prepared_rows
+from article_mart.sources.article_table import LOAD, publish_load, published_loads, read_loads
+from article_mart.sources.exports import clean_conformed, conform_all, prepared_rows
 from article_mart.session import stored
 
+log = logging.getLogger(__name__)
+
 COMMITTED = "committed"
+RUNNING = "running"
 
 
 @dataclass
@@ -66,12 +70,9 @@ def assign_ids(lines: DataFrame, start_after: int = 0) -> DataFrame:
     ).drop("_position")
 
 
-def largest_id(spark, location: str) -> int:
-    """Largest id in the table at ``location``; 0 for a new or empty table."""
-    if not table_exists(spark, location):
-        return 0
-    row = spark.read.schema(ARTICLES).parquet(location).agg(F.max("id")).first()
-    return int(row[0] or 0)
+def largest_id(spark, table: str) -> int:
+    """Largest id in the catalogued article table; 0 for an empty table."""
+    return int(read_loads(spark, table).agg(F.max("id")).first()[0] or 0)
 
 
 def article_rows(with_ids: DataFrame, created_at) -> DataFrame:
@@ -82,13 +83,12 @@ def article_rows(with_ids: DataFrame, created_at) -> DataFrame:
 
 def ingest(
     frames,
-    location: str,
+    table: str,
     load_time: datetime,
-    staging_root: str,
     row_limit: int | None = None,
     check_widths: bool = False,
 ) -> LoadReport:
-    """Append the export lines of ``frames`` to the table at ``location``.
+    """Append the export lines of ``frames`` to the catalogued article table ``table``.
 
     Ids continue after the table's largest id, in (export_file, line_no)
     order.  ``row_limit`` keeps the head of the load in that order: NULL keeps
@@ -100,7 +100,7 @@ def ingest(
     frames = list(frames)
     spark = frames[0].sparkSession
     lines = conform_all(*frames)
-    start = largest_id(spark, location)
+    start = largest_id(spark, table)
     positioned = with_positions(lines, ["export_file", "line_no"], "_position")
     read = Observation("read")
     rows_read = None
@@ -115,12 +115,13 @@ def ingest(
         with_ids = with_ids.select(
             *[reject_over_limit(c).alias(c) if c in WIDTH_LIMITS else F.col(c) for c in with_ids.columns]
         )
-    inserted = publish_load(article_rows(with_ids, load_time), location, staging_root)
+    inserted = publish_load(article_rows(with_ids, load_time), table)
     if rows_read is None:
         try:
             rows_read = int(read.get["rows"])
         except Exception:
             rows_read = inserted
+    log.info("Rows read: %d, inserted: %d", rows_read, inserted)
     return LoadReport(
         rows_read=rows_read,
         rows_inserted=inserted,
@@ -132,9 +133,8 @@ def ingest(
 def ingest_csv_files(
     spark,
     paths,
-    location: str,
+    table: str,
     load_time: datetime,
-    staging_root: str,
     row_limit: int | None = None,
     check_widths: bool = False,
 ) -> LoadReport:
@@ -142,7 +142,7 @@ def ingest_csv_files(
     from article_mart.sources.csv_files import read_exports
 
     frames = [_number_lines(f) for f in read_exports(spark, paths)]
-    return ingest(frames, location, load_time, staging_root, row_limit, check_widths)
+    return ingest(frames, table, load_time, row_limit, check_widths)
 
 
 def _number_lines(df: DataFrame) -> DataFrame:
@@ -175,13 +175,12 @@ def run_lines(prepared: DataFrame, runs: DataFrame) -> DataFrame:
     # One row per run: read back from storage, so that Spark broadcasts
     # them if their size in bytes allows and a file holding a third
     # of all lines is never shuffled to one task by this join.
-    candidates = prepared.join(stored(sized, "join-side"), "export_file")
-    positioned = with_group_positions(candidates, "run_id", ["line_no"], "position")
-    return positioned.where(F.col("position") <= F.col("kept"))
+    positioned = with_group_positions(prepared, "export_file", ["line_no"], "position")
+    return positioned.join(stored(sized, "join-side"), "export_file").where(F.col("position") <= F.col("kept"))
 
 
 def replay(prepared: DataFrame, load_log: DataFrame) -> DataFrame:
-    """The article table rebuilt from the committed runs of the log, ids 1, 2, ...
+    """The article table rebuilt from the committed runs of the log, ids 1, 2, ...; ``load_run`` names the run.
 
     Runs are taken in order of ``started_at`` then ``run_id``; each adds its kept
     lines in file order, and ``created_at`` is the run's start.
@@ -197,7 +196,7 @@ def replay(prepared: DataFrame, load_log: DataFrame) -> DataFrame:
     with_ids = taken.join(stored(offsets, "join-side"), "run_id").withColumn(
         "id", (F.col("offset") + F.col("position")).cast("long")
     )
-    return article_rows(with_ids, F.col("started_at"))
+    return with_ids.withColumns({"created_at": F.col("started_at"), LOAD: F.col("run_id")}).select(*ARTICLE_COLUMNS, LOAD)
 
 
 def lines_taken(prepared: DataFrame, load_log: DataFrame) -> DataFrame:
@@ -241,18 +240,8 @@ def pending_files(prepared: DataFrame, load_log: DataFrame) -> DataFrame:
     return files.join(done, "export_file", "left_anti")
 
 
-def pending_lines(lines: DataFrame, load_log: DataFrame) -> DataFrame:
-    """Landed lines of the pending files, whole files, as given."""
-    return lines.join(pending_files(lines, load_log), "export_file", "left_semi")
-
-
-def pending_rows(lines: DataFrame, load_log: DataFrame) -> DataFrame:
-    """Landed lines of the pending files, cleaned and parsed, ready to load."""
-    return finished(pending_lines(lines, load_log)).select("export_file", "line_no", *ARTICLE_ORDER)
-
-
-def committed_entries(files: DataFrame, load_log: DataFrame, started_at: datetime, host: str) -> DataFrame:
-    """New committed run-log rows for ``files``, numbered after the log's last run."""
+def new_runs(files: DataFrame, load_log: DataFrame, started_at: datetime, host: str) -> DataFrame:
+    """A run for each of ``files``, numbered after the log's last run, without a status."""
     last = load_log.agg(F.max("run_id")).first()[0] or 0
     numbered = with_positions(files.select("export_file"), ["export_file"], "_n")
     return numbered.select(
@@ -260,11 +249,31 @@ def committed_entries(files: DataFrame, load_log: DataFrame, started_at: datetim
         "export_file",
         F.lit(None).cast("long").alias("row_limit"),
         F.lit(started_at).cast("timestamp").alias("started_at"),
-        F.lit(COMMITTED).alias("status"),
         F.lit(host).alias("loader_host"),
     )
 
 
+def log_runs(runs: DataFrame, status: str, log_location: str) -> None:
+    """Add entries with ``status`` for ``runs`` to the run log, in one file, so that they appear together."""
+    columns = runs.sparkSession.read.parquet(log_location).columns
+    runs.withColumn("status", F.lit(status)).select(*columns).coalesce(1).write.mode("append").parquet(log_location)
+
+
+def settle_runs(spark, log_location: str, table: str) -> None:
+    """Log the runs of the last load as committed if a stop came between publishing and logging it.
+
+    A load is published under the number of its first run.
+    """
+    last = max(published_loads(spark, table), default=None)
+    if last is None:
+        return
+    entries = spark.read.parquet(log_location)
+    done = entries.where(F.col("status") == COMMITTED).select("run_id")
+    left = stored(entries.where(F.col("run_id") >= last).join(done, "run_id", "left_anti"), "open-runs")
+    if not left.where(F.col("run_id") == last).isEmpty():
+        log_runs(left, COMMITTED, log_location)
+
+
 def prepare_exports(*frames: DataFrame) -> DataFrame:
     """Conformed, cleaned and parsed lines with their file and line number."""
     return prepared_rows(*frames)

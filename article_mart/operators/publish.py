@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from article_mart.operators.star import dim_date, dim_source, enrich, fact
-from article_mart.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMNS
+from article_mart.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMNS, STAR_SCHEMAS
+from article_mart.session import stored
 from article_mart.sources.lake import (
     read_star_table,
     replace_partitions,
@@ -17,6 +19,8 @@ from article_mart.sources.lake import (
     write_parquet,
 )
 
+log = logging.getLogger(__name__)
+
 COMPARED_COLUMNS = ("article_id", "date_key", "source_id", "author", "title", "url", "sentiment")
 PARTITION_KEYS = list(FACT_PARTITION_COLUMNS)
 
@@ -29,54 +33,26 @@ class RebuildReport:
     rows_written: dict = field(default_factory=dict)
 
 
-def rebuild_star(
-    articles: DataFrame, root: str, run_stamp: datetime, materialize: bool = False
-) -> RebuildReport:
+def rebuild_star(articles: DataFrame, root: str, run_stamp: datetime) -> RebuildReport:
     """Replace the whole star under ``root`` from the article table.
 
-    Writes the date dimension, the source dimension, then the fact partitioned
-    by year and month.  From Parquet, each write reads only the columns it
-    needs, so the bodies are read once, by the fact.  A source that cannot
-    prune columns (a JDBC table) is read once into a checkpoint of the enriched
-    rows without body text (``materialize=True``).
+    Writes the date dimension, the source dimension, then the fact partitioned by
+    year and month.  The articles are read and labelled once; the three tables come
+    from a stored copy without descriptions and bodies.  Counts are taken from the
+    files of each table.
     """
-    enriched = enrich(articles, run_stamp)
-    if materialize:
-        enriched = enriched.drop("article_text", "content", "description").checkpoint(eager=True)
-    extracted = Observation("extracted")
-    fact_rows = fact(enriched).observe(extracted, F.count(F.lit(1)).alias("rows"))
-    dates = Observation("dim_date")
-    sources = Observation("dim_source")
-    write_parquet(
-        dim_date(enriched).observe(dates, F.count(F.lit(1)).alias("rows")),
-        table_location(root, "dim_date"),
-    )
-    write_parquet(
-        dim_source(enriched).observe(sources, F.count(F.lit(1)).alias("rows")),
-        table_location(root, "dim_source"),
-    )
-    write_parquet(fact_rows, table_location(root, "fact_articles"), FACT_PARTITION_COLUMNS)
-    n = _observed(extracted, lambda: fact_rows.count())
-    return RebuildReport(
-        rows_extracted=n,
-        rows_written={
-            "dim_date": _observed(dates, lambda: dim_date(enriched).count()),
-            "dim_source": _observed(sources, lambda: dim_source(enriched).count()),
-            "fact_articles": n,
-        },
+    spark = articles.sparkSession
+    enriched = enrich(articles, run_stamp).drop("article_text", "content", "description")
+    extracted = stored(enriched, "enriched")
+    write_parquet(dim_date(extracted), table_location(root, "dim_date"))
+    write_parquet(dim_source(extracted), table_location(root, "dim_source"))
+    write_parquet(fact(extracted), table_location(root, "fact_articles"), FACT_PARTITION_COLUMNS)
+    report = RebuildReport(
+        rows_extracted=extracted.count(),
+        rows_written={table: read_star_table(spark, root, table).count() for table in STAR_SCHEMAS},
     )
-
-
-def _observed(observation: Observation, recount) -> int:
-    """The row count an observation collected during a write.
-
-    A write of an input with no partitions runs no task and reports no
-    metrics; the count is then taken directly (it is zero or tiny).
-    """
-    try:
-        return int(observation.get["rows"])
-    except Exception:
-        return int(recount())
+    log.info("Rows extracted: %d, written: %s", report.rows_extracted, report.rows_written)
+    return report
 
 
 def read_fact(spark, root: str) -> DataFrame:
@@ -91,51 +67,43 @@ def _null_safe_keys(left: DataFrame, right: DataFrame):
 def changed_partitions(old: DataFrame, new: DataFrame) -> DataFrame:
     """(year, month) partitions whose set of compared rows differs."""
     cols = PARTITION_KEYS + list(COMPARED_COLUMNS)
-    a, b = old.select(*cols), new.select(*cols)
-    return a.subtract(b).unionByName(b.subtract(a)).select(*PARTITION_KEYS).distinct()
+    both = old.select(*cols, F.lit(0).alias("_state")).unionByName(new.select(*cols, F.lit(1).alias("_state")))
+    states = both.groupBy(*cols).agg(F.min("_state").alias("_first"), F.max("_state").alias("_last"))
+    return states.where(F.col("_first") == F.col("_last")).select(*PARTITION_KEYS).distinct()
+
+
+def published_fact(spark, table: str) -> DataFrame:
+    """The catalogued fact in its declared column order."""
+    return spark.table(table).select(*FACT_COLUMNS)
 
 
-def overwrite_changed_months(
-    spark, root: str, articles: DataFrame, run_stamp: datetime
-) -> DataFrame:
-    """Republish only the months whose fact rows changed since the last rebuild.
+def overwrite_changed_months(spark, table: str, articles: DataFrame, run_stamp: datetime) -> DataFrame:
+    """Republish only the months of the catalogued fact whose rows changed since the last rebuild.
 
     Unchanged months keep their files (and their old run stamp); changed and
-    new months are rewritten from the current articles; months with no rows
-    left are emptied.  Returns the changed partitions.
+    new months are written from the current articles; months with no rows
+    left are removed.  Returns the changed partitions.
     """
-    path = table_location(root, "fact_articles")
-    old = read_fact(spark, root)
-    new = fact(enrich(articles, run_stamp))
-    changed = changed_partitions(old, new).checkpoint(eager=True)
-    rows = new.join(changed, _null_safe_keys(new, changed), "left_semi")
-    replace_partitions(rows, path, changed)
+    new = stored(fact(enrich(articles, run_stamp)), "new-fact")
+    changed = stored(changed_partitions(published_fact(spark, table), new), "changed-months")
+    replace_partitions(new.join(changed, _null_safe_keys(new, changed), "left_semi"), table, changed)
     return changed
 
 
-def upsert_fact(spark, root: str, articles: DataFrame, run_stamp: datetime) -> DataFrame:
-    """Merge the current articles into the published fact by ``article_id``.
+def upsert_fact(spark, table: str, articles: DataFrame, run_stamp: datetime) -> DataFrame:
+    """Merge the current articles into the catalogued fact by ``article_id``.
 
     Every article gives a fresh fact row that replaces the published row with its
     id or is added; published rows of deleted articles stay.  Only partitions
     that gain, lose or change rows are rewritten.  Returns those partitions.
     """
-    path = table_location(root, "fact_articles")
-    old = read_fact(spark, root)
-    new = fact(enrich(articles, run_stamp))
+    old = published_fact(spark, table)
+    new = stored(fact(enrich(articles, run_stamp)), "new-fact")
     replaced = old.join(new.select("article_id"), "article_id", "left_semi")
-    affected = (
-        new.select(*PARTITION_KEYS)
-        .unionByName(replaced.select(*PARTITION_KEYS))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    kept = old.join(new.select("article_id"), "article_id", "left_anti")
-    merged = new.unionByName(kept)
-    rows = merged.join(affected, _null_safe_keys(merged, affected), "left_semi").checkpoint(
-        eager=True
-    )
-    replace_partitions(rows, path, affected)
+    months = new.select(*PARTITION_KEYS).unionByName(replaced.select(*PARTITION_KEYS)).distinct()
+    affected = stored(months, "affected-months")
+    merged = new.unionByName(old.join(new.select("article_id"), "article_id", "left_anti"))
+    replace_partitions(merged.join(affected, _null_safe_keys(merged, affected), "left_semi"), table, affected)
     return affected
 
 

@@ -9,6 +9,7 @@ without removing their entries.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from article_mart.schemas import STAR_PARTITIONS, STAR_SCHEMAS
 from article_mart.sources.lake import table_location
 
+log = logging.getLogger(__name__)
+
 STAR_TABLES = ("dim_date", "dim_source", "fact_articles")
 
 
@@ -78,7 +81,7 @@ def refresh_table(spark: SparkSession, database: str, table: str, location: str)
 
     New columns found in the files are added with ``ALTER TABLE ADD COLUMNS``;
     new partition folders are added by partition recovery; partitions whose
-    folder vanished are reported and kept, never dropped.
+    folder vanished are logged, reported and kept, never dropped.
     """
     qualified = f"`{database}`.`{table}`"
     report = RefreshReport()
@@ -98,6 +101,8 @@ def refresh_table(spark: SparkSession, database: str, table: str, location: str)
         present = {tuple(r) for r in files}
         report.added_partitions = sorted(after - before, key=str)
         report.vanished_partitions = sorted(before - present, key=str)
+        for month in report.vanished_partitions:
+            log.warning("%s: partition %s has no files any more; its entry is kept", qualified, month)
     spark.catalog.refreshTable(qualified)
     return report
 

@@ -96,7 +96,7 @@ def partition_counts(fact_df: DataFrame, name: str) -> DataFrame:
     return fact_df.groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name))
 
 
-def partition_changes(old_counts: DataFrame, new_counts: DataFrame, report=None) -> DataFrame:
+def partition_changes(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
     """Per partition in either state: added, vanished or present, with row counts."""
     joined = old_counts.join(
         new_counts, [old_counts[c].eqNullSafe(new_counts[c]) for c in KEYS], "full_outer"

@@ -1,14 +1,21 @@
-"""The article table at a lake location: create if absent, append all or nothing."""
+"""The article table: created if absent, and appended to in loads that appear all at once.
+
+A table of loads is catalogued and has one partition for each load.  The rows of a
+load are written to a folder of their own, which readers do not see until one catalog
+statement adds it as a partition.
+"""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
+from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES, ARTICLES_DDL
+from article_mart.sources.lake import table_folder
+
+LOAD = "load_run"
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
@@ -39,23 +46,46 @@ def create_articles_table(spark: SparkSession, location: str) -> bool:
     return True
 
 
-def publish_load(rows: DataFrame, location: str, staging_root: str) -> int:
-    """Append ``rows`` to the table at ``location`` as one all-or-nothing load.
+def create_load_table(spark: SparkSession, table: str, location: str) -> None:
+    """Create the catalogued article table ``table`` if it is absent, with a partition for each load."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({ARTICLES_DDL}, {LOAD} bigint) "
+        f"USING parquet PARTITIONED BY ({LOAD}) LOCATION '{location}'"
+    )
+
+
+def read_loads(spark: SparkSession, table: str) -> DataFrame:
+    """The articles of all published loads."""
+    return spark.table(table).select(*ARTICLE_COLUMNS)
+
+
+def published_loads(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the published loads, smallest first (one short row for each)."""
+    return sorted(int(row[0].split("=")[1]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect())
 
-    The rows are first written in full to a staging folder; only after that
-    write has succeeded are they appended to the table, in a second job that
-    reads the staged files.  A failure while preparing rows (a width check, a
-    bad parse) therefore happens before the table is touched.  Returns the
-    number of rows published.
+
+def publish_load(rows: DataFrame, table: str, load: int | None = None) -> int:
+    """Append ``rows`` to ``table`` all at once, as load number ``load`` (by default the next one).
+
+    A failure before the catalog statement leaves the table as it was; files written
+    until then belong to no partition.  A number that is already published is an
+    error.  Returns the number of rows, counted in the files written.
     """
     spark = rows.sparkSession
-    staging = f"{staging_root.rstrip('/')}/load-{uuid.uuid4().hex}"
-    written = Observation("staged")
-    observed = rows.select(*ARTICLE_COLUMNS).observe(written, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.schema(ARTICLES).parquet(staging)
-    staged.write.mode("append").parquet(location)
-    try:
-        return int(written.get["rows"])
-    except Exception:
-        return staged.count()
+    if load is None:
+        load = max(published_loads(spark, table), default=0) + 1
+    folder = f"{table_folder(spark, table)}/{uuid.uuid4().hex}"
+    rows.select(*ARTICLE_COLUMNS).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION ({LOAD} = {load}) LOCATION '{folder}'")
+    return spark.read.schema(ARTICLES).parquet(folder).count()
+
+
+def publish_loads(rows: DataFrame, table: str) -> None:
+    """Append many loads, told apart by the column ``load_run``, each of them all at once."""
+    spark = rows.sparkSession
+    folder = f"{table_folder(spark, table)}/{uuid.uuid4().hex}"
+    rows.select(*ARTICLE_COLUMNS, LOAD).write.partitionBy(LOAD).parquet(folder)
+    written = spark.read.schema(f"{ARTICLES_DDL}, {LOAD} bigint").parquet(folder).select(LOAD).distinct()
+    parts = [f"PARTITION ({LOAD} = {row[0]}) LOCATION '{folder}/{LOAD}={row[0]}'" for row in written.sort(LOAD).collect()]
+    if parts:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(parts)}")

@@ -8,8 +8,9 @@ is empty or entirely undated still reads back with its types.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from article_mart.schemas import FACT_PARTITION_COLUMNS, STAR_PARTITIONS, STAR_SCHEMAS
 
@@ -35,31 +36,36 @@ def write_parquet(df: DataFrame, path: str, partition_cols=()) -> None:
     writer.parquet(path.rstrip("/"))
 
 
-def replace_partitions(df: DataFrame, path: str, partitions: DataFrame) -> None:
-    """Rewrite only the listed (year, month) partitions of a published fact.
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Folder of a catalogued table."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return details.first()["data_type"].rstrip("/")
+
+
+def replace_partitions(rows: DataFrame, table: str, partitions: DataFrame) -> None:
+    """Put ``rows`` in place of the listed (year, month) partitions of the catalogued fact ``table``.
 
-    ``df`` holds the new rows of exactly those partitions.  Partitions that
-    still have rows are replaced in place by a dynamic-overwrite write; the
-    files of every other partition are left untouched.  Listed partitions left
-    without rows are emptied with a static overwrite of their own folder.
+    The new files go to a fresh folder next to the table's.  Then one catalog
+    statement for each partition points it to them, or drops it if no rows are left,
+    so readers find either the old rows or the new ones.  Files of other partitions
+    are not touched; replaced files stay for readers that still use them.  A full
+    rebuild into the table's own folder must be followed by registering it anew.
     """
+    spark = rows.sparkSession
     cols = list(FACT_PARTITION_COLUMNS)
-    (
-        df.hint("rebalance", *cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
-    filled = df.select(*cols).distinct()
-    emptied = partitions.join(filled, [partitions[c].eqNullSafe(filled[c]) for c in cols], "left_anti")
-    # One row per emptied partition: metadata, bounded by the number of months.
-    for row in emptied.collect():
-        folder = "/".join(
-            f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in cols
-        )
-        empty = df.sparkSession.createDataFrame([], df.drop(*cols).schema)
-        empty.write.mode("overwrite").parquet(f"{path}/{folder}")
+    folder = f"{table_folder(spark, table)}_versions/{uuid.uuid4().hex}"
+    write_parquet(rows, folder, cols)
+    written = spark.read.schema(STAR_SCHEMAS["fact_articles"]).parquet(folder)
+    filled = {tuple(row) for row in written.select(*cols).distinct().collect()}
+    # One short row for each month.
+    for month in {tuple(row) for row in partitions.select(*cols).collect()} | filled:
+        spec = ", ".join(f"{c} = {'NULL' if v is None else v}" for c, v in zip(cols, month))
+        if month not in filled:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+            continue
+        files = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(cols, month))
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}/{files}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folder}/{files}'")
 
 
 def read_star_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -68,8 +74,3 @@ def read_star_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     if STAR_PARTITIONS[table]:
         reader = reader.option("basePath", table_location(root, table))
     return reader.parquet(table_location(root, table))
-
-
-def partition_rows(fact: DataFrame) -> DataFrame:
-    """Rows per (year, month) partition of a fact."""
-    return fact.groupBy(*FACT_PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))

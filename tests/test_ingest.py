@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -10,11 +11,19 @@ from pyspark.sql import functions as F
 
 from article_mart.operators import ingest
 from article_mart.operators.ordering import lower_median, with_group_positions, with_positions, with_running_total
-from article_mart.schemas import ARTICLES, FEED_COLUMNS
+from article_mart.schemas import FEED_COLUMNS
+from article_mart.sources.article_table import create_load_table, publish_load, read_loads
 
 LOAD_TIME = dt.datetime(2025, 1, 20)
 
 
+def new_table(spark, scratch):
+    """An empty article table in the test's folder."""
+    name = "articles_" + os.path.basename(scratch).replace("-", "_")
+    create_load_table(spark, name, f"{scratch}/articles")
+    return name
+
+
 def feed(spark, files):
     """Export lines made up for the test: {file: number of lines}; titles name the line."""
     rows = []
@@ -64,11 +73,11 @@ def test_row_limits(spark, limit, expected):
 
 def test_two_loads_give_ids_one_to_two_n(spark, scratch):
     frame = feed(spark, {"f/b.csv": 3, "f/a.csv": 2})
-    table = f"{scratch}/articles"
-    first = ingest.ingest([frame], table, LOAD_TIME, f"{scratch}/staging")
-    second = ingest.ingest([frame], table, LOAD_TIME, f"{scratch}/staging")
+    table = new_table(spark, scratch)
+    first = ingest.ingest([frame], table, LOAD_TIME)
+    second = ingest.ingest([frame], table, LOAD_TIME)
     assert (first.rows_inserted, second.rows_inserted) == (5, 5)
-    rows = spark.read.schema(ARTICLES).parquet(table).orderBy("id").collect()
+    rows = read_loads(spark, table).orderBy("id").collect()
     assert [r.id for r in rows] == list(range(1, 11))
     assert [r.title for r in rows[:5]] == ["f/a.csv:1", "f/a.csv:2", "f/b.csv:1", "f/b.csv:2", "f/b.csv:3"]
     assert rows[0].published_at == dt.datetime(2024, 3, 1, 10)
@@ -77,17 +86,16 @@ def test_two_loads_give_ids_one_to_two_n(spark, scratch):
 
 def test_failed_load_adds_nothing(spark, scratch):
     from article_mart.functions.widths import reject_over_limit
-    from article_mart.sources.article_table import publish_load
 
-    table = f"{scratch}/articles"
+    table = new_table(spark, scratch)
     good = ingest.article_rows(ingest.assign_ids(ingest.prepare_exports(feed(spark, {"a": 2})), 0), LOAD_TIME)
-    publish_load(good, table, f"{scratch}/staging")
+    publish_load(good, table)
     bad = ingest.article_rows(
         ingest.assign_ids(ingest.prepare_exports(feed(spark, {"b": 2})), 2), LOAD_TIME
     ).withColumn("source_name", F.lit("x" * 256))
     with pytest.raises(Exception):
-        publish_load(bad.withColumn("source_name", reject_over_limit("source_name")), table, f"{scratch}/staging")
-    assert spark.read.schema(ARTICLES).parquet(table).count() == 2
+        publish_load(bad.withColumn("source_name", reject_over_limit("source_name")), table)
+    assert read_loads(spark, table).count() == 2
 
 
 def test_replay_applies_committed_runs_in_order(spark):
@@ -110,6 +118,7 @@ def test_replay_applies_committed_runs_in_order(spark):
 
 
 def test_resume_loads_pending_files_once(spark, scratch):
+    table = new_table(spark, scratch)
     from article_mart.jobs.exports import resume_pending
 
     lines = ingest.prepare_exports(feed(spark, {"a": 2, "b": 3, "c": 1}))
@@ -118,28 +127,29 @@ def test_resume_loads_pending_files_once(spark, scratch):
         [(1, "a", None, dt.datetime(2024, 1, 1), "committed", "h"), (2, "b", None, dt.datetime(2024, 1, 2), "failed", "h")],
         "run_id long, export_file string, row_limit long, started_at timestamp, status string, loader_host string",
     ).write.parquet(log_location)
-    first = resume_pending(spark, lines, log_location, f"{scratch}/t", f"{scratch}/s")
+    first = resume_pending(spark, lines, log_location, table)
     assert sorted({r.export_file for r in first.collect()}) == ["b", "c"]
     assert first.count() == 4
-    second = resume_pending(spark, lines, log_location, f"{scratch}/t", f"{scratch}/s")
+    second = resume_pending(spark, lines, log_location, table)
     assert second.count() == 0
-    assert spark.read.parquet(f"{scratch}/t").count() == 4
+    assert read_loads(spark, table).count() == 4
 
 
 @pytest.mark.parametrize("limit,expected", [(None, 5), (0, 0), (2, 2), (9, 5), (-1, 4)])
 def test_load_row_limit_keeps_the_head(spark, scratch, limit, expected):
-    table = f"{scratch}/articles"
-    report = ingest.ingest([feed(spark, {"a": 5})], table, LOAD_TIME, f"{scratch}/staging", row_limit=limit)
+    table = new_table(spark, scratch)
+    report = ingest.ingest([feed(spark, {"a": 5})], table, LOAD_TIME, row_limit=limit)
     assert (report.rows_read, report.rows_inserted) == (5, expected)
-    titles = [r.title for r in spark.read.schema(ARTICLES).parquet(table).orderBy("id").collect()] if expected else []
+    titles = [r.title for r in read_loads(spark, table).orderBy("id").collect()] if expected else []
     assert titles == [f"a:{i}" for i in range(1, expected + 1)]
 
 
 def test_width_check_rejects_the_whole_load(spark, scratch):
+    table = new_table(spark, scratch)
     frame = feed(spark, {"a": 2}).withColumn("source_name", F.lit("n" * 256))
     with pytest.raises(Exception):
-        ingest.ingest([frame], f"{scratch}/t", LOAD_TIME, f"{scratch}/s", check_widths=True)
-    assert ingest.largest_id(spark, f"{scratch}/t") == 0
+        ingest.ingest([frame], table, LOAD_TIME, check_widths=True)
+    assert ingest.largest_id(spark, table) == 0
 
 
 def test_csv_files_of_both_shapes_load_in_file_order(spark, scratch):
@@ -148,10 +158,10 @@ def test_csv_files_of_both_shapes_load_in_file_order(spark, scratch):
         f.write('source,source_id,source_name,title,publishedAt\n"{x}",s1,Alpha,"one, two",2024-03-01T10:00:00Z\nB,,,"multi\nline",junk\n')
     with open(f"{scratch}/old.csv", "w", encoding="utf-8") as f:
         f.write("source,title,publishedAt\n Gamma ,third,03/04/2024\n")
-    table = f"{scratch}/t"
-    report = ingest.ingest_csv_files(spark, [f"{scratch}/new.csv", f"{scratch}/old.csv"], table, LOAD_TIME, f"{scratch}/s")
+    table = new_table(spark, scratch)
+    report = ingest.ingest_csv_files(spark, [f"{scratch}/new.csv", f"{scratch}/old.csv"], table, LOAD_TIME)
     assert report.rows_inserted == 3
-    rows = spark.read.schema(ARTICLES).parquet(table).orderBy("id").collect()
+    rows = read_loads(spark, table).orderBy("id").collect()
     assert [(r.source_id, r.source_name, r.title) for r in rows] == [
         ("s1", "Alpha", "one, two"),
         (None, None, "multi\nline"),
@@ -161,17 +171,49 @@ def test_csv_files_of_both_shapes_load_in_file_order(spark, scratch):
 
 
 def test_width_limits_at_their_boundaries(spark, scratch):
+    table = new_table(spark, scratch)
     ok = feed(spark, {"a": 1}).withColumn("source_name", F.lit("n" * 255)).withColumn("content", F.lit("é" * 32767 + "x"))
-    report = ingest.ingest([ok], f"{scratch}/t", LOAD_TIME, f"{scratch}/s", check_widths=True)
+    report = ingest.ingest([ok], table, LOAD_TIME, check_widths=True)
     assert report.rows_inserted == 1
     for column, value in (("source_name", "n" * 256), ("content", "é" * 32768)):
         bad = feed(spark, {"b": 1}).withColumn(column, F.lit(value))
         with pytest.raises(Exception):
-            ingest.ingest([bad], f"{scratch}/t", LOAD_TIME, f"{scratch}/s", check_widths=True)
-    assert spark.read.schema(ARTICLES).parquet(f"{scratch}/t").count() == 1
+            ingest.ingest([bad], table, LOAD_TIME, check_widths=True)
+    assert read_loads(spark, table).count() == 1
 
 
 def test_missing_export_file_fails_before_any_write(spark, scratch):
+    table = new_table(spark, scratch)
     with pytest.raises(Exception):
-        ingest.ingest_csv_files(spark, [f"{scratch}/absent.csv"], f"{scratch}/t", LOAD_TIME, f"{scratch}/s")
-    assert ingest.largest_id(spark, f"{scratch}/t") == 0
+        ingest.ingest_csv_files(spark, [f"{scratch}/absent.csv"], table, LOAD_TIME)
+    assert ingest.largest_id(spark, table) == 0
+
+
+@pytest.mark.parametrize("step", ["publish_load", "log_runs"])
+def test_a_stop_during_a_load_neither_loses_nor_doubles_lines(spark, scratch, monkeypatch, step):
+    from article_mart.jobs import exports
+
+    table, log = new_table(spark, scratch), f"{scratch}/log"
+    lines = ingest.prepare_exports(feed(spark, {"a": 2, "b": 3}))
+    # Run log made up for the test; run 7 of an earlier loader never finished.
+    spark.createDataFrame(
+        [(7, "a", None, dt.datetime(2024, 1, 1), "running", "h")],
+        "run_id long, export_file string, row_limit long, started_at timestamp, status string, loader_host string",
+    ).write.parquet(log)
+    log_runs = ingest.log_runs
+
+    def stop(*args):
+        if step == "log_runs" and args[1] == ingest.RUNNING:
+            return log_runs(*args)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(exports if step == "publish_load" else ingest, step, stop)
+        with pytest.raises(InterruptedError):
+            exports.resume_pending(spark, lines, log, table)
+    assert read_loads(spark, table).count() == (0 if step == "publish_load" else 5)
+    exports.resume_pending(spark, lines, log, table)
+    assert exports.resume_pending(spark, lines, log, table).count() == 0
+    assert sorted(r.title for r in read_loads(spark, table).collect()) == ["a:1", "a:2", "b:1", "b:2", "b:3"]
+    committed = spark.read.parquet(log).where("status = 'committed'").collect()
+    assert sorted(r.export_file for r in committed) == ["a", "b"] and 7 not in {r.run_id for r in committed}

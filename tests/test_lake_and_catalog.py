@@ -103,16 +103,18 @@ def test_refresh_adds_new_columns(spark, scratch):
 def test_exports_to_sql_end_to_end(spark, scratch):
     """CSV exports -> article table -> star -> catalog -> analyst SQL."""
     from article_mart.operators import ingest
+    from article_mart.sources.article_table import read_loads
+    from tests.test_ingest import new_table
 
     # Two export files made up for the test.
     with open(f"{scratch}/e1.csv", "w", encoding="utf-8") as f:
         f.write("source_id,source_name,title,publishedAt\na,Alpha,great win,2024-03-01T10:00:00Z\nb,Beta,bad loss,03/02/2024\n")
     with open(f"{scratch}/e2.csv", "w", encoding="utf-8") as f:
         f.write("source,title,publishedAt\nGamma,plain,junk\n")
-    table = f"{scratch}/articles"
-    ingest.ingest_csv_files(spark, [f"{scratch}/e1.csv", f"{scratch}/e2.csv"], table, dt.datetime(2025, 1, 20), f"{scratch}/s")
+    table = new_table(spark, scratch)
+    ingest.ingest_csv_files(spark, [f"{scratch}/e1.csv", f"{scratch}/e2.csv"], table, dt.datetime(2025, 1, 20))
     root = f"{scratch}/lake"
-    publish.rebuild_star(spark.read.schema(ARTICLES).parquet(table), root, dt.datetime(2025, 1, 21))
+    publish.rebuild_star(read_loads(spark, table), root, dt.datetime(2025, 1, 21))
     catalog.register_star(spark, root, "mart_e2e")
     before = spark.catalog.currentDatabase()
     rows = catalog.run_sql(

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from article_mart.jobs import exports, reports, star, summaries
+from article_mart.jobs import exports, reports, star, summaries, upkeep
 from article_mart.operators import duplicates, ingest, stories
 from article_mart.operators import star as dimensions
 from article_mart.plans import articles, summaries as summary_sql
@@ -83,6 +83,10 @@ PAIRS = [
     (exports.late_article_report, profiles.LATE_ARTICLE_REPORT_SQL),
     (reports.author_name_variants, articles.AUTHOR_NAME_VARIANTS_SQL),
     (exports.load_gap_report, ingest.LOAD_GAP_REPORT_SQL),
+    (upkeep.daily_article_refresh, upkeep.DAILY_ARTICLE_REFRESH_SQL),
+    (upkeep.published_star_report, upkeep.PUBLISHED_STAR_REPORT_SQL),
+    (upkeep.remove_repeated_articles, upkeep.REMOVE_REPEATED_ARTICLES_SQL),
+    (upkeep.backfill_published_times, upkeep.BACKFILL_PUBLISHED_TIMES_SQL),
 ]
 
 
@@ -94,7 +98,9 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 # Ingest and replay number rows in (file, line) order; odd rows may repeat a
 # file and line, so their ids are checked by law in test_ids_on_odd_rows.
 ODD_PAIRS = [
-    (job, sql) for job, sql in PAIRS if job not in (exports.ingest_export_files, exports.replay_load_log)
+    (job, sql)
+    for job, sql in PAIRS
+    if job not in (exports.ingest_export_files, exports.replay_load_log, upkeep.daily_article_refresh)
 ]
 
 

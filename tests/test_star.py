@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from article_mart.operators import publish, star
+from article_mart.plans import catalog
 from article_mart.schemas import ARTICLES, FACT_STORED
 from article_mart.sources.lake import read_star_table, table_location, write_parquet
 
@@ -100,13 +102,22 @@ def test_fact_partitions_are_pruned_on_year_and_month(spark, scratch):
     assert facts.count() == 1
 
 
+def registered(spark, root):
+    """Name of the fact under ``root`` in a database of its own."""
+    database = "star_" + os.path.basename(root).replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database}")
+    catalog.register_table(spark, database, "fact_articles", table_location(root, "fact_articles"))
+    return f"{database}.fact_articles"
+
+
 def test_changed_months_only_are_rewritten(spark, scratch):
     old = articles(spark, EXAMPLE)
     write_parquet(star.fact(star.enrich(old, dt.datetime(2024, 10, 1))), table_location(scratch, "fact_articles"), ("published_year", "published_month"))
     changed = articles(spark, EXAMPLE[:1] + [(2, "a", "Alpha", "bad", dt.datetime(2024, 2, 2))] + EXAMPLE[2:])
-    parts = publish.overwrite_changed_months(spark, scratch, changed, STAMP)
+    table = registered(spark, scratch)
+    parts = publish.overwrite_changed_months(spark, table, changed, STAMP)
     assert {tuple(r) for r in parts.collect()} == {(2024, 1), (2024, 2)}
-    facts = {r.article_id: r for r in publish.read_fact(spark, scratch).collect()}
+    facts = {r.article_id: r for r in publish.published_fact(spark, table).collect()}
     assert facts[4].etl_loaded_at == "2024-10-01T00:00:00"
     assert facts[2].published_month == 2 and facts[2].etl_loaded_at == "2025-01-15T06:00:00.123456"
     assert len(facts) == 4
@@ -126,3 +137,32 @@ def test_star_summaries_equal_the_article_summaries(spark, sf0001, scratch):
     assert key(by_month) == key(summaries.by_month(source).collect())
     by_source = summaries.star_sentiment_by_source(fact, names).collect()
     assert key(by_source) == key(summaries.by_source(source).collect())
+
+
+def test_months_without_rows_leave_the_published_fact(spark, scratch):
+    publish.rebuild_star(articles(spark, EXAMPLE), scratch, STAMP)
+    table = registered(spark, scratch)
+    reader = publish.published_fact(spark, table)
+    months = publish.overwrite_changed_months(spark, table, articles(spark, EXAMPLE[:2]), STAMP)
+    assert {tuple(r) for r in months.collect()} == {(2024, 2), (None, None)}
+    assert catalog.listed_partitions(spark, table) == {(2024, 1)}
+    assert {r.article_id for r in publish.published_fact(spark, table).collect()} == {1, 2}
+    assert reader.inputFiles(), "a reader that started earlier still has its files"
+
+
+def test_upsert_moves_changed_articles_and_keeps_deleted_ones(spark, scratch):
+    publish.rebuild_star(articles(spark, EXAMPLE), scratch, dt.datetime(2024, 10, 1))
+    table = registered(spark, scratch)
+    # Article 1 moves to March, article 3 is unchanged, 2 and 4 are deleted at the source, 5 is new.
+    now = [(1, "a", "Alpha", "bad", dt.datetime(2024, 3, 1)), EXAMPLE[2], (5, "b", "Beta", "win", None)]
+    months = publish.upsert_fact(spark, table, articles(spark, now), STAMP)
+    assert {tuple(r) for r in months.collect()} == {(2024, 1), (2024, 2), (2024, 3), (None, None)}
+    got = {r.article_id: (r.published_month, r.sentiment, r.etl_loaded_at[:4]) for r in publish.published_fact(spark, table).collect()}
+    assert got == {
+        1: (3, "negative", "2025"),
+        2: (1, "negative", "2024"),
+        3: (2, "neutral", "2025"),
+        4: (None, "positive", "2024"),
+        5: (None, "positive", "2025"),
+    }
+    assert publish.published_fact(spark, table).count() == 5
