@@ -52,7 +52,7 @@ def parse_published_at(spark: SparkSession, folder: str) -> DataFrame:
     return prepared.select("export_file", "line_no", "raw_published_at", "published_at")
 
 
-def _article_table(spark: SparkSession) -> str:
+def new_article_table(spark: SparkSession) -> str:
     """A new, empty article table; returns its name in the catalog."""
     location = run_dir(spark, "articles")
     table = f"articles_{location.rsplit('-', 1)[-1]}"
@@ -63,7 +63,7 @@ def _article_table(spark: SparkSession) -> str:
 def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed line into a new article table; returns the table."""
     feeds = _feeds(spark, folder)
-    table = _article_table(spark)
+    table = new_article_table(spark)
     ingest.ingest(feeds, table, LOAD_TIME)
     return read_loads(spark, table)
 
@@ -71,7 +71,7 @@ def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
 def replay_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """The article table rebuilt by replaying the committed runs of the log."""
     lines = exports.conform_all(*_feeds(spark, folder))
-    table = _article_table(spark)
+    table = new_article_table(spark)
     publish_loads(ingest.replay(lines, read_table(spark, folder, "load_log")), table)
     return read_loads(spark, table)
 
@@ -117,7 +117,7 @@ def resume_pending_loads(spark: SparkSession, folder: str) -> DataFrame:
     lines = exports.conform_all(*_feeds(spark, folder))
     log_location = run_dir(spark, "load_log")
     read_table(spark, folder, "load_log").write.parquet(log_location)
-    return resume_pending(spark, lines, log_location, _article_table(spark))
+    return resume_pending(spark, lines, log_location, new_article_table(spark))
 
 
 def _cleaned_widths(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def validate_export_files(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = stored(export_plans.validate_files(_cleaned_widths(spark, folder)), "verdicts")
     passing = verdicts.where(F.col("verdict") == "pass").select("export_file")
     prepared = exports.conform_all(*feeds).join(passing, "export_file", "left_semi")
-    table = _article_table(spark)
+    table = new_article_table(spark)
     publish_load(ingest.article_rows(ingest.assign_ids(prepared), LOAD_TIME), table)
     return verdicts
 

@@ -7,14 +7,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from article_mart.jobs.exports import LOAD_TIME, new_article_table
 from article_mart.operators import publish, star
+from article_mart.operators.ingest import ingest
 from article_mart.plans import articles as article_plans
 from article_mart.plans import catalog, integrity
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES, FACT_COLUMNS, FACT_PARTITION_COLUMNS
 from article_mart.session import run_dir, use_utc
 from article_mart.sources import csv_files
 from article_mart.sources.lake import read_star_table, table_location, write_parquet
-from article_mart.sources.tables import read_articles, read_table
+from article_mart.sources.tables import read_articles, read_feeds, read_table
 
 # Clock of the registered jobs: a fixed run stamp makes reruns reproducible.
 RUN_STAMP = datetime(2025, 1, 15, 6, 0, 0)
@@ -156,10 +158,12 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_count_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, inserted, extracted and written per table."""
+    """Load the exports, rebuild the star, and report the rows read, inserted, extracted and written."""
     use_utc(spark)
-    feeds = [read_table(spark, folder, "feed_rows"), read_table(spark, folder, "legacy_feed_rows")]
-    return integrity.row_counts(feeds, _articles(spark, folder))
+    root = run_dir(spark, "star")
+    load = ingest(read_feeds(spark, folder), new_article_table(spark), LOAD_TIME)
+    rebuild = publish.rebuild_star(_articles(spark, folder), root, RUN_STAMP)
+    return integrity.row_counts(load, rebuild, publish.read_fact(spark, root))
 
 
 def create_articles_table(spark: SparkSession, folder: str) -> DataFrame:

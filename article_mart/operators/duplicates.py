@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from article_mart.operators.star import source_key, source_label
@@ -11,18 +11,22 @@ from article_mart.session import stored
 
 
 def duplicate_urls(articles: DataFrame) -> DataFrame:
-    """Urls stored on two or more rows, with how many rows and slugs share each."""
+    """Urls stored on two or more rows, with how many rows and slugs share each.
+
+    The repeated urls are found first, so only their rows are counted by distinct values.
+    """
+    stored_urls = articles.where(F.col("url").isNotNull()).select("id", "url", source_key().alias("_source"))
+    repeated = stored_urls.groupBy("url").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= 2)
     return (
-        articles.where(F.col("url").isNotNull())
+        stored_urls.join(stored(repeated.select("url"), "repeated-urls"), "url")
         .groupBy("url")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.countDistinct("id").alias("distinct_ids"),
-            F.countDistinct(source_key()).alias("sources"),
+            F.countDistinct("_source").alias("sources"),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
         )
-        .where(F.col("rows") >= 2)
     )
 
 
@@ -43,33 +47,19 @@ def dedupe_by_url(articles: DataFrame) -> DataFrame:
     return articles.join(stored(later.select("id"), "repeated-urls"), "id", "left_anti")
 
 
-def value_fingerprint(columns=ARTICLE_VALUE_COLUMNS):
-    """A 64-bit hash of the value columns; equal rows hash equally."""
-    parts = [
-        F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in columns
-    ]
-    return F.xxhash64(*parts)
+def row_digest(columns=ARTICLE_VALUE_COLUMNS) -> Column:
+    """SHA-256 of the named columns; rows that are equal in them (NULL equal to NULL) share it."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256)
 
 
 def repeated_articles(articles: DataFrame) -> DataFrame:
     """Groups of rows equal in every value column (NULL equal to NULL).
 
-    A first pass groups only (fingerprint, id) to find candidate rows; only
-    those rows then shuffle their full text for the exact comparison, so the
-    bodies of the many unrepeated articles never cross the network.  A hash
-    collision only adds a candidate that the exact grouping separates again.
+    Rows are compared by their digests, so no text is shuffled.
     """
-    fp = articles.select("id", value_fingerprint().alias("_fp"))
-    candidates = (
-        fp.groupBy("_fp")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .join(fp, "_fp")
-        .select("id")
-    )
-    rows = articles.join(candidates, "id", "left_semi")
     return (
-        rows.groupBy(*ARTICLE_VALUE_COLUMNS)
+        articles.select("id", "created_at", row_digest().alias("_digest"))
+        .groupBy("_digest")
         .agg(
             F.min("id").alias("first_id"),
             F.count(F.lit(1)).alias("copies"),
@@ -78,18 +68,16 @@ def repeated_articles(articles: DataFrame) -> DataFrame:
             F.max("created_at").alias("last_created_at"),
         )
         .where(F.col("copies") >= 2)
-        .select("first_id", "copies", "ids", "first_created_at", "last_created_at")
+        .drop("_digest")
     )
 
 
 def repeats_to_remove(articles: DataFrame) -> DataFrame:
     """Every article that repeats an earlier one in all value columns: id, kept_id, created_at.
 
-    Rows are compared by a SHA-256 digest of their values, so only digests and ids are
-    shuffled.  Of each group the smallest id stays.
+    Only digests and ids are shuffled.  Of each group the smallest id stays.
     """
-    values = F.struct(*[F.col(c).cast("string").alias(c) for c in ARTICLE_VALUE_COLUMNS])
-    digests = stored(articles.select("id", "created_at", F.sha2(F.to_json(values), 256).alias("_digest")), "digests")
+    digests = stored(articles.select("id", "created_at", row_digest().alias("_digest")), "digests")
     kept = digests.groupBy("_digest").agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("_copies"))
     repeated = stored(kept.where(F.col("_copies") > 1).drop("_copies"), "repeated")
     return digests.join(repeated, "_digest").where(F.col("id") != F.col("kept_id")).select("id", "kept_id", "created_at")

@@ -6,16 +6,19 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from article_mart.operators.star import dim_date, dim_source, enrich, fact
 from article_mart.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMNS, STAR_SCHEMAS
 from article_mart.session import stored
 from article_mart.sources.lake import (
+    partition_files,
+    point_partitions,
     read_star_table,
     replace_partitions,
     table_location,
+    version_folder,
     write_parquet,
 )
 
@@ -107,6 +110,49 @@ def upsert_fact(spark, table: str, articles: DataFrame, run_stamp: datetime) ->
     return affected
 
 
+def merge_small_files(spark, table: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Merge the files of each partition of the catalogued fact into as few as ``target_bytes`` allows.
+
+    Partitions with nothing to merge keep their files.  Readers find each row of the
+    others once at any time: in the old files, or in the new ones after the partition
+    points to them.  Merged files may be smaller together than before, so the sizes
+    are looked at again until nothing is left to merge.  Returns for each partition its
+    rows, ``files_before`` and ``files_after``.
+    """
+    before = after = stored(partition_files(spark, table), "partition-files")
+    wanted = F.ceil(F.col("bytes") / target_bytes)
+    while True:
+        # One row for each month.
+        earlier = Window.orderBy(*PARTITION_KEYS).rowsBetween(Window.unboundedPreceding, -1)
+        merged = stored(
+            after.where(F.col("files") > wanted)
+            .select(*PARTITION_KEYS, wanted.alias("_files"))
+            .withColumn("_first", F.coalesce(F.sum("_files").over(earlier), F.lit(0))),
+            "months-to-merge",
+        )
+        files = merged.agg(F.sum("_files")).first()[0]
+        if not files:
+            break
+        rows = spark.table(table)
+        number = F.col("_first") + F.pmod(F.xxhash64("article_id"), F.col("_files"))
+        dealt = (
+            rows.join(merged, _null_safe_keys(rows, merged))
+            .select(*[rows[c] for c in rows.columns], number.cast("int").alias("_file"))
+            .repartitionById(files, "_file")
+            .drop("_file")
+        )
+        folder = version_folder(spark, table)
+        dealt.write.partitionBy(*PARTITION_KEYS).parquet(folder)
+        point_partitions(spark, table, folder, merged)
+        after = stored(partition_files(spark, table), "partition-files")
+    return before.join(after, _null_safe_keys(before, after)).select(
+        *[before[c] for c in PARTITION_KEYS],
+        after["rows"],
+        before["files"].alias("files_before"),
+        after["files"].alias("files_after"),
+    )
+
+
 def relabel_diff(published: DataFrame, articles: DataFrame) -> DataFrame:
     """Articles whose published label differs from the current rule."""
     from article_mart.plans.articles import classify

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from article_mart.functions.text import clean_text, clean_text_sql, is_blank, is_na_token, is_padded
 from article_mart.functions.widths import WIDTH_LIMITS, any_over_limit
-from article_mart.operators.duplicates import value_fingerprint
+from article_mart.operators.duplicates import row_digest
 from article_mart.operators.sketches import delivery_date
 from article_mart.schemas import FEED_COLUMNS
 from article_mart.sources.exports import source_column
@@ -68,19 +68,15 @@ def unparsed_timestamps(parsed: DataFrame) -> DataFrame:
 def export_file_profile(tables: dict) -> DataFrame:
     """Per (table, export file): rows, lines, exact repeats and cleaned outlet names.
 
-    Exact repeats are found in two passes: rows are first grouped by a
-    fingerprint of all columns, and only rows whose fingerprint repeats are
-    grouped again on their full values, so unrepeated bodies are not shuffled.
+    Repeats are found by a digest of the whole row, so no text is shuffled.
     """
     frames = []
     for name, df in tables.items():
         cols = df.columns
         name_col = source_column([c for c in cols if c in ("source", "source_name")])
-        fp = df.select(*cols, value_fingerprint(cols).alias("_fp"))
-        repeated_fp = fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-        candidates = fp.join(repeated_fp.select("_fp"), "_fp", "left_semi").drop("_fp")
         repeats = (
-            candidates.groupBy(*cols)
+            df.select("export_file", row_digest(cols).alias("_digest"))
+            .groupBy("export_file", "_digest")
             .agg(F.count(F.lit(1)).alias("_copies"))
             .groupBy("export_file")
             .agg(F.sum(F.col("_copies") - 1).alias("exact_repeats"))

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from article_mart.operators.star import dim_source
+from article_mart.operators.ingest import LoadReport
+from article_mart.operators.publish import RebuildReport
 from article_mart.schemas import FACT_PARTITION_COLUMNS
 
 KEYS = list(FACT_PARTITION_COLUMNS)
@@ -72,23 +73,18 @@ def star_checks(articles, dim_date_df, dim_source_df, fact_df) -> DataFrame:
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-def row_counts(feeds, articles) -> DataFrame:
-    """Counts the ingest and the rebuild print, one row per stage."""
-    landed = reduce(DataFrame.unionByName, [f.select(F.lit(1).alias("x")) for f in feeds])
-    read = _count(landed)
-    extracted = _count(articles)
-    dated = articles.select(F.to_date("published_at").alias("d"))
+def row_counts(load: LoadReport, rebuild: RebuildReport, fact_df: DataFrame) -> DataFrame:
+    """What a load and a rebuild counted, one row per stage, so that a loss between stages shows."""
     stages = [
-        ("rows_read", read),
-        ("rows_inserted", read),
-        ("rows_extracted", extracted),
-        ("fact_rows", extracted),
-        ("dim_date_rows", dated.agg(F.countDistinct("d").alias("v"))),
-        ("dim_source_rows", _count(dim_source(articles))),
-        ("undated_rows", dated.agg(F.count_if(F.col("d").isNull()).alias("v"))),
+        ("rows_read", load.rows_read),
+        ("rows_inserted", load.rows_inserted),
+        ("rows_extracted", rebuild.rows_extracted),
+        ("fact_rows", rebuild.rows_written["fact_articles"]),
+        ("dim_date_rows", rebuild.rows_written["dim_date"]),
+        ("dim_source_rows", rebuild.rows_written["dim_source"]),
+        ("undated_rows", fact_df.where(F.col("date_key").isNull()).count()),
     ]
-    frames = [v.select(F.lit(n).alias("stage"), F.col("v").cast("long").alias("rows")) for n, v in stages]
-    return reduce(DataFrame.unionByName, frames)
+    return fact_df.sparkSession.createDataFrame(stages, "stage string, rows bigint")
 
 
 def partition_counts(fact_df: DataFrame, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from article_mart.functions.sentiment import LABELLED_ARTICLES_SQL, LABELS, with_sentiment
+from article_mart.operators.ordering import with_positions
 from article_mart.operators.star import (
     display_name,
     smallest_real_name,
@@ -126,21 +127,22 @@ def positive_share_rank(articles: DataFrame) -> DataFrame:
         share.alias("positive_share"),
         ((F.col("positive") - F.col("negative")) / F.col("articles")).alias("net_score"),
     )
-    # One row per slug: a global ordering over a table as large as the number of
-    # outlets, not of articles.
-    order = Window.orderBy(F.col("positive_share").desc())
-    return scored.withColumn("rank", F.rank().over(order))
+    # Positions come from a distributed sort; outlets with equal shares take the first of theirs.
+    placed = with_positions(scored, [F.desc("positive_share")], "_position")
+    ranks = placed.groupBy("positive_share").agg(F.min("_position").cast("int").alias("rank"))
+    return placed.join(ranks, "positive_share").select(*scored.columns, "rank")
 
 
 def rollup(articles: DataFrame) -> DataFrame:
     """Counts at year-month-source, year-month, year and overall in one result.
 
-    ``rollup`` computes all four levels from one partial aggregation; the
-    grouping id tells a rolled-up NULL from an undated article's NULL.
+    Articles are counted once, at the finest level; the other levels add those
+    counts up.  The grouping id tells a rolled-up NULL from an undated article's NULL.
     """
-    prepared = _prepared(articles).withColumn("source_id", source_key())
-    grouped = prepared.rollup("published_year", "published_month", "source_id").agg(
-        F.grouping_id().alias("_gid"), *label_counts()
+    keys = ["published_year", "published_month", "source_id"]
+    finest = _prepared(articles).withColumn("source_id", source_key()).groupBy(*keys).agg(*label_counts())
+    grouped = finest.rollup(*keys).agg(
+        F.grouping_id().alias("_gid"), *[F.sum(c).alias(c) for c in (*LABELS, "articles")]
     )
     level = (
         F.when(F.col("_gid") == 0, "year_month_source")

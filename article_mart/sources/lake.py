@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from article_mart.schemas import FACT_PARTITION_COLUMNS, STAR_PARTITIONS, STAR_SCHEMAS
 
@@ -51,10 +52,19 @@ def replace_partitions(rows: DataFrame, table: str, partitions: DataFrame) -> No
     are not touched; replaced files stay for readers that still use them.  A full
     rebuild into the table's own folder must be followed by registering it anew.
     """
-    spark = rows.sparkSession
+    folder = version_folder(rows.sparkSession, table)
+    write_parquet(rows, folder, FACT_PARTITION_COLUMNS)
+    point_partitions(rows.sparkSession, table, folder, partitions)
+
+
+def version_folder(spark: SparkSession, table: str) -> str:
+    """A fresh folder next to a catalogued table's own, for new files of its partitions."""
+    return f"{table_folder(spark, table)}_versions/{uuid.uuid4().hex}"
+
+
+def point_partitions(spark: SparkSession, table: str, folder: str, partitions: DataFrame) -> None:
+    """Let the listed partitions of the fact ``table``, and all in ``folder``, consist of the files there."""
     cols = list(FACT_PARTITION_COLUMNS)
-    folder = f"{table_folder(spark, table)}_versions/{uuid.uuid4().hex}"
-    write_parquet(rows, folder, cols)
     written = spark.read.schema(STAR_SCHEMAS["fact_articles"]).parquet(folder)
     filled = {tuple(row) for row in written.select(*cols).distinct().collect()}
     # One short row for each month.
@@ -68,6 +78,23 @@ def replace_partitions(rows: DataFrame, table: str, partitions: DataFrame) -> No
         spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folder}/{files}'")
 
 
+def partition_files(spark: SparkSession, table: str) -> DataFrame:
+    """Rows, data files and their bytes for each partition of the catalogued fact ``table``.
+
+    Only the footers of the files are read.
+    """
+    cols = list(FACT_PARTITION_COLUMNS)
+    files = (
+        spark.table(table)
+        .select(*cols, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+        .groupBy(*cols, "file", "size")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return files.groupBy(*cols).agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")
+    )
+
+
 def read_star_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read a published star table with its declared schema."""
     reader = spark.read.schema(STAR_SCHEMAS[table])

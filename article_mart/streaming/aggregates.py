@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from article_mart.functions.sentiment import with_sentiment
 from article_mart.operators.star import source_label
 from article_mart.plans.summaries import label_counts
-from article_mart.streaming.common import claim_output
+from article_mart.streaming.common import batch_folder, claim_output
 
 
 def _replace_result(result: str):
@@ -97,71 +96,60 @@ def read_load_state(spark, result: str) -> DataFrame:
     )
 
 
+def _hourly_by_source(lines: DataFrame, name: str) -> DataFrame:
+    # Grouped by the whole window: its start alone would no longer be bound to the watermark.
+    counts = lines.groupBy(F.window("published_at", "1 hour"), "source_name").agg(F.count(F.lit(1)).alias(name))
+    return counts.select(F.col("window.start").alias("hour"), "source_name", name)
+
+
+def _dated(lines: DataFrame) -> DataFrame:
+    """Outlet and publication time, as an event time, of every dated line."""
+    return lines.where(F.col("published_at").isNotNull()).select(
+        source_label().alias("source_name"), F.col("published_at").cast("timestamp").alias("published_at")
+    )
+
+
 def start_late_row_audit(
     lines: DataFrame, audit: str, checkpoint: str, delay_hours: int = 1
 ) -> StreamingQuery:
-    """Count, per outlet, the lines an hourly stream with a tight watermark would drop.
+    """Count lines per hour and outlet under a watermark of ``delay_hours``.
 
-    Spark's watermark for a batch is the largest publication time seen in
-    earlier batches minus the delay; rows behind it are dropped by a windowed
-    aggregation in append mode.  This job keeps that watermark itself (in the
-    audit folder) and records, per batch and outlet, how many rows fell behind
-    it and by how much.
+    Spark itself drops what comes too late; ``late_rows`` compares the counts that
+    this stream leaves in ``audit`` with all lines that landed.
     """
     claim_output(lines.sparkSession, audit, checkpoint)
-    dated = lines.where(F.col("published_at").isNotNull()).select(
-        source_label().alias("source_name"), "published_at"
-    )
 
-    def audit_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marks = f"{audit.rstrip('/')}/_watermark"
-        try:
-            previous = spark.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("max_seen")).first()[0]
-        except AnalysisException:
-            # No batch has recorded a watermark yet; any other failure fails the batch.
-            previous = None
-        batch = batch.persist()
-        if previous is not None:
-            mark = F.lit(previous).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay_hours} HOURS")
-            late = batch.where(F.col("published_at") < mark)
-            counts = late.groupBy("source_name").agg(
-                F.count(F.lit(1)).alias("late_rows"),
-                F.max(
-                    (F.unix_micros(mark.cast("timestamp")) - F.unix_micros(F.col("published_at").cast("timestamp")))
-                    / F.lit(3_600_000_000.0)
-                ).alias("max_hours_behind"),
-            )
-        else:
-            counts = batch.limit(0).groupBy("source_name").agg(
-                F.count(F.lit(1)).alias("late_rows"), F.lit(0.0).alias("max_hours_behind")
-            )
-        totals = batch.groupBy("source_name").agg(F.count(F.lit(1)).alias("rows"))
-        out = totals.join(counts, "source_name", "left").select(
-            F.lit(batch_id).alias("batch"),
-            "source_name",
-            "rows",
-            F.coalesce(F.col("late_rows"), F.lit(0)).alias("late_rows"),
-            "max_hours_behind",
-        )
-        out.write.mode("overwrite").parquet(f"{audit.rstrip('/')}/rows/batch={batch_id}")
-        seen = batch.agg(F.max("published_at").alias("max_seen")).withColumn("batch", F.lit(batch_id))
-        seen.write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
-        batch.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(audit, batch_id))
 
+    timely = _dated(lines).withWatermark("published_at", f"{delay_hours} hours")
     return (
-        dated.writeStream.foreachBatch(audit_batch)
+        _hourly_by_source(timely, "kept")
+        .writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_late_row_audit(spark, audit: str) -> DataFrame:
-    """Per outlet: rows seen, rows a tight watermark drops, worst lateness in hours."""
-    rows = spark.read.option("basePath", f"{audit.rstrip('/')}/rows").parquet(f"{audit.rstrip('/')}/rows/batch=*")
-    return rows.groupBy("source_name").agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("late_rows").cast("long").alias("late_rows"),
-        F.max("max_hours_behind").alias("max_hours_behind"),
+def late_rows(landed: DataFrame, audit: str) -> DataFrame:
+    """Per outlet: dated rows, rows that the watermark dropped, hours that lost some and the oldest of them.
+
+    ``landed`` holds all lines that the audited stream was given.
+    """
+    updates = landed.sparkSession.read.parquet(f"{audit.rstrip('/')}/batch=*")
+    # Counts of an hour only rise, so the largest is the last one.
+    kept = updates.groupBy("hour", "source_name").agg(F.max("kept").alias("kept"))
+    hours = _hourly_by_source(_dated(landed), "rows").join(kept, ["hour", "source_name"], "left")
+    late = F.col("rows") - F.coalesce("kept", F.lit(0))
+    return (
+        hours.withColumn("late", late)
+        .groupBy("source_name")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("late").alias("late_rows"),
+            F.count_if(F.col("late") > 0).alias("late_hours"),
+            F.min(F.when(F.col("late") > 0, F.col("hour"))).alias("oldest_late_hour"),
+        )
     )

@@ -86,6 +86,33 @@ def test_register_and_refresh(spark, scratch):
     assert (2024, 2) in listed and (2024, 5) in listed
 
 
+def test_merging_small_files_keeps_rows_and_ends(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tests.test_star import EXAMPLE, STAMP, articles
+
+    publish.rebuild_star(articles(spark, EXAMPLE), scratch, STAMP)
+    more = publish.read_fact(spark, scratch).where("published_month = 1 OR published_month IS NULL")
+    for k in (1, 2, 3):
+        later = more.withColumn("article_id", F.col("article_id") + 100 * k)
+        later.write.mode("append").partitionBy("published_year", "published_month").parquet(f"{scratch}/fact_articles")
+    catalog.register_star(spark, scratch, "mart_files")
+    table = "mart_files.fact_articles"
+    rows = sorted(map(str, spark.table(table).collect()))
+    untouched = spark.table(table).where("published_month = 2").select("_metadata.file_path").distinct().collect()
+
+    report = {r.published_month: r for r in publish.merge_small_files(spark, table).collect()}
+    assert {m: (r.files_before, r.files_after) for m, r in report.items()} == {2: (1, 1), 1: (4, 1), None: (4, 1)}
+    assert sum(r.rows for r in report.values()) == len(rows)
+    assert sorted(map(str, spark.table(table).collect())) == rows
+    assert spark.table(table).where("published_month = 2").select("_metadata.file_path").distinct().collect() == untouched
+
+    again = publish.merge_small_files(spark, table).collect()
+    assert all(r.files_before == r.files_after for r in again)
+    # A size that no file fits: there are never more files than before.
+    assert all(r.files_before == r.files_after for r in publish.merge_small_files(spark, table, 10).collect())
+
+
 def test_refresh_adds_new_columns(spark, scratch):
     from pyspark.sql import functions as F
 

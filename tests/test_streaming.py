@@ -70,6 +70,21 @@ def test_hourly_counts_keep_late_rows(spark, scratch):
     }
 
 
+def test_late_rows_are_those_that_spark_drops(spark, scratch):
+    audit, checkpoint, queries = f"{scratch}/a", f"{scratch}/c", []
+
+    def start(feed, legacy):
+        queries.append(aggregates.start_late_row_audit(ingest.export_lines(spark, feed, legacy, 1), audit, checkpoint))
+        return queries[-1]
+
+    _run_twice(spark, scratch, start)
+    dropped = sum(s.numRowsDroppedByWatermark for q in queries for p in q.recentProgress for s in p.stateOperators)
+    rows = aggregates.late_rows(prepared_rows(_feed(spark, WAVE_1 + WAVE_2)), audit).collect()
+    # Of the second wave only the line of December comes too late.
+    assert [tuple(r) for r in rows] == [("Outlet", 6, 1, 1, dt.datetime(2023, 12, 1))]
+    assert dropped == 1
+
+
 def test_url_dedupe_never_readmits_after_restart(spark, scratch):
     table, checkpoint = f"{scratch}/t", f"{scratch}/c"
     _run_twice(spark, scratch, lambda f, l: ingest.start_url_dedupe(spark, f, l, table, checkpoint))
