@@ -6,7 +6,12 @@ summarise each body; two bodies share a band bucket with probability
 ``1 - (1 - J**ROWS)**BANDS`` for Jaccard similarity J.  Inside a bucket every
 member is linked to the bucket's smallest id only, so a heavily syndicated
 body gives a star of links, never all pairs.  Every candidate link is then
-verified with the exact Jaccard similarity of the two shingle sets.
+verified on the two full shingle sets.
+
+Bodies with equal shingles are collapsed first and stand for each other after
+that.  A body that was cut short has few shingles of the whole one but begins
+like it, so bodies with the same first words are compared as well, by the share
+of the smaller set that the other one contains.
 
 Everything is built-in SQL (array functions, hashes and aggregations) on the
 executors; no Python runs per row.
@@ -18,25 +23,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from article_mart.functions.text import whitespace_class
+from article_mart.session import stored
 
 SHINGLE_WORDS = 3
 BANDS = 10
 ROWS = 4
 THRESHOLD = 0.8
 
+# Words that a cut body must share with the whole one at the start.
+OPENING_WORDS = 8
+
 
 def with_shingles(articles: DataFrame, text: str = "content") -> DataFrame:
-    """Add ``shingles``: distinct 64-bit hashes of the body's word 3-grams."""
+    """Add ``shingles``, distinct 64-bit hashes of the body's word 3-grams, and ``opening``.
+
+    ``opening`` is a hash of the first words; it is NULL for bodies that are shorter.
+    """
     words = F.filter(F.split(F.lower(text), whitespace_class() + "+"), lambda w: w != "")
     out = articles.withColumn("_words", words)
+    opening = F.when(F.size("_words") >= OPENING_WORDS, F.xxhash64(F.slice("_words", 1, OPENING_WORDS)))
     k = SHINGLE_WORDS
     grams = F.expr(
         f"CASE WHEN size(_words) <= {k} THEN array(concat_ws(' ', _words)) ELSE "
         f"transform(sequence(1, size(_words) - {k - 1}), i -> concat_ws(' ', slice(_words, i, {k}))) END"
     )
-    return out.withColumn("shingles", F.array_distinct(F.transform(grams, lambda g: F.xxhash64(g)))).drop(
-        "_words"
-    )
+    shingles = F.array_distinct(F.transform(grams, lambda g: F.xxhash64(g)))
+    return out.withColumns({"shingles": shingles, "opening": opening}).drop("_words")
 
 
 def with_bands(shingled: DataFrame) -> DataFrame:
@@ -61,35 +73,48 @@ def with_bands(shingled: DataFrame) -> DataFrame:
     return signature.select("id", F.expr(f"inline(array({buckets}))"))
 
 
-def jaccard(a, b):
-    """Exact Jaccard similarity of two arrays of distinct hashes."""
-    union = F.size(F.array_union(a, b))
-    return F.when(union > 0, F.size(F.array_intersect(a, b)) / union)
-
-
 def near_duplicate_pairs(articles: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs (article_id, duplicate_of, similarity) of bodies with Jaccard >= threshold.
+    """Pairs (article_id, duplicate_of, similarity, containment) of bodies that are near copies.
 
-    ``duplicate_of`` is the smallest id of a band bucket the article shares;
-    chains of such links connect every group of near copies.
+    ``similarity`` is the Jaccard similarity of the shingle sets, ``containment`` the
+    share of the smaller set that is in the other one; a pair is listed if either
+    reaches ``threshold``.  ``duplicate_of`` is the smallest id of a bucket the
+    article shares, or of the bodies equal to it; chains of such links connect
+    every group of near copies.
     """
     bodies = articles.where(F.col("content").isNotNull()).select("id", "content")
-    shingled = with_shingles(bodies).select("id", "shingles").checkpoint(eager=True)
-    bands = with_bands(shingled)
-    reps = bands.groupBy("band", "bucket").agg(
-        F.min("id").alias("rep"), F.count(F.lit(1)).alias("_n")
-    ).where(F.col("_n") >= 2)
-    links = (
-        bands.join(reps, ["band", "bucket"])
+    ordered = F.array_sort("shingles")
+    digests = {"_set": F.xxhash64(ordered), "_set2": F.xxhash64(F.lit(1), ordered)}
+    shingled = stored(with_shingles(bodies).withColumns(digests).drop("content"), "shingles")
+    sets = stored(
+        shingled.groupBy(*digests).agg(
+            F.min("id").alias("id"), F.any_value("shingles").alias("shingles"), F.min("opening").alias("opening")
+        ),
+        "shingle-sets",
+    )
+    copies = (
+        shingled.select("id", *digests)
+        .join(sets.select(*digests, F.col("id").alias("rep")), list(digests))
         .where(F.col("id") != F.col("rep"))
-        .select("id", "rep")
-        .distinct()
+        .select("id", "rep", F.lit(1.0).alias("similarity"), F.lit(1.0).alias("containment"))
+    )
+    openings = sets.where(F.col("opening").isNotNull())
+    buckets = with_bands(sets).unionByName(openings.select("id", F.lit(-1).alias("band"), F.col("opening").alias("bucket")))
+    reps = (
+        buckets.groupBy("band", "bucket")
+        .agg(F.min("id").alias("rep"), F.max("id").alias("_last"))
+        .where(F.col("rep") != F.col("_last"))
     )
-    left = shingled.select(F.col("id"), F.col("shingles").alias("_a"))
-    right = shingled.select(F.col("id").alias("rep"), F.col("shingles").alias("_b"))
-    scored = links.join(left, "id").join(right, "rep").select(
-        F.col("id").alias("article_id"),
-        F.col("rep").alias("duplicate_of"),
-        jaccard("_a", "_b").alias("similarity"),
+    links = buckets.join(reps, ["band", "bucket"]).where(F.col("id") != F.col("rep")).select("id", "rep").distinct()
+    left = sets.select("id", F.col("shingles").alias("_a"))
+    right = sets.select(F.col("id").alias("rep"), F.col("shingles").alias("_b"))
+    sized = links.join(left, "id").join(right, "rep").select(
+        "id", "rep", F.size(F.array_intersect("_a", "_b")).alias("_common"), F.size("_a").alias("_m"), F.size("_b").alias("_n")
     )
-    return scored.where(F.col("similarity") >= threshold)
+    near = sized.select(
+        "id",
+        "rep",
+        (F.col("_common") / (F.col("_m") + F.col("_n") - F.col("_common"))).alias("similarity"),
+        (F.col("_common") / F.least("_m", "_n")).alias("containment"),
+    ).where(F.greatest("similarity", "containment") >= threshold)
+    return near.unionByName(copies).withColumnsRenamed({"id": "article_id", "rep": "duplicate_of"})

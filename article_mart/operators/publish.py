@@ -145,12 +145,10 @@ def merge_small_files(spark, table: str, target_bytes: int = 128 * 1024 * 1024)
         dealt.write.partitionBy(*PARTITION_KEYS).parquet(folder)
         point_partitions(spark, table, folder, merged)
         after = stored(partition_files(spark, table), "partition-files")
-    return before.join(after, _null_safe_keys(before, after)).select(
-        *[before[c] for c in PARTITION_KEYS],
-        after["rows"],
-        before["files"].alias("files_before"),
-        after["files"].alias("files_after"),
-    )
+    last = after.select(*[F.col(c).alias(f"_{c}") for c in PARTITION_KEYS], "rows", F.col("files").alias("files_after"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PARTITION_KEYS]
+    first = before.select(*PARTITION_KEYS, F.col("files").alias("files_before"))
+    return first.join(last, same).select(*PARTITION_KEYS, "rows", "files_before", "files_after")
 
 
 def relabel_diff(published: DataFrame, articles: DataFrame) -> DataFrame:

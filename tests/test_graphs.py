@@ -94,3 +94,15 @@ def test_near_duplicates_cover_every_similar_pair(spark):
             if x < y and len(shingles[x] & shingles[y]) / len(shingles[x] | shingles[y]) >= 0.95:
                 assert linked[x] == linked[y]
     assert all(100 not in (p.article_id, p.duplicate_of) for p in pairs)
+
+
+def test_halved_rewritten_and_identical_bodies_are_found(spark):
+    rnd = random.Random(4)
+    words = [f"w{rnd.randrange(500)}" for _ in range(200)]
+    rewritten = words[:90] + ["another", "phrase"] + words[92:]
+    other = [f"v{rnd.randrange(500)}" for _ in range(200)]
+    bodies = [words, words, words[:100], rewritten, other, words[:5]]
+    df = _articles(spark, [(i + 1, None, None, " ".join(b)) for i, b in enumerate(bodies)])
+    found = {(p.article_id, p.duplicate_of): p for p in near_duplicate_pairs(df).collect()}
+    assert set(found) == {(2, 1), (3, 1), (4, 1)}
+    assert found[2, 1].similarity == 1 and found[3, 1].similarity < 0.6 and found[3, 1].containment == 1
