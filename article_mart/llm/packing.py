@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 MOST_TOKENS = 1024
 RANKS = "byte_bpe_50k.tiktoken"
 
+# Tokens of the vocabulary that stand for a whole mark in the text; the ranks do not list them.
+SPECIAL = {"<|endoftext|>": 50256}
+
 # How the vocabulary splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,7 +44,8 @@ def pack_documents(
 
     ``tokenizers`` is the folder that holds the vocabulary, by default that named by
     ``TOKENIZER_DIR``; the file is read where this is called and sent along.
-    A NULL or empty text is the end token alone.  Returns one row per piece: ``id``,
+    A NULL or empty text is the end token alone; ``<|endoftext|>`` in a text is the one
+    token that the vocabulary has for it.  Returns one row per piece: ``id``,
     ``start`` (its document's tokens before it), ``length``, ``token_ids`` (unsigned
     32-bit integers in little-endian bytes), ``doc_tokens`` (the end token included),
     ``sequence_id`` (unique) and ``offset`` in the sequence, which is always 0.
@@ -54,7 +58,7 @@ def pack_documents(
     kind = rows.schema["doc"].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks).encode_ordinary
+        encode = partial(_encoding(ranks).encode, allowed_special="all")
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 yield _pieces(batch.slice(first, 200), encode, most, end_token)
@@ -85,7 +89,7 @@ def piece_lengths(tokens: int, most: int = MOST_TOKENS) -> list[int]:
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
     known = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=known, special_tokens=SPECIAL)
 
 
 def _pieces(batch: pa.RecordBatch, encode, most: int, end_token: int) -> pa.RecordBatch:

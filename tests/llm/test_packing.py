@@ -9,13 +9,12 @@ from tokenizers import Tokenizer
 
 from article_mart.llm.packing import pack_documents, piece_lengths, write_buckets
 
-TEXTS = ["Hello, world!  It's 42.", "", "<|endoftext|> is text", "été 日本 🙂\n\n\t x", "word " * 3000, " " * 5000]
+TEXTS = ["Hello, world!  It's 42.", "", "<|endoftext|> is a token", "a <|endoftext|> b<|endoftext|><|endoftext|>\n <|endoftext| >", "été 日本 🙂\n\n\t x", "word " * 3000, " " * 5000]
 
 
 def test_pieces_hold_every_token_once(spark, scratch):
     docs = spark.createDataFrame([*((i, t, 5) for i, t in enumerate(TEXTS)), (99, None, 5)], "doc_id long, text string, length int")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = pack_documents(docs)
     rows = sorted(pieces.collect(), key=lambda r: (r.doc_id, r.start))
     for i, text in [*enumerate(TEXTS), (99, "")]:
