@@ -3,36 +3,44 @@
 Bodies are lowercased, split on Unicode whitespace and cut into overlapping
 three-word shingles, each hashed to 64 bits.  ``BANDS * ROWS`` MinHash values
 summarise each body; two bodies share a band bucket with probability
-``1 - (1 - J**ROWS)**BANDS`` for Jaccard similarity J.  Inside a bucket every
-member is linked to the bucket's smallest id only, so a heavily syndicated
-body gives a star of links, never all pairs.  Every candidate link is then
-verified on the two full shingle sets.
+``1 - (1 - J**ROWS)**BANDS`` for Jaccard similarity J, which misses one pair in
+38,000 at 0.8.  Inside a bucket every member is first compared with the bucket's
+smallest id only, so a heavily syndicated body gives a star of links, never all
+pairs.  Buckets whose members these links leave in several components are then
+compared member by member, in blocks of bounded size.  Every link is verified on
+the two full shingle sets.
 
 Bodies with equal shingles are collapsed first and stand for each other after
 that.  A body that was cut short has few shingles of the whole one but begins
 like it, so bodies with the same first words are compared as well, by the share
 of the smaller set that the other one contains.
 
-Everything is built-in SQL (array functions, hashes and aggregations) on the
-executors; no Python runs per row.
+All but the comparison of blocks is built-in SQL (array functions, hashes and
+aggregations).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from article_mart.functions.text import whitespace_class
+from article_mart.operators.graph import component_labels
 from article_mart.session import stored
 
 SHINGLE_WORDS = 3
-BANDS = 10
+BANDS = 20
 ROWS = 4
 THRESHOLD = 0.8
 
 # Words that a cut body must share with the whole one at the start.
 OPENING_WORDS = 8
 
+# Members of a bucket that are compared with each other in one task.
+BLOCK_ROWS = 1000
+
 
 def with_shingles(articles: DataFrame, text: str = "content") -> DataFrame:
     """Add ``shingles``, distinct 64-bit hashes of the body's word 3-grams, and ``opening``.
@@ -78,9 +86,8 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = THRESHOLD) -> D
 
     ``similarity`` is the Jaccard similarity of the shingle sets, ``containment`` the
     share of the smaller set that is in the other one; a pair is listed if either
-    reaches ``threshold``.  ``duplicate_of`` is the smallest id of a bucket the
-    article shares, or of the bodies equal to it; chains of such links connect
-    every group of near copies.
+    reaches ``threshold``.  ``duplicate_of`` is the smaller id of the two.  Not every
+    pair of a group of near copies is listed, but chains of links connect all of it.
     """
     bodies = articles.where(F.col("content").isNotNull()).select("id", "content")
     ordered = F.array_sort("shingles")
@@ -100,21 +107,91 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = THRESHOLD) -> D
     )
     openings = sets.where(F.col("opening").isNotNull())
     buckets = with_bands(sets).unionByName(openings.select("id", F.lit(-1).alias("band"), F.col("opening").alias("bucket")))
-    reps = (
+    shared = (
         buckets.groupBy("band", "bucket")
-        .agg(F.min("id").alias("rep"), F.max("id").alias("_last"))
-        .where(F.col("rep") != F.col("_last"))
+        .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("members"))
+        .where(F.col("members") > 1)
     )
-    links = buckets.join(reps, ["band", "bucket"]).where(F.col("id") != F.col("rep")).select("id", "rep").distinct()
+    groups = stored(buckets.join(shared, ["band", "bucket"]), "shingle-buckets")
+    links = groups.where(F.col("id") != F.col("rep")).select("id", "rep").distinct()
     left = sets.select("id", F.col("shingles").alias("_a"))
     right = sets.select(F.col("id").alias("rep"), F.col("shingles").alias("_b"))
     sized = links.join(left, "id").join(right, "rep").select(
         "id", "rep", F.size(F.array_intersect("_a", "_b")).alias("_common"), F.size("_a").alias("_m"), F.size("_b").alias("_n")
     )
-    near = sized.select(
-        "id",
-        "rep",
-        (F.col("_common") / (F.col("_m") + F.col("_n") - F.col("_common"))).alias("similarity"),
-        (F.col("_common") / F.least("_m", "_n")).alias("containment"),
-    ).where(F.greatest("similarity", "containment") >= threshold)
-    return near.unionByName(copies).withColumnsRenamed({"id": "article_id", "rep": "duplicate_of"})
+    near = stored(
+        sized.select(
+            "id",
+            "rep",
+            (F.col("_common") / (F.col("_m") + F.col("_n") - F.col("_common"))).alias("similarity"),
+            (F.col("_common") / F.least("_m", "_n")).alias("containment"),
+        ).where(F.greatest("similarity", "containment") >= threshold),
+        "near-bodies",
+    )
+    rest = _links_in_open_buckets(groups, near, sets, threshold)
+    return near.unionByName(rest).unionByName(copies).withColumnsRenamed({"id": "article_id", "rep": "duplicate_of"})
+
+
+def _links_in_open_buckets(groups: DataFrame, near: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Further links, from buckets that ``near`` has not made one component."""
+    components = component_labels(near, "id", "rep").withColumnRenamed("item", "id")
+    labelled = (
+        groups.where(F.col("members") > 2)
+        .join(components, "id", "left")
+        .select("band", "bucket", "id", "members", F.coalesce("component", "id").alias("component"))
+    )
+    still_open = (
+        labelled.groupBy("band", "bucket")
+        .agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+        .where(F.col("_low") != F.col("_high"))
+        .select("band", "bucket")
+    )
+    blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
+    rows = (
+        labelled.join(still_open, ["band", "bucket"])
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"i": F.least("block", "_other"), "j": F.greatest("block", "_other")})
+        .join(sets.select("id", "shingles"), "id")
+        .select("band", "bucket", "i", "j", "block", "id", "component", "shingles")
+    )
+    kind = "id long, rep long, similarity double, containment double"
+    return rows.groupBy("band", "bucket", "i", "j").applyInArrow(_joining_links(threshold), kind).distinct()
+
+
+def _joining_links(threshold: float):
+    """Links that join components within one block of a bucket, or between two blocks.
+
+    Every pair of members in different components is looked at; of the links found,
+    those that join nothing new are left out, so there are fewer than members.
+    """
+
+    def links(key: tuple, rows: pa.Table) -> pa.Table:
+        i, j = key[2].as_py(), key[3].as_py()
+        rows = rows.sort_by("id")
+        block, ids, component = (rows.column(c).to_numpy().copy() for c in ("block", "id", "component"))
+        sets = [x.values.to_numpy() for x in rows.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        right = np.flatnonzero(block == j)
+        # Who has each shingle: shingles in order, and beside each its owner.
+        shingles, owners = np.concatenate([sets[y] for y in right] or [[]]), np.repeat(right, sizes[right])
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], owners[order]
+        found = []
+        for x in np.flatnonzero(block == i):
+            first, end = np.searchsorted(shingles, sets[x]), np.searchsorted(shingles, sets[x], "right")
+            count = end - first
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common = np.bincount(owners[at], minlength=len(ids))
+            containment = common / np.minimum(sizes, sizes[x])
+            similarity = common / (sizes + sizes[x] - common)
+            near = np.flatnonzero((np.maximum(similarity, containment) >= threshold) & (component != component[x]))
+            joined, where = np.unique(component[near], return_index=True)
+            for y in near[where]:
+                found.append((max(ids[x], ids[y]), min(ids[x], ids[y]), similarity[y], containment[y]))
+            component[np.isin(component, joined)] = component[x]
+        columns = list(zip(*found)) or [[]] * 4
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["id", "rep", "similarity", "containment"])
+
+    return links

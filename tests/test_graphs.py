@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from article_mart.operators import near_duplicates
 from article_mart.operators.graph import connected_components
 from article_mart.operators.near_duplicates import near_duplicate_pairs, with_shingles
 from article_mart.operators.stories import story_clusters
@@ -106,3 +109,17 @@ def test_halved_rewritten_and_identical_bodies_are_found(spark):
     found = {(p.article_id, p.duplicate_of): p for p in near_duplicate_pairs(df).collect()}
     assert set(found) == {(2, 1), (3, 1), (4, 1)}
     assert found[2, 1].similarity == 1 and found[3, 1].similarity < 0.6 and found[3, 1].containment == 1
+
+
+@pytest.mark.parametrize("block_rows", [1000, 2])
+def test_cut_bodies_are_found_behind_others_with_the_same_opening(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
+    rnd = random.Random(6)
+    byline = [f"agency{i}" for i in range(8)]
+    whole = [byline + [f"{i}w{rnd.randrange(500)}" for _ in range(300)] for i in range(8)]
+    # The smallest id resembles no other body; five of the rest come back cut to a tenth.
+    bodies = whole + [words[:38] for words in whole[3:]]
+    df = _articles(spark, [(i + 1, None, None, " ".join(b)) for i, b in enumerate(bodies)])
+    found = {(p.article_id, p.duplicate_of): p for p in near_duplicate_pairs(df).collect()}
+    assert set(found) == {(i + 6, i + 1) for i in range(3, 8)}
+    assert all(p.containment == 1 and p.similarity < 0.2 for p in found.values())
