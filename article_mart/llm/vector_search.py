@@ -7,8 +7,9 @@ is, which leaves short and long edges in all directions.  A query runs a beam se
 in every shard, and the best of all shards are its answer.
 
 Searches go by distance.  An inner product becomes one by an added component that
-brings all vectors to the length of the longest: the largest product is then the
-smallest distance.  Equal vectors are one node, so copies neither crowd the graph nor
+brings all vectors of a shard to the length of its longest: the largest product is then
+the smallest distance.  Beside a far longer vector the others would all look alike, so
+a shard holds vectors of similar length only.  Equal vectors are one node, so copies neither crowd the graph nor
 the beam.  Results carry the exact inner product of the original vectors.
 """
 
@@ -55,16 +56,23 @@ def nearest_vectors(
         known.groupBy("same").agg(F.sort_array(F.collect_list("vec")).alias("ids"), F.first("v").alias("v")),
         "graph-nodes",
     )
-    if nodes.isEmpty():
+    nodes = nodes.withColumn("scale", _scale("v"))
+    places, shards = [], 0
+    for scale, count in nodes.groupBy("scale").count().orderBy("scale").collect():
+        places.append((scale, shards, count // SHARD_VECTORS + 1))
+        shards += places[-1][2]
+    if not places:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id} long, score double")
-    longest = nodes.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x))).first()[0]
-    shards = nodes.count() // SHARD_VECTORS + 1
+    places = vectors.sparkSession.createDataFrame(places, "scale long, first int, shards int")
     parts = asked.count() // QUERY_ROWS + 1
-    placed = nodes.select(
-        F.pmod(F.xxhash64("same"), F.lit(shards)).cast("int").alias("shard"), F.size("v").alias("width"), "ids", "v"
+    placed = nodes.join(F.broadcast(places), "scale").select(
+        (F.col("first") + F.pmod(F.xxhash64("same"), "shards")).cast("int").alias("shard"),
+        F.size("v").alias("width"),
+        "ids",
+        "v",
     )
     placed = placed.repartition(shards, "shard", "width")  # a shard is small to read but long to work on
-    graphs = stored(placed.groupBy("shard", "width").applyInArrow(_graph(longest), _graph_kind(placed)), "graph")
+    graphs = stored(placed.groupBy("shard", "width").applyInArrow(_graph, _graph_kind(placed)), "graph")
     # Every part of the queries meets every shard; neither side of a task grows with the tables.
     everywhere = asked.select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
@@ -78,7 +86,7 @@ def nearest_vectors(
     found = (
         graphs.groupBy(*keys)
         .cogroup(everywhere.groupBy(*keys))
-        .applyInArrow(_searched(longest, k), "query_id long, vec long, score double")
+        .applyInArrow(_searched(k), "query_id long, vec long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec")
     return (
@@ -94,6 +102,12 @@ def _distinct(vectors: DataFrame, id: str, vector: str) -> DataFrame:
     return rows.withColumn("same", F.sha2(F.to_json(F.struct("v")), 256)).dropDuplicates(["vec", "same"])
 
 
+def _scale(vector: str):
+    """The same number for vectors whose lengths differ by less than a factor of four; 0 from 1/2 to 2."""
+    length = F.aggregate(vector, F.lit(0.0), lambda s, x: F.hypot(s, x.cast("double")))
+    return F.floor(F.log2(length) / 2 + 0.5)
+
+
 def _graph_kind(placed: DataFrame) -> str:
     v = placed.schema["v"].dataType.simpleString()
     return f"shard int, width int, node int, ids array<bigint>, v {v}, edges array<int>"
@@ -105,30 +119,28 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _levelled(x: np.ndarray, longest: float) -> np.ndarray:
-    """Vectors with the added component, scaled to length 1."""
-    rest = np.sqrt(np.maximum(longest - (x * x).sum(axis=1), 0))
-    return (np.column_stack([x, rest]) / np.sqrt(longest)).astype(np.float32)
+def _levelled(x: np.ndarray) -> np.ndarray:
+    """Vectors of a shard with the added component, scaled to length 1."""
+    x = x / np.abs(x).max()
+    squares = (x * x).sum(axis=1)
+    longest = squares.max()
+    return (np.column_stack([x, np.sqrt(longest - squares)]) / np.sqrt(longest)).astype(np.float32)
 
 
-def _graph(longest: float):
+def _graph(nodes: pa.Table) -> pa.Table:
     """Neighbours of every node of one shard."""
-
-    def graph(nodes: pa.Table) -> pa.Table:
-        edges = build_graph(_levelled(_matrix(nodes.column("v")), longest))
-        kept = [row[row >= 0] for row in edges]
-        return pa.table(
-            {
-                "shard": nodes.column("shard"),
-                "width": nodes.column("width"),
-                "node": pa.array(np.arange(len(edges), dtype=np.int32)),
-                "ids": nodes.column("ids"),
-                "v": nodes.column("v"),
-                "edges": pa.array(kept, pa.list_(pa.int32())),
-            }
-        )
-
-    return graph
+    edges = build_graph(_levelled(_matrix(nodes.column("v"))))
+    kept = [row[row >= 0] for row in edges]
+    return pa.table(
+        {
+            "shard": nodes.column("shard"),
+            "width": nodes.column("width"),
+            "node": pa.array(np.arange(len(edges), dtype=np.int32)),
+            "ids": nodes.column("ids"),
+            "v": nodes.column("v"),
+            "edges": pa.array(kept, pa.list_(pa.int32())),
+        }
+    )
 
 
 def build_graph(points: np.ndarray) -> np.ndarray:
@@ -216,7 +228,7 @@ def _distances(points: np.ndarray, x: np.ndarray, near: np.ndarray) -> np.ndarra
     return np.where(near < 0, np.inf, np.maximum(found, 0)).astype(np.float32)
 
 
-def _searched(longest: float, k: int):
+def _searched(k: int):
     """The best of one shard for every query."""
 
     def searched(graph: pa.Table, queries: pa.Table) -> pa.Table:
@@ -229,14 +241,15 @@ def _searched(longest: float, k: int):
             edges = np.full((len(ids), DEGREE), -1, np.int32)
             for i, row in enumerate(graph.column("edges").to_pylist()):
                 edges[i, : len(row)] = row
-            points = _levelled(vectors, longest)
+            points = _levelled(vectors)
             start = np.random.default_rng(0).permutation(len(ids))[:1]
             beam = max(SEARCH_BEAM, 2 * k)
             asked, asking = queries.column("vec").to_numpy(), _matrix(queries.column("v"))
             for first in range(0, len(asked), 500):
                 some = asking[first : first + 500]
-                length = np.sqrt((some * some).sum(axis=1, keepdims=True))
-                unit = np.column_stack([some / length, np.zeros(len(some))]).astype(np.float32)
+                unit = some / np.abs(some).max(axis=1, keepdims=True)  # else squares may overflow
+                unit /= np.sqrt((unit * unit).sum(axis=1, keepdims=True))
+                unit = np.column_stack([unit, np.zeros(len(some))]).astype(np.float32)
                 if len(points) <= beam:  # few enough to look at all
                     near = np.tile(np.arange(len(points)), (len(some), 1))
                 else:

@@ -31,6 +31,23 @@ def test_most_true_neighbours_are_found_with_exact_scores(spark, monkeypatch):
     assert hits / (75 * 20) >= 0.95
 
 
+def test_very_long_vectors_do_not_hide_neighbours_of_others(spark):
+    x = np.random.default_rng(8).normal(size=(1500, 16))
+    x[7] *= 10_000
+    x[8] *= 1e200
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_vectors(vectors, vectors.where("vec_id % 20 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, 1500, 20):
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & got[query])
+        assert len(got[query]) == 20
+    assert hits / (75 * 20) >= 0.95
+
+
 def test_few_and_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [3.0, 4.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (3, None), (4, [0.0, 0.0]), (5, [float("inf"), 1.0]), (6, [None, 1.0]), (7, [1.0]), (None, [9.0, 9.0]), (8, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
