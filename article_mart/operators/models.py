@@ -9,19 +9,25 @@ by their wording with k-means and report the label mix of each topic.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from functools import lru_cache
+
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
+    PCA,
     HashingTF,
     IndexToString,
     Normalizer,
     RegexTokenizer,
+    StandardScaler,
     StopWordsRemover,
     StringIndexer,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,24 +107,50 @@ def score_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 
 TOPICS = 8
-WORD_FEATURES = 64
+DIRECTIONS = 256
 FIT_PARTITIONS = 64
 TOP_TERMS = 8
 
 
+@lru_cache(1)
+def _signs() -> np.ndarray:
+    """A random sign for every word feature and direction, the same on every machine."""
+    return np.random.default_rng(SEED).choice(np.array([-1, 1], np.int8), size=(FEATURES, DIRECTIONS))
+
+
+def _projected(weights):
+    return DenseVector(weights.values @ _signs()[weights.indices] / DIRECTIONS**0.5)
+
+
+class SignedProjection(Transformer):
+    """Sparse word weights ``unit`` -> ``projected``, their sums under random signs.
+
+    Distances between articles stay about the same in far fewer dimensions.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("projected", F.udf(_projected, VectorUDT())("unit"))
+
+
 def fit_topics(articles: DataFrame, k: int = TOPICS) -> PipelineModel:
-    """Tokens without stop words -> hashed counts -> IDF -> unit length -> k-means.
+    """Tokens without stop words -> hashed counts -> IDF -> projection -> PCA -> k-means.
 
-    Every word counts, however rare: words share a few features, which keeps common
-    ones from pulling all articles into one topic.  Rows are dealt and ordered by id
-    first, as k-means starts from what it finds in each partition.
+    Every word counts, however rare, and by its own frequency, also in long articles.
+    ``k`` groups differ along fewer than ``k`` directions, so the main ones tell them
+    apart; in the others each article is on its own, and most would end up in one topic.
+    Rows are dealt and ordered by id first, as k-means starts from what it finds in each
+    partition.
     """
     stages = [
         _tokenizer(),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=WORD_FEATURES),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=FEATURES),
         IDF(inputCol="tf", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features", p=2.0),
+        Normalizer(inputCol="weights", outputCol="unit", p=2.0),
+        SignedProjection(),
+        StandardScaler(inputCol="projected", outputCol="centred", withMean=True, withStd=False),
+        PCA(inputCol="centred", outputCol="main", k=max(16, 2 * k)),
+        Normalizer(inputCol="main", outputCol="features", p=2.0),
         KMeans(k=k, seed=SEED, maxIter=30),
     ]
     rows = articles.select("id", F.lower(article_text()).alias("text"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from article_mart.operators import models
@@ -34,3 +36,14 @@ def test_topics_do_not_depend_on_how_rows_are_dealt(spark, sf001):
         for n in (5, 9)
     ]
     assert sizes[0] == sizes[1]
+
+
+def test_long_articles_are_told_apart_by_their_topic(spark):
+    rnd = random.Random(3)
+    shared = [f"s{i}" for i in range(3000)]
+    own = [[f"t{topic}x{i}" for i in range(400)] for topic in range(6)]
+    texts = [" ".join(rnd.choice(own[i % 6] if rnd.random() < 0.3 else shared) for _ in range(900)) for i in range(300)]
+    articles = spark.createDataFrame([(i, "", "", t) for i, t in enumerate(texts)], "id long, title string, description string, content string")
+    rows = articles.select("id", F.col("content").alias("text"))
+    found = models.fit_topics(articles, 6).transform(rows).select("id", "prediction").collect()
+    assert len({(r.id % 6, r.prediction) for r in found}) == len({r.prediction for r in found}) == 6
