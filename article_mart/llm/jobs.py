@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from article_mart.llm.chats import render_chats
+from article_mart.llm.copied_text import without_copied_text
+from article_mart.llm.hard_negatives import hard_negatives
 from article_mart.llm.near_duplicates import near_duplicate_groups
 from article_mart.llm.packing import pack_documents
+from article_mart.llm.phrases import collocations
 from article_mart.llm.pieces import decode_documents, encode_documents
 from article_mart.llm.quality import fit_quality, with_quality
 from article_mart.llm.repeated_passages import without_repeated_passages
@@ -40,6 +43,18 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("document.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def copied_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each document loses to text of documents with smaller ids, and a digest of those it keeps."""
+    found = without_copied_text(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "document.doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def held_out(id: str = "doc_id"):
     """Whether a document's label is left out of learning: a fifth of all, by checksum of the id."""
     return F.crc32(F.col(id).cast("string")) % 5 == 0
@@ -95,6 +110,20 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, near ones of another label, but not as near as its own label's nearest."""
+    vectors = read_table(spark, folder, "embeddings")
+    # A seventh of the labels is off by one, so that wrong neighbours occur for every anchor.
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.withColumn("label", label)
+    return hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together far more often than by chance."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its url: by rule where one fits, else as urls under the rules are judged."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
