@@ -8,9 +8,9 @@ memory of a task is replaced by the prefixes one word longer, and small prefixes
 grouped until a group fills that memory.  The subtree of a group is built on its own,
 by sorting its suffixes.
 
-No phrase occurs more often than its rarest word, so suffixes end before a word that
-is too rare.  Documents are dealt into parts of a few megabytes, and equal suffixes of a
-part travel as one leaf with their number.
+No phrase occurs more often than its rarest word or pair of neighbours, so suffixes end
+before one that is too rare.  Documents are dealt into parts of a few megabytes, and equal
+suffixes of a part travel as one leaf with their number.
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ def collocations(
     empty, a NULL language counts as ``und``, and repeated rows count separately.
     """
     nodes = stored(phrase_counts(docs, least, text, lang), "phrases")
-    total = nodes.where("size(words) = 0").select("lang", F.col("f").alias("n"))
+    # One row for each language, stored so that Spark knows how few they are.
+    total = stored(nodes.where("size(words) = 0").select("lang", F.col("f").alias("n")), "language-words")
     phrases = nodes.where("size(words) > 0")
     counts = phrases.select("lang", F.array_join("words", " ").alias("phrase"), "f")
     candidates = phrases.where("size(words) > 1").select("lang", "words", F.col("f").alias("a"))
@@ -122,8 +123,13 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
         length += 1
         found = grouped(longer_counts(prefixes, length), length)
         prefixes = prefixes.unionByName(found)
+    pairs = by_part.cogroup(prefixes.groupBy("part")).applyInArrow(
+        lambda rows, known: _pair_counts(rows, known, text, lang, parts), counts
+    )
+    frequent = pairs.groupBy("bucket").applyInArrow(lambda rows: _frequent_pairs(rows, least), "part long, pairs binary")
+    prefixes = prefixes.unionByName(frequent, allowMissingColumns=True)
     leaves = by_part.cogroup(prefixes.groupBy("part")).applyInArrow(
-        lambda rows, known: _leaves(rows, known, text, lang),
+        lambda rows, known: _leaves(rows, known, text, lang, parts),
         "lang string, group long, words array<string>, paths binary, complete binary, counts binary",
     )
     nodes = leaves.groupBy("lang", "group").applyInArrow(
@@ -167,9 +173,13 @@ def _parts_of(rows: pa.Table, text: str, lang: str):
 
 
 class _Prefixes:
-    """What is known of the prefixes of one part: their groups, or that they are made longer."""
+    """What is known of the prefixes of one part: their groups, or that they are made longer, and frequent pairs."""
 
-    def __init__(self, known: pa.Table):
+    def __init__(self, known: pa.Table, buckets: int = 0):
+        self.buckets = buckets
+        if buckets:
+            self.pairs = np.sort(joined(unpacked(known.column("pairs").drop_null(), np.uint64), np.uint64))
+        known = known.filter(pc.is_valid(known.column("keys")))
         keys, groups = unpacked(known.column("keys"), np.uint64), unpacked(known.column("groups"), np.int64)
         lengths = known.column("length").to_numpy()
         self.keys, self.groups = [], []
@@ -188,8 +198,11 @@ class _Prefixes:
         """
         n = len(suffixes.words)
         word, frequent = looked_up(self.keys[0], suffixes.keys(np.arange(n), 1))
-        rare = np.append(np.where(frequent, n, np.arange(n)), n)
-        length = np.minimum(suffixes.room, np.minimum.accumulate(rare[::-1])[::-1][:-1] - np.arange(n))
+        length = np.minimum(suffixes.room, _run_lengths(frequent))
+        if self.buckets:
+            follows = length > 1
+            follows[follows] = looked_up(self.pairs, _pair_keys(suffixes, np.flatnonzero(follows), self.buckets))[1]
+            length = np.minimum(length, _run_lengths(follows) + 1)
         # Suffixes that end at a prefix made longer are complete in no group.
         group, decides = np.zeros(n, np.int64), np.full(n, MOST_WORDS + 1, np.int8)
         waiting = np.flatnonzero(length > 0)
@@ -206,6 +219,63 @@ class _Prefixes:
         return word, length, group, decides, waiting
 
 
+def _run_lengths(true: np.ndarray) -> np.ndarray:
+    """How many values in a row are true from each one on."""
+    places = np.arange(len(true))
+    next_false = np.minimum.accumulate(np.where(true, len(true), places)[::-1])[::-1]
+    return next_false - places
+
+
+def _pair_keys(suffixes: _Suffixes, at: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket and half of the hash of the first two words; a false match only leaves a suffix longer than it need be."""
+    keys = suffixes.keys(at, 2)
+    return ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(buckets) << np.uint64(32)) | (keys >> np.uint64(32))
+
+
+def _pair_counts(rows: pa.Table, known: pa.Table, text: str, lang: str, buckets: int) -> pa.Table:
+    """How often each pair of neighbours occurs in a part, if both words are frequent."""
+    keys = []
+    if rows.num_rows:
+        prefixes = _Prefixes(known)
+        for suffixes, _ in _parts_of(rows, text, lang):
+            length = prefixes.placed(suffixes, 0)[1]
+            keys.append(_pair_keys(suffixes, np.flatnonzero(length > 1), buckets))
+    keys, counts = np.unique(joined(keys, np.uint64), return_counts=True)
+    part = rows.column("part")[0].as_py() if rows.num_rows else 0
+    return _by_bucket(part, (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32), counts)
+
+
+def _by_bucket(part: int, bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Keys of a part and their counts, packed by the bucket they are sorted by."""
+    used, begin = np.unique(bucket, return_index=True)
+    spans = list(zip(begin, [*begin[1:], len(keys)]))
+    return pa.table(
+        {
+            "bucket": used,
+            "part": np.full(len(used), part),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+            "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
+        }
+    )
+
+
+def _totals(rows: pa.Table, keys: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a bucket that occur often enough in all parts together, and how often."""
+    index, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.zeros(len(index), np.int64)
+    np.add.at(total, at, np.concatenate(unpacked(rows.column("counts"), np.uint32)))
+    return index[total >= least], total[total >= least]
+
+
+def _frequent_pairs(rows: pa.Table, least: int) -> pa.Table:
+    """Tell each part which of its pairs are frequent enough."""
+    keys = unpacked(rows.column("keys"), np.uint32)
+    index, _ = _totals(rows, keys, least)
+    bucket = np.uint64(rows.column("bucket")[0].as_py()) << np.uint64(32)
+    pairs = [(bucket | own[looked_up(index, own)[1]]).astype(np.uint64).tobytes() for own in keys]
+    return pa.table({"part": rows.column("part"), "pairs": pa.array(pairs, pa.binary())})
+
+
 def _prefix_counts(rows: pa.Table, known: pa.Table | None, text: str, lang: str, length: int, buckets: int) -> pa.Table:
     """How often each prefix of ``length`` words occurs in a part, among those that are still too large when shorter."""
     keys = []
@@ -220,27 +290,14 @@ def _prefix_counts(rows: pa.Table, known: pa.Table | None, text: str, lang: str,
     keys, counts = np.unique(joined(keys, np.uint64), return_counts=True)
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    keys, counts, bucket = keys[order], counts[order], bucket[order]
-    used, begin = np.unique(bucket, return_index=True)
-    spans = list(zip(begin, [*begin[1:], len(keys)]))
-    return pa.table(
-        {
-            "bucket": used,
-            "part": np.full(len(used), rows.column("part")[0].as_py() if rows.num_rows else 0),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-            "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
-        }
-    )
+    part = rows.column("part")[0].as_py() if rows.num_rows else 0
+    return _by_bucket(part, bucket[order], keys[order], counts[order])
 
 
 def _grouped_prefixes(rows: pa.Table, least: int, length: int) -> pa.Table:
     """Fill groups with the prefixes of a bucket that are frequent enough, and tell each part the groups of its own."""
     keys = unpacked(rows.column("keys"), np.uint64)
-    index, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.zeros(len(index), np.int64)
-    np.add.at(total, at, np.concatenate(unpacked(rows.column("counts"), np.uint32)))
-    frequent = total >= least
-    index, total = index[frequent], total[frequent]
+    index, total = _totals(rows, keys, least)
     # Equal suffixes of a part travel as one, so whole suffixes need not be divided.
     longer = (total > GROUP_SUFFIXES) if length < MOST_WORDS else np.zeros(len(total), bool)
     filled = np.cumsum(np.where(longer, 0, np.minimum(total, GROUP_SUFFIXES))) // GROUP_SUFFIXES
@@ -261,12 +318,12 @@ def _grouped_prefixes(rows: pa.Table, least: int, length: int) -> pa.Table:
     )
 
 
-def _leaves(rows: pa.Table, known: pa.Table, text: str, lang: str) -> pa.Table:
+def _leaves(rows: pa.Table, known: pa.Table, text: str, lang: str, buckets: int) -> pa.Table:
     """Distinct suffixes of a part with their number, by language and group; words are numbers in a list beside them."""
     out: dict[str, list] = {name: [] for name in ("lang", "group", "words", "paths", "complete", "counts")}
     found, spelling = [], {}
     if rows.num_rows:
-        prefixes = _Prefixes(known)
+        prefixes = _Prefixes(known, buckets)
         for suffixes, language in _parts_of(rows, text, lang):
             words = suffixes.words
             word, length, group, decides, _ = prefixes.placed(suffixes)
