@@ -63,10 +63,11 @@ def _beginnings(rows: DataFrame) -> DataFrame:
     The hash of a beginning is the exclusive or of its turns' hashes, each of which
     covers the turn's number, so blocks are hashed apart and then put together.
     """
+    missing = [F.isnull(c) for c in ("turn", "role", "said")]  # hashes pass over NULLs
     hashed = rows.select(
         "conv", "part", "turn",
-        F.xxhash64("turn", "role", "said").alias("h1"),
-        F.xxhash64(F.lit(1), "said", "role", "turn").alias("h2"),
+        F.xxhash64("turn", "role", "said", *missing).alias("h1"),
+        F.xxhash64(F.lit(1), "said", "role", "turn", *missing).alias("h2"),
     )
     before = Window.partitionBy("conv").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (

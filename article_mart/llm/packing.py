@@ -19,9 +19,11 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 MOST_TOKENS = 1024
 RANKS = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 
 # Tokens of the vocabulary that stand for a whole mark in the text; the ranks do not list them.
 SPECIAL = {"<|endoftext|>": 50256}
@@ -43,7 +45,7 @@ def pack_documents(
     """Cut every document into sequences of 2**k tokens, ``most`` (a power of two) at the longest.
 
     ``tokenizers`` is the folder that holds the vocabulary, by default that named by
-    ``TOKENIZER_DIR``; the file is read where this is called and sent along.
+    ``TOKENIZER_DIR``; its files are read where this is called and sent along.
     A NULL or empty text is the end token alone; ``<|endoftext|>`` in a text is the one
     token that the vocabulary has for it.  Returns one row per piece: ``id``,
     ``start`` (its document's tokens before it), ``length``, ``token_ids`` (unsigned
@@ -52,13 +54,14 @@ def pack_documents(
     """
     if most < 1 or most & (most - 1):
         raise ValueError(f"the longest sequence must be a power of two, not {most}")
-    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
-        ranks = file.read()
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS), "rb") as ranks, open(os.path.join(folder, VOCABULARY), "rb") as whole:
+        ranks, whole = ranks.read(), whole.read()
     rows = docs.select(F.col(id).alias("doc"), F.col(text).alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(_encoding(ranks).encode, allowed_special="all")
+        encode = partial(_token_ids, ranks, whole)
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 yield _pieces(batch.slice(first, 200), encode, most, end_token)
@@ -92,6 +95,19 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=known, special_tokens=SPECIAL)
 
 
+@lru_cache(1)
+def _tokenizer(whole: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(whole)
+
+
+def _token_ids(ranks: bytes, whole: bytes, text: str) -> list[int]:
+    """Token ids of a text; the slower library takes the rare ones with more white space in a row than the other can match."""
+    try:
+        return _encoding(ranks).encode(text, allowed_special="all")
+    except ValueError:
+        return _tokenizer(whole).encode(text, add_special_tokens=False).ids
+
+
 def _pieces(batch: pa.RecordBatch, encode, most: int, end_token: int) -> pa.RecordBatch:
     row, start, length, ids, total = [], [], [], [], []
     for i, text in enumerate(batch.column("text").to_pylist()):

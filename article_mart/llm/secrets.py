@@ -12,7 +12,9 @@ hold looks like a live credential.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -50,10 +52,21 @@ def find_secrets(
     true below ``COPIED_OWNERS`` owners.  Of the kind ``bare`` only live ones are
     listed.  A NULL or empty text has none.  A NULL owner counts as one owner.
     """
+    found = _secrets_by_row(docs, id, text, repository, owner)
+    return found.select(F.col("doc").alias(id), "secrets")
+
+
+def _row_key(id: str, text: str):
+    """Tells rows apart by id and text."""
+    return F.xxhash64(id, text, F.isnull(id), F.isnull(text))
+
+
+def _secrets_by_row(docs: DataFrame, id: str, text: str, repository: str, owner: str) -> DataFrame:
+    """As ``find_secrets``, with the key of each row: (doc, row, secrets)."""
     rows = docs.select(
         F.col(id).alias("doc"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
-        F.xxhash64(id, text).alias("row"),
+        _row_key(id, text).alias("row"),
         F.xxhash64(owner).alias("owner"),
         F.xxhash64(repository).alias("repository"),
     )
@@ -91,7 +104,7 @@ def find_secrets(
     )
     kind = judged.schema["secrets"].dataType.simpleString()
     return found.join(judged, "row", "left").select(
-        F.col("doc").alias(id), F.coalesce("secrets", F.array().cast(kind)).alias("secrets")
+        "doc", "row", F.coalesce("secrets", F.array().cast(kind)).alias("secrets")
     )
 
 
@@ -108,15 +121,15 @@ def redact_secrets(
     Texts without secrets stay exactly as they are.  Rows that repeat an id with
     another text are redacted by their own secrets only.
     """
-    secrets = find_secrets(docs.select(id, text, *{repository, owner} - {id, text}), id, text, repository, owner)
+    secrets = _secrets_by_row(docs.select(id, text, *{repository, owner} - {id, text}), id, text, repository, owner)
     found = stored(
         secrets.where(F.size("secrets") > 0).select(
-            F.col(id).alias("_doc"), F.transform("secrets", lambda s: F.struct(s["start"], s["end"])).alias("_spans")
+            F.col("row").alias("_row"), F.transform("secrets", lambda s: F.struct(s["start"], s["end"])).alias("_spans")
         ),
         "secret-places",
-    ).groupBy("_doc").agg(F.flatten(F.collect_set("_spans")).alias("_spans"))
+    ).groupBy("_row").agg(F.first("_spans").alias("_spans"))
     columns = [F.col(c) for c in docs.columns if c != text]
-    both = docs.join(found, docs[id].eqNullSafe(found["_doc"]), "left")
+    both = docs.join(found, _row_key(id, text) == found["_row"], "left")
     rows = both.select(F.struct(*columns).alias("row"), F.col(text).alias("text"), F.col("_spans").alias("spans"))
     kind = rows.schema["row"].dataType.simpleString()
 
@@ -152,9 +165,11 @@ def spans_of(text: str) -> list[tuple[str, int, int, str]]:
         found += [("assign", *m.span(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span(), m[0]) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), m[0]) for m in _HEX.finditer(text)]
-    taken = [(start, end) for _, start, end, _ in found]
+    taken = sorted((start, end) for _, start, end, _ in found)
+    reach = [0, *accumulate((end for _, end in taken), max)]
     for m in _BARE.finditer(text):
-        if _MIXED.match(m[0]) and not any(m.start() < end and start < m.end() for start, end in taken):
+        # Of the spans that begin before this one ends, none may reach into it.
+        if _MIXED.match(m[0]) and reach[bisect_left(taken, (m.end(),))] <= m.start():
             found.append(("bare", *m.span(), m[0]))
     return found
 

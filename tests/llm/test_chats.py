@@ -29,6 +29,13 @@ def test_only_conversations_that_none_continues_stay(spark, monkeypatch, block):
     assert got == expected
 
 
+def test_a_missing_role_is_not_a_missing_text(spark):
+    rows = [(1, 0, None, "user"), (2, 0, "user", None), (3, 0, "user", None)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: r.text for r in render_chats(turns).collect()}
+    assert got == {1: "<|im_start|>\nuser<|im_end|>\n", 2: "<|im_start|>user\n<|im_end|>\n"}
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", None), (1, 0, "user", None), (1, None, None, "x<|im_end|>"), (None, 0, "user", "gone"), (2, 0, "b", "2"), (2, 0, "a", "1")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from article_mart.llm.packing import pack_documents, piece_lengths, write_buckets
 
-TEXTS = ["Hello, world!  It's 42.", "", "<|endoftext|> is a token", "a <|endoftext|> b<|endoftext|><|endoftext|>\n <|endoftext| >", "été 日本 🙂\n\n\t x", "word " * 3000, " " * 5000]
+TEXTS = ["Hello, world!  It's 42.", "", "<|endoftext|> is a token", "a <|endoftext|> b<|endoftext|><|endoftext|>\n <|endoftext| >", "été 日本 🙂\n\n\t x", "word " * 3000, " " * 5000, "a" + " " * 1_300_000 + "b"]
 
 
 def test_pieces_hold_every_token_once(spark, scratch):
