@@ -108,7 +108,8 @@ def score_lines(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 TOPICS = 8
 DIRECTIONS = 256
-FIT_PARTITIONS = 64
+FIT_ROWS = 100_000
+STARTS = 5
 TOP_TERMS = 8
 
 
@@ -138,8 +139,9 @@ def fit_topics(articles: DataFrame, k: int = TOPICS) -> PipelineModel:
     Every word counts, however rare, and by its own frequency, also in long articles.
     ``k`` groups differ along fewer than ``k`` directions, so the main ones tell them
     apart; in the others each article is on its own, and most would end up in one topic.
-    Rows are dealt and ordered by id first, as k-means starts from what it finds in each
-    partition.
+    K-means may settle on groups that merge two topics, so the cheapest result of several
+    starts counts.  Rows are dealt and ordered by id first, as it starts from what it finds
+    in each partition.
     """
     stages = [
         _tokenizer(),
@@ -148,14 +150,25 @@ def fit_topics(articles: DataFrame, k: int = TOPICS) -> PipelineModel:
         IDF(inputCol="tf", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="unit", p=2.0),
         SignedProjection(),
+    ]
+    rows = articles.select("id", F.lower(article_text()).alias("text"))
+    projection = Pipeline(stages=stages).fit(rows)
+    projected = _dealt(stored(projection.transform(rows).select("id", "projected"), "projected-articles"))
+    stages = [
         StandardScaler(inputCol="projected", outputCol="centred", withMean=True, withStd=False),
         PCA(inputCol="centred", outputCol="main", k=max(16, 2 * k)),
         Normalizer(inputCol="main", outputCol="features", p=2.0),
-        KMeans(k=k, seed=SEED, maxIter=30),
     ]
-    rows = articles.select("id", F.lower(article_text()).alias("text"))
-    rows = rows.repartition(FIT_PARTITIONS, "id").sortWithinPartitions("id")
-    return Pipeline(stages=stages).fit(rows)
+    directions = Pipeline(stages=stages).fit(projected)
+    features = _dealt(stored(directions.transform(projected).select("id", "features"), "article-features"))
+    fits = [KMeans(k=k, seed=SEED + i, maxIter=30).fit(features) for i in range(STARTS)]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return PipelineModel([*projection.stages, *directions.stages, best])
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """The rows dealt and ordered by id, in a way that depends on their number only."""
+    return rows.repartition(rows.count() // FIT_ROWS + 8, "id").sortWithinPartitions("id")
 
 
 def topic_report(model: PipelineModel, articles: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from article_mart.operators import models
@@ -38,8 +39,9 @@ def test_topics_do_not_depend_on_how_rows_are_dealt(spark, sf001):
     assert sizes[0] == sizes[1]
 
 
-def test_long_articles_are_told_apart_by_their_topic(spark):
-    rnd = random.Random(3)
+@pytest.mark.parametrize("seed", [3, 4, 5])
+def test_long_articles_are_told_apart_by_their_topic(spark, seed):
+    rnd = random.Random(seed)
     shared = [f"s{i}" for i in range(3000)]
     own = [[f"t{topic}x{i}" for i in range(400)] for topic in range(6)]
     texts = [" ".join(rnd.choice(own[i % 6] if rnd.random() < 0.3 else shared) for _ in range(900)) for i in range(300)]
