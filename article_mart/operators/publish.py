@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from article_mart.operators.star import dim_date, dim_source, enrich, fact
-from article_mart.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMNS, STAR_SCHEMAS
+from article_mart.operators.stored_counts import COUNTS, count_labels, renew_counts
+from article_mart.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMNS, PUBLISHED_SCHEMAS, STAR_SCHEMAS
 from article_mart.session import stored
+from article_mart.sources import publications
 from article_mart.sources.lake import (
     partition_files,
     point_partitions,
     read_star_table,
     replace_partitions,
+    replace_table,
+    table_exists,
     table_location,
     version_folder,
     write_parquet,
@@ -40,16 +44,20 @@ def rebuild_star(articles: DataFrame, root: str, run_stamp: datetime) -> Rebuild
     """Replace the whole star under ``root`` from the article table.
 
     Writes the date dimension, the source dimension, then the fact partitioned by
-    year and month.  The articles are read and labelled once; the three tables come
+    year and month, and label counts where they are stored beside it.  The articles are read and labelled once; the three tables come
     from a stored copy without descriptions and bodies.  Counts are taken from the
     files of each table.
     """
     spark = articles.sparkSession
-    enriched = enrich(articles, run_stamp).drop("article_text", "content", "description")
-    extracted = stored(enriched, "enriched")
+    extracted = _extracted(articles, run_stamp)
     write_parquet(dim_date(extracted), table_location(root, "dim_date"))
     write_parquet(dim_source(extracted), table_location(root, "dim_source"))
     write_parquet(fact(extracted), table_location(root, "fact_articles"), FACT_PARTITION_COLUMNS)
+    if table_exists(spark, table_location(root, COUNTS)):
+        counts = count_labels(read_star_table(spark, root, "fact_articles"))
+        write_parquet(counts, table_location(root, COUNTS), FACT_PARTITION_COLUMNS)
+    for table in PUBLISHED_SCHEMAS:
+        publications.record_rebuild(spark, table_location(root, table))
     report = RebuildReport(
         rows_extracted=extracted.count(),
         rows_written={table: read_star_table(spark, root, table).count() for table in STAR_SCHEMAS},
@@ -58,6 +66,11 @@ def rebuild_star(articles: DataFrame, root: str, run_stamp: datetime) -> Rebuild
     return report
 
 
+def _extracted(articles: DataFrame, run_stamp: datetime) -> DataFrame:
+    """The labelled articles, stored without descriptions and bodies."""
+    return stored(enrich(articles, run_stamp).drop("article_text", "content", "description"), "enriched")
+
+
 def read_fact(spark, root: str) -> DataFrame:
     """The published fact in its declared column order."""
     return read_star_table(spark, root, "fact_articles").select(*FACT_COLUMNS)
@@ -85,28 +98,68 @@ def overwrite_changed_months(spark, table: str, articles: DataFrame, run_stamp:
 
     Unchanged months keep their files (and their old run stamp); changed and
     new months are written from the current articles; months with no rows
-    left are removed.  Returns the changed partitions.
+    left are removed.  The dimensions in the same database become what a full rebuild
+    would make of them.  Returns the changed partitions.
     """
-    new = stored(fact(enrich(articles, run_stamp)), "new-fact")
+    extracted = _extracted(articles, run_stamp)
+    new = fact(extracted)
     changed = stored(changed_partitions(published_fact(spark, table), new), "changed-months")
+    dimensions = {"dim_date": dim_date(extracted), "dim_source": dim_source(extracted)}
+    extend_dimensions(spark, table, dimensions)
     replace_partitions(new.join(changed, _null_safe_keys(new, changed), "left_semi"), table, changed)
+    renew_counts(spark, table, changed)
+    replace_dimensions(spark, table, dimensions)
     return changed
 
 
+def _dimension(spark, fact_table: str, name: str) -> str | None:
+    """A dimension in the database of the catalogued fact, if it is registered there."""
+    table = ".".join([*fact_table.split(".")[:-1], name])
+    return table if spark.catalog.tableExists(table.replace("`", "")) else None
+
+
+def extend_dimensions(spark, fact_table: str, rows: dict[str, DataFrame]) -> None:
+    """Add rows to the dimensions beside a fact before it starts to use them."""
+    for name, wanted in rows.items():
+        table = _dimension(spark, fact_table, name)
+        if table:
+            old = spark.table(table)
+            replace_dimensions(spark, fact_table, {name: old.unionByName(wanted).distinct()})
+
+
+def replace_dimensions(spark, fact_table: str, rows: dict[str, DataFrame]) -> None:
+    """Let the dimensions beside a fact consist of ``rows``; those that do already keep their files."""
+    for name, wanted in rows.items():
+        table = _dimension(spark, fact_table, name)
+        if table:
+            wanted, old = stored(wanted, name), spark.table(table)
+            if not (wanted.exceptAll(old).isEmpty() and old.exceptAll(wanted).isEmpty()):
+                replace_table(wanted, table)
+
+
 def upsert_fact(spark, table: str, articles: DataFrame, run_stamp: datetime) -> DataFrame:
     """Merge the current articles into the catalogued fact by ``article_id``.
 
     Every article gives a fresh fact row that replaces the published row with its
     id or is added; published rows of deleted articles stay.  Only partitions
-    that gain, lose or change rows are rewritten.  Returns those partitions.
+    that gain, lose or change rows are rewritten.  The dimensions in the same database
+    gain what is new and lose what no fact uses any more.  Returns those partitions.
     """
     old = published_fact(spark, table)
-    new = stored(fact(enrich(articles, run_stamp)), "new-fact")
+    extracted = _extracted(articles, run_stamp)
+    new = fact(extracted)
     replaced = old.join(new.select("article_id"), "article_id", "left_semi")
     months = new.select(*PARTITION_KEYS).unionByName(replaced.select(*PARTITION_KEYS)).distinct()
     affected = stored(months, "affected-months")
     merged = new.unionByName(old.join(new.select("article_id"), "article_id", "left_anti"))
+    extend_dimensions(spark, table, {"dim_date": dim_date(extracted), "dim_source": dim_source(extracted)})
     replace_partitions(merged.join(affected, _null_safe_keys(merged, affected), "left_semi"), table, affected)
+    renew_counts(spark, table, affected)
+    for name, key in (("dim_date", "date_key"), ("dim_source", "source_id")):
+        dimension = _dimension(spark, table, name)
+        if dimension:
+            used = spark.table(table).select(key)
+            replace_dimensions(spark, table, {name: spark.table(dimension).join(used, key, "left_semi")})
     return affected
 
 

@@ -2,9 +2,10 @@
 
 Tables are external: the catalog points at the folders under the lake root and
 uses the declared schemas, so types hold even for an empty or all-undated
-fact.  Partitions of the fact are discovered from its folders; a refresh adds
-new partitions and new columns, and reports partitions whose folders vanished
-without removing their entries.
+fact.  Partitions of the fact come from its folder and, for months that were
+republished since, from the record of publications.  A refresh adds new partitions
+and new columns, and reports partitions whose folders vanished without removing
+their entries.
 """
 
 from __future__ import annotations
@@ -13,13 +14,27 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from article_mart.schemas import STAR_PARTITIONS, STAR_SCHEMAS
-from article_mart.sources.lake import table_location
+from article_mart.schemas import PUBLISHED_PARTITIONS, PUBLISHED_SCHEMAS
+from article_mart.sources import publications
+from article_mart.sources.lake import (
+    HOME,
+    listed_partitions,
+    months_in,
+    partition_path,
+    set_partitions,
+    table_exists,
+    table_folder,
+    table_location,
+)
 
 log = logging.getLogger(__name__)
 
+# Table property that keeps the number of the last publication the catalog follows.
+SYNCED = "article_mart.synced"
+
 STAR_TABLES = ("dim_date", "dim_source", "fact_articles")
 
 
@@ -28,15 +43,27 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def register_table(spark: SparkSession, database: str, table: str, location: str) -> None:
-    """Create the external table if absent and make its partitions visible."""
-    parts = STAR_PARTITIONS[table]
+    """Create the external table if absent and let it show what was published last."""
+    location = location.rstrip("/")
+    parts = PUBLISHED_PARTITIONS[table]
     partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({_ddl(STAR_SCHEMAS[table])}) "
-        f"USING parquet{partitioned} LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({_ddl(PUBLISHED_SCHEMAS[table])}) "
+        f"USING parquet{partitioned} LOCATION '{location}' TBLPROPERTIES ('{HOME}' = '{location}')"
     )
-    if parts:
-        spark.catalog.recoverPartitions(f"`{database}`.`{table}`")
+    _sync(spark, table, f"`{database}`.`{table}`", location)
+
+
+def add_months(spark: SparkSession, database: str, location: str, months: set[tuple]) -> None:
+    """Show months that were just appended to the folder of the fact, which is registered if it is not yet."""
+    if not spark.catalog.tableExists(f"{database}.fact_articles"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        register_table(spark, database, "fact_articles", location)
+        return
+    table = f"`{database}`.`fact_articles`"
+    new = months - listed_partitions(spark, table)
+    set_partitions(spark, table, {month: partition_path(location.rstrip("/"), month) for month in new})
+    spark.catalog.refreshTable(table)
 
 
 def register_star(spark: SparkSession, root: str, database: str) -> None:
@@ -56,19 +83,6 @@ def catalog_columns(spark: SparkSession, database: str, tables=STAR_TABLES) -> D
     return spark.createDataFrame(rows, schema)
 
 
-def _partition_values(spec: str) -> tuple:
-    values = []
-    for part in spec.split("/"):
-        _, value = part.split("=", 1)
-        values.append(None if value == "__HIVE_DEFAULT_PARTITION__" else int(value))
-    return tuple(values)
-
-
-def listed_partitions(spark: SparkSession, qualified: str) -> set[tuple]:
-    """Partitions the catalog lists for a table (metadata, one row per month)."""
-    return {_partition_values(r[0]) for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-
-
 @dataclass
 class RefreshReport:
     added_partitions: list = field(default_factory=list)
@@ -76,37 +90,85 @@ class RefreshReport:
     added_columns: list = field(default_factory=list)
 
 
+def _sync_partitions(spark: SparkSession, qualified: str, location: str) -> tuple[set, set]:
+    """Let the catalog list the published months and no others; returns added months and those without files.
+
+    A month that was replaced comes from the record of publications, any other from the
+    table's own folder.
+    """
+    record = publications.published(spark, location)
+    through = _synced(spark, qualified)
+    listed = listed_partitions(spark, qualified)
+    own = months_in(spark, location)
+    folders = {month: partition_path(location, month) for month in own if month not in listed}
+    if record.rebuilt > through:
+        folders |= {month: partition_path(location, month) for month in record.returned & (own | listed)}
+    for month, folder in record.folders.items():
+        folders.pop(month, None)
+        if month not in listed or record.since[month] > through:
+            folders[month] = folder
+    set_partitions(spark, qualified, folders)
+    _set_synced(spark, qualified, record.last)
+    removed = {month for month, folder in record.folders.items() if folder is None}
+    return {m for m, folder in folders.items() if folder} - listed, listed - own - record.folders.keys() - removed
+
+
+def _synced(spark: SparkSession, qualified: str) -> int:
+    """The last publication that the catalog follows."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {qualified}").where(F.col("key") == SYNCED).first()
+    return int(found["value"]) if found else 0
+
+
+def _set_synced(spark: SparkSession, qualified: str, publication: int) -> None:
+    if publication != _synced(spark, qualified):
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{SYNCED}' = '{publication}')")
+
+
+def _sync(spark: SparkSession, table: str, qualified: str, location: str) -> tuple[set, set]:
+    """Let a table point to what was published last."""
+    if PUBLISHED_PARTITIONS[table]:
+        return _sync_partitions(spark, qualified, location)
+    folder = publications.published(spark, location).folders.get((None, None)) or location
+    if table_folder(spark, qualified) != folder:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
+    return set(), set()
+
+
 def refresh_table(spark: SparkSession, database: str, table: str, location: str) -> RefreshReport:
-    """Sync one table's catalog entry with its folder.
+    """Sync one table's catalog entry with what was published.
 
-    New columns found in the files are added with ``ALTER TABLE ADD COLUMNS``;
-    new partition folders are added by partition recovery; partitions whose
-    folder vanished are logged, reported and kept, never dropped.
+    New columns found in the files are added with ``ALTER TABLE ADD COLUMNS``.  New
+    months are added, and months that a republish replaced or removed stay so.  Months
+    whose files vanished otherwise are logged, reported and kept, never dropped.
     """
     qualified = f"`{database}`.`{table}`"
+    location = location.rstrip("/")
     report = RefreshReport()
     known = {f.name for f in spark.table(qualified).schema.fields}
-    on_disk = spark.read.option("mergeSchema", "true").parquet(location).schema
-    new_cols = [f for f in on_disk.fields if f.name not in known]
+    new_cols = {}
+    record, through = publications.published(spark, location), _synced(spark, qualified)
+    written = {folder for month, folder in record.folders.items() if folder and record.since[month] > through}
+    for folder in (location, *sorted(written)):
+        if table_exists(spark, folder):
+            fields = spark.read.option("mergeSchema", "true").parquet(folder).schema.fields
+            new_cols |= {f.name: f.dataType.simpleString() for f in fields if f.name not in known}
     if new_cols:
-        spark.sql(
-            f"ALTER TABLE {qualified} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new_cols)})"
-        )
-        report.added_columns = [f.name for f in new_cols]
-    if STAR_PARTITIONS[table]:
-        before = listed_partitions(spark, qualified)
-        spark.catalog.recoverPartitions(qualified)
-        after = listed_partitions(spark, qualified)
-        files = spark.read.parquet(location).select(*STAR_PARTITIONS[table]).distinct().collect()
-        present = {tuple(r) for r in files}
-        report.added_partitions = sorted(after - before, key=str)
-        report.vanished_partitions = sorted(before - present, key=str)
-        for month in report.vanished_partitions:
-            log.warning("%s: partition %s has no files any more; its entry is kept", qualified, month)
+        spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({', '.join(f'`{name}` {kind}' for name, kind in new_cols.items())})")
+        report.added_columns = list(new_cols)
+    added, vanished = _sync(spark, table, qualified, location)
+    report.added_partitions, report.vanished_partitions = sorted(added, key=str), sorted(vanished, key=str)
+    for month in report.vanished_partitions:
+        log.warning("%s: partition %s has no files any more; its entry is kept", qualified, month)
     spark.catalog.refreshTable(qualified)
     return report
 
 
+def refresh_star(spark: SparkSession, root: str, database: str) -> dict[str, RefreshReport]:
+    """Refresh the three tables and what is registered beside them; returns what changed in each."""
+    tables = [table for table in PUBLISHED_SCHEMAS if spark.catalog.tableExists(f"{database}.{table}")]
+    return {table: refresh_table(spark, database, table, table_location(root, table)) for table in tables}
+
+
 def run_sql(spark: SparkSession, database: str, sql: str) -> DataFrame:
     """Run analyst SQL with ``database`` as the current database.
 

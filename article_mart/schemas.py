@@ -103,5 +103,16 @@ FACT_STORED = T.StructType(
     + [f for f in FACT.fields if f.name in FACT_PARTITION_COLUMNS]
 )
 
+# Label counts kept beside the fact, partitioned as it is.
+SOURCE_MONTH_COUNTS = T.StructType(
+    [T.StructField("source_id", S)]
+    + [T.StructField(c, T.LongType()) for c in ("positive", "negative", "neutral", "articles")]
+    + [T.StructField(c, T.IntegerType()) for c in FACT_PARTITION_COLUMNS]
+)
+
 STAR_SCHEMAS = {"dim_date": DIM_DATE, "dim_source": DIM_SOURCE, "fact_articles": FACT_STORED}
 STAR_PARTITIONS = {"dim_date": (), "dim_source": (), "fact_articles": FACT_PARTITION_COLUMNS}
+
+# Everything that is published and catalogued: the star and what is kept beside it.
+PUBLISHED_SCHEMAS = STAR_SCHEMAS | {"source_month_counts": SOURCE_MONTH_COUNTS}
+PUBLISHED_PARTITIONS = STAR_PARTITIONS | {"source_month_counts": FACT_PARTITION_COLUMNS}

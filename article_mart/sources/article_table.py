@@ -10,29 +10,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES, ARTICLES_DDL
-from article_mart.sources.lake import table_folder
+from article_mart.sources.lake import table_exists, table_folder
 
 LOAD = "load_run"
 
 
-def table_exists(spark: SparkSession, location: str) -> bool:
-    """True when the location already holds a Parquet table.
-
-    Only a missing path or a folder without data files means that there is none;
-    a table that cannot be read is an error, not an absent table.
-    """
-    try:
-        spark.read.parquet(location).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
 def create_articles_table(spark: SparkSession, location: str) -> bool:
     """Create the empty 12-column table at ``location`` if none is there.
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from article_mart.operators.star import enrich, fact
 from article_mart.plans import catalog
 from article_mart.schemas import ARTICLES, FACT_PARTITION_COLUMNS, FACT_STORED
+from article_mart.sources import publications
 from article_mart.sources.article_table import table_exists
 from article_mart.streaming.common import checkpoint_key, landing_stream
 
@@ -55,6 +56,8 @@ def append_batch(batch: DataFrame, batch_id: int, fact_folder: str, stream: str
     """
     spark = batch.sparkSession
     root = fact_folder.rstrip("/")
+    if publications.published(spark, root).folders:
+        raise ValueError("Months of this fact were republished elsewhere; rebuild it before a stream appends to it")
     # Markers are kept per stream: batch ids restart at 0 with a new checkpoint.
     committed, started = f"{root}/{MARKERS}/{stream}", f"{root}/{STARTED}/{stream}"
     if _marked(spark, committed, batch_id):
@@ -90,8 +93,8 @@ def start_fact_append(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, batch_id, fact_folder, stream)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        catalog.register_table(spark, database, "fact_articles", fact_folder)
+        months = batch.select(*FACT_PARTITION_COLUMNS).distinct().collect()  # one short row for each month
+        catalog.add_months(spark, database, fact_folder, {tuple(month) for month in months})
 
     return (
         rows.writeStream.foreachBatch(append)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from article_mart.jobs import exports, reports, star, summaries, upkeep
+from article_mart.jobs import exports, published, reports, star, summaries, upkeep
 from article_mart.operators import duplicates, ingest, stories
 from article_mart.operators import star as dimensions
 from article_mart.plans import articles, summaries as summary_sql
@@ -87,6 +87,9 @@ PAIRS = [
     (upkeep.published_star_report, upkeep.PUBLISHED_STAR_REPORT_SQL),
     (upkeep.remove_repeated_articles, upkeep.REMOVE_REPEATED_ARTICLES_SQL),
     (upkeep.backfill_published_times, upkeep.BACKFILL_PUBLISHED_TIMES_SQL),
+    (published.refresh_published_star, published.REFRESH_PUBLISHED_STAR_SQL),
+    (published.publish_star_releases, published.PUBLISH_STAR_RELEASES_SQL),
+    (published.update_stored_summaries, published.UPDATE_STORED_SUMMARIES_SQL),
 ]
 
 
