@@ -3,9 +3,8 @@
 Export lines are conformed to the loader columns (``sources.exports``) and
 given ordered surrogate ids: rows ordered by export file (binary order) and
 line number get ``M+1, M+2, ...`` after the table's current largest id ``M``,
-without gaps.  Ids come from ``operators.ordering.with_positions``, so no task
-ever sorts the whole load; the text is cleaned and the times parsed after the
-lines are placed.
+without gaps.  An id is the number of lines in earlier files plus the line's position
+in its own, so only file names and line numbers are shuffled and sorted.
 
 A loader run takes a prefix of its file under a row limit: NULL keeps every
 line, ``n >= 0`` the first ``n`` lines, ``n < 0`` all but the last ``-n``.
@@ -19,13 +18,14 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from article_mart.functions.widths import WIDTH_LIMITS, reject_over_limit
 from article_mart.operators.ordering import with_group_positions, with_positions, with_running_total
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
 from article_mart.sources.article_table import LOAD, publish_load, published_loads, read_loads
+from article_mart.sources.csv_files import read_export_lines
 from article_mart.sources.exports import clean_conformed, conform_all, prepared_rows
 from article_mart.session import stored
 
@@ -62,12 +62,39 @@ def finished(lines: DataFrame) -> DataFrame:
     return lines if "published_at" in lines.columns else clean_conformed(lines)
 
 
+def file_sizes(lines: DataFrame) -> DataFrame:
+    """For each export file its ``lines`` and those of all files ``before`` it, in binary order of their names.
+
+    ``numbered`` is true if the line numbers run from 1 without gaps or repeats, so that
+    they are the positions in the file.  Only file names and line numbers are shuffled.
+    """
+    numbers = lines.groupBy("export_file", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    numbered = (F.max("n") == 1) & (F.min("line_no") == 1) & (F.max("line_no") == F.count(F.lit(1)))
+    files = numbers.groupBy("export_file").agg(F.sum("n").alias("lines"), numbered.alias("numbered"))
+    return stored(with_running_total(files, ["export_file"], "lines", "before"), "export-files")
+
+
+def placed_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Add each line's ``position`` in its file and the number of lines in the files ``before``.
+
+    Positions are the line numbers, so no text is shuffled or sorted, except in files that
+    repeat or leave out numbers.  There is one row for each file to join, which Spark
+    broadcasts if they are small enough.
+    """
+    files = file_sizes(lines) if files is None else files
+    known = files.where("numbered").select("export_file", "before")
+    placed = lines.join(known, "export_file").withColumn("position", F.col("line_no"))
+    odd = files.where("NOT numbered").select("export_file", "before")
+    if odd.isEmpty():
+        return placed
+    sorted_lines = with_group_positions(lines.join(odd, "export_file"), "export_file", ["line_no"], "position")
+    return placed.unionByName(sorted_lines)
+
+
 def assign_ids(lines: DataFrame, start_after: int = 0) -> DataFrame:
     """Ids ``start_after + 1 ...`` in (export_file, line_no) order, without gaps."""
-    positioned = with_positions(lines, ["export_file", "line_no"], "_position")
-    return finished(positioned).withColumn(
-        "id", (F.col("_position") + F.lit(start_after)).cast("long")
-    ).drop("_position")
+    id = (F.col("before") + F.col("position") + F.lit(start_after)).cast("long")
+    return finished(placed_lines(lines).withColumn("id", id).drop("before", "position"))
 
 
 def largest_id(spark, table: str) -> int:
@@ -97,30 +124,31 @@ def ingest(
     of being stored.  The load is published all or nothing
     (``sources.article_table.publish_load``).
     """
-    frames = list(frames)
-    spark = frames[0].sparkSession
-    lines = conform_all(*frames)
+    return ingest_lines(conform_all(*frames), table, load_time, row_limit, check_widths)
+
+
+def ingest_lines(
+    lines: DataFrame,
+    table: str,
+    load_time: datetime,
+    row_limit: int | None = None,
+    check_widths: bool = False,
+) -> LoadReport:
+    """As ``ingest``, for lines that are conformed already."""
+    spark = lines.sparkSession
     start = largest_id(spark, table)
-    positioned = with_positions(lines, ["export_file", "line_no"], "_position")
-    read = Observation("read")
-    rows_read = None
+    files = file_sizes(lines)
+    rows_read = int(files.agg(F.sum("lines")).first()[0] or 0)
+    placed = placed_lines(lines, files).withColumn("id", F.col("before") + F.col("position"))
     if row_limit is not None:
-        rows_read = positioned.count()
         keep = spark.range(1).select(kept_lines(F.lit(rows_read), F.lit(row_limit).cast("long"))).first()[0]
-        positioned = positioned.where(F.col("_position") <= keep)
-    else:
-        positioned = positioned.observe(read, F.count(F.lit(1)).alias("rows"))
-    with_ids = finished(positioned).withColumn("id", (F.col("_position") + F.lit(start)).cast("long"))
+        placed = placed.where(F.col("id") <= keep)
+    with_ids = finished(placed.withColumn("id", (F.col("id") + F.lit(start)).cast("long")).drop("before", "position"))
     if check_widths:
         with_ids = with_ids.select(
             *[reject_over_limit(c).alias(c) if c in WIDTH_LIMITS else F.col(c) for c in with_ids.columns]
         )
     inserted = publish_load(article_rows(with_ids, load_time), table)
-    if rows_read is None:
-        try:
-            rows_read = int(read.get["rows"])
-        except Exception:
-            rows_read = inserted
     log.info("Rows read: %d, inserted: %d", rows_read, inserted)
     return LoadReport(
         rows_read=rows_read,
@@ -138,35 +166,20 @@ def ingest_csv_files(
     row_limit: int | None = None,
     check_widths: bool = False,
 ) -> LoadReport:
-    """Load CSV export files of any header shapes (each read with its own header)."""
-    from article_mart.sources.csv_files import read_exports
+    """Load CSV export files of any header shapes (each read with its own header).
 
-    frames = [_number_lines(f) for f in read_exports(spark, paths)]
-    return ingest(frames, table, load_time, row_limit, check_widths)
-
-
-def _number_lines(df: DataFrame) -> DataFrame:
-    """Number the records of each CSV file in file order (1-based).
-
-    A multi-line CSV file is read unsplit by one task, so its records arrive
-    in file order; the position within the file is the record's offset from
-    the file's first record tag.
+    The files are read once; their lines are stored as Parquet where they are read.
     """
-    tagged = df.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
-    first = tagged.groupBy("export_file").agg(F.min("_tag").alias("_first"))
-    return (
-        tagged.join(stored(first, "join-side"), "export_file")
-        .withColumn("line_no", (F.col("_tag") - F.col("_first") + 1).cast("long"))
-        .drop("_tag", "_first")
-    )
+    lines = stored(read_export_lines(spark, paths), "export-lines")
+    return ingest_lines(lines, table, load_time, row_limit, check_widths)
 
 
 def run_lines(prepared: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's landed lines with their 1-based position and the run's keep count.
 
     ``runs`` is the run log (one row per run), joined to the lines by file; a
-    file loaded by two runs gives its lines to both.  Positions come from the
-    distributed ordering, with exact repeats as separate, adjacent lines.
+    file loaded by two runs gives its lines to both.  Exact repeats are separate,
+    adjacent lines.
     """
     per_file = prepared.groupBy("export_file").agg(F.count(F.lit(1)).alias("lines"))
     sized = runs.join(per_file, "export_file").withColumn(
@@ -175,7 +188,7 @@ def run_lines(prepared: DataFrame, runs: DataFrame) -> DataFrame:
     # One row per run: read back from storage, so that Spark broadcasts
     # them if their size in bytes allows and a file holding a third
     # of all lines is never shuffled to one task by this join.
-    positioned = with_group_positions(prepared, "export_file", ["line_no"], "position")
+    positioned = placed_lines(prepared).drop("before")
     return positioned.join(stored(sized, "join-side"), "export_file").where(F.col("position") <= F.col("kept"))
 
 

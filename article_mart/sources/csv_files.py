@@ -1,9 +1,7 @@
 """CSV exports in and out.
 
-``read_export_csv`` reads UTF-8 exports with a header, doubled quotes and
-quoted newlines, keeping every column as text.  One spare trailing column
-catches over-long rows, which fail the read; short rows are padded with NULL.
-Files are grouped by header, each group conformed on its own, then stacked.
+``read_export_lines`` reads UTF-8 exports with doubled quotes and quoted newlines,
+each by its own header, and counts the fields of every record.
 
 ``write_results_csv`` stores a result so that reading it back gives the same
 values: whitespace is never trimmed, quotes are doubled, newlines stay inside
@@ -14,15 +12,18 @@ backslash in front, which reading takes off again.
 
 from __future__ import annotations
 
-import csv
-import io
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from article_mart.schemas import CONFORMED_COLUMNS
+from article_mart.sources.exports import header_names
+
 NULL_MARKER = "\\N"
-_SPARE = "_extra_field"
 
 RESULT_OPTIONS = {
     "header": True,
@@ -57,49 +58,23 @@ def read_results_csv(spark: SparkSession, folder: str, columns) -> DataFrame:
     return stored.select([F.regexp_replace(f"`{c}`", r"\A\\(\\+N)\z", "$1").alias(c) for c in columns])
 
 
-def headers_by_file(spark: SparkSession, paths) -> dict[tuple[str, ...], list[str]]:
-    """Group export files by their header line.
-
-    The first line of every file is found on the executors (the line at the
-    smallest position of the split starting at offset 0), so only one short
-    line per file reaches the driver, never file contents.
-    """
-    lines = spark.read.text(list(paths) if not isinstance(paths, str) else paths).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("pos"),
-        "value",
-    )
-    firsts = (
-        lines.where(F.col("start") == 0)
-        .groupBy("file")
-        .agg(F.min_by("value", "pos").alias("header"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list("file")).alias("files"))
-    )
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for row in firsts.collect():
-        names = tuple(next(csv.reader(io.StringIO(row["header"].lstrip("\ufeff")))))
-        groups.setdefault(names, []).extend(row["files"])
-    return groups
-
-
 class OverlongRowError(ValueError):
-    """An export row has more fields than its header."""
+    """An export record has more fields than its header."""
 
 
-def read_export_csv(spark: SparkSession, paths, header) -> DataFrame:
-    """Read export files sharing one header; every column is text.
+def read_export_lines(spark: SparkSession, paths) -> DataFrame:
+    """Read CSV exports of any headers in one pass, conformed to the loader columns.
 
-    Adds ``export_file`` (the file path) so rows keep their origin.  A row with
-    more fields than the header fills the spare column and raises an error.
+    Each file has its own header.  A record with more fields than that fails the read,
+    also if the extra ones are empty; a shorter one is filled up with NULL.  Every value
+    is text as it stands in the file.  Returns ``export_file``, ``line_no`` (from 1, in the
+    order of the file, blank lines not counted) and the conformed columns.
     """
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in header] + [T.StructField(_SPARE, T.StringType())]
-    )
-    df = (
+    # Read as if there were one column, records of several fields come back whole, and a
+    # multi-line file is read by one task from its beginning to its end.
+    records = (
         spark.read.options(
-            header=True,
+            header=False,
             multiLine=True,
             quote='"',
             escape='"',
@@ -108,22 +83,45 @@ def read_export_csv(spark: SparkSession, paths, header) -> DataFrame:
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             nullValue="\u0000no-null-token",
+            columnNameOfCorruptRecord="record",
         )
-        .schema(schema)
+        .schema("only_field string, record string")
         .csv(list(paths) if not isinstance(paths, str) else paths)
-        .withColumn("export_file", F.col("_metadata.file_path"))
+        .select(F.col("_metadata.file_path").alias("export_file"), "only_field", "record")
     )
-    # A filter, unlike a projection, is never pruned away, so the check runs
-    # whatever columns a later query keeps.
-    checked = df.where(
-        F.when(
-            F.col(_SPARE).isNotNull(),
-            F.raise_error(F.lit("export row has more fields than its header")),
-        ).otherwise(F.lit(True))
-    )
-    return checked.drop(_SPARE)
-
-
-def read_exports(spark: SparkSession, paths) -> list[DataFrame]:
-    """One DataFrame per header shape found among the export files."""
-    return [read_export_csv(spark, files, list(h)) for h, files in headers_by_file(spark, paths).items()]
+    columns = ", ".join(f"{c} string" for c in CONFORMED_COLUMNS)
+    return records.mapInArrow(_conformed_records, f"export_file string, line_no bigint, {columns}")
+
+
+# A field in quotes, whose end may be missing in the last one, or a plain field.
+_FIELD = re.compile(r'(?:^|,)(?:"((?:[^"]+|"")*)(?:"([^,]*)|\Z)|([^,]*))')
+
+
+def split_record(record: str) -> list[str]:
+    """The fields of one CSV record."""
+    fields = []
+    for quoted, rest, plain in _FIELD.findall(record):
+        fields.append(plain or quoted.replace('""', '"') + rest)
+    return fields
+
+
+def _conformed_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file, header, places, line = None, [], [], 0
+    for batch in batches:
+        rows = []
+        for name, only, record in zip(*(column.to_pylist() for column in batch.columns)):
+            fields = [only] if record is None else split_record(record)
+            if name != file:
+                file, line = name, 0
+                header = [field or "" for field in fields]
+                header[0] = header[0].lstrip("\ufeff")
+                places = [header.index(c) if c else len(header) for c in header_names(header).values()]
+                continue
+            line += 1
+            if len(fields) > len(header):
+                raise OverlongRowError(f"{file}: record {line} has {len(fields)} fields, its header {len(header)}")
+            fields += [None] * (len(header) + 1 - len(fields))
+            rows.append((file, line, *[fields[place] for place in places]))
+        kinds = [pa.string(), pa.int64(), *[pa.string()] * len(CONFORMED_COLUMNS)]
+        values = zip(*rows) if rows else [[]] * len(kinds)
+        yield pa.record_batch([pa.array(v, k) for v, k in zip(values, kinds)], ["export_file", "line_no", *CONFORMED_COLUMNS])

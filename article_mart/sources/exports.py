@@ -35,20 +35,20 @@ def source_column(columns) -> str | None:
     return None
 
 
+def header_names(columns) -> dict[str, str | None]:
+    """For each conformed column the header column that supplies it, if there is one."""
+    names = {target: _RENAMES.get(target, target) for target in CONFORMED_COLUMNS}
+    names["source_name"] = source_column(columns)
+    return {target: name if name in columns else None for target, name in names.items()}
+
+
 def conform(df: DataFrame, keep=KEY_COLUMNS) -> DataFrame:
     """Map one header shape onto the conformed columns, values untouched."""
     columns = list(df.columns)
-    null = F.lit(None).cast("string")
-
-    def pick(target: str):
-        if target == "source_name":
-            name = source_column(columns)
-            return F.col(name).cast("string") if name else null
-        header = _RENAMES.get(target, target)
-        return F.col(header).cast("string") if header in columns else null
-
-    kept = [F.col(k) for k in keep if k in columns]
-    return df.select(*kept, *[pick(t).alias(t) for t in CONFORMED_COLUMNS])
+    picked = [
+        (F.col(name) if name else F.lit(None)).cast("string").alias(target) for target, name in header_names(columns).items()
+    ]
+    return df.select(*[F.col(k) for k in keep if k in columns], *picked)
 
 
 def conform_all(*frames: DataFrame, keep=KEY_COLUMNS) -> DataFrame:

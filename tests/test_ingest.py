@@ -217,3 +217,34 @@ def test_a_stop_during_a_load_neither_loses_nor_doubles_lines(spark, scratch, mo
     assert sorted(r.title for r in read_loads(spark, table).collect()) == ["a:1", "a:2", "b:1", "b:2", "b:3"]
     committed = spark.read.parquet(log).where("status = 'committed'").collect()
     assert sorted(r.export_file for r in committed) == ["a", "b"] and 7 not in {r.run_id for r in committed}
+
+
+def test_no_text_is_shuffled_while_csv_files_load(spark, scratch, monkeypatch):
+    """Every plan of the load is looked at as it is written; no exchange carries an article's text."""
+    for name in "ab":
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write("title,content\n" + "".join(f"{name}{i},text\n" for i in range(20)))
+    table, plans = new_table(spark, scratch), []
+    for module, step in ((ingest, "stored"), (ingest, "publish_load")):
+        done = getattr(module, step)
+        keep = lambda df, *args, done=done: plans.append(df._jdf.queryExecution().executedPlan().toString()) or done(df, *args)
+        monkeypatch.setattr(module, step, keep)
+    ingest.ingest_csv_files(spark, scratch + "/*.csv", table, LOAD_TIME)
+    assert [r.title for r in read_loads(spark, table).orderBy("id").collect()] == [f"{n}{i}" for n in "ab" for i in range(20)]
+    assert any("content" in plan for plan in plans)
+    for plan in plans:
+        lines = plan.splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange" in line and "Broadcast" not in line:
+                assert "content" not in lines[i + 1], plan
+
+
+def test_files_with_repeated_or_missing_line_numbers(spark, scratch):
+    lines = feed(spark, {"a": 3, "b": 3, "c": 2})
+    odd = lines.where("title != 'b:2'").unionByName(lines.where("title = 'c:1'"))
+    ids = {}
+    for r in ingest.assign_ids(ingest.conform_all(odd), 10).collect():
+        ids.setdefault(r.title, []).append(r.id)
+    assert {t: sorted(i) for t, i in ids.items()} == {
+        "a:1": [11], "a:2": [12], "a:3": [13], "b:1": [14], "b:3": [15], "c:1": [16, 17], "c:2": [18],
+    }

@@ -39,23 +39,38 @@ def test_export_csv_reading(spark, scratch):
     # Export files made up for the test: BOM, quoted comma, blank line, quoted newline, short row.
     _write(f"{scratch}/a.csv", '\ufefftitle,url\n"x, y","u1"\n\n"multi\nline",u2\nshort\n')
     _write(f"{scratch}/b.csv", "source,title\nAlpha,t\\\nBeta,\"ends \\\"\n")
-    frames = csv_files.read_exports(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"])
-    rows = sorted((tuple(r.asDict().items()) for f in frames for r in f.drop("export_file").collect()), key=str)
-    values = [dict(r) for r in rows]
-    assert {"title": "x, y", "url": "u1"} in values
-    assert {"title": "multi\nline", "url": "u2"} in values
-    assert {"title": "short", "url": None} in values
-    assert {"source": "Alpha", "title": "t\\"} in values
-    assert {"source": "Beta", "title": "ends \\"} in values
-    assert len(values) == 5
-
-
-def test_over_long_export_row_fails(spark, scratch):
-    # A deliberately malformed row, made up for the test: one field more than the header.
-    _write(f"{scratch}/c.csv", "title,url\nx,y,z\n")
-    frames = csv_files.read_exports(spark, [f"{scratch}/c.csv"])
-    with pytest.raises(Exception):
-        frames[0].collect()
+    lines = csv_files.read_export_lines(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"])
+    rows = {(r.export_file[-5:], r.line_no): (r.source_name, r.title, r.url) for r in lines.collect()}
+    assert rows == {
+        ("a.csv", 1): (None, "x, y", "u1"),
+        ("a.csv", 2): (None, "multi\nline", "u2"),
+        ("a.csv", 3): (None, "short", None),
+        ("b.csv", 1): ("Alpha", "t\\", None),
+        ("b.csv", 2): ("Beta", "ends \\", None),
+    }
+
+
+@pytest.mark.parametrize("record", ["x,y,z", "a,b,,c", "a,b,", '"a","b",""', '"a\n,",b,"', ",,"])
+def test_over_long_export_row_fails(spark, scratch, record):
+    # Deliberately malformed rows, made up for the test: more fields than the header.
+    _write(f"{scratch}/c.csv", f"title,url\nfine,1\n{record}\n")
+    with pytest.raises(Exception, match="OverlongRowError"):
+        csv_files.read_export_lines(spark, [f"{scratch}/c.csv"]).collect()
+
+
+def test_fields_of_a_record():
+    expected = {
+        "a,b": ["a", "b"],
+        ",": ["", ""],
+        ",x,": ["", "x", ""],
+        '"a ""q"", b",c': ['a "q", b', "c"],
+        'x "y, z" w,"",\n': ['x "y', ' z" w', "", "\n"],
+        'a,"open, end\n': ["a", "open, end\n"],
+        '"in"side,2': ["inside", "2"],
+        "": [""],
+        "a,\"" + "b,\"\"" * 100_000 + "\"": ["a", "b,\"" * 100_000],
+    }
+    assert {record: csv_files.split_record(record) for record in expected} == expected
 
 
 def test_create_articles_table_never_alters(spark, scratch):
