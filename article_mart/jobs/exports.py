@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from article_mart.schemas import FEED_COLUMNS
 from article_mart.session import run_dir, stored, use_utc
 from article_mart.sources import exports
 from article_mart.sources.article_table import create_load_table, publish_load, publish_loads, read_loads
-from article_mart.sources.tables import read_feeds, read_table
+from article_mart.sources.tables import read_articles, read_feeds, read_table
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +71,23 @@ def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_loads(spark, table)
 
 
+def concurrent_export_loads(spark: SparkSession, folder: str, loaders: int = 3) -> DataFrame:
+    """Several loaders add their share of the export files to one table at the same time; returns what they added."""
+    lines = exports.conform_all(*_feeds(spark, folder))
+    table = new_article_table(spark)
+    publish_load(read_articles(spark, folder), table)
+    loader = F.pmod(F.xxhash64("export_file"), F.lit(loaders))
+    shares = [lines.where(loader == k) for k in range(loaders)]
+    load = inheritable_thread_target(spark)(lambda share: ingest.ingest_lines(share, table, LOAD_TIME))
+    with ThreadPoolExecutor(loaders) as pool:
+        reports = list(pool.map(load, shares))
+    for report in reports:
+        log.info("Rows read: %d, inserted: %d, ids from %s", report.rows_read, report.rows_inserted, report.first_id)
+    origins = [ingest.line_ids(share, report) for share, report in zip(shares, reports)]
+    added = reduce(DataFrame.unionByName, origins).join(read_loads(spark, table), "id")
+    return added.select("id", "export_file", "line_no", *exports.ARTICLE_ORDER, "created_at")
+
+
 def replay_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """The article table rebuilt by replaying the committed runs of the log."""
     lines = exports.conform_all(*_feeds(spark, folder))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from article_mart.functions.sentiment import LABELS
 from article_mart.jobs.star import OVERWRITE_CHANGED_MONTHS_SQL, REBUILD_STAR_SCHEMA_SQL, RUN_STAMP, UPSERT_FACT_SNAPSHOT_SQL
-from article_mart.operators import publish, stored_counts
+from article_mart.operators import authors, publish, stored_counts
+from article_mart.operators.outlets import with_source_ids
 from article_mart.operators.star import SOURCE_DIMENSION_ONE_PER_ID_SQL, UNKNOWN_NAME, display_name, smallest_real_name
 from article_mart.plans import catalog
 from article_mart.schemas import DIM_DATE, FACT_COLUMNS, FACT_PARTITION_COLUMNS
@@ -100,6 +101,24 @@ def update_stored_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return stored_counts.with_changes(before, spark.table(counts))
 
 
+def build_dim_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the author dimension and the links between articles and authors to the star; returns the links with names."""
+    articles = read_articles(spark, folder)
+    root = run_dir(spark, "star")
+    write_parquet(authors.dim_author(articles), table_location(root, "dim_author"))
+    write_parquet(authors.article_authors(articles), table_location(root, "article_authors"))
+    links, names = (spark.read.parquet(table_location(root, table)) for table in ("article_authors", "dim_author"))
+    return links.join(names, "author_key").select("article_id", "author_key", "author_name", "position", "authors")
+
+
+def recover_source_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star with a slug for every article of a named outlet; returns each article's slug and its basis."""
+    use_utc(spark)
+    recovered = stored(with_source_ids(read_articles(spark, folder)), "articles-with-slugs")
+    publish.rebuild_star(recovered.drop("basis"), run_dir(spark, "star"), RUN_STAMP)
+    return recovered.select(F.col("id").alias("article_id"), "source_id", "basis")
+
+
 # Reference SQL (DuckDB) of the jobs above.
 REFRESH_PUBLISHED_STAR_SQL = (
     "SELECT f.article_id, f.date_key, CAST(day(f.date_key) AS INTEGER) AS published_day, f.source_id, n.source_name, "
@@ -122,3 +141,15 @@ UPDATE_STORED_SUMMARIES_SQL = (
     "AS changed FROM now n LEFT JOIN old o ON n.source_id IS NOT DISTINCT FROM o.source_id AND n.published_year IS NOT DISTINCT FROM "
     "o.published_year AND n.published_month IS NOT DISTINCT FROM o.published_month"
 )
+RECOVER_SOURCE_IDS_SQL = r"""
+WITH named AS (SELECT *, lower(replace(source_name, 'İ', 'i̇')) AS name FROM db_articles),
+usual AS (
+  SELECT name, source_id AS usual FROM named WHERE source_id IS NOT NULL AND name IS NOT NULL GROUP BY name, source_id
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, source_id COLLATE "binary") = 1
+), made AS (
+  SELECT *, nullif(trim(regexp_replace(name, '[^\p{L}\p{M}\p{Nd}]+', '-', 'g'), '-'), '') AS made FROM named LEFT JOIN usual USING (name)
+)
+SELECT id AS article_id, coalesce(source_id, usual, made, 'unknown') AS source_id,
+  CASE WHEN source_id IS NOT NULL THEN 'stored' WHEN usual IS NOT NULL THEN 'name' WHEN made IS NOT NULL THEN 'made' ELSE 'none' END AS basis
+FROM made
+"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from article_mart.functions import lexicons
 from article_mart.operators import duplicates, sampling, sketches, stories
 from article_mart.plans import articles as article_plans
-from article_mart.session import use_utc
+from article_mart.session import run_dir, use_utc
 from article_mart.sources.tables import read_articles, read_feeds
 
 SAMPLE_SEED = 7
@@ -43,6 +44,19 @@ def lexicon_word_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return article_plans.lexicon_word_candidates(_articles(spark, folder))
 
 
+def monthly_trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: the twenty words whose use rose most against the month before."""
+    return article_plans.trending_words(_articles(spark, folder))
+
+
+def relabel_with_wider_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """Widen the lexicon by words that lean one way and label every article by both."""
+    articles = _articles(spark, folder)
+    location = run_dir(spark, "wider-lexicon")
+    lexicons.widened_lexicon(article_plans.lexicon_word_candidates(articles)).write.parquet(location)
+    return lexicons.relabelled(articles, spark.read.parquet(location))
+
+
 def syndication_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Per pair of outlets: shared stories that one published first, the other's lag and changes of tone."""
     return stories.syndication_flow(_articles(spark, folder))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from article_mart.functions.widths import WIDTH_LIMITS, reject_over_limit
 from article_mart.operators.ordering import with_group_positions, with_positions, with_running_total
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES
-from article_mart.sources.article_table import LOAD, publish_load, published_loads, read_loads
+from article_mart.sources.article_table import LOAD, append_load, published_loads, read_loads, table_end
 from article_mart.sources.csv_files import read_export_lines
 from article_mart.sources.exports import clean_conformed, conform_all, prepared_rows
 from article_mart.session import stored
@@ -121,8 +121,8 @@ def ingest(
     order.  ``row_limit`` keeps the head of the load in that order: NULL keeps
     every line, ``n >= 0`` the first ``n``, ``n < 0`` all but the last ``-n``.
     With ``check_widths`` a value over its column width fails the load instead
-    of being stored.  The load is published all or nothing
-    (``sources.article_table.publish_load``).
+    of being stored.  The load is published all or nothing, and several loaders may
+    work on a table at the same time (``sources.article_table.append_load``).
     """
     return ingest_lines(conform_all(*frames), table, load_time, row_limit, check_widths)
 
@@ -136,7 +136,8 @@ def ingest_lines(
 ) -> LoadReport:
     """As ``ingest``, for lines that are conformed already."""
     spark = lines.sparkSession
-    start = largest_id(spark, table)
+    end = table_end(spark, table)
+    start = end[1]
     files = file_sizes(lines)
     rows_read = int(files.agg(F.sum("lines")).first()[0] or 0)
     placed = placed_lines(lines, files).withColumn("id", F.col("before") + F.col("position"))
@@ -148,7 +149,7 @@ def ingest_lines(
         with_ids = with_ids.select(
             *[reject_over_limit(c).alias(c) if c in WIDTH_LIMITS else F.col(c) for c in with_ids.columns]
         )
-    inserted = publish_load(article_rows(with_ids, load_time), table)
+    inserted, start = append_load(article_rows(with_ids, load_time), table, end)
     log.info("Rows read: %d, inserted: %d", rows_read, inserted)
     return LoadReport(
         rows_read=rows_read,
@@ -158,6 +159,13 @@ def ingest_lines(
     )
 
 
+def line_ids(lines: DataFrame, report: LoadReport) -> DataFrame:
+    """Which line of which file each article of a load without a row limit came from: (id, export_file, line_no)."""
+    placed = placed_lines(lines.select("export_file", "line_no"))
+    id = F.col("before") + F.col("position") + F.lit((report.first_id or 1) - 1)
+    return placed.select(id.cast("long").alias("id"), "export_file", "line_no")
+
+
 def ingest_csv_files(
     spark,
     paths,

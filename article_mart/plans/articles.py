@@ -176,6 +176,44 @@ def lexicon_word_candidates(articles: DataFrame) -> DataFrame:
     return counts.withColumn("tone", (F.col("positive") - F.col("negative")) / F.col("articles"))
 
 
+def trending_words(articles: DataFrame, most: int = 20) -> DataFrame:
+    """For each month the words whose share of the articles rose most against the month before.
+
+    Months without articles in the month before are left out, and so are words that did
+    not rise.  Ties go to the smaller word.  Shares are compared as exact fractions.
+    """
+    month = F.year("published_at") * 12 + F.month("published_at") - 1
+    dated = articles.where("published_at IS NOT NULL").select(month.alias("month"), F.expr(f"lower({ARTICLE_TEXT_SQL})").alias("text"))
+    totals = dated.groupBy("month").agg(F.count("*").alias("all"))
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))
+    uses = dated.select("month", F.explode(words).alias("word")).groupBy("month", "word").agg(F.count("*").alias("articles"))
+    before = lambda rows, **names: rows.select((F.col("month") + 1).alias("month"), *[c for c in rows.columns if c == "word"], *[F.col(c).alias(n) for c, n in names.items()])
+    compared = (
+        uses.join(totals.join(before(totals, all="all_before"), "month"), "month")
+        .join(before(uses, articles="articles_before"), ["month", "word"], "left")
+        .withColumn("articles_before", F.coalesce("articles_before", F.lit(0)))
+    )
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    # All words of a month have the same denominator.
+    compared = compared.withColumn("gain", wide("articles") * wide("all_before") - wide("articles_before") * wide("all"))
+    best = Window.partitionBy("month").orderBy(F.desc("gain"), "word")
+    return (
+        compared.where("gain > 0")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= most)
+        .withColumn("share", F.col("articles") / F.col("all"))
+        .select(
+            F.floor(F.col("month") / 12).cast("int").alias("published_year"),
+            (F.col("month") % 12 + 1).cast("int").alias("published_month"),
+            "rank",
+            "word",
+            "articles",
+            "share",
+            (F.col("share") - F.col("articles_before") / F.col("all_before")).alias("rise"),
+        )
+    )
+
+
 def source_lexicon_drift(articles: DataFrame) -> DataFrame:
     """Per slug, publication month and lexicon word: how many of the month's
     articles contain the word, their share, and the change in that share since

@@ -42,15 +42,20 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def register_table(spark: SparkSession, database: str, table: str, location: str) -> None:
-    """Create the external table if absent and let it show what was published last."""
-    location = location.rstrip("/")
+def create_table(spark: SparkSession, database: str, table: str, location: str, name: str | None = None) -> None:
+    """Create the external table ``table``, under another ``name`` if one is given, with its declared columns if absent."""
     parts = PUBLISHED_PARTITIONS[table]
     partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({_ddl(PUBLISHED_SCHEMAS[table])}) "
+        f"CREATE TABLE IF NOT EXISTS `{database}`.`{name or table}` ({_ddl(PUBLISHED_SCHEMAS[table])}) "
         f"USING parquet{partitioned} LOCATION '{location}' TBLPROPERTIES ('{HOME}' = '{location}')"
     )
+
+
+def register_table(spark: SparkSession, database: str, table: str, location: str) -> None:
+    """Create the external table if absent and let it show what was published last."""
+    location = location.rstrip("/")
+    create_table(spark, database, table, location)
     _sync(spark, table, f"`{database}`.`{table}`", location)
 
 
@@ -108,7 +113,7 @@ def _sync_partitions(spark: SparkSession, qualified: str, location: str) -> tupl
         if month not in listed or record.since[month] > through:
             folders[month] = folder
     set_partitions(spark, qualified, folders)
-    _set_synced(spark, qualified, record.last)
+    set_synced(spark, qualified, record.last)
     removed = {month for month, folder in record.folders.items() if folder is None}
     return {m for m, folder in folders.items() if folder} - listed, listed - own - record.folders.keys() - removed
 
@@ -119,7 +124,8 @@ def _synced(spark: SparkSession, qualified: str) -> int:
     return int(found["value"]) if found else 0
 
 
-def _set_synced(spark: SparkSession, qualified: str, publication: int) -> None:
+def set_synced(spark: SparkSession, qualified: str, publication: int) -> None:
+    """Note that the catalog follows all publications up to this one."""
     if publication != _synced(spark, qualified):
         spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{SYNCED}' = '{publication}')")
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from article_mart.schemas import ARTICLE_COLUMNS, ARTICLES, ARTICLES_DDL
 from article_mart.sources.lake import table_exists, table_folder
@@ -64,6 +66,38 @@ def publish_load(rows: DataFrame, table: str, load: int | None = None) -> int:
     return spark.read.schema(ARTICLES).parquet(folder).count()
 
 
+def table_end(spark: SparkSession, table: str) -> tuple[int, int]:
+    """Number of the last published load and the largest id; 0 for both if there is none."""
+    last = max(published_loads(spark, table), default=0)
+    return last, int(read_loads(spark, table).agg(F.max("id")).first()[0] or 0)
+
+
+def append_load(rows: DataFrame, table: str, end: tuple[int, int]) -> tuple[int, int]:
+    """Append ``rows`` all at once as the next load, while others may do the same.
+
+    ``end`` is what ``table_end`` said before the rows got ids that follow its largest one.
+    The catalog takes every load number once.  A loader that comes too late for its number
+    moves its ids behind those of the loads before it and tries the next number, so ids
+    stay unique and without gaps.  Returns the number of rows and the id before the first.
+    """
+    spark = rows.sparkSession
+    (last, start), home = end, table_folder(spark, table)
+    rows = rows.select(*ARTICLE_COLUMNS)
+    while True:
+        folder = f"{home}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        try:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({LOAD} = {last + 1}) LOCATION '{folder}'")
+        except AnalysisException as error:
+            if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
+                raise
+            last, now = table_end(spark, table)
+            rows = spark.read.schema(ARTICLES).parquet(folder).withColumn("id", F.col("id") + F.lit(now - start))
+            start = now
+            continue
+        return spark.read.schema(ARTICLES).parquet(folder).count(), start
+
+
 def publish_loads(rows: DataFrame, table: str) -> None:
     """Append many loads, told apart by the column ``load_run``, each of them all at once."""
     spark = rows.sparkSession

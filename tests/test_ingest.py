@@ -225,7 +225,7 @@ def test_no_text_is_shuffled_while_csv_files_load(spark, scratch, monkeypatch):
         with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as f:
             f.write("title,content\n" + "".join(f"{name}{i},text\n" for i in range(20)))
     table, plans = new_table(spark, scratch), []
-    for module, step in ((ingest, "stored"), (ingest, "publish_load")):
+    for module, step in ((ingest, "stored"), (ingest, "append_load")):
         done = getattr(module, step)
         keep = lambda df, *args, done=done: plans.append(df._jdf.queryExecution().executedPlan().toString()) or done(df, *args)
         monkeypatch.setattr(module, step, keep)
@@ -248,3 +248,40 @@ def test_files_with_repeated_or_missing_line_numbers(spark, scratch):
     assert {t: sorted(i) for t, i in ids.items()} == {
         "a:1": [11], "a:2": [12], "a:3": [13], "b:1": [14], "b:3": [15], "c:1": [16, 17], "c:2": [18],
     }
+
+
+def test_loaders_at_the_same_time_lose_and_double_nothing(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    table = new_table(spark, scratch)
+    ingest.ingest([feed(spark, {"old": 3})], table, LOAD_TIME)
+    frames = [feed(spark, {f"{k}a": 4, f"{k}b": k + 1}) for k in range(4)]
+    bad = feed(spark, {"bad": 2}).withColumn("source_name", F.lit("n" * 256))
+
+    def load(frame):
+        try:
+            return ingest.ingest([frame], table, LOAD_TIME, check_widths=True)
+        except Exception:
+            return None
+
+    with ThreadPoolExecutor(5) as pool:
+        reports = list(pool.map(load, [*frames, bad]))
+    assert reports[4] is None and [r.rows_inserted for r in reports[:4]] == [5, 6, 7, 8]
+    rows = {r.id: r.title for r in read_loads(spark, table).collect()}
+    assert sorted(rows) == list(range(1, 3 + 26 + 1)) and len(set(rows.values())) == 29
+    for frame, report in zip(frames, reports):
+        origin = ingest.line_ids(frame, report).collect()
+        assert {rows[r.id] for r in origin} == {f"{r.export_file}:{r.line_no}" for r in origin}
+        assert sorted(r.id for r in origin) == list(range(report.first_id, report.last_id + 1))
+    assert [rows[i] for i in (1, 2, 3)] == ["old:1", "old:2", "old:3"]
+
+
+def test_a_load_number_that_was_taken_meanwhile(spark, scratch):
+    from article_mart.sources.article_table import append_load, table_end
+
+    table = new_table(spark, scratch)
+    end = table_end(spark, table)
+    late = ingest.article_rows(ingest.assign_ids(ingest.prepare_exports(feed(spark, {"late": 2})), end[1]), LOAD_TIME)
+    ingest.ingest([feed(spark, {"first": 3})], table, LOAD_TIME)
+    assert append_load(late, table, end) == (2, 3)
+    assert [r.title for r in read_loads(spark, table).orderBy("id").collect()] == ["first:1", "first:2", "first:3", "late:1", "late:2"]

@@ -131,3 +131,35 @@ def test_files_that_vanish_otherwise_are_reported(spark, star):
     assert set(report.vanished_partitions) == {(2024, 2), (None, None)}
     assert publications.published(spark, table_location(root, "fact_articles")).last == 0
     assert read_star_table(spark, root, "fact_articles").count() == spark.table(f"{database}.fact_articles").count()
+
+
+def test_a_value_that_does_not_fit_its_new_type_changes_nothing(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from article_mart.plans.retyping import retype_table
+
+    publish.rebuild_star(articles(spark, EXAMPLE), scratch, STAMP)
+    facts = publish.read_fact(spark, scratch)
+    older = facts.withColumn("article_id", F.when(F.col("article_id") == 2, "two").otherwise(F.col("article_id").cast("string")))
+    database = "retyped_" + scratch.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database}")
+    older.write.partitionBy("published_year", "published_month").parquet(f"{scratch}/older")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in older.schema)
+    spark.sql(f"CREATE TABLE {database}.fact_articles ({kinds}) USING parquet PARTITIONED BY (published_year, published_month) LOCATION '{scratch}/older'")
+    catalog.register_table(spark, database, "fact_articles", f"{scratch}/older")
+    before = sorted(map(str, spark.table(f"{database}.fact_articles").collect()))
+    with pytest.raises(Exception, match="article_id does not fit bigint: two"):
+        retype_table(spark, database, "fact_articles")
+    assert sorted(map(str, spark.table(f"{database}.fact_articles").collect())) == before and len(before) == 4
+
+    good = older.withColumn("article_id", F.replace("article_id", F.lit("two"), F.lit("2")))
+    good.write.mode("append").partitionBy("published_year", "published_month").parquet(f"{scratch}/good")
+    spark.sql(f"CREATE TABLE {database}.fact_copy ({kinds}) USING parquet PARTITIONED BY (published_year, published_month) LOCATION '{scratch}/good'")
+    spark.sql(f"DROP TABLE {database}.fact_articles")
+    spark.sql(f"ALTER TABLE {database}.fact_copy RENAME TO {database}.fact_articles")
+    catalog.register_table(spark, database, "fact_articles", f"{scratch}/good")
+    assert [tuple(r) for r in retype_table(spark, database, "fact_articles").collect()] == [("article_id", "string", "bigint")]
+    assert retype_table(spark, database, "fact_articles").isEmpty()
+    catalog.refresh_table(spark, database, "fact_articles", f"{scratch}/good")
+    rows = publish.published_fact(spark, f"{database}.fact_articles")
+    assert rows.exceptAll(facts).isEmpty() and rows.count() == 4

@@ -90,6 +90,7 @@ PAIRS = [
     (published.refresh_published_star, published.REFRESH_PUBLISHED_STAR_SQL),
     (published.publish_star_releases, published.PUBLISH_STAR_RELEASES_SQL),
     (published.update_stored_summaries, published.UPDATE_STORED_SUMMARIES_SQL),
+    (published.recover_source_ids, published.RECOVER_SOURCE_IDS_SQL),
 ]
 
 
