@@ -28,6 +28,10 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL = "piece_bpe_32k.model"
 REMEMBERED = 150_000
+
+# Texts whose new stretches are cut at once, a multiple of 500.
+LEARNED_TOGETHER = 2_500
+
 # Stretches of up to so many characters are cut side by side, longer ones singly.
 SIDE_BY_SIDE = 32
 # Added to a character that has no piece, to tell it from the number of a piece.
@@ -257,9 +261,10 @@ def encode_documents(
         others = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
+                if first % LEARNED_TOGETHER == 0:
+                    pieces.learn([t or "" for t in batch.column("text").slice(first, LEARNED_TOGETHER).to_pylist()])
                 some = batch.slice(first, 500)
                 texts = [t or "" for t in some.column("text").to_pylist()]
-                pieces.learn(texts)
                 found = [pieces.encode(t) for t in texts]
                 columns = [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.binary(), pa.float64(), others))]
                 yield pa.record_batch([some.column("doc"), *columns], ["doc", "piece_ids", "score", "others"])
