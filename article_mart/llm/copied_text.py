@@ -29,7 +29,7 @@ from article_mart.llm.words import mixed, text_bytes
 
 COPY_BYTES = 50
 GRAM_BYTES = 20
-PART_BYTES = 12_000_000
+PART_BYTES = 8_000_000
 FIRST_DEPTH = 8
 
 # Bytes of text hashed at once; hashes take eight times as much.
@@ -55,8 +55,7 @@ def without_copied_text(docs: DataFrame, text: str = "text", id: str = "doc_id")
     ``n_bytes``, ``n_removed``, ``removed`` (the longest removed runs, as byte offsets
     with exclusive ends) and ``kept`` (the other bytes; a character may be cut).
     """
-    dealt, parts = dealt_documents(docs, text, PART_BYTES)
-    buckets = parts
+    dealt, buckets = dealt_documents(docs, text, PART_BYTES)
     by_part = dealt.groupBy("part")
     seen = by_part.applyInArrow(
         lambda rows: _hashes(rows, text, id, buckets), "bucket long, part long, single binary, several binary"
