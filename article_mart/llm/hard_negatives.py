@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Numbers in a block of vectors, and anchors that meet a block in one task.
-BLOCK_NUMBERS = 4_000_000
-ANCHOR_ROWS = 250
+BLOCK_NUMBERS = 1_000_000
+ANCHOR_ROWS = 500
 
 # Columns read between two looks at the bounds.
 STEP = 4
@@ -59,7 +59,7 @@ def hard_negatives(
     parts = asked.count() // ANCHOR_ROWS + 1
     # Every part of the anchors meets every block; neither side of a task grows with the tables.
     placed = known.select(
-        F.pmod(F.xxhash64("vec"), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("vec"), F.lit(blocks)).cast("int").alias("block"),  # of the same type on both sides
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
         F.size("v").alias("width"),
         "vec",

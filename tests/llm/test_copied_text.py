@@ -50,7 +50,7 @@ def made_up_documents() -> list[tuple[int | None, str | None]]:
 
 
 @pytest.mark.parametrize("part_bytes, slice_bytes", [(copied_text.PART_BYTES, copied_text.SLICE), (3_000, 64)])
-def test_text_of_earlier_documents_goes(spark, monkeypatch, part_bytes, slice_bytes):
+def test_text_of_earlier_documents_goes(spark, spread, monkeypatch, part_bytes, slice_bytes):
     monkeypatch.setattr(copied_text, "PART_BYTES", part_bytes)
     monkeypatch.setattr(copied_text, "SLICE", slice_bytes)
     documents = made_up_documents()

@@ -26,7 +26,7 @@ def expected(rows, anchors) -> set[tuple]:
 
 
 @pytest.mark.parametrize("block, anchors", [(module.BLOCK_NUMBERS, module.ANCHOR_ROWS), (300, 7)])
-def test_negatives_are_those_of_a_full_comparison(spark, monkeypatch, block, anchors):
+def test_negatives_are_those_of_a_full_comparison(spark, spread, monkeypatch, block, anchors):
     monkeypatch.setattr(module, "BLOCK_NUMBERS", block)
     monkeypatch.setattr(module, "ANCHOR_ROWS", anchors)
     rnd = random.Random(6)

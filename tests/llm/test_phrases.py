@@ -53,7 +53,7 @@ def made_up_documents() -> list[tuple[str | None, str | None]]:
 
 
 @pytest.mark.parametrize("part_bytes, group", [(phrases.PART_BYTES, phrases.GROUP_SUFFIXES), (4_000, 150), (9_000, 9)])
-def test_phrases_are_those_of_a_plain_count(spark, monkeypatch, part_bytes, group):
+def test_phrases_are_those_of_a_plain_count(spark, spread, monkeypatch, part_bytes, group):
     monkeypatch.setattr(phrases, "PART_BYTES", part_bytes)
     monkeypatch.setattr(phrases, "GROUP_SUFFIXES", group)
     documents = made_up_documents()
