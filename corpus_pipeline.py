@@ -1,8 +1,7 @@
 """From raw documents to training sequences, one stage after another.
 
 Each stage takes all that the one before kept.  ``run`` writes what a stage returns
-as Parquet and gives it to the next one, so a stage that fails can start again from
-a finished table.
+as Parquet and gives it to the next one, so no stage repeats the work of those before it.
 """
 
 from __future__ import annotations
