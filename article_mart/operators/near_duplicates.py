@@ -8,7 +8,8 @@ summarise each body; two bodies share a band bucket with probability
 smallest id only, so a heavily syndicated body gives a star of links, never all
 pairs.  Buckets whose members these links leave in several components are then
 compared member by member, in blocks of bounded size.  Every link is verified on
-the two full shingle sets.
+the two full shingle sets.  No join brings a whole bucket, or all copies of a body,
+to one task.
 
 Bodies with equal shingles are collapsed first and stand for each other after
 that.  A body that was cut short has few shingles of the whole one but begins
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from article_mart.functions.text import whitespace_class
 from article_mart.operators.graph import component_labels
+from article_mart.operators.hot_keys import for_each_slice, in_slices, slices_held
 from article_mart.session import stored
 
 SHINGLE_WORDS = 3
@@ -41,6 +43,9 @@ OPENING_WORDS = 8
 # Members of a bucket that are compared with each other in one task.
 BLOCK_ROWS = 1000
 
+# Members of a bucket that meet their smallest id in one task, as long as slices last.
+SLICE_ROWS = 100
+
 
 def with_shingles(articles: DataFrame, text: str = "content") -> DataFrame:
     """Add ``shingles``, distinct 64-bit hashes of the body's word 3-grams, and ``opening``.
@@ -92,31 +97,38 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = THRESHOLD) -> D
     bodies = articles.where(F.col("content").isNotNull()).select("id", "content")
     ordered = F.array_sort("shingles")
     digests = {"_set": F.xxhash64(ordered), "_set2": F.xxhash64(F.lit(1), ordered)}
-    shingled = stored(with_shingles(bodies).withColumns(digests).drop("content"), "shingles")
+    shingled = in_slices(stored(with_shingles(bodies).withColumns(digests).drop("content"), "shingles"), "id")
     sets = stored(
         shingled.groupBy(*digests).agg(
-            F.min("id").alias("id"), F.any_value("shingles").alias("shingles"), F.min("opening").alias("opening")
+            F.min("id").alias("id"),
+            F.any_value("shingles").alias("shingles"),
+            F.min("opening").alias("opening"),
+            slices_held(),
         ),
         "shingle-sets",
     )
     copies = (
-        shingled.select("id", *digests)
-        .join(sets.select(*digests, F.col("id").alias("rep")), list(digests))
+        shingled.select("id", "slice", *digests)
+        .join(for_each_slice(sets.select(*digests, F.col("id").alias("rep"), "slices")), [*digests, "slice"])
         .where(F.col("id") != F.col("rep"))
         .select("id", "rep", F.lit(1.0).alias("similarity"), F.lit(1.0).alias("containment"))
     )
     openings = sets.where(F.col("opening").isNotNull())
     buckets = with_bands(sets).unionByName(openings.select("id", F.lit(-1).alias("band"), F.col("opening").alias("bucket")))
+    buckets = in_slices(buckets, "id")
     shared = (
         buckets.groupBy("band", "bucket")
-        .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("members"))
+        .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("members"), slices_held())
         .where(F.col("members") > 1)
     )
-    groups = stored(buckets.join(shared, ["band", "bucket"]), "shingle-buckets")
-    links = groups.where(F.col("id") != F.col("rep")).select("id", "rep").distinct()
+    groups = stored(buckets.join(for_each_slice(shared), ["band", "bucket", "slice"]), "shingle-buckets")
+    links = groups.where(F.col("id") != F.col("rep")).groupBy("id", "rep").agg(F.max("members").alias("members"))
+    links = stored(in_slices(links, "id", F.ceil(F.col("members") / SLICE_ROWS)), "bucket-links")
     left = sets.select("id", F.col("shingles").alias("_a"))
-    right = sets.select(F.col("id").alias("rep"), F.col("shingles").alias("_b"))
-    sized = links.join(left, "id").join(right, "rep").select(
+    right = for_each_slice(links.groupBy("rep").agg(slices_held())).join(
+        sets.select(F.col("id").alias("rep"), F.col("shingles").alias("_b")), "rep"
+    )
+    sized = links.join(left, "id").join(right, ["rep", "slice"]).select(
         "id", "rep", F.size(F.array_intersect("_a", "_b")).alias("_common"), F.size("_a").alias("_m"), F.size("_b").alias("_n")
     )
     near = stored(
@@ -138,17 +150,17 @@ def _links_in_open_buckets(groups: DataFrame, near: DataFrame, sets: DataFrame,
     labelled = (
         groups.where(F.col("members") > 2)
         .join(components, "id", "left")
-        .select("band", "bucket", "id", "members", F.coalesce("component", "id").alias("component"))
+        .select("band", "bucket", "slice", "id", "members", F.coalesce("component", "id").alias("component"))
     )
     still_open = (
         labelled.groupBy("band", "bucket")
-        .agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+        .agg(F.min("component").alias("_low"), F.max("component").alias("_high"), slices_held())
         .where(F.col("_low") != F.col("_high"))
-        .select("band", "bucket")
+        .select("band", "bucket", "slices")
     )
     blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
     rows = (
-        labelled.join(still_open, ["band", "bucket"])
+        labelled.join(for_each_slice(still_open), ["band", "bucket", "slice"])
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"i": F.least("block", "_other"), "j": F.greatest("block", "_other")})
