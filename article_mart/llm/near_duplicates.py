@@ -17,6 +17,9 @@ document of three words has a full sketch as well.
 5.  Groups whose members are still in several components are compared member by
     member, again by sketch first and then on the full sets.
 
+Members of a group are dealt over tasks in each join with what is known of the group,
+so neither a group of any size nor its smallest id makes one task long.
+
 A pair at a similarity of 0.85 shares no band once in 80,000 times, one at 0.8 once in
 1,500 times.
 """
@@ -33,6 +36,7 @@ from pyspark.sql import types as T
 
 from article_mart.llm.words import Words, mixed, small_slices
 from article_mart.operators.graph import component_labels
+from article_mart.operators.hot_keys import for_each_slice, in_slices, slices_held
 from article_mart.session import stored
 
 SHINGLE_WORDS = 5
@@ -52,6 +56,9 @@ MARGIN = 4.5
 # Members of a group that are compared with each other in one task.
 BLOCK_ROWS = 1000
 
+# Members of a group that meet its smallest id in one task, as long as slices last.
+SLICE_ROWS = 100
+
 
 def near_duplicate_groups(
     docs: DataFrame, id: str = "doc_id", text: str = "text", similar: int = 85
@@ -68,25 +75,23 @@ def near_duplicate_groups(
     """
     docs = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
     sketches = stored(docs.mapInArrow(_sketched, _SKETCH), "sketches")
-    filled = sketches.where("n_shingles > 0 AND doc IS NOT NULL")
+    filled = in_slices(sketches.where("n_shingles > 0 AND doc IS NOT NULL"), "doc")
     classes = stored(
         filled.groupBy("set_a", "set_b", "n_shingles").agg(
             F.min("doc").alias("doc"),
             F.first("registers").alias("registers"),
             F.count(F.lit(1)).alias("copies"),
+            slices_held(),
         ),
         "sketch-classes",
     )
-    links = _links_between(docs, classes, similar)
-    copies = (
-        filled.join(classes.where("copies > 1").select("set_a", "set_b", F.col("doc").alias("first")), ["set_a", "set_b"])
-        .where("doc != first")
-        .select(F.col("doc").alias("item"), "first")
+    components = component_labels(_links_between(docs, classes, similar))
+    copied = (
+        classes.where("copies > 1")
+        .join(components.withColumnRenamed("item", "doc"), "doc", "left")
+        .select("set_a", "set_b", F.coalesce("component", "doc").alias("component"), "slices")
     )
-    components = component_labels(links)
-    grouped = copies.join(
-        components.withColumnRenamed("item", "first"), "first", "left"
-    ).select("item", F.coalesce("component", "first").alias("component"))
+    grouped = filled.join(for_each_slice(copied), ["set_a", "set_b", "slice"]).select(F.col("doc").alias("item"), "component")
     # An id with several texts may be in both lists: the smaller component holds for the id.
     every = grouped.unionByName(components).groupBy("item").agg(F.min("component").alias("component"))
     return (
@@ -115,9 +120,13 @@ def drop_near_duplicates(
 
 def _links_between(docs: DataFrame, classes: DataFrame, similar: int) -> DataFrame:
     """Links (a, b) that connect all classes of similar sets, not every pair of them."""
-    banded = classes.select("doc", "registers").mapInArrow(_bands, "doc long, band long")
-    shared = banded.groupBy("band").agg(F.min("doc").alias("centre"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    groups = stored(banded.join(shared, "band"), "band-groups")
+    banded = in_slices(classes.select("doc", "registers").mapInArrow(_bands, "doc long, band long"), "doc")
+    shared = (
+        banded.groupBy("band")
+        .agg(F.min("doc").alias("centre"), F.count(F.lit(1)).alias("members"), slices_held())
+        .where("members > 1")
+    )
+    groups = stored(banded.join(for_each_slice(shared), ["band", "slice"]), "band-groups")
     # Both sides of this join and of those with the sets grow with the corpus, so neither is ever broadcast.
     sets = stored(
         docs.join(groups.select("doc").distinct().hint("merge"), "doc", "left_semi").mapInArrow(
@@ -126,23 +135,29 @@ def _links_between(docs: DataFrame, classes: DataFrame, similar: int) -> DataFra
         "shingle-sets",
     )
     registers = classes.select("doc", "registers")
-    stars = groups.where("doc != centre").select(F.col("doc").alias("b"), F.col("centre").alias("a")).distinct()
-    links = stored(_confirmed(_likely(stars, registers, similar), sets, similar), "near-links")
+    stars = (
+        groups.where("doc != centre")
+        .groupBy(F.col("centre").alias("a"), F.col("doc").alias("b"))
+        .agg(F.max("members").alias("members"))
+    )
+    stars = stored(in_slices(stars, "b", F.ceil(F.col("members") / SLICE_ROWS)).drop("members"), "near-stars")
+    likely = stored(_likely(stars, registers, similar), "likely-links")
+    links = stored(_confirmed(likely, sets, similar), "near-links")
 
     # Groups that the links with their smallest member have not made one component.
     components = component_labels(links)
     labelled = groups.where("members > 2").join(
         components.withColumnRenamed("item", "doc"), "doc", "left"
-    ).select("band", "doc", "members", F.coalesce("component", "doc").alias("component"))
+    ).select("band", "slice", "doc", "members", F.coalesce("component", "doc").alias("component"))
     open_bands = (
         labelled.groupBy("band")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), slices_held())
         .where("low != high")
-        .select("band")
+        .select("band", "slices")
     )
     blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
     rest = (
-        labelled.join(open_bands, "band")
+        labelled.join(for_each_slice(open_bands), ["band", "slice"])
         .join(registers, "doc")
         .join(sets.hint("merge"), "doc")
         .withColumn("block", F.pmod(F.xxhash64("doc"), blocks).cast("int"))
@@ -163,20 +178,22 @@ def _links_between(docs: DataFrame, classes: DataFrame, similar: int) -> DataFra
 
 def _likely(pairs: DataFrame, registers: DataFrame, similar: int) -> DataFrame:
     """Pairs whose sketches do not rule out the similarity."""
-    both = pairs.join(registers.toDF("b", "registers_b"), "b").join(registers.toDF("a", "registers_a"), "a")
+    centres = for_each_slice(pairs.groupBy("a").agg(slices_held())).join(registers.toDF("a", "registers_a"), "a")
+    both = pairs.join(registers.toDF("b", "registers_b"), "b").join(centres, ["a", "slice"])
     least = _least_estimate(similar)
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             estimates = _estimates(_registers(batch.column("registers_a")), _registers(batch.column("registers_b")))
-            yield batch.select(["a", "b"]).filter(pa.array(estimates >= least))
+            yield batch.select(["a", "b", "slice"]).filter(pa.array(estimates >= least))
 
-    return both.mapInArrow(likely, "a long, b long")
+    return both.mapInArrow(likely, "a long, b long, slice int")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
-    both = pairs.join(sets.toDF("b", "set_b").hint("merge"), "b").join(sets.toDF("a", "set_a").hint("merge"), "a")
+    centres = for_each_slice(pairs.groupBy("a").agg(slices_held())).join(sets.toDF("a", "set_a").hint("merge"), "a")
+    both = pairs.join(sets.toDF("b", "set_b").hint("merge"), "b").join(centres.hint("merge"), ["a", "slice"])
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
