@@ -2,8 +2,8 @@
 
 Both fit distributed Spark ML estimators on features built from the article
 text (tokens split on Unicode whitespace, hashed into a fixed feature space).
-The classifier learns the lexicon labels, so it can label articles whose
-wording the twenty-word list does not cover; topic clusters group articles
+The classifier learns the lexicon labels from the words that tell them apart best,
+so it can label articles whose wording the twenty-word list does not cover; topic clusters group articles
 by their wording with k-means and report the label mix of each topic.
 """
 
@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
@@ -25,6 +25,7 @@ from pyspark.ml.feature import (
     StandardScaler,
     StopWordsRemover,
     StringIndexer,
+    UnivariateFeatureSelector,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector, VectorUDT
@@ -37,6 +38,7 @@ from article_mart.operators.sampling import keep_with_probability
 from article_mart.session import stored
 
 FEATURES = 1 << 16
+LABEL_WORDS = 64
 HOLDOUT = 0.2
 SEED = 11
 
@@ -54,22 +56,26 @@ def training_rows(articles: DataFrame) -> DataFrame:
 
 
 def fit_classifier(train: DataFrame) -> PipelineModel:
-    """Tokens -> hashed word presence -> multinomial naive Bayes.
+    """Hashed word presence -> the most telling words -> logistic regression.
 
-    Fitting is one distributed aggregation (feature sums per label), so its
-    cost is a single pass over the training rows whatever their number; an
-    iterative optimiser would pass over them once per iteration.  Word
-    presence rather than counts mirrors the lexicon rule, which counts each
-    word once per article.
+    A chi-squared test over all articles picks the words whose presence depends most
+    on the label.  The regression then passes over short rows of those words alone,
+    and weighs them against each other, as an article with words of both kinds is
+    neutral.  Rare labels count more (by the inverse root of their frequency), or
+    few articles would ever be called neutral.
     """
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc")
+    selector = UnivariateFeatureSelector(featuresCol="presence", labelCol="label", outputCol="features")
     stages = [
-        indexer,
-        _tokenizer(),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
-        NaiveBayes(modelType="multinomial", smoothing=1.0),
+        StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{M}\p{N}]+", gaps=True),
+        HashingTF(inputCol="tokens", outputCol="presence", numFeatures=FEATURES, binary=True),
+        selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(LABEL_WORDS),
     ]
-    return Pipeline(stages=stages).fit(train)
+    words = Pipeline(stages=stages).fit(train)
+    weights = train.groupBy("label_text").agg((1 / F.sqrt(F.count(F.lit(1)))).alias("weight"))
+    rows = words.transform(train).join(F.broadcast(weights), "label_text").select("label", "weight", "features")
+    regression = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=50)
+    return PipelineModel([*words.stages, regression.fit(stored(rows, "label-words"))])
 
 
 def predicted_labels(model: PipelineModel, rows: DataFrame) -> DataFrame:

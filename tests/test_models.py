@@ -18,7 +18,10 @@ def test_classifier_held_out_accuracy(spark, sf001):
     result = models.held_out_accuracy(model, held_out).first()
     majority = held_out.groupBy("label_text").count().agg(F.max("count")).first()[0] / result.articles
     assert result.articles > 100
-    assert result.accuracy > majority + 0.05
+    assert result.accuracy > majority + 0.2
+    right = F.avg((F.col("predicted_sentiment") == F.col("label_text")).cast("double"))
+    found = dict(models.predicted_labels(model, held_out).groupBy("label_text").agg(right).collect())
+    assert found["positive"] > 0.75 and found["negative"] > 0.75 and found["neutral"] > 0.3
 
 
 def test_topics_cover_every_article(spark, sf001):
