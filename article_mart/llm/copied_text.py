@@ -11,7 +11,10 @@ To spread this over tasks, every string of 50 bytes belongs to the smallest hash
 among its runs of 20 bytes.  Neighbouring strings mostly have the same one, so they
 travel together as one stretch of text, and equal strings meet in one task wherever
 they stand.  Only hashes that several documents have make their stretches travel,
-and of equal stretches in one part of the corpus, one travels for all.
+and of equal stretches in one part of the corpus, one travels for all.  A phrase that
+stands in very many different surroundings would still bring them all to one task, so
+stretches around a very common hash are cut into single strings of 50 bytes, each of
+which is dealt by its own text.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ GRAM_BYTES = 20
 PART_BYTES = 8_000_000
 FIRST_DEPTH = 8
 
+# Stretches around one hash that may meet in a task: about as much text as a part has.
+COMMON_STRETCHES = 100_000
+
 # Bytes of text hashed at once; hashes take eight times as much.
 SLICE = 1 << 17
 
@@ -58,18 +64,20 @@ def without_copied_text(docs: DataFrame, text: str = "text", id: str = "doc_id")
     dealt, buckets = dealt_documents(docs, text, PART_BYTES)
     by_part = dealt.groupBy("part")
     seen = by_part.applyInArrow(
-        lambda rows: _hashes(rows, text, id, buckets), "bucket long, part long, single binary, several binary"
+        lambda rows: _hashes(rows, text, id, buckets),
+        "bucket long, part long, single binary, several binary, stretches binary",
+    )
+    most = COMMON_STRETCHES
+    shared = seen.groupBy("bucket").applyInArrow(
+        lambda rows: _shared_hashes(rows, most), "part long, bucket long, keys binary, common binary"
     )
-    shared = seen.groupBy("bucket").applyInArrow(_shared_hashes, "part long, bucket long, keys binary")
     stretches = by_part.cogroup(shared.groupBy("part")).applyInArrow(
         lambda rows, shared: _stretches(rows, shared, text, id, buckets),
         "bucket long, part long, lengths binary, ids binary, text binary",
     )
     copied = stretches.groupBy("bucket").applyInArrow(_copied_strings, "part long, bucket long, copied binary")
     # Both replies go to the part in one table, as the second one refers to the first.
-    replies = shared.select("part", "bucket", "keys", F.lit(None).cast("binary").alias("copied")).unionByName(
-        copied.select("part", "bucket", F.lit(None).cast("binary").alias("keys"), "copied")
-    )
+    replies = shared.unionByName(copied, allowMissingColumns=True)
     result = T.StructType(
         [
             T.StructField("document", dealt.schema["document"].dataType),
@@ -84,9 +92,14 @@ def without_copied_text(docs: DataFrame, text: str = "text", id: str = "doc_id")
     )
 
 
+def _eights(data: np.ndarray, kind: str = "<u8") -> np.ndarray:
+    """A view of the eight bytes from every place on as one number."""
+    return np.ndarray((max(0, len(data) - 7),), kind, np.ascontiguousarray(data), 0, (1,))
+
+
 def _loaded(data: np.ndarray, kind: str = "<u8") -> np.ndarray:
     """The eight bytes from every place on as one number."""
-    return np.ndarray((max(0, len(data) - 7),), kind, np.ascontiguousarray(data), 0, (1,)).astype(np.uint64)
+    return _eights(data, kind).astype(np.uint64)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -99,6 +112,14 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return mixed(hashed)
 
 
+def _string_hashes(data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of the 50 bytes from each of the places ``first`` on."""
+    eight, hashed = _eights(data), np.zeros(len(first), np.uint64)
+    for place in [*range(0, COPY_BYTES - 8, 8), COPY_BYTES - 8]:
+        hashed = mixed((hashed ^ eight[first + place]) + np.uint64(0x9E3779B97F4A7C15))
+    return hashed
+
+
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each run of ``width`` values."""
     reach = 1
@@ -120,9 +141,13 @@ class _Part:
         found = list(self._runs()) or [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         self.first, self.strings, hashed = (np.concatenate(column) for column in zip(*found))
         self.document = np.searchsorted(self.starts, self.first, "right") - 1
-        # Half of the hash tells keys of a bucket apart; a false match only costs a comparison.
-        bucket = (hashed & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
-        self.key = (bucket << np.uint64(32)) | (hashed >> np.uint64(32))
+        self.buckets = buckets
+        self.key = self._keys(hashed)
+
+    def _keys(self, hashed: np.ndarray) -> np.ndarray:
+        """Bucket and half of each hash, which tells keys of a bucket apart; a false match only costs a comparison."""
+        bucket = (hashed & np.uint64(0xFFFFFFFF)) % np.uint64(self.buckets)
+        return (bucket << np.uint64(32)) | (hashed >> np.uint64(32))
 
     def _runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """First string of each run, the number of its strings, and their smallest hash."""
@@ -143,9 +168,19 @@ class _Part:
             whole = place + COPY_BYTES <= ends[document]
             yield place[whole], strings[whole], smallest[first[whole]]
 
-    def shared(self, keys: np.ndarray) -> np.ndarray:
-        """Runs whose hash is among the sorted ``keys``, those of a bucket together."""
-        found = np.flatnonzero(looked_up(keys, self.key)[1])
+    def shared(self, replies: pa.Table) -> np.ndarray:
+        """Runs whose hash several documents have, those of a bucket together; common ones are cut into single strings."""
+        found = np.flatnonzero(looked_up(_keys_of(replies, "keys"), self.key)[1])
+        common = looked_up(_keys_of(replies, "common"), self.key[found])[1]
+        if common.any():
+            found, cut = found[~common], found[common]
+            strings = self.strings[cut]
+            first = spread(self.first[cut], strings)
+            found = np.concatenate([found, len(self.first) + np.arange(len(first))])
+            self.first = np.concatenate([self.first, first])
+            self.strings = np.concatenate([self.strings, np.ones(len(first), np.int64)])
+            self.document = np.concatenate([self.document, np.repeat(self.document[cut], strings)])
+            self.key = np.concatenate([self.key, self._keys(_string_hashes(self.data, first))])
         return found[np.argsort(self.key[found] >> np.uint64(32), kind="stable")]
 
     def stretches(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,15 +201,15 @@ def _distinct(length: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.Arra
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
-def _keys_of(replies: pa.Table) -> np.ndarray:
-    """Shared hashes of all buckets as one sorted array of whole keys."""
-    columns = zip(replies.column("bucket").to_pylist(), replies.column("keys").to_pylist())
+def _keys_of(replies: pa.Table, column: str) -> np.ndarray:
+    """The hashes that a column holds for all buckets as one sorted array of whole keys."""
+    columns = zip(replies.column("bucket").to_pylist(), replies.column(column).to_pylist())
     keys = [(np.uint64(b) << np.uint64(32)) | np.frombuffer(k, np.uint32) for b, k in columns if k is not None]
     return np.sort(joined(keys, np.uint64))
 
 
 def _hashes(rows: pa.Table, text: str, id: str, buckets: int) -> pa.Table:
-    """Hashes that one document of the part has, and those that several have, by bucket."""
+    """Hashes that one document of the part has, and those that several have and how often, by bucket."""
     part = _Part(rows, text, id, buckets)
     order = np.argsort(part.key)
     key, document = part.key[order], part.document[order]
@@ -182,6 +217,7 @@ def _hashes(rows: pa.Table, text: str, id: str, buckets: int) -> pa.Table:
     several = np.zeros(0, bool)
     if len(first):
         several = np.minimum.reduceat(document, first) != np.maximum.reduceat(document, first)
+    times = np.diff(np.append(first, len(key))).astype(np.uint32)
     key = key[first]
     used, begin = np.unique(key >> np.uint64(32), return_index=True)
     low, end = key.astype(np.uint32), [*begin[1:], len(key)]
@@ -191,17 +227,29 @@ def _hashes(rows: pa.Table, text: str, id: str, buckets: int) -> pa.Table:
             "part": np.full(len(used), rows.column("part")[0].as_py()),
             "single": pa.array([low[a:b][~several[a:b]].tobytes() for a, b in zip(begin, end)], pa.binary()),
             "several": pa.array([low[a:b][several[a:b]].tobytes() for a, b in zip(begin, end)], pa.binary()),
+            "stretches": pa.array([times[a:b][several[a:b]].tobytes() for a, b in zip(begin, end)], pa.binary()),
         }
     )
 
 
-def _shared_hashes(rows: pa.Table) -> pa.Table:
-    """For each part, which of its hashes more than one document has."""
+def _shared_hashes(rows: pa.Table, most: int) -> pa.Table:
+    """For each part, which of its hashes more than one document has, and which have more than ``most`` stretches."""
     single, several = unpacked(rows.column("single"), np.uint32), unpacked(rows.column("several"), np.uint32)
     index, count = np.unique(np.concatenate([*single, *several, *several]), return_counts=True)
-    index = index[count > 1]
-    keys = [np.concatenate([s[looked_up(index, s)[1]], m]).tobytes() for s, m in zip(single, several)]
-    return pa.table({"part": rows.column("part"), "bucket": rows.column("bucket"), "keys": pa.array(keys, pa.binary())})
+    index, count = index[count > 1], count[count > 1]
+    # Hashes that several documents of a part have were counted as two stretches.
+    stretches = np.concatenate(unpacked(rows.column("stretches"), np.uint32)).astype(np.int64)
+    np.add.at(count, np.searchsorted(index, np.concatenate(several)), stretches - 2)
+    keys = [np.concatenate([s[looked_up(index, s)[1]], m]) for s, m in zip(single, several)]
+    common = [own[looked_up(index[count > most], own)[1]] for own in keys]
+    return pa.table(
+        {
+            "part": rows.column("part"),
+            "bucket": rows.column("bucket"),
+            "keys": pa.array([k.tobytes() for k in keys], pa.binary()),
+            "common": pa.array([k.tobytes() for k in common], pa.binary()),
+        }
+    )
 
 
 def _stretches(rows: pa.Table, shared: pa.Table, text: str, id: str, buckets: int) -> pa.Table:
@@ -209,7 +257,7 @@ def _stretches(rows: pa.Table, shared: pa.Table, text: str, id: str, buckets: in
     out: dict[str, list] = {name: [] for name in ("bucket", "part", "lengths", "ids", "text")}
     if rows.num_rows and shared.num_rows:
         part = _Part(rows, text, id, buckets)
-        _, one, ids = part.stretches(part.shared(_keys_of(shared)))
+        _, one, ids = part.stretches(part.shared(shared))
         bucket = part.key[one] >> np.uint64(32)
         begin = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
         for a, b in zip(begin, [*begin[1:], len(one)]):
@@ -297,7 +345,7 @@ def _cleaned(rows: pa.Table, replies: pa.Table, text: str, id: str, buckets: int
         return pa.table([pa.array([], kind) for kind in kinds], names)
     part = _Part(rows, text, id, buckets)
     change = np.zeros(len(part.data) + 1, np.int32)
-    runs = part.shared(_keys_of(replies))
+    runs = part.shared(replies)
     if len(runs):
         number, one, ids = part.stretches(runs)
         # Documents that have a stretch, but not as the first of the part, lose it whole.

@@ -104,11 +104,12 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     dealt, parts = dealt_documents(docs, text, PART_BYTES)
     by_part = dealt.groupBy("part")
     buckets = parts // 8 + 1
+    most = GROUP_SUFFIXES
 
     def grouped(counted: DataFrame, length: int) -> DataFrame:
         schema = "part long, length int, keys binary, groups binary, longer boolean"
         by_bucket = counted.groupBy("bucket")
-        return stored(by_bucket.applyInArrow(lambda rows: _grouped_prefixes(rows, least, length), schema), "prefixes")
+        return stored(by_bucket.applyInArrow(lambda rows: _grouped_prefixes(rows, least, length, most), schema), "prefixes")
 
     def longer_counts(prefixes: DataFrame, length: int) -> DataFrame:
         return by_part.cogroup(prefixes.groupBy("part")).applyInArrow(
@@ -294,13 +295,13 @@ def _prefix_counts(rows: pa.Table, known: pa.Table | None, text: str, lang: str,
     return _by_bucket(part, bucket[order], keys[order], counts[order])
 
 
-def _grouped_prefixes(rows: pa.Table, least: int, length: int) -> pa.Table:
-    """Fill groups with the prefixes of a bucket that are frequent enough, and tell each part the groups of its own."""
+def _grouped_prefixes(rows: pa.Table, least: int, length: int, most: int) -> pa.Table:
+    """Fill groups of ``most`` suffixes with the prefixes of a bucket that are frequent enough, and tell each part the groups of its own."""
     keys = unpacked(rows.column("keys"), np.uint64)
     index, total = _totals(rows, keys, least)
     # Equal suffixes of a part travel as one, so whole suffixes need not be divided.
-    longer = (total > GROUP_SUFFIXES) if length < MOST_WORDS else np.zeros(len(total), bool)
-    filled = np.cumsum(np.where(longer, 0, np.minimum(total, GROUP_SUFFIXES))) // GROUP_SUFFIXES
+    longer = (total > most) if length < MOST_WORDS else np.zeros(len(total), bool)
+    filled = np.cumsum(np.where(longer, 0, np.minimum(total, most))) // most
     bucket = rows.column("bucket")[0].as_py()
     group = np.where(longer, LONGER, ((bucket * MOST_WORDS + length) << 24) + filled)
     out = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from article_mart.llm import copied_text
@@ -49,12 +50,12 @@ def made_up_documents() -> list[tuple[int | None, str | None]]:
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("part_bytes, slice_bytes", [(copied_text.PART_BYTES, copied_text.SLICE), (3_000, 64)])
-def test_text_of_earlier_documents_goes(spark, spread, monkeypatch, part_bytes, slice_bytes):
+@pytest.mark.parametrize("part_bytes, common", [(copied_text.PART_BYTES, copied_text.COMMON_STRETCHES), (3_000, 100_000), (3_000, 12)])
+def test_text_of_earlier_documents_goes(spark, spread, monkeypatch, part_bytes, common):
     monkeypatch.setattr(copied_text, "PART_BYTES", part_bytes)
-    monkeypatch.setattr(copied_text, "SLICE", slice_bytes)
+    monkeypatch.setattr(copied_text, "COMMON_STRETCHES", common)
     documents = made_up_documents()
-    if slice_bytes == 64:
+    if part_bytes == 3_000:
         documents = documents[:-1]
     rows = [(id, text, i) for i, (id, text) in enumerate(documents)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_bytes int")  # a clashing name
@@ -65,6 +66,22 @@ def test_text_of_earlier_documents_goes(spark, spread, monkeypatch, part_bytes,
     assert without_copied_text(docs.limit(0)).collect() == []
 
 
+def test_surroundings_of_a_common_phrase_are_dealt_over_tasks():
+    rnd = random.Random(8)
+    letters = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
+    texts = [letters(45) + " one phrase that all of these texts hold " + letters(45) for _ in range(300)]
+    texts = pa.array([{"doc_id": i, "text": text} for i, text in enumerate(texts)])
+    rows = pa.table({"document": texts, "part": pa.array([0] * len(texts), pa.int64())})
+
+    def largest(most: int) -> int:
+        hashes = copied_text._hashes(rows, "text", "doc_id", 64).to_pylist()
+        shared = [copied_text._shared_hashes(pa.Table.from_pylist([row]), most) for row in hashes]
+        stretches = copied_text._stretches(rows, pa.concat_tables(shared), "text", "doc_id", 64)
+        return max(len(text) for text in stretches.column("text").to_pylist())
+
+    assert largest(100) < largest(1_000) / 2
+
+
 def test_suffixes_with_the_same_beginning_share_a_bucket():
     rnd = random.Random(1)
     texts = [bytes(rnd.choice(b"ab") for _ in range(rnd.randrange(200))) for _ in range(40)] + [b"a" * 300]
