@@ -34,6 +34,9 @@ PART_BYTES = 8_000_000
 GROUP_SUFFIXES = 6_000_000
 LONGER = -1
 
+# Tasks that look for the best phrases of one language before the last one compares theirs.
+RANKING_TASKS = 256
+
 # Language of documents that name none, and marks that end a piece of text beside line breaks.
 NO_LANGUAGE = "und"
 _BREAKS = np.arange(256, dtype=np.uint8)
@@ -87,12 +90,13 @@ def collocations(
     inner = inner.select("lang", part(F.col("start"), F.col("length")).alias("phrase"), "a")
     inner = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     alone = lowest.join(inner, ["lang", "phrase"], "left").where("longer IS NULL OR longer < cut.a")
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase")
-    return (
-        alone.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= first)
-        .select("lang", "rank", "phrase", "cut.a", "cut.l", "cut.r", "cut.n", "cut.score")
-    )
+    # A language may hold most phrases: each of many tasks finds the first of its share, then one those of all.
+    alone = alone.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_TASKS)))
+    order = [F.desc("cut.score"), F.desc("cut.a"), "phrase"]
+    for rivals in (["lang", "share"], ["lang"]):
+        alone = alone.withColumn("rank", F.row_number().over(Window.partitionBy(*rivals).orderBy(*order)))
+        alone = alone.where(F.col("rank") <= first)
+    return alone.select("lang", "rank", "phrase", "cut.a", "cut.l", "cut.r", "cut.n", "cut.score")
 
 
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
