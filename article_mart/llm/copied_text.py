@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,10 +132,16 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Part:
-    """Text of a part's documents, cut into runs of neighbouring strings of 50 bytes with the same smallest hash."""
+    """Text of a part's documents, cut into runs of neighbouring strings of 50 bytes with the same smallest hash.
+
+    Stretches are told apart by their order, and a part's rows arrive in another order
+    each time it is read, so documents are put in order by id and text.
+    """
 
     def __init__(self, rows: pa.Table, text: str, id: str, buckets: int):
-        self.documents = documents_of(rows)
+        documents = documents_of(rows)
+        keys = pa.table({"id": documents.field(id), "text": documents.field(text)})
+        self.documents = documents.take(pc.sort_indices(keys, [("id", "ascending"), ("text", "ascending")]))
         self.data, self.starts = text_bytes(self.documents.field(text))
         ids = self.documents.field(id).cast(pa.int64())
         self.ids = np.array(ids.fill_null(LAST), np.int64)

@@ -66,6 +66,26 @@ def test_text_of_earlier_documents_goes(spark, spread, monkeypatch, part_bytes,
     assert without_copied_text(docs.limit(0)).collect() == []
 
 
+def test_rows_of_a_part_may_arrive_in_any_order():
+    documents = made_up_documents()[:-1]
+    texts = [{"doc_id": id, "text": text, "row": i} for i, (id, text) in enumerate(documents)]
+    kind = pa.struct([("doc_id", pa.int64()), ("text", pa.string()), ("row", pa.int64())])
+    rnd = random.Random(2)
+
+    def rows() -> pa.Table:
+        return pa.table({"document": pa.array(rnd.sample(texts, len(texts)), kind), "part": pa.array([0] * len(texts), pa.int64())})
+
+    def by_bucket(found: pa.Table, step) -> pa.Table:
+        return pa.concat_tables(step(found.slice(i, 1)) for i in range(found.num_rows))
+
+    shared = by_bucket(copied_text._hashes(rows(), "text", "doc_id", 4), lambda hashes: copied_text._shared_hashes(hashes, 100_000))
+    copied = by_bucket(copied_text._stretches(rows(), shared, "text", "doc_id", 4), copied_text._copied_strings)
+    replies = pa.concat_tables([shared, copied], promote_options="default")
+    found = copied_text._cleaned(rows(), replies, "text", "doc_id", 4).to_pylist()
+    got = {r["document"]["row"]: (r["n_bytes"], [(s["start"], s["end"]) for s in r["removed"]], r["kept"]) for r in found}
+    assert got == dict(enumerate(expected(documents)))
+
+
 def test_surroundings_of_a_common_phrase_are_dealt_over_tasks():
     rnd = random.Random(8)
     letters = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
