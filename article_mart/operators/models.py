@@ -146,8 +146,8 @@ def fit_topics(articles: DataFrame, k: int = TOPICS) -> PipelineModel:
     ``k`` groups differ along fewer than ``k`` directions, so the main ones tell them
     apart; in the others each article is on its own, and most would end up in one topic.
     K-means may settle on groups that merge two topics, so the cheapest result of several
-    starts counts.  Rows are dealt and ordered by id first, as it starts from what it finds
-    in each partition.
+    starts counts.  Its rows are dealt and ordered by id first, as it starts from what it
+    finds in each partition.  Only the few main directions are shuffled for that.
     """
     stages = [
         _tokenizer(),
@@ -159,16 +159,18 @@ def fit_topics(articles: DataFrame, k: int = TOPICS) -> PipelineModel:
     ]
     rows = articles.select("id", F.lower(article_text()).alias("text"))
     projection = Pipeline(stages=stages).fit(rows)
-    projected = _dealt(stored(projection.transform(rows).select("id", "projected"), "projected-articles"))
+    projected = stored(projection.transform(rows).select("id", "projected"), "projected-articles")
     stages = [
-        StandardScaler(inputCol="projected", outputCol="centred", withMean=True, withStd=False),
-        PCA(inputCol="centred", outputCol="main", k=max(16, 2 * k)),
-        Normalizer(inputCol="main", outputCol="features", p=2.0),
+        PCA(inputCol="projected", outputCol="main", k=max(16, 2 * k)),
+        StandardScaler(inputCol="main", outputCol="centred", withMean=True, withStd=False),
+        Normalizer(inputCol="centred", outputCol="features", p=2.0),
     ]
     directions = Pipeline(stages=stages).fit(projected)
-    features = _dealt(stored(directions.transform(projected).select("id", "features"), "article-features"))
+    features = stored(directions.transform(projected).select("id", "features"), "article-features")
+    features = _dealt(features).select("features").persist()
     fits = [KMeans(k=k, seed=SEED + i, maxIter=30).fit(features) for i in range(STARTS)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    features.unpersist()
     return PipelineModel([*projection.stages, *directions.stages, best])
 
 
@@ -183,19 +185,17 @@ def topic_report(model: PipelineModel, articles: DataFrame) -> DataFrame:
     A term is typical if it is in a larger share of the topic's articles than of all.
     """
     rows = with_sentiment(articles).select("id", F.lower(article_text()).alias("text"), "sentiment")
-    assigned = model.transform(rows).select(F.col("prediction").alias("topic"), "sentiment", "words")
-    counts = assigned.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("articles"),
+    # Each article also counts once under no term, so one pass over the texts gives all counts.
+    terms = F.concat(F.array_distinct("words"), F.array(F.lit(None).cast("string")))
+    assigned = model.transform(rows).select(F.col("prediction").alias("topic"), "sentiment", F.explode(terms).alias("term"))
+    found = assigned.groupBy("topic", "term").agg(
+        F.count(F.lit(1)).alias("uses"),
         *[F.count_if(F.col("sentiment") == lab).alias(lab) for lab in LABELS],
     )
-    counts = stored(counts, "topics")
+    found = stored(found, "topic-terms")
+    counts = found.where(F.col("term").isNull()).select("topic", F.col("uses").alias("articles"), *LABELS)
     total = counts.agg(F.sum("articles").alias("all_articles"))
-    uses = (
-        assigned.select("topic", F.explode(F.array_distinct("words")).alias("term"))
-        .where(F.col("term") != "")
-        .groupBy("topic", "term")
-        .agg(F.count(F.lit(1)).alias("uses"))
-    )
+    uses = found.where(F.col("term") != "").select("topic", "term", "uses")
     everywhere = uses.groupBy("term").agg(F.sum("uses").alias("all_uses"))
     excess = F.col("uses") / F.col("articles") - F.col("all_uses") / F.col("all_articles")
     typical = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import functions as F
 
 from article_mart.operators import models
@@ -33,6 +34,23 @@ def test_topics_cover_every_article(spark, sf001):
     assert len({tuple(r.top_terms) for r in report}) == len(report)
 
 
+def test_report_reads_every_text_once(spark, sf0001):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        seen.add(1)
+        return text
+
+    class Counted(Transformer):
+        def _transform(self, dataset):
+            return dataset.withColumn("text", F.udf(counted)("text"))
+
+    articles = read_articles(spark, sf0001)
+    model = models.fit_topics(articles, 4)
+    report = models.topic_report(PipelineModel([Counted(), *model.stages]), articles).collect()
+    assert sum(r.articles for r in report) == articles.count() == seen.value
+
+
 def test_topics_do_not_depend_on_how_rows_are_dealt(spark, sf001):
     articles = read_articles(spark, sf001)
     sizes = [
